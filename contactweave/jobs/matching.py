@@ -1,12 +1,14 @@
 """Matching the relational tables with the documents."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from contactweave.jobs.profiling import report_tables
 from contactweave.operators import chain
 from contactweave.operators.columns import prefix_columns
 from contactweave.operators.locations import located_documents
-from contactweave.operators.matching import match_on_id
+from contactweave.operators.matching import match_on_id, match_profiles
 from contactweave.schema import ALT_PROFILES, BRIDGE, DOCUMENTS, MAPPING, PROFILES, TARGET
 from contactweave.sources.catalog import Catalog
 
@@ -47,3 +49,10 @@ def publish_matches(
     published = catalog.output(output)
     published.replace(matched)
     return published.read()
+
+
+def match_profile_tables(
+    catalog: Catalog, sources: Sequence[str] = (PROFILES, ALT_PROFILES), documents: str = DOCUMENTS
+) -> DataFrame:
+    """Pair the profiles of several tables with the located documents that have their user name."""
+    return match_profiles(catalog.read_all(sources), catalog.read(documents))

@@ -5,14 +5,35 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from contactweave.operators import sketches
 from contactweave.operators.locations import UNREADABLE_SHAPES, located_documents, shape_counts, with_shape
 from contactweave.operators.profiling import describe_columns, describe_tables
-from contactweave.schema import ALT_PROFILES, BRIDGE, DOCUMENTS, MAPPING, PROFILES, TARGET
+from contactweave.schema import (
+    ALT_PROFILES,
+    BRIDGE,
+    CONTACT_ID,
+    DOCUMENTS,
+    MAPPING,
+    PROFILE_ID,
+    PROFILES,
+    TARGET,
+    TARGET_NAME,
+)
 from contactweave.scratch import materialise
 from contactweave.sources.catalog import Catalog
 
 SOURCES = (MAPPING, BRIDGE, PROFILES, ALT_PROFILES, TARGET, DOCUMENTS)
 
+# Key columns, as "table.column". Those that point to another table can repeat a value without bound.
+POINTING_KEYS = (
+    f"{MAPPING}.{CONTACT_ID}",
+    f"{BRIDGE}.{PROFILE_ID}",
+    f"{TARGET}.{TARGET_NAME}",
+    f"{DOCUMENTS}.username",
+)
+MATCHING_KEYS = (*POINTING_KEYS, f"{BRIDGE}.{CONTACT_ID}", f"{PROFILES}.username")
+NAME_KEYS = (f"{DOCUMENTS}.username", f"{ALT_PROFILES}.username", f"{TARGET}.{TARGET_NAME}", f"{PROFILES}.username")
+
 
 def report_tables(tables: Mapping[str, DataFrame]) -> None:
     """Print each table's number of rows and its columns."""
@@ -41,3 +62,24 @@ def validate_locations(
     shaped = materialise(with_shape(catalog.read(documents)).select("shape", "entry_count", unreadable.alias("bad")))
     catalog.output(quarantine).replace(shaped.where("bad is not null").select("bad.*"))
     return shape_counts(shaped)
+
+
+def estimate_distinct_keys(catalog: Catalog, keys: Sequence[str] = MATCHING_KEYS) -> DataFrame:
+    """Estimate how many distinct values each ``table.column`` has."""
+    return sketches.distinct_keys(_key_columns(catalog, keys))
+
+
+def find_frequent_keys(catalog: Catalog, keys: Sequence[str] = POINTING_KEYS, min_share: float = 0.0045) -> DataFrame:
+    """Find the values of each ``table.column`` that are frequent enough to unbalance a match."""
+    return sketches.frequent_keys(_key_columns(catalog, keys), min_share)
+
+
+def estimate_name_overlap(catalog: Catalog, keys: Sequence[str] = NAME_KEYS) -> DataFrame:
+    """Estimate how many user names each two tables share, given one ``table.column`` for each."""
+    return sketches.key_overlap({key.partition(".")[0]: rows for key, rows in _key_columns(catalog, keys).items()})
+
+
+def _key_columns(catalog: Catalog, keys: Sequence[str]) -> dict[str, DataFrame]:
+    columns = {key: key.split(".", 1) for key in keys}
+    tables = catalog.read_all({table for table, _ in columns.values()})
+    return {key: sketches.key_column(tables[table], column) for key, (table, column) in columns.items()}

@@ -6,17 +6,25 @@ from pyspark.sql import functions as F
 from contactweave.functions.json_lines import field_kinds, parse_object, utc_time
 from contactweave.operators.columns import with_costly_column
 
-# The document store's field behind each text column of a document.
-TEXT_FIELDS = {
+# The document store's field behind each column of a document.
+STORE_FIELDS = {
+    "doc_id": "_id",
+    "id": "id",
     "username": "userName",
     "full_name": "fullName",
     "company": "company",
     "job_title": "jobTitle",
     "location": "location",
+    "summary": "summary",
+    "updated_at": "updatedAt",
 }
-DOCUMENT_COLUMNS = ("doc_id", *TEXT_FIELDS, "updated_at")
 
-_LINE_SCHEMA = ", ".join(["_id variant", *[f"{field} string" for field in TEXT_FIELDS.values()], "updatedAt string"])
+_LINE_SCHEMA = ", ".join(f"{field} {'variant' if field == '_id' else 'string'}" for field in STORE_FIELDS.values())
+_REASON = r"""case
+    when _parsed is null then if(raw_line rlike '\\S', 'not_an_object', 'blank')
+    when _parsed._id is null or is_variant_null(_parsed._id) then 'missing_id'
+    when schema_of_variant(_parsed._id) != 'STRING' then 'id_not_text'
+end"""
 
 
 def check_lines(lines: DataFrame) -> DataFrame:
@@ -26,23 +34,16 @@ def check_lines(lines: DataFrame) -> DataFrame:
     their JSON text, so a location reads the same whether it was exported as an array or as text.
     ``raw_line`` is kept for rejected lines only.
     """
-    parsed = with_costly_column(lines, "_parsed", parse_object("raw_line", _LINE_SCHEMA))
-    reason = F.expr(
-        r"""case
-            when _parsed is null then if(raw_line rlike '\\S', 'not_an_object', 'blank')
-            when _parsed._id is null or is_variant_null(_parsed._id) then 'missing_id'
-            when schema_of_variant(_parsed._id) != 'STRING' then 'id_not_text'
-        end"""
-    )
+    columns = {column: F.col(f"_parsed.{field}") for column, field in STORE_FIELDS.items()}
+    columns["doc_id"] = columns["doc_id"].cast("string")
+    columns["id"] = columns["id"].try_cast("bigint")
+    columns["updated_at"] = utc_time(columns["updated_at"])
     return (
-        parsed.select(
-            *lines.columns,
-            F.col("_parsed._id").cast("string").alias("doc_id"),
-            *[F.col(f"_parsed.{field}").alias(column) for column, field in TEXT_FIELDS.items()],
-            utc_time("_parsed.updatedAt").alias("updated_at"),
-            reason.alias("reason"),
-        )
-    ).withColumn("raw_line", F.expr("if(reason is null, null, raw_line)"))
+        with_costly_column(lines, "_parsed", parse_object("raw_line", _LINE_SCHEMA))
+        .withColumns({**columns, "reason": F.expr(_REASON)})
+        .withColumn("raw_line", F.expr("if(reason is null, null, raw_line)"))
+        .drop("_parsed")
+    )
 
 
 def accepted(checked: DataFrame) -> DataFrame:
@@ -52,7 +53,7 @@ def accepted(checked: DataFrame) -> DataFrame:
 
 def rejected(checked: DataFrame) -> DataFrame:
     """The lines among the result of ``check_lines`` that are not documents, with their reasons."""
-    return checked.where("reason is not null").drop(*DOCUMENT_COLUMNS)
+    return checked.where("reason is not null").drop(*STORE_FIELDS)
 
 
 def discover_fields(export: DataFrame) -> DataFrame:

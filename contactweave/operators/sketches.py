@@ -71,7 +71,7 @@ def key_overlap(keys: Mapping[str, DataFrame]) -> DataFrame:
     return sketches.select(F.inline(F.array(*[pair(*two) for two in combinations(range(len(names)), 2)])))
 
 
-def frequent_keys(keys: Mapping[str, DataFrame], min_share: float = 0.0045) -> DataFrame:
+def frequent_keys(keys: Mapping[str, DataFrame], min_share: float) -> DataFrame:
     """For each named ``key_column``, the values on about ``min_share`` of its rows or more."""
     most = int(1 / min_share) + 1
     merged = f"approx_top_k_estimate(approx_top_k_combine(sketch, {TRACKED_KEYS}), {most})"

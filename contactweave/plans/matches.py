@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from contactweave.jobs.matching import count_matches, publish_matches
+from contactweave.jobs.matching import count_matches, match_profile_tables, publish_matches
 from contactweave.operators import chain, contacts, identities, matching
 from contactweave.operators.profiling import abbreviated
 from contactweave.operators.sampling import review_sample
@@ -62,8 +62,7 @@ def publish_matched_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_profiles_to_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The profiles of both profile tables with their located documents."""
-    catalog = Catalog(spark, data_dir)
-    return matching.match_profiles(catalog.read_all([PROFILES, ALT_PROFILES]), catalog.read(DOCUMENTS))
+    return match_profile_tables(Catalog(spark, data_dir))
 
 
 def sample_matches_for_review(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,32 +1,14 @@
 """Queries that describe and check the sources before a sync."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
 from contactweave.jobs import profiling
 from contactweave.operators import audits, sketches
 from contactweave.operators.export_lines import discover_fields
 from contactweave.plans import table, tables
-from contactweave.schema import (
-    ALT_PROFILES,
-    BRIDGE,
-    CONTACT_ID,
-    DOCUMENTS,
-    EXPORT,
-    MAPPING,
-    PROFILE_ID,
-    PROFILES,
-    TARGET,
-    TARGET_NAME,
-)
+from contactweave.schema import ALT_PROFILES, BRIDGE, DOCUMENTS, EXPORT, MAPPING, PROFILES, TARGET
 from contactweave.sources.catalog import Catalog
 
-# Tables with the key by which they refer to another, and so can repeat it without bound.
-REFERRING_KEYS = ((MAPPING, CONTACT_ID), (BRIDGE, PROFILE_ID), (TARGET, TARGET_NAME), (DOCUMENTS, "username"))
-MATCHING_KEYS = (*REFERRING_KEYS, (BRIDGE, CONTACT_ID), (PROFILES, "username"))
-USER_NAMES = {DOCUMENTS: "username", ALT_PROFILES: "username", TARGET: TARGET_NAME, PROFILES: "username"}
-
 
 def profile_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of rows and the columns of every source."""
@@ -65,26 +47,19 @@ def location_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many distinct values each matching key has."""
-    return sketches.distinct_keys(_key_columns(spark, data_dir, MATCHING_KEYS))
+    return profiling.estimate_distinct_keys(Catalog(spark, data_dir))
 
 
 def frequent_join_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The contacts, profiles and user names that are frequent enough to unbalance a match."""
-    return sketches.frequent_keys(_key_columns(spark, data_dir, REFERRING_KEYS))
+    return profiling.find_frequent_keys(Catalog(spark, data_dir))
 
 
 def approx_name_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many user names each two sources share."""
-    return sketches.key_overlap(
-        {name: sketches.key_column(table(spark, data_dir, name), column) for name, column in USER_NAMES.items()}
-    )
+    return profiling.estimate_name_overlap(Catalog(spark, data_dir))
 
 
 def approx_fanout_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typical and extreme numbers of documents per name and entries per document, and location lengths."""
     return sketches.fanout_quantiles(table(spark, data_dir, DOCUMENTS))
-
-
-def _key_columns(spark: SparkSession, data_dir: str, keys: Sequence[tuple[str, str]]) -> dict[str, DataFrame]:
-    loaded = Catalog(spark, data_dir).read_all({name for name, _ in keys})
-    return {f"{name}.{column}": sketches.key_column(loaded[name], column) for name, column in keys}

@@ -2,32 +2,44 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from contactweave.folders import Folder
-from contactweave.operators.export_lines import TEXT_FIELDS, accepted, check_lines
+from contactweave.operators.export_lines import STORE_FIELDS, accepted, check_lines
 from contactweave.sources.table import Source
 
 JSON_LINES = "json"
 
-# With location declared as text, a connector hands over arrays as their JSON. An inferred schema would
-# depend on which documents happen to be sampled.
-_STORE_SCHEMA = ", ".join(["_id string", *[f"{field} string" for field in TEXT_FIELDS.values()], "updatedAt timestamp"])
+_STORE_TYPES = {"id": "bigint", "updatedAt": "timestamp"}
+_STORE_SCHEMA = ", ".join(f"{field} {_STORE_TYPES.get(field, 'string')}" for field in STORE_FIELDS.values())
+_COLUMN_NAMES = {field: column for column, field in STORE_FIELDS.items()}
 _ADDRESS_OPTIONS = {"mongodb": "connection.uri"}
+_UTC_CLOCK_TIME = "timestamp_ntz'1970-01-01' + unix_micros(updated_at) * interval 1 microsecond"
 
 
 class Collection(Source):
-    """Documents with a declared schema, under this library's column names.
+    """A collection of documents, with the store's fields under this library's column names.
 
     ``format`` is ``json`` for a folder of JSON-lines files, or the name of any other Spark data source.
     For ``mongodb``, the address is the connection URI and the options name database and collection.
+
+    The schema is declared, with ``location`` as text, because an inferred one depends on the documents
+    that happen to be sampled. ``infer_schema`` is for looking at all the fields that a collection has.
     """
 
-    def __init__(self, spark: SparkSession, format: str, address: str, options: Mapping[str, str] | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        format: str,
+        address: str,
+        options: Mapping[str, str] | None = None,
+        infer_schema: bool = False,
+    ):
         self._spark = spark
         self._format = format
         self._options = {_ADDRESS_OPTIONS.get(format, "path"): address, **(options or {})}
+        self._infer_schema = infer_schema
 
     @property
     def address(self) -> str:
@@ -36,22 +48,29 @@ class Collection(Source):
         return f"{self._format}:{self._options.get('database')}/{self._options.get('collection')}"
 
     def read(self) -> DataFrame:
-        return accepted(self.check())
+        if not self._infer_schema:
+            return accepted(self.check()).select(*STORE_FIELDS)
+        documents = self._reader().load().withColumnsRenamed(_COLUMN_NAMES)
+        is_nested = dict(documents.dtypes).get("location", "").startswith(("array", "struct"))
+        return documents.withColumn("location", F.to_json("location")) if is_nested else documents
 
     def check(self) -> DataFrame:
         """Everything in the source, as ``check_lines`` gives it: documents, and lines that are none."""
-        reader = self._spark.read.options(**self._options)
         if self._format == JSON_LINES:
-            lines = reader.option("lineSep", "\n").format("text").load()
+            lines = self._reader().format("text").option("lineSep", "\n").load()
             return check_lines(lines.selectExpr("_metadata.file_name", "value as raw_line"))
-        return reader.format(self._format).schema(_STORE_SCHEMA).load().selectExpr(
-            "string(null) as raw_line",
-            "_id as doc_id",
-            *[f"{field} as {column}" for column, field in TEXT_FIELDS.items()],
-            "timestamp_ntz'1970-01-01' + unix_micros(updatedAt) * interval 1 microsecond as updated_at",
-            "if(_id is null, 'missing_id', null) as reason",
+        documents = self._reader().schema(_STORE_SCHEMA).load().withColumnsRenamed(_COLUMN_NAMES)
+        return documents.withColumns(
+            {
+                "updated_at": F.expr(_UTC_CLOCK_TIME),
+                "raw_line": F.expr("if(doc_id is null, to_json(struct(*)), null)"),
+                "reason": F.expr("if(doc_id is null, 'missing_id', null)"),
+            }
         )
 
+    def _reader(self) -> DataFrameReader:
+        return self._spark.read.format(self._format).options(**self._options)
+
 
 def write_json_lines(export: DataFrame, folder: str) -> None:
     """Write a table of exported lines to a new folder of JSON-lines files.
