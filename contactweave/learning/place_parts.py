@@ -1,8 +1,8 @@
 """Learning from structured entries to split a wording into city, state and country.
 
-An entry shows which role each word of its wording plays. From that comes a hidden Markov model: how much a
-word speaks for each role, and which role tends to follow which, with or without a comma in between. A word
-that was never seen is judged by its ending, so new and misspelt places are split too.
+An entry shows which role each word of its wording plays, and which word ends a name. From that comes a hidden
+Markov model: how much a word speaks for each such tag, and which tag tends to follow which. A word that was
+never seen is judged by its ending, so new and misspelt places are split too.
 """
 
 import math
@@ -20,11 +20,14 @@ from contactweave.scratch import materialise, reusable
 PARTS = ("city", "state", "country")
 ENDING_LENGTH = 3
 
-# Roles are numbered: the parts, then filler words such as "Greater", then the edge of the text.
-_FILLER, _EDGE = len(PARTS), len(PARTS) + 1
-_ROLES = range(_EDGE)
+# The roles are the parts and then filler, such as "Greater". A tag is twice the role's number, plus one for
+# the last word of a name. One more tag stands for the edge of the text.
+_FILLER = len(PARTS)
+_TAGS = range(2 * (_FILLER + 1))
+_EDGE = len(_TAGS)
 # People leave out commas and parts in ways that the entries never show, so no step is ruled out.
-_UNSEEN_STEP_CHANCE = 0.03
+_DROPPED_COMMA_CHANCE = 0.1
+_UNSEEN_STEP_CHANCE = 0.002
 # How many sightings of a word its ending is worth.
 _ENDING_WEIGHT = 0.05
 _WORD = r"(,[\s,]*)?[^\s,]*[\p{L}\p{N}][^\s,]*"
@@ -32,7 +35,7 @@ _WORD = r"(,[\s,]*)?[^\s,]*[\p{L}\p{N}][^\s,]*"
 
 @dataclass(frozen=True)
 class PartsModel:
-    """Counts per role for each word and each ending, and the log chance of each step [comma][to][from]."""
+    """Counts per tag for each word and each ending, and the log chance of each step [comma][to][from]."""
 
     words: DataFrame
     endings: DataFrame
@@ -42,8 +45,10 @@ class PartsModel:
 def split_unseen_texts(documents: DataFrame) -> DataFrame:
     """City, state and country in each plain-text location whose wording no entry has."""
     entries = materialise(location_entries(documents.select("location")).dropna(subset="original_location").distinct())
-    texts = documents.where(is_plain_text("location")).groupBy(wording_key("location").alias("wording")).agg(
-        F.min(F.trim("location")).alias("location_text"), F.count("*").alias("document_count")
+    texts = (
+        documents.where(is_plain_text("location"))
+        .groupBy(wording_key("location").alias("wording"))
+        .agg(F.min(F.trim("location")).alias("location_text"), F.count("*").alias("document_count"))
     )
     known = entries.select(wording_key("original_location").alias("wording")).distinct()
     unseen = reusable(texts.join(known, "wording", "left_anti").drop("wording"))
@@ -51,77 +56,86 @@ def split_unseen_texts(documents: DataFrame) -> DataFrame:
 
 
 def train(entries: DataFrame) -> PartsModel:
-    """Learn from distinct entries that name all three parts, as only they reveal which words are filler."""
+    """Learn from distinct entries."""
+    tagged = materialise(_tagged_words(entries))
+    words = reusable(tagged.dropna().groupBy("key").agg(_per_tag("count_if(tag = {tag})").alias("word_counts")))
+    endings = words.groupBy(_ending("key")).agg(
+        _per_tag("count_if(word_counts[{tag}] > 0)").alias("ending_counts"), F.count("*").alias("ending_words")
+    )
+    step_counts = tagged.groupBy("comma", "tag", "previous").count().collect()
+    return PartsModel(words, endings, _log_chances(Counter({row[:3]: row[3] for row in step_counts})))
+
+
+def split(model: PartsModel, texts: DataFrame, text: str) -> DataFrame:
+    """Add the three parts, as they are spelt in the text, to distinct rows; null for one that it lacks."""
+    words = texts.select(text, F.posexplode(_words(text)).alias("position", "word")).select(text, "position", "word.*")
+    counted = lookup(reusable(lookup(words, model.words, "key").select("*", _ending("key"))), model.endings, "ending")
+    by_ending = f"(nvl(ending_counts[{{tag}}], 0) + 1 / {len(_TAGS)}) / (nvl(ending_words, 0) + 1)"
+    fit = _per_tag(f"ln(nvl(word_counts[{{tag}}], 0) + {_ENDING_WEIGHT} * {by_ending})")
+    sequences = counted.groupBy(text).agg(
+        F.sort_array(F.collect_list(F.struct("position", "spelling", "comma", fit.alias("fit")))).alias("words")
+    )
+    tagged = sequences.withColumn("tags", _likeliest_tags(F.col("words"), model.steps))
+    spellings = "zip_with(words, tags, (word, tag) -> if(tag div 2 = {role}, word.spelling, null))"
+    parts = [f"nullif(array_join({spellings.format(role=i)}, ' '), '') as {part}" for i, part in enumerate(PARTS)]
+    return texts.join(tagged.selectExpr(text, *parts), text, "left")
+
+
+def _tagged_words(entries: DataFrame) -> DataFrame:
+    """One row per word of a wording, and one for its end, with the ``tag`` and the ``previous`` one.
+
+    Only entries that name all three parts are used, as only they reveal which words are filler.
+    """
     complete = entries.where(" and ".join(f"{part} != ''" for part in PARTS)).select(
         _words("original_location").alias("words"), *[_words(part)["key"].alias(part) for part in PARTS]
     )
     cases = " ".join(f"when array_contains({part}, word.key) then {role}" for role, part in enumerate(PARTS))
-    tokens = materialise(
+    return (
         complete.selectExpr("words", f"transform(words, word -> case {cases} else {_FILLER} end) as roles")
-        .selectExpr("roles", "posexplode(array_append(words, null)) as (position, word)")
+        .selectExpr("words", "transform(roles, (role, i) -> 2 * role + if(get(roles, i + 1) = role, 0, 1)) as tags")
+        .selectExpr("tags", "posexplode(array_append(words, null)) as (position, word)")
         .selectExpr(
             "word.key",
             "nvl(word.comma, 0) as comma",
-            f"nvl(get(roles, position), {_EDGE}) as role",
-            f"nvl(get(roles, position - 1), {_EDGE}) as previous",
+            f"nvl(get(tags, position), {_EDGE}) as tag",
+            f"nvl(get(tags, position - 1), {_EDGE}) as previous",
         )
     )
-    words = reusable(tokens.dropna().groupBy("key").agg(_per_role("count_if(role = {role})").alias("word_counts")))
-    endings = words.groupBy(_ending("key")).agg(_per_role("count_if(word_counts[{role}] > 0)").alias("ending_counts"))
-    step_counts = tokens.groupBy("comma", "role", "previous").count().collect()
-    return PartsModel(words, endings, _log_chances(Counter({row[:3]: row[3] for row in step_counts})))
 
 
-def split(model: PartsModel, texts: DataFrame, text: str) -> DataFrame:
-    """Add the three parts, as they are spelt in the text, to distinct rows; null for one that it lacks."""
-    tokens = texts.select(text, F.posexplode(_words(text)).alias("position", "word")).select(text, "position", "word.*")
-    by_word = reusable(lookup(tokens, model.words, "key").select("*", _ending("key")))
-    counted = lookup(by_word, model.endings, "ending")
-    by_ending = f"(nvl(ending_counts[{{role}}], 0) + 0.25D) / (nvl({_total('ending_counts')}, 0) + 1)"
-    fit = _per_role(f"ln(nvl(word_counts[{{role}}], 0) + {_ENDING_WEIGHT} * {by_ending})")
-    sequences = counted.groupBy(text).agg(
-        F.sort_array(F.collect_list(F.struct("position", "spelling", "comma", fit.alias("fit")))).alias("words")
-    )
-    tagged = sequences.withColumn("roles", _likeliest_roles(F.col("words"), model.steps))
-    parts = [
-        f"nullif(array_join(zip_with(words, roles, (w, r) -> if(r = {role}, w.spelling, null)), ' '), '') as {part}"
-        for role, part in enumerate(PARTS)
-    ]
-    return texts.join(tagged.selectExpr(text, *parts), text, "left")
+def _log_chances(step_counts: Counter) -> list[list[list[float]]]:
+    tags = [*_TAGS, _EDGE]
+
+    def chance(comma: int, tag: int, previous: int) -> float:
+        seen = step_counts[comma, tag, previous] + _DROPPED_COMMA_CHANCE * step_counts[1, tag, previous]
+        total = sum(step_counts[with_comma, other, previous] for with_comma in (0, 1) for other in tags)
+        return math.log(seen / (total + 1) + _UNSEEN_STEP_CHANCE)
+
+    return [[[chance(comma, tag, previous) for previous in tags] for tag in tags] for comma in (0, 1)]
 
 
-def _likeliest_roles(words: Column, steps: list[list[list[float]]]) -> Column:
-    """Viterbi's algorithm as a fold over the words, which keeps the best path that ends in each role."""
+def _likeliest_tags(words: Column, steps: list[list[list[float]]]) -> Column:
+    """Viterbi's algorithm as a fold over the words, which keeps the best path that ends in each tag."""
     chances = F.from_json(F.lit(str(steps)), "array<array<array<double>>>")
 
-    def best_way_to(paths: Column, comma: Column | int, role: Column | int) -> Column:
+    def best_way_to(paths: Column, comma: Column | int, tag: Column | int) -> Column:
         def stepped(path: Column) -> Column:
-            previous = F.coalesce(F.try_element_at(path["roles"], F.lit(-1)), F.lit(_EDGE))
-            return path.withField("score", path["score"] + chances[comma][role][previous])
+            previous = F.coalesce(F.try_element_at(path["tags"], F.lit(-1)), F.lit(_EDGE))
+            return path.withField("score", path["score"] + chances[comma][tag][previous])
 
         return F.array_max(F.transform(paths, stepped))
 
     def extend(paths: Column, word: Column) -> Column:
-        ways = F.transform(word["fit"], lambda _, role: best_way_to(paths, word["comma"], role))
+        ways = F.transform(word["fit"], lambda _, tag: best_way_to(paths, word["comma"], tag))
         return F.transform(
             ways,
-            lambda way, role: F.struct(
-                (way["score"] + word["fit"][role]).alias("score"), F.array_append(way["roles"], role).alias("roles")
+            lambda way, tag: F.struct(
+                (way["score"] + word["fit"][tag]).alias("score"), F.array_append(way["tags"], tag).alias("tags")
             ),
         )
 
-    start = F.expr("array(struct(0D as score, cast(array() as array<int>) as roles))")
-    return F.aggregate(words, start, extend, lambda paths: best_way_to(paths, 0, _EDGE)["roles"])
-
-
-def _log_chances(step_counts: Counter) -> list[list[list[float]]]:
-    states = range(_EDGE + 1)
-
-    def chance(comma: int, role: int, previous: int) -> float:
-        seen = sum(step_counts[comma, other, previous] for other in states)
-        return math.log((step_counts[comma, role, previous] + 1) / (seen + len(states)) + _UNSEEN_STEP_CHANCE)
-
-    return [[[chance(comma, role, previous) for previous in states] for role in states] for comma in (0, 1)]
+    start = F.expr("array(struct(0D as score, cast(array() as array<int>) as tags))")
+    return F.aggregate(words, start, extend, lambda paths: best_way_to(paths, 0, _EDGE)["tags"])
 
 
 def _words(text: str) -> Column:
@@ -139,9 +153,5 @@ def _ending(word: str) -> Column:
     return F.right(word, F.lit(ENDING_LENGTH)).alias("ending")
 
 
-def _per_role(template: str) -> Column:
-    return F.expr(f"array({', '.join(template.format(role=role) for role in _ROLES)})")
-
-
-def _total(counts: str) -> str:
-    return " + ".join(f"{counts}[{role}]" for role in _ROLES)
+def _per_tag(template: str) -> Column:
+    return F.expr(f"array({', '.join(template.format(tag=tag) for tag in _TAGS)})")

@@ -113,14 +113,18 @@ def replace_keys(stored: DataFrame, keys: DataFrame, rows: DataFrame) -> DataFra
     return kept.unionByName(rows, allowMissingColumns=True)
 
 
+def with_last_change_id(rows: DataFrame) -> DataFrame:
+    """The rows with ``last_change_id``, which a table lacks until a change has been applied to it."""
+    return rows if "last_change_id" in rows.columns else rows.selectExpr("*", "bigint(null) as last_change_id")
+
+
 def with_changes_applied(documents: DataFrame, changes: DataFrame) -> DataFrame:
     """The collection after each document's last change, unless the stored document is newer than that.
 
     A delete removes the document. Any other change sets its user name, location and time, and leaves its
     id in ``last_change_id``; fields that the feed does not carry stay as they are.
     """
-    if "last_change_id" not in documents.columns:
-        documents = documents.withColumn("last_change_id", F.lit(None).cast("bigint"))
+    documents = with_last_change_id(documents)
     feed = changes.select("doc_id", "change_type", "username", "location", *NEWEST_CHANGE)
     last = greatest_per_key(feed, "doc_id", NEWEST_CHANGE).selectExpr(
         "doc_id",

@@ -18,8 +18,8 @@ class Dialect:
     comparable_text: str = "{column}"
 
 
-# Spark stores text in Derby as CLOB, which can be compared only after a cast.
-_DIALECTS = {"derby": Dialect("RENAME TABLE {table} TO {name}", "CAST({column} AS VARCHAR(32672)) || '.'")}
+# Spark stores text in Derby as CLOB, which is comparable only after a cast. The dot makes trailing spaces count.
+_DIALECTS = {"derby": Dialect("RENAME TABLE {table} TO {name}", "CAST({column} || '.' AS VARCHAR(32672))")}
 
 
 @dataclass(frozen=True)

@@ -8,7 +8,7 @@ from contactweave.operators.grouping import greatest_per_key
 from contactweave.operators.history import moves, placed_changes
 from contactweave.operators.locations import first_entries, location_entries
 from contactweave.operators.skew import lookup, pair_up, sample
-from contactweave.operators.updates import NEWEST_CHANGE
+from contactweave.operators.updates import NEWEST_CHANGE, with_last_change_id
 from contactweave.schema import CHANGES, CHANGES_SCHEMA, LOCATION_FIELDS, RUN_ID, TARGET, TARGET_NAME
 from contactweave.scratch import materialise
 from contactweave.sources.catalog import Catalog
@@ -52,7 +52,7 @@ def stream_locations(catalog: Catalog, changes: str = CHANGES, target: str = TAR
         # Storing the batch reads it exactly once and to its end, which is what commits the stream's state.
         table.update(materialise(batch), TARGET_NAME)
 
-    return process_arrivals(newest, catalog.checkpoint_folder(target), write, table)
+    return with_last_change_id(process_arrivals(newest, catalog.checkpoint_folder(target), write, table))
 
 
 def stream_moves(catalog: Catalog, changes: str = CHANGES, output: str = "location_moves") -> DataFrame:
