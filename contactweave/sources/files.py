@@ -33,10 +33,12 @@ class FileSource(Source):
         return self._spark.read.load(self._path, self._format, **self._options)
 
     def stream(self, schema: str) -> DataFrame:
+        if not Folder(self._spark, self._path).exists():
+            raise FileNotFoundError(self._path)
         limit = {} if "maxFilesPerTrigger" in self._options else {"maxBytesPerTrigger": BYTES_PER_BATCH}
         # Spark streams from a single file only if the path is a pattern; this one matches just the path.
-        folder, name = self._path.rsplit("/", 1)
-        return self._spark.readStream.load(f"{folder}/{{{name}}}", self._format, schema, **limit | self._options)
+        pattern = f"{self._path[:-1]}[{self._path[-1]}]"
+        return self._spark.readStream.load(pattern, self._format, schema, **limit | self._options)
 
 
 class FolderTable(Table):

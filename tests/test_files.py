@@ -48,6 +48,11 @@ def test_only_versions_of_the_same_run_are_cleared_away(spark, tmp_path):
     assert sorted(path.name for path in tmp_path.iterdir()) == ["000001-full", "000004-full", "000005-full", "notes.txt"]
 
 
+def test_a_stream_from_a_missing_path_is_an_error(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        FileSource(spark, f"{tmp_path}/misspelt").stream("id long")
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     own = Path(new_scratch_folder(spark).removeprefix("file:"))
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
