@@ -2,12 +2,13 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from contactweave import schema
-from contactweave.jobs import enrichment, matching, merging, profiling, sync, training, transfers
+from contactweave.jobs import enrichment, matching, merging, profiling, sync, training, transfers, undo
 from contactweave.learning import linkage, place_parts
 from contactweave.operators import audits, chain, contacts, history, identities, locations, places, updates
 from contactweave.operators.export_lines import discover_fields
@@ -15,6 +16,8 @@ from contactweave.operators.matching import missing_links, shared_names, unclaim
 from contactweave.operators.sampling import review_sample
 from contactweave.operators.similarity import near_names
 from contactweave.operators.sketches import fanout_quantiles
+from contactweave.operators.upkeep import stale_names
+from contactweave.session import tune
 from contactweave.settings import open_catalog, read_settings
 from contactweave.sources.catalog import Catalog
 from contactweave.streaming import changes
@@ -40,8 +43,11 @@ JOBS = (
     sync.backfill_locations,
     sync.sync_recent_documents,
     sync.sync_export,
+    undo.sync_with_journal,
+    undo.undo_sync,
     merging.merge_profiles,
     merging.merge_changes,
+    merging.clean_bridge,
     transfers.copy_table,
     transfers.load_documents,
     transfers.export_contacts,
@@ -88,6 +94,7 @@ REPORTS = (
     shared_names,
     unclaimed_names,
     near_names,
+    stale_names,
     review_sample,
     updates.planned_changes,
     audits.audit_links,
@@ -115,7 +122,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     settings |= {name: getattr(options, name) for name in ("data_dir", "work_dir") if getattr(options, name)}
     if options.save_as and "work_dir" not in settings:
         raise SystemExit("--save-as needs a work folder, or the result would vanish when the command ends.")
-    catalog = open_catalog(SparkSession.builder.appName("contactweave").getOrCreate(), **settings)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("contactweave").setLevel(logging.INFO)
+    catalog = open_catalog(tune(SparkSession.builder.appName("contactweave").getOrCreate()), **settings)
 
     parameters = inspect.signature(options.function).parameters.values()
     if options.save_as:

@@ -18,15 +18,32 @@ def parse_object(line: Column | str, fields: str) -> Column:
     return _parse_whole(line, f"struct<{fields}, {_END_KEY} string>")
 
 
-def field_kinds(line: Column | str) -> Column:
-    """A map from each top-level key to the kind of its value; null unless the line is one JSON object.
+def mark_strings(line: Column | str) -> Column:
+    """The line with a mark at the start of every string, so that a value's text gives away its kind."""
+    return F.regexp_replace(line, _STRING_TOKEN, f'"{_STRING_MARK}$1"')
 
-    The kinds are array, boolean, double, long, object and string; a JSON null has the kind null. Of a
-    repeated key the last counts.
-    """
-    marked = F.regexp_replace(line, _STRING_TOKEN, f'"{_STRING_MARK}$1"')
-    members = F.map_entries(_parse_whole(marked, "map<string,string>"))
-    return _given(F.reverse(members), _kinds_of_first_members)
+
+def parse_members(line: Column | str) -> Column:
+    """A map of the top-level members as text, repeated keys included; null unless the line is one JSON object."""
+    return _parse_whole(line, "map<string,string>")
+
+
+def member_name(marked_key: Column | str) -> Column:
+    """A key as it was before ``mark_strings``."""
+    return F.substr(marked_key, F.lit(len(_STRING_MARK) + 1))
+
+
+def member_kind(marked_value: Column | str) -> Column:
+    """One of array, boolean, double, long, object and string; null for a JSON null."""
+    start = F.substring(marked_value, 1, 1)
+    return (
+        F.when(start == _STRING_MARK, "string")
+        .when(start == "[", "array")
+        .when(start == "{", "object")
+        .when(start.isin("t", "f"), "boolean")
+        .when(F.rlike(marked_value, F.lit(r"^-?\d+$")), "long")
+        .when(start.isNotNull(), "double")
+    )
 
 
 def utc_time(text: Column | str) -> Column:
@@ -48,25 +65,6 @@ def _parse_whole(line: Column | str, value_type: str) -> Column:
     )
 
 
-def _kinds_of_first_members(members: Column) -> Column:
-    first = F.filter(members, lambda member, i: F.array_position(members["key"], member["key"]) == i + 1)
-    return F.map_from_entries(
-        F.transform(first, lambda member: F.struct(F.substr(member["key"], F.lit(2)), _kind(member["value"])))
-    )
-
-
-def _kind(marked_value: Column) -> Column:
-    start = F.substring(marked_value, 1, 1)
-    return (
-        F.when(start == _STRING_MARK, "string")
-        .when(start == "[", "array")
-        .when(start == "{", "object")
-        .when(start.isin("t", "f"), "boolean")
-        .when(marked_value.rlike(r"^-?\d+$"), "long")
-        .when(start.isNotNull(), "double")
-    )
-
-
 def _given(value: Column, use) -> Column:
     """``use(value)``, with the value computed once however often ``use`` refers to it."""
     return F.get(F.transform(F.array(value), use), 0)

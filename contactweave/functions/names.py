@@ -9,10 +9,14 @@ def name_key(username: Column | str) -> Column:
     return F.lower(username)
 
 
+def bare_name(username: Column | str) -> Column:
+    """A user name without outer spaces and tabs or a leading ``@``."""
+    return F.regexp_replace(F.btrim(username, F.lit(" \t")), "^@", "")
+
+
 def cleaned_name(username: Column | str) -> Column:
-    """A user name without outer spaces and tabs or a leading ``@``, in lower case and composed (NFC)."""
-    bare = F.regexp_replace(F.btrim(username, F.lit(" \t")), "^@", "")
-    return _composed(name_key(bare))
+    """A ``bare_name`` in lower case and composed (NFC)."""
+    return _composed(name_key(bare_name(username)))
 
 
 def comparable_text(text: Column | str) -> Column:

@@ -1,9 +1,10 @@
-"""Merging newer rows into a stored table."""
+"""Keeping the stored sources in order: merging newer rows in, and taking faulty ones out."""
 
 from pyspark.sql import DataFrame
 
 from contactweave.operators import updates
-from contactweave.schema import ALT_PROFILES, CHANGES, DOCUMENTS, PROFILES
+from contactweave.operators.upkeep import check_links
+from contactweave.schema import ALT_PROFILES, BRIDGE, CHANGES, DOCUMENTS, PROFILES
 from contactweave.scratch import materialise
 from contactweave.sources.catalog import Catalog
 
@@ -15,9 +16,8 @@ def merge_profiles(catalog: Catalog, profiles: str = PROFILES, alt_profiles: str
     """
     catalog.require_separate([alt_profiles], [profiles])
     table = catalog.updatable(profiles)
-    stored = table.read()
-    newer = materialise(updates.newer_rows(stored, catalog.read(alt_profiles)))
-    table.replace(updates.replace_keys(stored, newer.select("id"), newer.drop("outcome")))
+    newer = materialise(updates.newer_rows(table.read(), catalog.read(alt_profiles)))
+    table.upsert(newer.drop("outcome"), "id")
     return table.read().join(newer.select("id", "outcome"), "id", "left").fillna({"outcome": "kept"})
 
 
@@ -27,3 +27,22 @@ def merge_changes(catalog: Catalog, documents: str = DOCUMENTS, changes: str = C
     table = catalog.updatable(documents)
     table.replace(updates.with_changes_applied(table.read(), catalog.read(changes)))
     return table.read()
+
+
+def clean_bridge(
+    catalog: Catalog,
+    bridge: str = BRIDGE,
+    profiles: str = PROFILES,
+    output: str = "clean_bridge",
+    quarantine: str = "faulty_links",
+) -> DataFrame:
+    """Write a bridge that holds each sound link once, and quarantine the faulty ones with their fault.
+
+    Repeated links multiply every match of their contact. Other jobs take the result as their ``bridge``.
+    """
+    catalog.require_separate([bridge, profiles], [output, quarantine])
+    links = materialise(check_links(catalog.read(bridge), catalog.read(profiles)))
+    catalog.output(quarantine).replace(links.where("fault is not null"))
+    cleaned = catalog.output(output)
+    cleaned.replace(links.where("fault is null or fault = 'repeated'").drop("row_count", "fault"))
+    return cleaned.read()

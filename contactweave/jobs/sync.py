@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from contactweave.functions.times import clock_time
 from contactweave.jobs.profiling import report_tables
 from contactweave.operators import updates
 from contactweave.operators.export_lines import accepted, check_lines, rejected
@@ -64,8 +65,8 @@ def sync_recent_documents(
     catalog.require_separate([documents], [staging, mark, target])
     table, staged, marks = catalog.updatable(target), catalog.output(staging), catalog.output(mark)
     old_mark = _latest_time(marks.read()) if marks.exists() else since
-    recent = catalog.read(documents).where(F.col("updated_at") > F.lit(old_mark).cast("timestamp_ntz"))
-    new_mark = F.lit(_latest_time(recent) or old_mark).cast("timestamp_ntz")
+    recent = catalog.read(documents).where(F.col("updated_at") > clock_time(old_mark))
+    new_mark = clock_time(_latest_time(recent) or old_mark)
 
     staged.replace(updates.changed_locations(table.read(), recent.where(F.col("updated_at") <= new_mark)))
     changes = staged.read()

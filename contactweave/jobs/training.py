@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from contactweave.functions.times import clock_time
 from contactweave.learning import countries, match_scores
 from contactweave.schema import DOCUMENTS, PROFILE_ID, PROFILES, REVIEWS
 from contactweave.scratch import materialise, reusable
@@ -16,7 +17,7 @@ def score_reviews(
     compared = materialise(
         match_scores.compare_pairs(catalog.read(reviews), catalog.read(profiles), catalog.read(documents))
     )
-    is_held_out = F.col("reviewed_at") >= F.lit(held_out_from).cast("timestamp_ntz")
+    is_held_out = F.col("reviewed_at") >= clock_time(held_out_from)
     model = match_scores.train(compared.where(~is_held_out))
     scored = match_scores.predict(model, compared.where(is_held_out))
     match_scores.quality(scored).show()

@@ -9,23 +9,25 @@ from pyspark.sql import functions as F
 
 from contactweave.functions.locations import wording_key
 from contactweave.functions.ordering import reversed_number
+from contactweave.functions.times import clock_time
 from contactweave.operators.grouping import greatest_per_key, least_per_key
-from contactweave.operators.locations import entries_and_texts
+from contactweave.operators.locations import distinct_locations, entries_and_texts
 from contactweave.operators.skew import lookup
 
 
 def count_wordings(documents: DataFrame, held_out_from: str) -> DataFrame:
     """Per ``text`` and ``country``: how often it is a plain text, a training example and a held-out one."""
-    wordings = entries_and_texts(documents.select("updated_at", "location")).select(
-        wording_key("original_location").alias("text"),
-        wording_key("country").alias("country"),
-        "from_text",
-        (F.col("updated_at") >= F.lit(held_out_from).cast("timestamp_ntz")).alias("is_late"),
-    )
-    return wordings.where("from_text or (text != '' and country != '')").groupBy("text", "country").agg(
-        F.expr("count_if(from_text) as plain"),
-        F.expr("count_if(not from_text and is_late is not true) as training"),
-        F.expr("count_if(not from_text and is_late) as held_out"),
+    is_late = (F.col("updated_at") >= clock_time(held_out_from)).alias("is_late")
+    return (
+        entries_and_texts(distinct_locations(documents, is_late))
+        .withColumns({"text": wording_key("original_location"), "country": wording_key("country")})
+        .where("from_text or (text != '' and country != '')")
+        .groupBy("text", "country")
+        .agg(
+            F.expr("sum(if(from_text, documents, 0)) as plain"),
+            F.expr("sum(if(not from_text and is_late is not true, documents, 0)) as training"),
+            F.expr("sum(if(not from_text and is_late, documents, 0)) as held_out"),
+        )
     )
 
 

@@ -17,14 +17,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from contactweave.functions.names import cleaned_name, comparable_text, family_name, given_name, personal_name
-from contactweave.operators.skew import lookup
+from contactweave.operators.skew import lookup, sample
 from contactweave.schema import PLACEHOLDER_NAMES
 from contactweave.scratch import materialise, reusable
 
 FIELDS = ("given_name", "family_name", "company", "job_title")
 FIT_STEPS = 200
 
-_NAME_FIELDS = 0b0011
+_DESCRIBING_COLUMNS = ("full_name", "company", "job_title")
+_BITS = {field: 1 << position for position, field in enumerate(FIELDS)}
+_NAME_FIELDS = _BITS["given_name"] | _BITS["family_name"]
 _LEAST_CHANCE = 1e-12
 # At least this share of the documents is taken to describe someone who has no profile.
 _LEAST_STRANGER_SHARE = 0.05
@@ -55,42 +57,45 @@ def link_anonymous_documents(
 ) -> DataFrame:
     """The profile of each document with a missing or placeholder user name, where one is clearly likeliest."""
     anonymous = documents.where(F.isnull("username") | cleaned_name("username").isin("", *placeholders))
+    anonymous = reusable(anonymous.select("doc_id", *_DESCRIBING_COLUMNS))
     agreements = materialise(count_agreements(anonymous, profiles))
     best = likeliest_profiles(agreements, fit(pattern_counts(agreements)))
-    return best.where(F.col("probability") >= min_probability)
+    sure = best.where(F.col("probability") >= min_probability)
+    return lookup(anonymous.select("doc_id", _description()), sure, "description", "inner").drop("description")
 
 
 def count_agreements(documents: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Per document, how many ``profiles`` agree with it on at least the fields ``agreed``, and the first.
+    """Per ``description``, how many ``profiles`` agree with it on at least the fields ``agreed``, and the first.
 
-    They are counted separately for each set of fields that both sides have, ``compared``.
+    A description stands for all the ``documents`` with the same name, company and title. Profiles are
+    counted separately for each set of fields that both sides have, ``compared``.
     """
+    descriptions = documents.groupBy(*_DESCRIBING_COLUMNS).agg(F.count("*").alias("documents"))
+    described = reusable(_hashed_fields(descriptions.select("*", _description()), "description", "documents"))
     groups = (
-        _field_subsets(profiles, "id")
-        .groupBy("values", "present")
+        _subsets(_hashed_fields(profiles, "id"))
+        .groupBy("values", F.col("present").alias("present_in_profiles"))
         .agg(F.count("*").alias("profiles"), F.min("id").alias("profile_id"))
-        .withColumnRenamed("present", "present_in_profiles")
     )
-    return lookup(reusable(_field_subsets(documents, "doc_id")), groups, "values", "inner").selectExpr(
-        "doc_id", "agreed", "present & present_in_profiles as compared", "profiles", "profile_id"
+    return lookup(_subsets(described), groups, "values", "inner", rows_sample=_subsets(sample(described))).selectExpr(
+        "description", "documents", "agreed", "present & present_in_profiles as compared", "profiles", "profile_id"
     )
 
 
 def pattern_counts(agreements: DataFrame) -> Mapping[tuple[int, int], int]:
     """The number of pairs that agree on exactly the first set of fields, of those in the second."""
-    totals = agreements.groupBy("agreed", "compared").agg(F.sum(F.col("profiles").cast("decimal(28,0)")))
+    totals = agreements.groupBy("agreed", "compared").agg(F.expr("sum(double(profiles) * documents)"))
     counts = Counter({(agreed, compared): int(pairs) for agreed, compared, pairs in totals.collect()})
-    for bit in _bits():
+    for bit in _BITS.values():
         for agreed, compared in [pattern for pattern in counts if not pattern[0] & bit]:
             counts[agreed, compared] -= counts[agreed | bit, compared]
-    return counts
+    return +counts
 
 
 def fit(patterns: Mapping[tuple[int, int], int]) -> LinkModel:
     """Fit the model to the counts of the at most 81 patterns."""
     pairs = np.array(list(patterns.values()), dtype=float)
-    masks = np.array(list(patterns), dtype=int).reshape(-1, 2)
-    agreed, compared = (masks[:, [side]] & _bits() > 0 for side in (0, 1))
+    agreed, compared = map(_as_flags, np.array(list(patterns), dtype=int).reshape(-1, 2).T)
 
     def agreement_rates(weights: np.ndarray) -> np.ndarray:
         return (weights @ agreed + 0.5) / (weights @ compared + 1)
@@ -109,58 +114,70 @@ def fit(patterns: Mapping[tuple[int, int], int]) -> LinkModel:
 
 
 def likeliest_profiles(agreements: DataFrame, model: LinkModel) -> DataFrame:
-    """Each document's best profile that shares part of its name, the weight in bits, and the probability.
+    """Each description's best profile that shares part of its name, the weight in bits, and the probability.
 
     A document has at most one owner, so the probability sets the best profile against all others and
     against there being none. Two profiles that fit equally well get less than a half each.
     """
     agree, disagree = model.agreement_ratios, model.disagreement_ratios
+    ratios = _product_per_pattern(agree, disagree)
     # A profile is counted under every subset of what it agrees on. These parts add up to its whole ratio.
-    part = _product(agree - disagree, disagree)
-    candidate = F.struct(_product(agree, disagree).alias("ratio"), "agreed", "profile_id")
-    documents = agreements.groupBy("doc_id").agg(
-        F.max(candidate).alias("best"),
-        F.sum(F.col("profiles") * part).alias("all_ratios"),
+    parts = _product_per_pattern(agree - disagree, disagree)
+    pattern = F.shiftleft("agreed", len(FIELDS)) + F.col("compared")
+    # Unlike the ratios, their ranks have no ties.
+    rank = F.lit(ratios.argsort(kind="stable").argsort())[pattern]
+    descriptions = agreements.groupBy("description").agg(
+        *[F.max_by(name, rank).alias(name) for name in ("profile_id", "agreed", "compared")],
+        F.sum(F.col("profiles") * F.lit(parts)[pattern]).alias("all_ratios"),
         F.expr("sum(if(agreed = 0, profiles, 0)) as all_profiles"),
     )
+    ratio = F.lit(ratios)[pattern]
     owned = F.least(F.col("all_profiles") * model.match_share, F.lit(1 - _LEAST_STRANGER_SHARE))
     stranger_ratio = F.col("all_profiles") * (1 - owned) / owned
-    agreed_fields = [F.expr(f"if(best.agreed & {bit} > 0, '{field}', null)") for bit, field in zip(_bits(), FIELDS)]
-    return documents.where(f"best.agreed & {_NAME_FIELDS} > 0").select(
-        "doc_id",
-        "best.profile_id",
+    agreed_fields = [F.expr(f"if(agreed & {bit} > 0, '{field}', null)") for field, bit in _BITS.items()]
+    return descriptions.where(f"agreed & {_NAME_FIELDS} > 0").select(
+        "description",
+        "profile_id",
         F.concat_ws(", ", *agreed_fields).alias("agreed_fields"),
-        F.log2("best.ratio").alias("match_weight"),
-        (F.col("best.ratio") / (F.col("all_ratios") + stranger_ratio)).alias("probability"),
+        F.log2(ratio).alias("match_weight"),
+        (ratio / (F.col("all_ratios") + stranger_ratio)).alias("probability"),
     )
 
 
-def _field_subsets(people: DataFrame, key: str) -> DataFrame:
-    """One row per person and subset (``agreed``) of the fields that are ``present``, with a hash of its values."""
-    name = personal_name("full_name")
-    fields = people.select(key, name.alias("name"), "company", "job_title").select(
-        key, given_name("name"), family_name("name"), comparable_text("company"), comparable_text("job_title")
+def _description() -> Column:
+    """A hash of the describing columns. Hashing skips nulls, so whether each is null goes in as well."""
+    return F.xxhash64(*_DESCRIBING_COLUMNS, *map(F.isnull, _DESCRIBING_COLUMNS)).alias("description")
+
+
+def _hashed_fields(people: DataFrame, *kept: str) -> DataFrame:
+    """The kept columns, a hash of each of the ``FIELDS``, and the set of those that are ``present``."""
+    fields = people.withColumn("name", personal_name("full_name")).select(
+        *kept, given_name("name"), family_name("name"), comparable_text("company"), comparable_text("job_title")
     )
-    hashed = fields.toDF(key, *FIELDS).selectExpr(
-        key,
-        " + ".join(f"if({field} is null, 0, {bit})" for bit, field in zip(_bits(), FIELDS)) + " as present",
+    return fields.toDF(*kept, *FIELDS).selectExpr(
+        *kept,
+        " + ".join(f"if({field} is null, 0, {bit})" for field, bit in _BITS.items()) + " as present",
         *[f"xxhash64({field}) as {field}" for field in FIELDS],
     )
-    chosen = ", ".join(f"if(agreed & {bit} > 0, {field}, null)" for bit, field in zip(_bits(), FIELDS))
+
+
+def _subsets(hashed: DataFrame) -> DataFrame:
+    """One row per subset (``agreed``) of the present fields, with a hash of its ``values``."""
+    chosen = ", ".join(f"if(agreed & {bit} > 0, {field}, null)" for field, bit in _BITS.items())
     return (
         hashed.selectExpr("*", "explode(sequence(0, present)) as agreed")
         .where("agreed & present = agreed")
-        .selectExpr(key, "present", "agreed", f"xxhash64(agreed, {chosen}) as values")
+        .selectExpr("*", f"xxhash64(agreed, {chosen}) as values")
+        .drop(*FIELDS)
     )
 
 
-def _product(if_agreed: np.ndarray, if_compared: np.ndarray) -> Column:
-    factors = [
-        f"case when agreed & {bit} > 0 then {high!r}D when compared & {bit} > 0 then {low!r}D else 1 end"
-        for bit, high, low in zip(_bits(), if_agreed.tolist(), if_compared.tolist())
-    ]
-    return F.expr(" * ".join(factors))
+def _product_per_pattern(if_agreed: np.ndarray, if_compared: np.ndarray) -> np.ndarray:
+    """The product of one factor per field for each pattern, at the index that its two masks form together."""
+    agreed, compared = map(_as_flags, np.divmod(np.arange(4 ** len(FIELDS)), 2 ** len(FIELDS)))
+    return np.where(agreed, if_agreed, np.where(compared, if_compared, 1)).prod(axis=1)
 
 
-def _bits() -> list[int]:
-    return [1 << position for position in range(len(FIELDS))]
+def _as_flags(masks: np.ndarray) -> np.ndarray:
+    """A row for each mask that says for each field whether it is in the set."""
+    return masks[:, None] & list(_BITS.values()) > 0

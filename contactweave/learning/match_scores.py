@@ -14,9 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from contactweave.functions.names import cleaned_name, comparable_text, family_name, given_name, personal_name
-from contactweave.operators.skew import lookup
-from contactweave.schema import PLACEHOLDER_NAMES, PROFILE_ID
-from contactweave.scratch import materialise, reusable
+from contactweave.operators.skew import lookup, sample
+from contactweave.schema import PERSON_FIELDS, PLACEHOLDER_NAMES, PROFILE_ID
+from contactweave.scratch import materialise
 
 # Each comparison of a profile p and a document d is true, false, or null where one of them does not say.
 COMPARISONS = (
@@ -51,13 +51,18 @@ def compare_pairs(
     It holds two indicators per comparison, agreed and disagreed. ``same_username`` is the plain rule that
     the model has to beat.
     """
-    with_profile = lookup(pairs, _person(profiles, "id", placeholders).toDF(PROFILE_ID, "p"), PROFILE_ID, "inner")
-    both = lookup(reusable(with_profile), _person(documents, "doc_id", placeholders).toDF("doc_id", "d"), "doc_id", "inner")
+    profiles = profiles.select(F.col("id").alias(PROFILE_ID), F.struct(*PERSON_FIELDS).alias("profile"))
+    documents = documents.select("doc_id", F.struct(*PERSON_FIELDS).alias("document"))
+    both = lookup(
+        lookup(pairs, profiles, PROFILE_ID, "inner"), documents, "doc_id", "inner", rows_sample=sample(pairs)
+    )
+    for person, comparable in {"profile": "p", "document": "d"}.items():
+        both = _with_comparable_form(both, person, comparable, placeholders)
     indicators = [f"int(({comparison}) is {answer})" for comparison in COMPARISONS for answer in ("true", "false")]
     return both.selectExpr(
         *pairs.columns,
         f"array({', '.join(indicators)}) as evidence",
-        "(lower(p.username) = lower(d.username)) is true as same_username",
+        "(lower(profile.username) = lower(document.username)) is true as same_username",
     )
 
 
@@ -93,17 +98,14 @@ def quality(predicted: DataFrame) -> DataFrame:
     )
 
 
-def _person(rows: DataFrame, key: str, placeholders: Sequence[str]) -> DataFrame:
-    tidy = rows.withColumns({"handle": cleaned_name("username"), "name": personal_name("full_name")})
-    return tidy.select(
-        key,
-        F.struct(
-            "username",
-            F.when(~F.col("handle").isin("", *placeholders), F.col("handle")).alias("handle"),
-            "name",
-            given_name("name").alias("given"),
-            family_name("name").alias("family"),
-            comparable_text("company").alias("company"),
-            comparable_text("job_title").alias("title"),
-        ),
+def _with_comparable_form(rows: DataFrame, person: str, comparable: str, placeholders: Sequence[str]) -> DataFrame:
+    names = {"_handle": cleaned_name(f"{person}.username"), "_name": personal_name(f"{person}.full_name")}
+    form = F.struct(
+        F.when(~F.col("_handle").isin("", *placeholders), F.col("_handle")).alias("handle"),
+        F.col("_name").alias("name"),
+        given_name("_name").alias("given"),
+        family_name("_name").alias("family"),
+        comparable_text(f"{person}.company").alias("company"),
+        comparable_text(f"{person}.job_title").alias("title"),
     )
+    return rows.withColumns(names).withColumn(comparable, form).drop(*names)

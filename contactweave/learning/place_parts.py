@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from contactweave.functions.locations import is_plain_text, wording_key
-from contactweave.operators.locations import location_entries
+from contactweave.operators.locations import distinct_locations, location_entries
 from contactweave.operators.skew import lookup
+from contactweave.schema import LOCATION_FIELDS
 from contactweave.scratch import materialise, reusable
 
 PARTS = ("city", "state", "country")
@@ -44,11 +45,12 @@ class PartsModel:
 
 def split_unseen_texts(documents: DataFrame) -> DataFrame:
     """City, state and country in each plain-text location whose wording no entry has."""
-    entries = materialise(location_entries(documents.select("location")).dropna(subset="original_location").distinct())
+    locations = materialise(distinct_locations(documents))
+    entries = materialise(location_entries(locations).select(*LOCATION_FIELDS).distinct())
     texts = (
-        documents.where(is_plain_text("location"))
+        locations.where(is_plain_text("location"))
         .groupBy(wording_key("location").alias("wording"))
-        .agg(F.min(F.trim("location")).alias("location_text"), F.count("*").alias("document_count"))
+        .agg(F.min(F.trim("location")).alias("location_text"), F.sum("documents").alias("document_count"))
     )
     known = entries.select(wording_key("original_location").alias("wording")).distinct()
     unseen = reusable(texts.join(known, "wording", "left_anti").drop("wording"))

@@ -12,9 +12,7 @@ from contactweave.functions.locations import has_any
 from contactweave.functions.names import cleaned_name, name_key
 from contactweave.operators.columns import union_all
 from contactweave.operators.locations import located_documents, location_entries
-from contactweave.schema import CONTACT_ID, PLACE_FIELDS, PROFILE_ID, TARGET_NAME
-
-PROFILE_FIELDS = ("username", "full_name", "company", "job_title")
+from contactweave.schema import CONTACT_ID, PERSON_FIELDS, PLACE_FIELDS, PROFILE_ID, TARGET_NAME
 
 _MATCH_RULES = {"exact": F.col, "lower": name_key, "cleaned": cleaned_name}
 
@@ -67,9 +65,7 @@ def compare_name_rules(target: DataFrame, documents: DataFrame) -> DataFrame:
     return union_all(outcome(rule, form("key")) for rule, form in _MATCH_RULES.items())
 
 
-def compare_profiles(
-    profiles: DataFrame, alt_profiles: DataFrame, fields: Sequence[str] = PROFILE_FIELDS
-) -> DataFrame:
+def compare_profiles(profiles: DataFrame, alt_profiles: DataFrame, fields: Sequence[str] = PERSON_FIELDS) -> DataFrame:
     """The ids that only one of the two profile tables has, or on whose fields the two disagree."""
     main = profiles.select("id", F.struct(*fields).alias("main"), F.col("username").alias("main_username"))
     alt = alt_profiles.select("id", F.struct(*fields).alias("alt"), F.col("username").alias("alt_username"))

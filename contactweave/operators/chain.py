@@ -6,21 +6,26 @@ Everything that merely counts them multiplies per-key counts, so its cost follow
 and not the number of matches.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from contactweave.functions.names import name_key
 from contactweave.functions.ordering import reversed_number
-from contactweave.operators.columns import prefix_columns, require_comparable
+from contactweave.operators.columns import named, prefix_columns, require_comparable
 from contactweave.operators.grouping import total
 from contactweave.operators.locations import located_documents, with_name_key
 from contactweave.operators.skew import lookup, pair_up, sample
 from contactweave.schema import CONTACT_ID, NAME_KEY, PROFILE_ID
-from contactweave.scratch import reusable
+from contactweave.scratch import materialise, reusable
 
 # The prefix under which each source's columns appear in a matched row.
 MAPPING_PREFIX, BRIDGE_PREFIX, PROFILE_PREFIX, DOCUMENT_PREFIX = "becm_", "ecsp_", "sp_", "mongo_"
 
+_PREVIEW_ORDER = (MAPPING_PREFIX + "id", PROFILE_PREFIX + "id")
+_ENTRIES_PER_PREVIEW_ROW = 100
+
 # The funnel's stages, each with the column of contact_paths that counts the paths that get that far.
 _STAGES = {
     "mapped": "1",
@@ -40,49 +45,39 @@ def require_chain_keys(mapping: DataFrame, bridge: DataFrame, profiles: DataFram
 
 def linked_contacts(mapping: DataFrame, bridge: DataFrame, profiles: DataFrame) -> DataFrame:
     """Every combination of an entry, a link and a profile, with all columns under their source's prefix."""
-    mapping = prefix_columns(mapping, MAPPING_PREFIX)
-    bridge = prefix_columns(bridge, BRIDGE_PREFIX)
-    profiles = prefix_columns(profiles, PROFILE_PREFIX)
     links = lookup(
-        bridge.withColumn(PROFILE_ID, F.col(BRIDGE_PREFIX + PROFILE_ID)),
-        profiles.withColumn(PROFILE_ID, F.col(PROFILE_PREFIX + "id")),
+        _prefixed(bridge, BRIDGE_PREFIX, {CONTACT_ID: CONTACT_ID, PROFILE_ID: PROFILE_ID}),
+        _prefixed(profiles, PROFILE_PREFIX, {PROFILE_ID: "id"}),
         PROFILE_ID,
         "inner",
     )
-    contact = F.col(BRIDGE_PREFIX + CONTACT_ID)
-    return pair_up(
-        mapping.withColumn(CONTACT_ID, F.col(MAPPING_PREFIX + CONTACT_ID)),
-        links.withColumn(CONTACT_ID, contact),
-        CONTACT_ID,
-        right_sample=sample(bridge.select(contact.alias(CONTACT_ID))),
-    ).drop(CONTACT_ID, PROFILE_ID)
+    entries = _prefixed(mapping, MAPPING_PREFIX, {CONTACT_ID: CONTACT_ID})
+    return pair_up(entries, links, CONTACT_ID, right_sample=sample(bridge)).drop(CONTACT_ID, PROFILE_ID)
 
 
 def first_linked_contacts(mapping: DataFrame, bridge: DataFrame, profiles: DataFrame, rows: int = 10) -> DataFrame:
-    """The first rows of ``linked_contacts`` by entry id and profile id, without building the others."""
-    links = existing_links(bridge, profiles).select(CONTACT_ID).distinct()
-    first_entries = lookup(mapping, links, CONTACT_ID, "left_semi").orderBy("id").limit(rows)
-    entries = prefix_columns(first_entries.select(mapping.columns), MAPPING_PREFIX)
-    bridged = F.broadcast(entries).join(
-        prefix_columns(bridge, BRIDGE_PREFIX), F.col(MAPPING_PREFIX + CONTACT_ID) == F.col(BRIDGE_PREFIX + CONTACT_ID)
-    )
-    linked = lookup(
-        reusable(bridged.withColumn(PROFILE_ID, F.col(BRIDGE_PREFIX + PROFILE_ID))),
-        prefix_columns(profiles, PROFILE_PREFIX).withColumn(PROFILE_ID, F.col(PROFILE_PREFIX + "id")),
-        PROFILE_ID,
-        "inner",
-    )
-    return linked.drop(PROFILE_ID).orderBy(MAPPING_PREFIX + "id", PROFILE_PREFIX + "id").limit(rows)
+    """The first rows of ``linked_contacts`` by entry id and profile id, without building the others.
+
+    The earliest entries nearly always fill the preview, which then costs one scan of each table. Only if
+    they do not are all entries searched for the first that have a link.
+    """
+    enriched = mapping.where(F.isnotnull(CONTACT_ID))
+    preview = materialise(_link_earliest(enriched, _ENTRIES_PER_PREVIEW_ROW * rows, bridge, profiles).limit(rows))
+    if preview.count() < rows:
+        contacts = existing_links(bridge, profiles).select(CONTACT_ID).distinct()
+        with_links = lookup(mapping, contacts, CONTACT_ID, "left_semi").select(*map(named, mapping.columns))
+        preview = _link_earliest(with_links, rows, bridge, profiles)
+    return preview.orderBy(*_PREVIEW_ORDER).limit(rows)
 
 
 def match_rows(mapping: DataFrame, bridge: DataFrame, profiles: DataFrame, documents: DataFrame) -> DataFrame:
     """Every path from an address-book entry to a document that has a location."""
-    usernames = profiles.select(F.col("id").alias(PROFILE_ID), "username").dropna(subset="username")
-    links = reusable(lookup(_link_ends(bridge), usernames, PROFILE_ID, "inner"))
+    usernames = profiles.select(F.col("id").alias(PROFILE_ID), "username").where("username is not null")
+    links = lookup(link_ends(bridge), usernames, PROFILE_ID, "inner")
     entries = mapping.select("id", "account_id", CONTACT_ID)
     located = prefix_columns(located_documents(documents.select("doc_id", "username", "location")), DOCUMENT_PREFIX)
     matches = pair_up(
-        with_name_key(reusable(pair_up(entries, links, CONTACT_ID))),
+        with_name_key(reusable(pair_up(entries, links, CONTACT_ID, right_sample=sample(bridge)))),
         with_name_key(located, DOCUMENT_PREFIX + "username"),
         NAME_KEY,
     )
@@ -96,7 +91,7 @@ def match_rows(mapping: DataFrame, bridge: DataFrame, profiles: DataFrame, docum
 
 def match_count(mapping: DataFrame, bridge: DataFrame, profiles: DataFrame, documents: DataFrame) -> DataFrame:
     """One row with the number of rows that ``match_rows`` would give."""
-    matched = _entries_per_contact(mapping).join(matches_per_contact(bridge, profiles, documents), CONTACT_ID)
+    matched = entries_per_contact(mapping).join(matches_per_contact(bridge, profiles, documents), CONTACT_ID)
     return matched.agg(total(F.col("entries") * F.col("matches")).alias("match_count"))
 
 
@@ -115,9 +110,9 @@ def match_size(mapping: DataFrame, bridge: DataFrame, profiles: DataFrame, docum
 
 def funnel(mapping: DataFrame, bridge: DataFrame, profiles: DataFrame, documents: DataFrame) -> DataFrame:
     """For each step of the chain, the combinations, entries and contacts that are left after it."""
-    contacts = _entries_per_contact(mapping).join(contact_paths(bridge, profiles, documents), CONTACT_ID, "left")
+    contacts = entries_per_contact(mapping).join(contact_paths(bridge, profiles, documents), CONTACT_ID, "left")
 
-    def stage(number: int, name: str):
+    def stage(number: int, name: str) -> Column:
         paths = F.expr(_STAGES[name])
         return F.struct(
             F.lit(number).alias("stage_no"),
@@ -151,7 +146,7 @@ def top_names(
 ) -> DataFrame:
     """The user names that cause most matches, ranked, with their share of all matches."""
     per_profile = (
-        lookup(_link_ends(bridge), _entries_per_contact(mapping), CONTACT_ID, "inner")
+        lookup(link_ends(bridge), entries_per_contact(mapping), CONTACT_ID, "inner")
         .groupBy(PROFILE_ID)
         .agg(F.sum("entries").alias("entries"))
     )
@@ -183,13 +178,13 @@ def profile_names(profiles: DataFrame) -> DataFrame:
 def existing_links(bridge: DataFrame, profiles: DataFrame) -> DataFrame:
     """The distinct pairs of a contact and a profile that exists."""
     ids = profiles.select(F.col("id").alias(PROFILE_ID))
-    return lookup(_link_ends(bridge), ids, PROFILE_ID, "left_semi").distinct()
+    return lookup(link_ends(bridge), ids, PROFILE_ID, "left_semi").distinct()
 
 
 def follow_links(bridge: DataFrame, profiles: DataFrame, per_name: DataFrame) -> DataFrame:
     """Carry one row per name key back along the chain, to each bridge row that leads to that name."""
     per_profile = lookup(profile_names(profiles), per_name, NAME_KEY, "inner")
-    return lookup(_link_ends(bridge), per_profile, PROFILE_ID, "inner")
+    return lookup(link_ends(bridge), per_profile, PROFILE_ID, "inner")
 
 
 def matches_per_contact(bridge: DataFrame, profiles: DataFrame, documents: DataFrame) -> DataFrame:
@@ -204,7 +199,7 @@ def contact_paths(bridge: DataFrame, profiles: DataFrame, documents: DataFrame)
         F.count("*").alias("documents"), F.count("location").alias("located")
     )
     per_profile = lookup(profile_names(profiles), per_name, NAME_KEY).withColumn("profile_exists", F.lit(True))
-    return lookup(_link_ends(bridge), per_profile, PROFILE_ID).groupBy(CONTACT_ID).agg(
+    return lookup(link_ends(bridge), per_profile, PROFILE_ID).groupBy(CONTACT_ID).agg(
         F.count("*").alias("links"),
         F.count("profile_exists").alias("profiles"),
         F.count(NAME_KEY).alias("usernames"),
@@ -213,13 +208,29 @@ def contact_paths(bridge: DataFrame, profiles: DataFrame, documents: DataFrame)
     )
 
 
-def _link_ends(bridge: DataFrame) -> DataFrame:
+def link_ends(bridge: DataFrame) -> DataFrame:
+    """The contact and the profile of each bridge row that names a contact."""
     return bridge.select(CONTACT_ID, PROFILE_ID).where(F.isnotnull(CONTACT_ID))
 
 
-def _entries_per_contact(mapping: DataFrame) -> DataFrame:
+def entries_per_contact(mapping: DataFrame) -> DataFrame:
+    """The number of address-book entries of each contact; those that are not enriched count under null."""
     return mapping.groupBy(CONTACT_ID).agg(F.count("*").alias("entries"))
 
 
+def _prefixed(rows: DataFrame, prefix: str, keys: Mapping[str, str]) -> DataFrame:
+    """All columns under the prefix, and copies of some of them under the names that they are joined by."""
+    return prefix_columns(rows, prefix).withColumns({key: F.col(prefix + column) for key, column in keys.items()})
+
+
+def _link_earliest(mapping: DataFrame, entries: int, bridge: DataFrame, profiles: DataFrame) -> DataFrame:
+    """``linked_contacts``, in order, for so many entries. That number bounds what is broadcast."""
+    earliest = _prefixed(mapping.orderBy("id").limit(entries), MAPPING_PREFIX, {CONTACT_ID: CONTACT_ID})
+    links = _prefixed(bridge, BRIDGE_PREFIX, {CONTACT_ID: CONTACT_ID, PROFILE_ID: PROFILE_ID})
+    bridged = reusable(F.broadcast(earliest).join(links, CONTACT_ID))
+    linked = lookup(bridged, _prefixed(profiles, PROFILE_PREFIX, {PROFILE_ID: "id"}), PROFILE_ID, "inner")
+    return linked.drop(CONTACT_ID, PROFILE_ID).orderBy(*_PREVIEW_ORDER)
+
+
 def _located_per_name(documents: DataFrame) -> DataFrame:
     return with_name_key(located_documents(documents)).groupBy(NAME_KEY).agg(F.count("*").alias("located"))

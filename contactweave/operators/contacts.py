@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from contactweave.functions.locations import has_any, parse_entries
 from contactweave.functions.ordering import reversed_number
-from contactweave.operators.chain import follow_links
+from contactweave.operators.chain import follow_links, link_ends, profile_names
 from contactweave.operators.grouping import greatest_per_key, least_per_key, total
 from contactweave.operators.locations import (
     NEWEST_DOCUMENT,
@@ -21,6 +21,7 @@ from contactweave.scratch import materialise, reusable
 # A user name with more places than this is counted as a whole and not once for each of its contacts.
 MANY_PLACES = 64
 
+_PLACE_PARTS = ("grain", "country", "state", "city")
 _PLACES_OF_ENTRY = """explode(array(
     array('city', country, state, city),
     array('state', country, state, null),
@@ -35,7 +36,8 @@ def current_contact_locations(
     current = current_entries(with_name_key(documents), NAME_KEY).select(NAME_KEY, *NEWEST_DOCUMENT, *LOCATION_FIELDS)
     offers = follow_links(bridge, profiles, current).drop(NAME_KEY)
     chosen = greatest_per_key(offers, CONTACT_ID, [*NEWEST_DOCUMENT, reversed_number(PROFILE_ID)])
-    return _contacts(mapping).join(chosen, CONTACT_ID, "left").select(CONTACT_ID, PROFILE_ID, "doc_id", *LOCATION_FIELDS)
+    located = _contacts(mapping).join(chosen, CONTACT_ID, "left")
+    return located.select(CONTACT_ID, PROFILE_ID, "doc_id", *LOCATION_FIELDS)
 
 
 def contacts_per_place(
@@ -49,7 +51,7 @@ def contacts_per_place(
     """
     entries = location_entries(with_name_key(documents.dropna(subset="username")).select(NAME_KEY, "location"))
     places = materialise(entries.where(has_any(PLACE_FIELDS)).selectExpr(NAME_KEY, _PLACES_OF_ENTRY).distinct())
-    links = reusable(lookup(bridge.select(CONTACT_ID, PROFILE_ID), _contacts(mapping), CONTACT_ID, "left_semi"))
+    links = reusable(lookup(link_ends(bridge), _contacts(mapping), CONTACT_ID, "left_semi"))
     sizes = places.groupBy(NAME_KEY).agg(F.count("*").alias("places"))
     names = materialise(follow_links(links, profiles, sizes).drop(PROFILE_ID).distinct())
 
@@ -72,7 +74,7 @@ def contacts_per_place(
         .agg(F.max("contacts").alias("contacts"))
         .groupBy("place")
         .agg(F.sum("contacts").alias("contact_count"))
-        .selectExpr("place[0] as grain", "place[1] as country", "place[2] as state", "place[3] as city", "contact_count")
+        .selectExpr(*[f"place[{i}] as {name}" for i, name in enumerate(_PLACE_PARTS)], "contact_count")
     )
     overall = names.select(F.lit("total").alias("grain"), F.count_distinct(CONTACT_ID).alias("contact_count"))
     return counts.unionByName(overall, allowMissingColumns=True)
@@ -114,7 +116,7 @@ def nested_contacts(mapping: DataFrame, bridge: DataFrame, profiles: DataFrame)
     )
     nested = profiles.select(F.col("id").alias(PROFILE_ID), F.struct("id", "username").alias("profile"))
     listed = (
-        lookup(bridge.select(CONTACT_ID, PROFILE_ID).dropna(), nested, PROFILE_ID, "inner")
+        lookup(link_ends(bridge), nested, PROFILE_ID, "inner")
         .groupBy(CONTACT_ID)
         .agg(F.sort_array(F.collect_set("profile")).alias("profiles"))
     )
@@ -133,6 +135,5 @@ def _countries_per_contact(bridge: DataFrame, profiles: DataFrame, documents: Da
         .selectExpr(NAME_KEY, "nullif(country, '') as country")
         .distinct()
     )
-    names = with_name_key(profiles).select(F.col("id").alias(PROFILE_ID), NAME_KEY)
-    linked = lookup(bridge.select(CONTACT_ID, PROFILE_ID).dropna(), names, PROFILE_ID, "inner")
+    linked = lookup(link_ends(bridge), profile_names(profiles), PROFILE_ID, "inner")
     return pair_up(reusable(linked.drop(PROFILE_ID).distinct()), per_name, NAME_KEY).drop(NAME_KEY).distinct()

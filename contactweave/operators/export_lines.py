@@ -3,7 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from contactweave.functions.json_lines import field_kinds, parse_object, utc_time
+from contactweave.functions.json_lines import (
+    mark_strings,
+    member_kind,
+    member_name,
+    parse_members,
+    parse_object,
+    utc_time,
+)
 from contactweave.operators.columns import with_costly_column
 
 # The document store's field behind each column of a document.
@@ -25,6 +32,7 @@ _REASON = r"""case
     when _parsed._id is null or is_variant_null(_parsed._id) then 'missing_id'
     when schema_of_variant(_parsed._id) != 'STRING' then 'id_not_text'
 end"""
+_MERGED_KIND = "case when kinds = 'double,long' then 'double' when kinds rlike '^[a-z]+$' then kinds else 'string' end"
 
 
 def check_lines(lines: DataFrame) -> DataFrame:
@@ -59,15 +67,25 @@ def rejected(checked: DataFrame) -> DataFrame:
 def discover_fields(export: DataFrame) -> DataFrame:
     """Each top-level field in the export: how often it occurs, its kinds of value, and a kind that fits all.
 
-    Unlike inference from a sample, this reads every line, so it finds the rare fields too.
+    Unlike inference from a sample, this reads every line, so it finds the rare fields too. Of a key that
+    a line repeats, the last value counts.
     """
-    fields = export.select(F.explode(field_kinds("raw_line")).alias("field_name", "kind"))
-    per_kind = fields.groupBy("field_name", "kind").count()
-    return per_kind.groupBy("field_name").agg(
-        F.sum("count").alias("present_count"),
-        F.expr("sum(if(kind is null, count, 0)) as null_count"),
-        F.array_join(F.sort_array(F.collect_set("kind")), ",").alias("kinds"),
-    ).withColumn(
-        "merged_kind",
-        F.expr("case when kinds = 'double,long' then 'double' when kinds rlike '^[a-z]+$' then kinds else 'string' end"),
+    marked = export.select(mark_strings("raw_line").alias("line"))
+    members = (
+        with_costly_column(marked, "members", parse_members("line"))
+        .selectExpr("members", "map_keys(members) as keys")
+        .selectExpr("*", "size(array_distinct(keys)) = size(keys) as all_distinct")
+        .selectExpr("keys", "all_distinct", "posexplode(members) as (position, key, value)")
+    )
+    last_of_key = members.where("all_distinct or not array_contains(slice(keys, position + 2, size(keys)), key)")
+    return (
+        last_of_key.groupBy(member_name("key").alias("field_name"), member_kind("value").alias("kind"))
+        .count()
+        .groupBy("field_name")
+        .agg(
+            F.sum("count").alias("present_count"),
+            F.expr("sum(if(kind is null, count, 0)) as null_count"),
+            F.array_join(F.sort_array(F.collect_set("kind")), ",").alias("kinds"),
+        )
+        .withColumn("merged_kind", F.expr(_MERGED_KIND))
     )

@@ -1,4 +1,4 @@
-"""Graph searches whose number of passes does not grow with the length of a chain of links.
+"""Graph searches that follow a long chain of links inside a task instead of spending a pass on each link.
 
 Every pass is stored in the shared folder, so plans stay short and a lost executor costs one pass at most.
 """
@@ -13,8 +13,9 @@ from contactweave.operators.columns import union_all
 from contactweave.operators.skew import lookup, spread_by
 from contactweave.scratch import materialise, reusable
 
-# The most links of one connected part that are searched inside a single task.
+# The most links of one connected part that are searched inside a single task: at first, and in the end.
 BLOCK_LINKS = 50_000
+MAX_BLOCK_LINKS = 4_000_000
 
 
 def star_edges(memberships: DataFrame) -> DataFrame:
@@ -59,7 +60,8 @@ def nearest_sources(memberships: DataFrame, sources: DataFrame, block_links: int
     Members of one hub, given as distinct rows (member, hub), are one hop apart. Of equally near sources the
     least wins. Without the sources the graph falls into parts. Those of at most ``block_links`` links are
     searched inside a task, however deep they are. Larger ones are searched hop by hop with joins, which
-    takes out their hubs, until they have fallen into small parts too.
+    takes out their hubs, until they have fallen into small parts too. A part that outlasts this is a long,
+    thin chain, for which joins are the wrong tool, so the limit rises up to ``MAX_BLOCK_LINKS``.
     """
     flagged = materialise(lookup(memberships, sources.selectExpr("member", "member as source"), "member"))
     found = []
@@ -78,7 +80,7 @@ def nearest_sources(memberships: DataFrame, sources: DataFrame, block_links: int
             reached = materialise(frontier.groupBy("member").agg(F.min("source").alias("source")))
             found.append(reached.withColumn("hops", F.lit(hops)))
             links = _unreached(reusable(lookup(links.where("source is null").drop("source"), reached, "member")))
-        steps *= 2
+        steps, block_links = 2 * steps, min(10 * block_links, MAX_BLOCK_LINKS)
 
 
 def _unreached(links: DataFrame) -> DataFrame:

@@ -64,6 +64,14 @@ def entries_and_texts(documents: DataFrame) -> DataFrame:
     return _explode(flagged, F.when(F.col("from_text"), as_entry).otherwise(parse_entries("location")))
 
 
+def distinct_locations(documents: DataFrame, *by: Column) -> DataFrame:
+    """Each location value, per group of ``by``, with its number of ``documents``.
+
+    Many documents share a value, so work that needs no more of them parses each value only once.
+    """
+    return documents.where("location is not null").groupBy("location", *by).agg(F.count("*").alias("documents"))
+
+
 def first_entries(documents: DataFrame, fields: Sequence[str] = LOCATION_FIELDS) -> DataFrame:
     """The given fields of each document's first entry that has any of them; other documents are left out."""
     usable = F.filter(parse_entries("location"), lambda entry: has_any([entry[_JSON_KEYS[f]] for f in fields]))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from contactweave.functions.locations import is_plain_text, wording_key
 from contactweave.functions.ordering import nulls_last, reversed_number
 from contactweave.operators.grouping import least_per_key
-from contactweave.operators.locations import entries_and_texts, location_entries
+from contactweave.operators.locations import distinct_locations, entries_and_texts, location_entries
 from contactweave.operators.similarity import most_similar
 from contactweave.operators.skew import lookup
 from contactweave.schema import PLACE_FIELDS
@@ -19,10 +19,10 @@ def resolve_texts(documents: DataFrame) -> DataFrame:
     ``support`` is the number of those entries, and 0 where the wording is unknown.
     """
     votes = (
-        location_entries(documents.select("location"))
+        location_entries(distinct_locations(documents))
         .where("country is not null")
         .groupBy(wording_key("original_location").alias("wording"), *PLACE_FIELDS)
-        .agg(F.count("*").alias("support"))
+        .agg(F.sum("documents").alias("support"))
     )
     winners = least_per_key(votes, "wording", [reversed_number("support"), nulls_last(*PLACE_FIELDS)])
     texts = documents.where(is_plain_text("location")).select(
@@ -34,7 +34,7 @@ def resolve_texts(documents: DataFrame) -> DataFrame:
 def resolve_misspelt_texts(documents: DataFrame, min_similarity: float = 0.6) -> DataFrame:
     """For each plain-text wording that no entry has, the most similar wording that one has."""
     wordings = materialise(
-        entries_and_texts(documents.select("location"))
+        entries_and_texts(distinct_locations(documents))
         .where("original_location is not null")
         .groupBy(wording_key("original_location").alias("text"))
         .agg(F.bool_and("from_text").alias("unknown"))

@@ -1,10 +1,11 @@
 """What the sources hold: their size, their columns and the values in those."""
 
+from collections import defaultdict
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField
+from pyspark.sql.types import StringType
 
 from contactweave.functions.text import abbreviate
 from contactweave.operators.columns import named, union_all
@@ -26,13 +27,39 @@ def describe_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
 def describe_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per column with its nulls and distinct values and, for text, its empty and longest values.
 
-    Each table is scanned once.
+    Everything follows from the number of rows per value. Columns of one type share the shuffle that counts them.
     """
-    return union_all(
-        rows.agg(F.array(*map(_column_summary, rows.schema)).alias("columns")).select(
-            F.lit(source).alias("source"), F.inline("columns")
+    columns = [(source, column) for source, rows in tables.items() for column in rows.schema]
+    cells = defaultdict(lambda: defaultdict(list))
+    for number, (source, column) in enumerate(columns):
+        cell = F.struct(F.lit(number).alias("number"), named(column.name).alias("value"))
+        cells[column.dataType][source].append(cell)
+    values = [
+        _rows_per_value(union_all(tables[source].select(F.inline(F.array(*own))) for source, own in by_source.items()))
+        for by_source in cells.values()
+    ]
+    # An empty table has no values, but its columns are to be listed all the same.
+    every_column = values[0].sparkSession.range(len(columns), numPartitions=1).selectExpr(
+        "int(id) as number", "0L as rows", "true as is_null", "int(null) as length"
+    )
+
+    def about(facts: list) -> Column:
+        return F.lit(facts)[F.col("number")]
+
+    is_text = about([isinstance(column.dataType, StringType) for _, column in columns])
+    return (
+        union_all([*values, every_column])
+        .groupBy("number")
+        .agg(
+            about([source for source, _ in columns]).alias("source"),
+            about([column.name for _, column in columns]).alias("column_name"),
+            F.expr("sum(rows) as row_count"),
+            F.expr("sum(if(is_null, rows, 0)) as null_count"),
+            F.expr("count_if(not is_null) as distinct_count"),
+            F.when(is_text, F.expr("sum(if(length = 0, rows, 0))")).alias("empty_count"),
+            F.expr("max(length) as max_length"),
         )
-        for source, rows in tables.items()
+        .drop("number")
     )
 
 
@@ -42,14 +69,7 @@ def abbreviated(rows: DataFrame, width: int = 20) -> DataFrame:
     return rows.withColumns({name: abbreviate(named(name), width) for name in texts})
 
 
-def _column_summary(column: StructField) -> Column:
-    value = named(column.name)
-    is_text = isinstance(column.dataType, StringType)
-    return F.struct(
-        F.lit(column.name).alias("column_name"),
-        F.count("*").alias("row_count"),
-        F.count_if(value.isNull()).alias("null_count"),
-        F.count_distinct(value).alias("distinct_count"),
-        (F.count_if(value == "") if is_text else F.expr("bigint(null)")).alias("empty_count"),
-        (F.max(F.length(value)) if is_text else F.expr("int(null)")).alias("max_length"),
-    )
+def _rows_per_value(cells: DataFrame) -> DataFrame:
+    length = "length(value)" if isinstance(cells.schema["value"].dataType, StringType) else "int(null)"
+    counts = cells.groupBy("number", "value").count()
+    return counts.selectExpr("number", "count as rows", "value is null as is_null", f"{length} as length")

@@ -3,7 +3,7 @@
 import math
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from contactweave.functions.text import jaccard, trigrams, without_character
@@ -13,7 +13,7 @@ from contactweave.operators.grouping import least_per_key
 from contactweave.operators.locations import with_name_key
 from contactweave.operators.skew import lookup, pair_up, sample, shuffle_partitions
 from contactweave.schema import NAME_KEY, PROFILE_ID
-from contactweave.scratch import reusable
+from contactweave.scratch import is_small, materialise, reusable
 
 BAND_SIZE = 5
 # The chance of missing a pair that is exactly at the threshold. It falls fast for more similar ones.
@@ -43,7 +43,11 @@ def one_edit_apart(left: DataFrame, left_text: str, right: DataFrame, right_text
 
     Two such texts become equal when one character is taken from the longer, or from the same position of
     both. So texts are joined on those shortened forms, and hardly a pair is built that is not a result.
+    That takes a row per character, so large sides first lose the texts that cannot have a partner.
     """
+    if not (is_small(left) and is_small(right)):
+        right = _sharing_two_thirds(right, right_text, left.select(left_text))
+        left = _sharing_two_thirds(left, left_text, right.select(right_text))
 
     def shortened(rows: DataFrame, text: str, position: str) -> DataFrame:
         positions = rows.withColumn(position, F.explode(F.sequence(F.lit(0), F.length(text))))
@@ -97,6 +101,27 @@ def most_similar(texts: DataFrame, candidates: DataFrame, min_similarity: float)
     return best.where(F.col("similarity") >= min_similarity)
 
 
+def _sharing_two_thirds(rows: DataFrame, text: str, other_texts: DataFrame) -> DataFrame:
+    """The rows for which some other text is the same outside one third of theirs, as it is after one edit."""
+
+    def outside_each_third(column: str, length: str) -> Column:
+        heads = [f"left({column}, {length} * {third} div 3)" for third in range(3)]
+        tails = [f"right({column}, {length} - {length} * {third + 1} div 3)" for third in range(3)]
+        hashes = [F.expr(f"xxhash64({length}, {head}, {tail})") for head, tail in zip(heads, tails)]
+        return F.explode(F.array(*hashes)).alias("_outside")
+
+    offered = (
+        other_texts.toDF("other")
+        .selectExpr("other", "explode(sequence(length(other) - 1, length(other) + 1)) as size")
+        .select(outside_each_third("other", "size"))
+    )
+    own = outside_each_third(text, f"length({text})")
+    found = lookup(
+        rows.select("*", own), offered.distinct(), "_outside", "left_semi", rows_sample=sample(rows).select(own)
+    )
+    return materialise(found.drop("_outside").distinct())
+
+
 def _signed(texts: DataFrame, bands: int) -> DataFrame:
     long_enough = texts.select("text").where("length(text) >= 3").repartition(shuffle_partitions(texts), "text")
     hashed = long_enough.withColumn("grams", F.transform(trigrams("text"), lambda gram: F.xxhash64(gram)))

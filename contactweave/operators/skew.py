@@ -2,11 +2,12 @@
 
 Placeholder user names, catch-all contacts and null keys are part of this data. Adaptive execution does not
 split a skewed join whose other side comes straight from an aggregation, and it cannot foresee that a key
-multiplies. So hot keys are found in a sample, and each is spread over a grid of cells: a left row goes to
+multiplies. So hot keys are found in a sample, and each is salted over a grid of cells: a left row goes to
 one row of the grid, a right row to one column, and every pair meets in exactly one cell. The sample only
 decides where the work is done, never what the result is.
 """
 
+import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, field
@@ -18,8 +19,14 @@ from contactweave.scratch import is_small
 
 SAMPLE_FRACTION = 0.01
 MIN_SAMPLED_ROWS = 8
+# A key is hot if it causes more than this share of an average partition's work.
+HOT_SHARE = 0.5
+# Cells are hashed to partitions, so they must be well below a partition's size to spread evenly.
 CELLS_PER_PARTITION = 8
 
+_UNHASHABLE_TYPES = ("map<", "variant")
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -51,15 +58,27 @@ class HotKeys:
         return pieces
 
 
-def lookup(rows: DataFrame, values: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame,
+    values: DataFrame,
+    on: str | Sequence[str],
+    how: str = "left",
+    *,
+    rows_sample: DataFrame | None = None,
+) -> DataFrame:
     """Join ``rows``, whose keys may be hot, to ``values``, which has few rows per key.
 
-    ``how`` is inner, left, left_semi or left_anti. Large ``rows`` are read once more for the sample, so
-    they should be a table scan or ``reusable``.
+    ``how`` is inner, left, left_semi or left_anti. The keys of large ``rows`` are read once more for the
+    sample. If that is costly, make the rows ``reusable``, or pass the same computation over a ``sample``
+    of its input.
     """
     on = _names(on)
-    hot = HotKeys(on) if is_small(rows) else find_hot_keys(on, sample(rows))
-    return _join_on_grid(rows, values, hot, how)
+    if is_small(rows):
+        return rows.join(values, on, how)
+    sampled = rows_sample or sample(rows)
+    if how in ("inner", "left_semi"):
+        rows, sampled = _with_key(rows, on), _with_key(sampled, on)
+    return _join_on_grid(rows, values, find_hot_keys(on, sampled), how)
 
 
 def pair_up(
@@ -75,12 +94,15 @@ def pair_up(
 
     For a side that is costly to compute, pass the same computation over a ``sample`` of its input.
     """
-    on = _names(on)
+    on, how = _names(on), "left" if keep_unmatched else "inner"
     if is_small(left) and is_small(right):
-        hot = HotKeys(on)
-    else:
-        hot = find_hot_keys(on, left_sample or sample(left), right_sample or sample(right))
-    return _join_on_grid(left, right, hot, "left" if keep_unmatched else "inner")
+        # Spark broadcasts one side. Small sides can still have many pairs, so the other must not be one task.
+        partitions = left.sparkSession.sparkContext.defaultParallelism
+        return left.repartition(partitions).join(right if keep_unmatched else right.repartition(partitions), on, how)
+    sampled = left_sample or sample(left)
+    if not keep_unmatched:
+        left, sampled = _with_key(left, on), _with_key(sampled, on)
+    return _join_on_grid(left, right, find_hot_keys(on, sampled, right_sample or sample(right)), how)
 
 
 def spread_by(rows: DataFrame, key: str) -> DataFrame:
@@ -88,7 +110,7 @@ def spread_by(rows: DataFrame, key: str) -> DataFrame:
     hot = HotKeys([key]) if is_small(rows) else find_hot_keys([key], sample(rows))
     if not hot:
         return rows.repartition(key)
-    return rows.withColumn("_row", _own_piece(hot.left_pieces())).repartition(key, "_row").drop("_row")
+    return rows.withColumn("_row", _own_piece(rows, hot.left_pieces())).repartition(key, "_row").drop("_row")
 
 
 def sample(rows: DataFrame) -> DataFrame:
@@ -97,30 +119,40 @@ def sample(rows: DataFrame) -> DataFrame:
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """The number of partitions that a shuffle starts with, before adaptive execution merges any."""
+    settings = rows.sparkSession.conf
+    initial = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or settings.get("spark.sql.shuffle.partitions"))
 
 
 def find_hot_keys(on: Sequence[str], left_sample: DataFrame, right_sample: DataFrame | None = None) -> HotKeys:
-    """Find the keys that cause more than one cell's share of the work, counted as rows in and pairs out.
+    """Find the keys that cause too much of the work, counted as rows in and pairs out, and a grid for each.
 
-    There can be no more such keys than cells, so the result is bounded by the number of partitions.
+    Only so many keys can be hot at once, so the number of partitions bounds what is collected.
     """
+    partitions = shuffle_partitions(left_sample)
     key = F.xxhash64(*on).alias("key")
     sampled = left_sample.select(key, F.lit(True).alias("is_left"))
     if right_sample is not None:
-        sampled = sampled.union(right_sample.dropna(subset=on).select(key, F.lit(False)))
+        sampled = sampled.union(_with_key(right_sample, on).select(key, F.lit(False)))
     loads = (
-        sampled.groupBy("key")
-        .agg(F.count_if("is_left").alias("lefts"), F.count_if(~F.col("is_left")).alias("rights"))
-        .withColumn("work", F.expr(f"lefts + rights + double(lefts) * rights / {SAMPLE_FRACTION}"))
+        sampled.rollup("key")
+        .agg(F.expr("count_if(is_left) as lefts"), F.expr("count_if(not is_left) as rights"))
+        .where(f"greatest(lefts, rights) >= {MIN_SAMPLED_ROWS}")
+        .selectExpr("*", "lefts + rights as rows", f"double(lefts) * rights / {SAMPLE_FRACTION} as pairs")
+        .orderBy(F.isnotnull("key"), F.expr("rows + pairs").desc())
+        .take(1 + math.ceil(partitions / HOT_SHARE))
     )
-    cell_work = loads.agg(F.sum("work") / (CELLS_PER_PARTITION * shuffle_partitions(loads))).scalar()
-    heavy = (
-        loads.where(F.greatest("lefts", "rights") >= MIN_SAMPLED_ROWS)
-        .select("key", "lefts", "rights", F.try_divide("work", cell_work).alias("cells"))
-        .where("cells > 1")
-    )
-    grids = {row.key: _grid(row.cells, row.lefts, row.rights) for row in heavy.collect()}
+    if not loads:
+        return HotKeys(on)
+    everything, *heaviest = loads
+    partition_work = (everything.rows + sum(load.pairs for load in heaviest)) / partitions
+    grids = {
+        load.key: _grid(CELLS_PER_PARTITION * share, load.lefts, load.rights)
+        for load in heaviest
+        if (share := (load.rows + load.pairs) / partition_work) > HOT_SHARE
+    }
+    _log.info("Found %d hot values of %s", len(grids), ", ".join(on))
     return HotKeys(
         on,
         left={key: height for key, (height, _) in grids.items() if height > 1},
@@ -136,37 +168,43 @@ def _grid(cells: float, lefts: int, rights: int) -> tuple[int, int]:
 
 
 def _join_on_grid(left: DataFrame, right: DataFrame, hot: HotKeys, how: str) -> DataFrame:
-    on = list(hot.on)
-    if not hot:
-        return left.join(right, on, how)
-    if how in ("inner", "left_semi"):
-        left = left.dropna(subset=on)
-    right = right.dropna(subset=on)
-
-    height, width = hot.left_pieces(), hot.right_pieces()
-    left = left.withColumn("_row", _own_piece(height)).withColumn("_column", _every_piece(width))
-    right = right.withColumn("_column", _own_piece(width)).withColumn("_row", _every_piece(height))
-    cell = [*on, "_row", "_column"]
+    right, salts = _with_key(right, hot.on), []
+    if hot.left:
+        left, right = _salt(left, right, hot.left_pieces(), "_row")
+        salts.append("_row")
+    if hot.right:
+        right, left = _salt(right, left, hot.right_pieces(), "_column")
+        salts.append("_column")
+    cell = [*hot.on, *salts]
     if hot.multiplies:
         # A fixed number of partitions keeps Spark from merging cells that are small only on the way in.
         left, right = (side.repartition(shuffle_partitions(side), *cell) for side in (left, right))
     if how == "left" and hot.right:
         # A key that was seen on the right has partners, so a copy that found none is not an unmatched row.
         joined = left.join(right.withColumn("_found", F.lit(True)), cell, how)
-        return joined.where(F.col("_found") | (width == 1)).drop("_row", "_column", "_found")
-    return left.join(right, cell, how).drop("_row", "_column")
+        return joined.where(F.col("_found") | (hot.right_pieces() == 1)).drop(*salts, "_found")
+    return left.join(right, cell, how).drop(*salts)
+
+
+def _salt(divided: DataFrame, copied: DataFrame, pieces: Column, name: str) -> tuple[DataFrame, DataFrame]:
+    """Put each row of one side into one of its key's pieces, and each row of the other side into all."""
+    every_piece = F.explode(F.sequence(F.lit(0), pieces - 1))
+    return divided.withColumn(name, _own_piece(divided, pieces)), copied.withColumn(name, every_piece)
 
 
-def _own_piece(pieces: Column) -> Column:
+def _own_piece(rows: DataFrame, pieces: Column) -> Column:
     """One of a key's pieces, chosen by what stays the same when a lost task runs again.
 
     That is a row's content and its partition, which separates exact copies, but not its position.
     """
-    return F.when(pieces > 1, F.pmod(F.hash("*", F.spark_partition_id()), pieces)).otherwise(0)
+    content = [rows[i] for i, (_, kind) in enumerate(rows.dtypes) if not any(t in kind for t in _UNHASHABLE_TYPES)]
+    return F.when(pieces > 1, F.pmod(F.hash(*content, F.spark_partition_id()), pieces)).otherwise(0)
 
 
-def _every_piece(pieces: Column) -> Column:
-    return F.explode(F.sequence(F.lit(0), pieces - 1))
+def _with_key(rows: DataFrame, on: Sequence[str]) -> DataFrame:
+    for name in on:
+        rows = rows.where(F.isnotnull(name))
+    return rows
 
 
 def _names(on: str | Sequence[str]) -> list[str]:

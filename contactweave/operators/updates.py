@@ -23,15 +23,11 @@ def apply_updates(rows: DataFrame, updates: DataFrame, key: str) -> DataFrame:
     No row is added or lost. A column that only the updates have is added, and is null in other rows.
     """
     columns = [name for name in updates.columns if name != key]
-    joined = lookup(rows, updates.select(key, F.struct(*columns).alias("_update")), key)
-
-    def value(name: str) -> Column:
-        stored = named(name) if name in rows.columns else None
-        if name not in columns:
-            return stored
-        return F.when(F.isnotnull("_update"), F.col("_update")[name]).otherwise(stored).alias(name)
-
-    return joined.select(*[value(name) for name in dict.fromkeys([*rows.columns, *columns])])
+    joined = lookup(rows, updates.select(key, F.struct(*map(named, columns)).alias("_update")), key)
+    return joined.select(
+        *[_updated(name) if name in columns else named(name) for name in rows.columns],
+        *[F.col("_update")[name].alias(name) for name in columns if name not in rows.columns],
+    )
 
 
 def require_unique(rows: DataFrame, key: str) -> None:
@@ -82,6 +78,27 @@ def planned_changes(target: DataFrame, documents: DataFrame, blank_missing: bool
     )
 
 
+def revisions(target: DataFrame, updates: DataFrame) -> DataFrame:
+    """The id, the ``old_`` and the ``new_`` location of each target row that the updates by user name change."""
+    old = target.selectExpr("id", TARGET_NAME, *[f"{field} as old_{field}" for field in LOCATION_FIELDS])
+    new = updates.selectExpr(TARGET_NAME, *[f"{field} as new_{field}" for field in LOCATION_FIELDS])
+    return lookup(old, new, TARGET_NAME, "inner").where(_location("old_") != _location("new_")).drop(TARGET_NAME)
+
+
+def reversals(target: DataFrame, revised: DataFrame) -> DataFrame:
+    """For each of the ``revisions``, the location that undoing it leaves, and the ``outcome``.
+
+    That is ``restored``, or ``kept`` if the row has been given yet another location since, which an undo must
+    not overwrite. Rows that have left the target are not brought back.
+    """
+    is_undone = (_location() == _location("new_")) | (_location() == _location("old_"))
+    return target.select("id", *LOCATION_FIELDS).join(revised, "id").select(
+        "id",
+        *[F.when(is_undone, F.col(f"old_{field}")).otherwise(F.col(field)).alias(field) for field in LOCATION_FIELDS],
+        F.when(is_undone, "restored").otherwise("kept").alias("outcome"),
+    )
+
+
 def flag_changed(after: DataFrame, before: DataFrame, fields: Sequence[str] = LOCATION_FIELDS) -> DataFrame:
     """Add ``changed``: whether any of the fields differs from the earlier row with the same id."""
     earlier = before.select("id", F.struct(*fields).alias("_before"))
@@ -107,10 +124,11 @@ def newer_rows(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     return incoming.join(known, "id", "left").select(*shared, outcome.alias("outcome")).dropna(subset="outcome")
 
 
-def replace_keys(stored: DataFrame, keys: DataFrame, rows: DataFrame) -> DataFrame:
-    """The stored rows without those of the given distinct keys, and with the new rows."""
-    kept = stored.join(keys, keys.columns, "left_anti").select(*map(named, stored.columns))
-    return kept.unionByName(rows, allowMissingColumns=True)
+def replace_keys(stored: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """The stored rows with the new ones merged in by a unique key. Columns that the new rows lack are kept."""
+    columns = [name for name in rows.columns if name != key]
+    merged = stored.join(rows.select(key, F.struct(*map(named, columns)).alias("_update")), key, "full")
+    return merged.select(*[_updated(name) if name in columns else named(name) for name in stored.columns])
 
 
 def with_last_change_id(rows: DataFrame) -> DataFrame:
@@ -142,5 +160,15 @@ def with_changes_applied(documents: DataFrame, changes: DataFrame) -> DataFrame:
     return merged.withColumns(changed).select(*map(named, documents.columns))
 
 
+def _updated(name: str) -> Column:
+    """A column's value in the struct ``_update``, even if that value is null; its own where there is no struct."""
+    return F.when(F.isnotnull("_update"), F.col("_update")[name]).otherwise(named(name)).alias(name)
+
+
+def _location(prefix: str = "") -> Column:
+    """The location columns as one value, in which null equals null."""
+    return F.struct(*[F.col(prefix + field).alias(field) for field in LOCATION_FIELDS])
+
+
 def _current_locations(documents: DataFrame) -> DataFrame:
     return current_entries(documents).select(F.col("username").alias(TARGET_NAME), *LOCATION_FIELDS)

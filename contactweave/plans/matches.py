@@ -7,6 +7,7 @@ from contactweave.operators import chain, contacts, identities, matching
 from contactweave.operators.profiling import abbreviated
 from contactweave.operators.sampling import review_sample
 from contactweave.operators.similarity import near_names
+from contactweave.operators.upkeep import stale_names
 from contactweave.plans import CHAIN, tables
 from contactweave.schema import ALT_PROFILES, BRIDGE, DOCUMENTS, MAPPING, PROFILES, TARGET
 from contactweave.sources.catalog import Catalog
@@ -80,6 +81,11 @@ def suggest_missing_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.missing_links(*tables(spark, data_dir, MAPPING, BRIDGE, PROFILES, TARGET))
 
 
+def names_to_refetch(spark: SparkSession, data_dir: str, fresh_from: str = "2025-01-01") -> DataFrame:
+    """The user names that address books lead to, but for which no recent document gives a place."""
+    return stale_names(*tables(spark, data_dir, *CHAIN), fresh_from)
+
+
 def unclaimed_user_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users who have documents, but no profile."""
     return matching.unclaimed_names(*tables(spark, data_dir, DOCUMENTS, PROFILES, ALT_PROFILES))

@@ -13,6 +13,7 @@ from contactweave.plans.shared_sql import (
     PLACE,
     PROFILES,
     TARGET,
+    cleaned,
     first_per,
     lower,
 )
@@ -124,6 +125,19 @@ WHERE m.enriched_contact_id IS NOT NULL
                   WHERE b.enriched_contact_id = m.enriched_contact_id AND b.social_profile_id = p.id)
 GROUP BY m.enriched_contact_id, p.id"""
 
+NAMES_TO_REFETCH = f"""
+WITH wanted AS (
+    SELECT p.name_key, count(DISTINCT m.enriched_contact_id) AS contact_count, count(DISTINCT m.id) AS mapping_count
+    FROM {LINKED} WHERE {cleaned("p.username")} NOT IN ('', 'private-member') GROUP BY ALL
+), placed AS (
+    SELECT name_key, max(updated_at) AS last_placed_at FROM {ENTRIES} WHERE coalesce({PLACE}) IS NOT NULL GROUP BY ALL
+)
+SELECT name_key,
+       CASE WHEN placed.name_key IS NOT NULL THEN 'outdated'
+            WHEN name_key IN (SELECT name_key FROM {DOCUMENTS}) THEN 'no_place' ELSE 'no_document' END AS reason,
+       last_placed_at, contact_count, mapping_count
+FROM wanted LEFT JOIN placed USING (name_key) WHERE (last_placed_at >= DATE '2025-01-01') IS NOT TRUE"""
+
 UNCLAIMED_USER_NAMES = f"""
 SELECT name_key, count(*) AS document_count, count(location) AS located_count, max(updated_at) AS last_updated_at
 FROM {DOCUMENTS} ANTI JOIN (

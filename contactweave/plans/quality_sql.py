@@ -1,6 +1,6 @@
 """The results of the exact queries in ``quality``, stated in SQL for DuckDB."""
 
-from contactweave.plans.shared_sql import DOCUMENTS, ENTRIES, EXPORTED_OBJECTS, LOCATED, PLACE, PROFILES, lower
+from contactweave.plans.shared_sql import DOCUMENTS, ENTRIES, EXPORTED_OBJECTS, LOCATED, PLACE, PROFILES, cleaned, lower
 
 _SOURCES = (
     "contact_mapping",
@@ -96,9 +96,7 @@ COMPARE_MATCH_RULES = _UNION_ALL.join(
     [
         _rule_outcome("exact", "username"),
         _rule_outcome("lower", lower("username")),
-        _rule_outcome(
-            "cleaned", "nfc_normalize(" + lower("regexp_replace(trim(username, ' ' || chr(9)), '^@', '')") + ")"
-        ),
+        _rule_outcome("cleaned", cleaned("username")),
     ]
 )
 

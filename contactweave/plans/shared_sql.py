@@ -16,6 +16,11 @@ def lower(text: str) -> str:
     return rf"lower(replace(regexp_replace({text}, '{final_sigma}', '\1ς\2', 'g'), 'İ', 'i' || chr(775)))"
 
 
+def cleaned(name: str) -> str:
+    bare = f"regexp_replace(trim({name}, ' ' || chr(9)), '^@', '')"
+    return f"nfc_normalize({lower(bare)})"
+
+
 def wording(text: str) -> str:
     return lower(f"trim({text}, ' ')")
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from contactweave.jobs import enrichment, merging, sync
+from contactweave.jobs import enrichment, merging, sync, undo
 from contactweave.operators.matching import attach_entries
 from contactweave.operators.updates import flag_changed, planned_changes
 from contactweave.plans import table, tables
@@ -63,6 +63,14 @@ def sync_from_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return sync.sync_export(Catalog(spark, data_dir))
 
 
+def undo_location_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that a blanking sync changes, as the target holds them once that sync has been undone."""
+    catalog = Catalog(spark, data_dir)
+    undo.sync_with_journal(catalog, "trial", blank_missing=True)
+    outcomes = undo.undo_sync(catalog, "trial").select("id", "outcome")
+    return catalog.read(TARGET).join(outcomes, "id")
+
+
 def upsert_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main profile table after merging the second one into it."""
     return merging.merge_profiles(Catalog(spark, data_dir))
@@ -72,3 +80,8 @@ def apply_document_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The collection after merging its change feed into it."""
     merged = merging.merge_changes(Catalog(spark, data_dir))
     return merged.select("doc_id", "username", "location", "updated_at", "last_change_id")
+
+
+def clean_bridge_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bridge without its null, dangling and repeated links, which go to a quarantine."""
+    return merging.clean_bridge(Catalog(spark, data_dir))

@@ -67,6 +67,9 @@ SYNC_FROM_EXPORT = updated_target(
     ", u.line_id AS source_line_id",
 )
 
+UNDO_LOCATION_SYNC = f"""
+SELECT *, 'restored' AS outcome FROM profile_target WHERE id IN (SELECT id FROM ({UPDATE_DRY_RUN}))"""
+
 UPSERT_PROFILES = """
 WITH newer AS (
     SELECT a.id, a.username, a.full_name, a.company, a.job_title, a.updated_at,
@@ -88,3 +91,7 @@ SELECT doc_id, username, location, changed_at AS updated_at, change_id AS last_c
 FROM applied WHERE change_type <> 'delete'
 UNION ALL
 SELECT doc_id, username, location, updated_at, NULL FROM contact_documents ANTI JOIN applied USING (doc_id)"""
+
+CLEAN_BRIDGE_LINKS = """
+SELECT enriched_contact_id, social_profile_id, min(linked_at) AS linked_at FROM contact_profile_bridge
+WHERE enriched_contact_id IS NOT NULL AND social_profile_id IN (SELECT id FROM social_profile) GROUP BY ALL"""

@@ -25,12 +25,11 @@ RUN_ID = "run_id"
 # User names that the profile site shows in place of a hidden one.
 PLACEHOLDER_NAMES = ("private-member",)
 
+PERSON_FIELDS = ("username", "full_name", "company", "job_title")
 PLACE_FIELDS = ("city", "country", "state")
 LOCATION_FIELDS = (*PLACE_FIELDS, "original_location")
 
-MAPPING_SCHEMA = (
-    "id bigint, account_id bigint, enriched_contact_id bigint, origin string, created_at timestamp_ntz"
-)
+MAPPING_SCHEMA = "id bigint, account_id bigint, enriched_contact_id bigint, origin string, created_at timestamp_ntz"
 BRIDGE_SCHEMA = "enriched_contact_id bigint, social_profile_id bigint, linked_at timestamp_ntz"
 EXPORT_SCHEMA = "line_id bigint, file_name string, raw_line string"
 CHANGES_SCHEMA = (

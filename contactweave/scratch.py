@@ -6,6 +6,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from contactweave.folders import Folder
+from contactweave.session import runs_in_one_process
 
 
 def new_scratch_folder(spark: SparkSession) -> str:
@@ -44,7 +45,7 @@ def _shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if context.master.partition("[")[0] != "local":
+    if not runs_in_one_process(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="contactweave-"))
     return context.getCheckpointDir()

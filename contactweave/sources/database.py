@@ -7,6 +7,8 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import SparkSession
 
+from contactweave.session import runs_in_one_process
+
 SETTINGS_PREFIX = "spark.contactweave.jdbc."
 
 
@@ -16,10 +18,13 @@ class Dialect:
 
     rename_table: str = "ALTER TABLE {table} RENAME TO {name}"
     comparable_text: str = "{column}"
+    has_arrays: bool = True
 
 
 # Spark stores text in Derby as CLOB, which is comparable only after a cast. The dot makes trailing spaces count.
-_DIALECTS = {"derby": Dialect("RENAME TABLE {table} TO {name}", "CAST({column} || '.' AS VARCHAR(32672))")}
+_DIALECTS = {
+    "derby": Dialect("RENAME TABLE {table} TO {name}", "CAST({column} || '.' AS VARCHAR(32672))", has_arrays=False)
+}
 
 
 @dataclass(frozen=True)
@@ -81,6 +86,8 @@ def session_database(spark: SparkSession) -> Database:
     url = settings.pop("url")
     if url:
         return Database(url, {name: value for name, value in settings.items() if value})
+    if not runs_in_one_process(spark):
+        raise RuntimeError(f"Set {SETTINGS_PREFIX}url to a database that all executors can reach.")
     spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
     return Database("jdbc:derby:memory:contactweave;create=true")
 

@@ -1,17 +1,21 @@
 """Tables in files, on any file system that Spark can reach."""
 
+import logging
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from contactweave.folders import Folder
+from contactweave.schema import RUN_ID
 from contactweave.sources.table import Source, Table
 
 # A stream that has fallen behind catches up in batches of about this size.
 BYTES_PER_BATCH = 256 * 2**30
 
+_FULL = "full"
 _SUCCESS = "_SUCCESS"
+_log = logging.getLogger(__name__)
 
 
 class FileSource(Source):
@@ -63,7 +67,8 @@ class FolderTable(Table):
         self._format = format
         self._schema = schema
         self._partition_by = list(partition_by)
-        self._written: dict[str, StructType] = {}
+        self._own_versions: list[str] = []
+        self._last_write: dict[str, StructType] = {}
 
     @property
     def address(self) -> str:
@@ -80,17 +85,20 @@ class FolderTable(Table):
         folders = self.current_folders()
         if not folders:
             raise FileNotFoundError(f"Nothing has been written to {self._path} yet.")
-        return self._spark.read.load(folders, self._format, self._schema or self._written.get(folders[-1]))
+        return self._load(folders)
 
     def replace(self, rows: DataFrame) -> None:
-        self._written[self._write(rows, "full")] = rows.schema
+        self._own_versions.append(self._write(rows, _FULL))
         # A stream replaces its table in every batch. The version before the new one may still be in use.
-        for folder in list(self._written)[:-2]:
-            Folder(self._spark, folder).remove()
-            del self._written[folder]
+        while len(self._own_versions) > 2:
+            Folder(self._spark, self._own_versions.pop(0)).remove()
 
     def holds_run(self, run_id: str) -> bool:
-        return any(part.split("-", 1)[1] == f"run-{run_id}" for part in self._live_parts())
+        return self._folder_of_run(run_id) is not None
+
+    def read_run(self, run_id: str) -> DataFrame:
+        folder = self._folder_of_run(run_id)
+        return self._load([folder]).drop(RUN_ID) if folder else super().read_run(run_id)
 
     def _add_run(self, rows: DataFrame, run_id: str) -> None:
         self._write(rows, f"run-{run_id}")
@@ -100,14 +108,26 @@ class FolderTable(Table):
         folder = f"{self._path}/{last + 1:06d}-{label}"
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.save(folder, self._format, "errorifexists", self._partition_by or None)
+        _log.info("Wrote %s", folder)
+        self._last_write = {folder: rows.schema}
         return folder
 
+    def _load(self, folders: list[str]) -> DataFrame:
+        return self._spark.read.load(folders, self._format, self._schema or self._last_write.get(folders[-1]))
+
+    def _folder_of_run(self, run_id: str) -> str | None:
+        return next((f"{self._path}/{part}" for part in self._live_parts() if _label(part) == f"run-{run_id}"), None)
+
     def _live_parts(self) -> list[str]:
         marks = self._folder.find(f"[0-9]*-*/{_SUCCESS}")
         parts = sorted((mark.removesuffix(f"/{_SUCCESS}") for mark in marks), key=_number)
-        full = [position for position, part in enumerate(parts) if part.split("-", 1)[1] == "full"]
+        full = [position for position, part in enumerate(parts) if _label(part) == _FULL]
         return parts[max(full, default=0) :]
 
 
 def _number(part: str) -> int:
     return int(part.split("-", 1)[0])
+
+
+def _label(part: str) -> str:
+    return part.split("-", 1)[1]

@@ -6,7 +6,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from contactweave.operators.updates import apply_updates
+from contactweave.operators.updates import apply_updates, replace_keys
 from contactweave.schema import RUN_ID
 
 
@@ -47,10 +47,18 @@ class Table(Source):
         if not self.holds_run(run_id):
             self._add_run(rows.select(F.lit(run_id).alias(RUN_ID), "*"), run_id)
 
+    def read_run(self, run_id: str) -> DataFrame:
+        """The rows that were appended under a run id, without it."""
+        return self.read().where(F.col(RUN_ID) == run_id).drop(RUN_ID)
+
     def update(self, updates: DataFrame, key: str) -> None:
         """Set the other columns of ``updates``, which has one row per key, in the rows with that key."""
         self.replace(apply_updates(self.read(), updates, key))
 
+    def upsert(self, rows: DataFrame, key: str) -> None:
+        """Put the rows in place of the stored ones with their key, or add them. The key is unique on both sides."""
+        self.replace(replace_keys(self.read(), rows, key))
+
     @abstractmethod
     def holds_run(self, run_id: str) -> bool:
         """Whether the run has been appended."""

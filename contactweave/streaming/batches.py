@@ -5,9 +5,13 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from contactweave.functions.times import clock_time
 from contactweave.schema import RUN_ID
 from contactweave.sources.table import Table
 
+# With a value such as "5 minutes", streams keep running and look for new files that often.
+INTERVAL_SETTING = "spark.contactweave.stream.interval"
+
 BatchWriter = Callable[[DataFrame, str], None]
 
 
@@ -21,7 +25,9 @@ def process_arrivals(stream: DataFrame, checkpoint: str, write: BatchWriter, out
         stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         write(batch, f"{stream_id}-{number}")
 
-    writer = stream.writeStream.outputMode("update").foreachBatch(write_batch).trigger(availableNow=True)
+    interval = stream.sparkSession.conf.get(INTERVAL_SETTING, None)
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    writer = stream.writeStream.outputMode("update").foreachBatch(write_batch).trigger(**trigger)
     writer.start(checkpointLocation=checkpoint).awaitTermination()
     if not output.exists():
         write(stream.sparkSession.createDataFrame([], stream.schema), "nothing-arrived")
@@ -38,14 +44,14 @@ def record_new(history: Table, rows: DataFrame, run_id: str, key: Sequence[str],
         if history.exists():
             fresh = fresh.join(history.read().where(within(time, rows, time)), list(key), "left_anti")
         history.append(fresh.select(rows.columns), run_id)
-    return history.read().where(F.col(RUN_ID) == run_id).drop(RUN_ID)
+    return history.read_run(run_id)
 
 
 def within(column: str, rows: DataFrame, time: str, margin: str = "0 seconds") -> Column:
     """A condition that ``column`` lies in the span of the rows' times, by which whole files are skipped."""
     first, last = rows.agg(F.min(time).cast("string"), F.max(time).cast("string")).first()
     slack = F.expr(f"interval {margin}")
-    return F.col(column).between(F.lit(first).cast("timestamp_ntz") - slack, F.lit(last).cast("timestamp_ntz") + slack)
+    return F.col(column).between(clock_time(first) - slack, clock_time(last) + slack)
 
 
 def add_counts(totals: Table, counts: DataFrame, run_id: str, key: str) -> None:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from contactweave.functions.locations import looks_like_array, parse_entries
+from contactweave.functions.times import hour_start
 from contactweave.operators.grouping import greatest_per_key
 from contactweave.operators.history import moves, placed_changes
 from contactweave.operators.locations import first_entries, location_entries
@@ -14,8 +15,6 @@ from contactweave.scratch import materialise
 from contactweave.sources.catalog import Catalog
 from contactweave.streaming.batches import add_counts, process_arrivals, record_new
 
-_HOUR_START = "make_timestamp_ntz(year(changed_at), month(changed_at), day(changed_at), hour(changed_at), 0, 0)"
-
 
 def stream_update_records(
     catalog: Catalog, changes: str = CHANGES, target: str = TARGET, staging: str = "streamed_update_records"
@@ -83,7 +82,7 @@ def stream_health(
     totals, history = catalog.output(output), catalog.output(f"{output}_history")
     deliveries = _feed(catalog, changes).select(
         "change_id",
-        F.expr(_HOUR_START).alias("hour_start"),
+        hour_start("changed_at").alias("hour_start"),
         F.expr("change_type = 'delete'").alias("is_delete"),
         F.expr(f"received_at > changed_at + interval {late_after_seconds:d} seconds").alias("is_late"),
         (looks_like_array("location") & parse_entries("location").isNull()).alias("is_bad_array"),

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from contactweave.operators import skew
+from contactweave.session import tune
 from contactweave.sources.catalog import Catalog
 from tests import awkward
 from tests.helpers import write_tables
@@ -23,7 +24,7 @@ def spark():
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")
-    return session
+    return tune(session)
 
 
 @pytest.fixture(scope="session")

@@ -37,7 +37,8 @@ def test_profiling_copes_with_any_column_name(spark):
 
 
 def test_a_keyed_update_sets_nulls_and_leaves_other_rows(spark):
-    rows = spark.createDataFrame([("a", "x", 1), ("a", "y", 2), ("b", "z", 3), (None, "n", 4)], "k string, v string, n int")
+    stored = [("a", "x", 1), ("a", "y", 2), ("b", "z", 3), (None, "n", 4)]
+    rows = spark.createDataFrame(stored, "k string, v string, n int")
     updates = spark.createDataFrame([("a", None, 9), ("c", "new", 9), (None, "new", 9)], "k string, v string, by int")
     assert_rows(
         apply_updates(rows, updates, "k"),

@@ -58,7 +58,10 @@ def test_values_become_text(spark):
 
 
 def test_only_real_times_in_the_one_format_count(spark):
-    good = {"2025-03-09T02:30:00Z": datetime(2025, 3, 9, 2, 30), "2024-02-29T23:59:59Z": datetime(2024, 2, 29, 23, 59, 59)}
+    good = {
+        "2025-03-09T02:30:00Z": datetime(2025, 3, 9, 2, 30),
+        "2024-02-29T23:59:59Z": datetime(2024, 2, 29, 23, 59, 59),
+    }
     bad = ["2025-02-29T00:00:00Z", "2025-01-01T24:00:00Z", "2025-01-01T23:59:60Z", "2025-1-1T00:00:00Z"]
     bad += ["2025-01-01T00:00:00", "2025-01-01T00:00:00Z\n", "2025-01-01T00:00:00+01:00", "0000-01-01T00:00:00Z"]
     texts = [json.dumps({"_id": time, "updatedAt": time}) for time in [*good, *bad]]

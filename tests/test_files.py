@@ -45,7 +45,8 @@ def test_only_versions_of_the_same_run_are_cleared_away(spark, tmp_path):
     table = FolderTable(spark, tmp_path)
     for _ in range(4):
         table.replace(spark.range(1))
-    assert sorted(path.name for path in tmp_path.iterdir()) == ["000001-full", "000004-full", "000005-full", "notes.txt"]
+    left = sorted(path.name for path in tmp_path.iterdir())
+    assert left == ["000001-full", "000004-full", "000005-full", "notes.txt"]
 
 
 def test_a_stream_from_a_missing_path_is_an_error(spark, tmp_path):
@@ -81,7 +82,8 @@ def test_an_output_may_not_overlap_an_input(spark, tmp_path, output):
 
 
 def test_a_collection_reads_alike_from_json_lines_and_from_a_connector(spark, tmp_path):
-    document = {"_id": "a", "id": 4, "userName": "Ann", "location": [{"city": "A"}], "updatedAt": "2025-03-09T02:30:00Z"}
+    saved_at = "2025-03-09T02:30:00Z"
+    document = {"_id": "a", "id": 4, "userName": "Ann", "location": [{"city": "A"}], "updatedAt": saved_at}
     (tmp_path / "lines.jsonl").write_text(json.dumps({**document, "skills": ["x"]}) + '\r\n{"userName":"no id"}\n')
     schema = "_id string, id long, userName string, location string, updatedAt timestamp"
     as_stored = spark.read.text(f"{tmp_path}/lines.jsonl").selectExpr(f"inline(array(from_json(value, '{schema}')))")

@@ -85,3 +85,9 @@ def test_a_part_is_never_cut_between_blocks(monkeypatch):
     ]
     found = pa.Table.from_batches(kernels.search_parts(pa.Table.from_pylist(links).to_batches(3)))
     assert_rows(found, [(10 * part + n, -part, n + 1) for part in range(1, 6) for n in range(part)])
+
+
+def test_a_chain_above_the_block_size_does_not_take_a_pass_per_link(spark):
+    links = spark.range(600).selectExpr("id as member", "explode(array(id, id + 1)) as hub")
+    found = nearest_sources(links, spark.range(1).toDF("member"), block_links=200)
+    assert_rows(found, [(n, 0, n) for n in range(1, 600)])

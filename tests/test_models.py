@@ -11,7 +11,7 @@ from contactweave.learning import linkage, place_parts
 from contactweave.operators.locations import location_entries
 from contactweave.plans import models, table
 from contactweave.plans.shared_sql import ENTRIES, IS_PLAIN_TEXT, wording
-from contactweave.schema import DOCUMENTS, PROFILES, REVIEWS
+from contactweave.schema import DOCUMENTS, REVIEWS
 from tests import awkward
 from tests.helpers import bag, queries_in, run_sql, write_tables
 
@@ -62,7 +62,8 @@ def test_countries_of_held_out_wordings(spark, data_dirs):
     data_dir = data_dirs["sample"]
     rows = {row.location_text: row for row in models.predict_text_country(spark, data_dir).collect()}
     examples = f"SELECT {wording('original_location')} AS text, {wording('country')} AS label FROM {ENTRIES}"
-    held_out = bag(run_sql(data_dir, f"{examples} WHERE updated_at >= '{HELD_OUT_FROM}' AND text <> '' AND label <> ''"))
+    is_held_out = f"updated_at >= '{HELD_OUT_FROM}' AND text <> '' AND label <> ''"
+    held_out = bag(run_sql(data_dir, f"{examples} WHERE {is_held_out}"))
     plain = bag(run_sql(data_dir, f"SELECT {wording('location')} FROM contact_documents WHERE {IS_PLAIN_TEXT}"))
 
     assert rows.keys() == {key[0] for key in [*held_out, *plain]}
@@ -112,7 +113,8 @@ def test_links_without_labels_agree_with_the_manual_verdicts(spark, data_dirs):
     verdicts = run_sql(
         data_dir,
         """SELECT social_profile_id, doc_id, same_person FROM match_reviews JOIN contact_documents USING (doc_id)
-           WHERE coalesce(username, '') IN ('', 'private-member') AND same_person IS NOT NULL AND full_name IS NOT NULL""",
+           WHERE coalesce(username, '') IN ('', 'private-member')
+             AND same_person IS NOT NULL AND full_name IS NOT NULL""",
     )
     outcomes = Counter((row[:2] in links, row[2]) for row in bag(verdicts))
     assert outcomes[True, True] > 0.9 * (outcomes[True, True] + outcomes[True, False])

@@ -58,3 +58,15 @@ def test_exact_copies_are_spread_too(spark, fixed_partitions):
 
 def test_the_pairs_of_a_key_that_is_hot_on_both_sides_are_spread(spark):
     assert largest_share(pair_up(keyed(spark, 3000, "7", "a"), keyed(spark, 3000, "7", "b"), "key")) < 0.3
+
+
+def test_rows_with_columns_that_cannot_be_hashed_are_spread(spark, fixed_partitions):
+    rows = keyed(spark, 30_000, "7", "n").selectExpr("*", "map(n, n) as `tags.by.number`")
+    assert largest_share(lookup(rows, spark.range(100).toDF("key"), "key")) < 0.2
+
+
+def test_the_pairs_of_two_small_files_are_spread(spark, tmp_path):
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    keyed(spark, 3000, "7", "a").coalesce(1).write.parquet(f"{tmp_path}/rows")
+    rows = spark.read.parquet(f"{tmp_path}/rows")
+    assert largest_share(pair_up(rows, rows.toDF("key", "b"), "key")) < 2 / spark.sparkContext.defaultParallelism

@@ -1,6 +1,8 @@
 """The streams end in the same tables whatever the order of arrival, the batch borders and the stops."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -10,6 +12,7 @@ from contactweave.schema import BRIDGE, CHANGES, EXPORT, MAPPING
 from contactweave.sources.catalog import Catalog
 from contactweave.sources.files import FileSource
 from contactweave.streaming import changes, contacts, exports
+from contactweave.streaming.batches import INTERVAL_SETTING
 from tests import awkward
 from tests.helpers import assert_matches_sql, run_sql, stopped_in_write, write_rows
 
@@ -41,7 +44,8 @@ class Arrivals:
     def deliver(self, *numbers: int) -> None:
         for name, rows in self._rows.items():
             for number in numbers:
-                write_rows(self._folder / name / f"{number}.parquet", name, rows[number :: self.FILES])
+                write_rows(self._folder / "incomplete", name, rows[number :: self.FILES])
+                (self._folder / "incomplete").rename(self._folder / name / f"{number}.parquet")
 
     def catalog(self) -> Catalog:
         options = {"maxFilesPerTrigger": "1"}
@@ -73,3 +77,21 @@ def test_stops_and_late_arrivals_change_nothing(spark, awkward_dir, tmp_path, jo
 def test_the_output_exists_before_anything_arrives(spark, awkward_dir, tmp_path, job, streamed, writes, statement):
     output = job(Arrivals(spark, awkward_dir, tmp_path, streamed).catalog())
     assert output.columns == run_sql(awkward_dir, statement).column_names
+
+
+def test_with_an_interval_a_stream_keeps_running(spark, awkward_dir, tmp_path):
+    session = spark.newSession()
+    session.conf.set(INTERVAL_SETTING, "100 milliseconds")
+    arrivals = Arrivals(session, awkward_dir, tmp_path, [EXPORT])
+    with ThreadPoolExecutor(1) as thread:
+        job = thread.submit(exports.stream_export, arrivals.catalog())
+        while not (session.streams.active or job.done()):
+            time.sleep(0.1)
+        (query,) = session.streams.active
+        try:
+            query.processAllAvailable()
+            arrivals.deliver(*range(Arrivals.FILES))
+            query.processAllAvailable()
+        finally:
+            query.stop()
+        assert_matches_sql(job.result(), awkward_dir, streams_sql.STREAM_EXPORT_LOCATIONS)
