@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -167,7 +168,8 @@ def _option(parameter: inspect.Parameter) -> dict:
         return {"action": "store_true"}
     if parameter.annotation is DataFrame:
         return {"default": _DEFAULT_TABLES[parameter.name], "help": "default: %(default)s"}
-    kind = {"nargs": "+"} if parameter.annotation == Sequence[str] else {"type": parameter.annotation}
+    element_types = get_args(parameter.annotation)
+    kind = {"nargs": "+", "type": element_types[0]} if element_types else {"type": parameter.annotation}
     if parameter.default is parameter.empty:
         return {**kind, "required": True}
     return {**kind, "default": parameter.default, "help": "default: %(default)s"}
@@ -177,4 +179,4 @@ def _argument(parameter: inspect.Parameter, options: argparse.Namespace, catalog
     if parameter.annotation is Catalog:
         return catalog
     value = getattr(options, parameter.name)
-    return catalog.read(value) if parameter.annotation is DataFrame else value
+    return catalog.fetch(value) if parameter.annotation is DataFrame else value

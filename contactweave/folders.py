@@ -34,3 +34,4 @@ class Folder:
 
     def remove(self) -> None:
         self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)

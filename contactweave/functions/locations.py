@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from contactweave.functions.text import lower_case
+
 # The elements of a location array; "default" is the place in its original wording.
 ENTRY_ARRAY = "array<struct<city:string,country:string,state:string,default:string>>"
 
@@ -26,7 +28,7 @@ def is_plain_text(location: Column | str) -> Column:
 
 def wording_key(text: Column | str) -> Column:
     """The form in which wordings match: lower case, without outer spaces."""
-    return F.lower(F.trim(text))
+    return lower_case(F.trim(text))
 
 
 def has_any(fields: Sequence[Column | str]) -> Column:

@@ -3,25 +3,23 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from contactweave.functions.text import lower_case
+
 
 def name_key(username: Column | str) -> Column:
     """The form in which user names match regardless of case: Unicode lower case and nothing else."""
-    return F.lower(username)
-
-
-def bare_name(username: Column | str) -> Column:
-    """A user name without outer spaces and tabs or a leading ``@``."""
-    return F.regexp_replace(F.btrim(username, F.lit(" \t")), "^@", "")
+    return lower_case(username)
 
 
 def cleaned_name(username: Column | str) -> Column:
-    """A ``bare_name`` in lower case and composed (NFC)."""
-    return _composed(name_key(bare_name(username)))
+    """A user name without outer spaces and tabs or a leading ``@``, in lower case and composed (NFC)."""
+    bare = F.regexp_replace(F.btrim(username, F.lit(" \t")), "^@", "")
+    return _composed(name_key(bare))
 
 
 def comparable_text(text: Column | str) -> Column:
     """Free text in lower case with single spaces; null if nothing is left."""
-    return F.nullif(F.lower(F.trim(F.regexp_replace(text, r"\s+", " "))), F.lit(""))
+    return F.nullif(lower_case(F.trim(F.regexp_replace(text, r"\s+", " "))), F.lit(""))
 
 
 def personal_name(full_name: Column | str) -> Column:

@@ -6,6 +6,11 @@ from pyspark.sql import functions as F
 _ELLIPSIS = "..."
 
 
+def lower_case(text: Column | str) -> Column:
+    """Full Unicode lower case. Spark's plain ``lower`` follows the locale of whichever machine runs the task."""
+    return F.lower(F.collate(text, "UNICODE")).cast("string")
+
+
 def abbreviate(text: Column | str, width: int) -> Column:
     """Cut text of more than ``width`` characters to that width, ending in three dots."""
     short = F.concat(F.substring(text, 1, width - len(_ELLIPSIS)), F.lit(_ELLIPSIS))
@@ -22,6 +27,10 @@ def jaccard(left: Column | str, right: Column | str) -> Column:
     return F.try_divide(F.array_size(F.array_intersect(left, right)), F.array_size(F.array_union(left, right)))
 
 
-def without_character(text: Column | str, position: Column) -> Column:
-    """The text without its character at a position counted from 1; the whole text for position 0."""
-    return F.concat(F.left(text, position - 1), F.substr(text, position + 1))
+def shortened_hashes(text: Column | str) -> Column:
+    """The distinct hashes of the text itself and of each form of it that lacks one character."""
+
+    def without(position: Column) -> Column:
+        return F.xxhash64(F.concat(F.left(text, position - 1), F.substr(text, position + 1)))
+
+    return F.array_distinct(F.transform(F.sequence(F.lit(0), F.length(text)), without))

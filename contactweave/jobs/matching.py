@@ -23,12 +23,12 @@ def count_matches(
     preview_rows: int = 10,
 ) -> DataFrame:
     """Report on the sources, show a few linked contacts and documents, and count the chain's matches."""
-    tables = catalog.read_all([mapping, bridge, profiles, alt_profiles])
+    tables = {name: catalog.fetch(name) for name in (mapping, bridge, profiles)}
     relational = tables[mapping], tables[bridge], tables[profiles]
-    located = located_documents(catalog.read(documents))
+    located = located_documents(catalog.fetch(documents))
     chain.require_chain_keys(*relational, located)
 
-    report_tables({**tables, "located_documents": located})
+    report_tables({**tables, alt_profiles: catalog.read(alt_profiles), "located_documents": located})
     chain.first_linked_contacts(*relational, preview_rows).show(preview_rows)
     prefix_columns(located, chain.DOCUMENT_PREFIX).show(preview_rows)
     return chain.match_count(*relational, located)
@@ -43,7 +43,7 @@ def publish_matches(
 ) -> DataFrame:
     """Publish the rows of three sources that share an id, with all their columns, and return that table."""
     catalog.require_separate([mapping, documents, target], [output])
-    tables = catalog.read_all([mapping, documents, target])
+    tables = {name: catalog.fetch(name) for name in (mapping, documents, target)}
     matched = match_on_id(tables[mapping], tables[documents], tables[target])
     report_tables(tables)
     published = catalog.output(output)

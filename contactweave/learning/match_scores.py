@@ -13,7 +13,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from contactweave.functions.names import cleaned_name, comparable_text, family_name, given_name, personal_name
+from contactweave.functions.names import cleaned_name, comparable_text, family_name, given_name, name_key, personal_name
 from contactweave.operators.skew import lookup, sample
 from contactweave.schema import PERSON_FIELDS, PLACEHOLDER_NAMES, PROFILE_ID
 from contactweave.scratch import materialise
@@ -59,10 +59,9 @@ def compare_pairs(
     for person, comparable in {"profile": "p", "document": "d"}.items():
         both = _with_comparable_form(both, person, comparable, placeholders)
     indicators = [f"int(({comparison}) is {answer})" for comparison in COMPARISONS for answer in ("true", "false")]
-    return both.selectExpr(
-        *pairs.columns,
-        f"array({', '.join(indicators)}) as evidence",
-        "(lower(profile.username) = lower(document.username)) is true as same_username",
+    same_username = F.coalesce(name_key("profile.username") == name_key("document.username"), F.lit(False))
+    return both.select(
+        *pairs.columns, F.array(*map(F.expr, indicators)).alias("evidence"), same_username.alias("same_username")
     )
 
 

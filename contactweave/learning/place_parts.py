@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from contactweave.functions.locations import is_plain_text, wording_key
+from contactweave.functions.text import lower_case
 from contactweave.operators.locations import distinct_locations, location_entries
 from contactweave.operators.skew import lookup
 from contactweave.schema import LOCATION_FIELDS
@@ -146,7 +147,7 @@ def _words(text: str) -> Column:
     def described(found: Column) -> Column:
         spelling = F.regexp_replace(found, r"^[\s,]+", "")
         comma = found.startswith(",").cast("int")
-        return F.struct(spelling.alias("spelling"), F.lower(spelling).alias("key"), comma.alias("comma"))
+        return F.struct(spelling.alias("spelling"), lower_case(spelling).alias("key"), comma.alias("comma"))
 
     return F.transform(F.regexp_extract_all(text, F.lit(_WORD), 0), described)
 

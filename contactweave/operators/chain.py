@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 
 from contactweave.functions.names import name_key
 from contactweave.functions.ordering import reversed_number
-from contactweave.operators.columns import named, prefix_columns, require_comparable
+from contactweave.operators.columns import prefix_columns, require_comparable
 from contactweave.operators.grouping import total
 from contactweave.operators.locations import located_documents, with_name_key
 from contactweave.operators.skew import lookup, pair_up, sample
 from contactweave.schema import CONTACT_ID, NAME_KEY, PROFILE_ID
-from contactweave.scratch import materialise, reusable
+from contactweave.scratch import is_small, materialise, reusable
 
 # The prefix under which each source's columns appear in a matched row.
 MAPPING_PREFIX, BRIDGE_PREFIX, PROFILE_PREFIX, DOCUMENT_PREFIX = "becm_", "ecsp_", "sp_", "mongo_"
@@ -45,29 +45,25 @@ def require_chain_keys(mapping: DataFrame, bridge: DataFrame, profiles: DataFram
 
 def linked_contacts(mapping: DataFrame, bridge: DataFrame, profiles: DataFrame) -> DataFrame:
     """Every combination of an entry, a link and a profile, with all columns under their source's prefix."""
-    links = lookup(
-        _prefixed(bridge, BRIDGE_PREFIX, {CONTACT_ID: CONTACT_ID, PROFILE_ID: PROFILE_ID}),
-        _prefixed(profiles, PROFILE_PREFIX, {PROFILE_ID: "id"}),
-        PROFILE_ID,
-        "inner",
-    )
     entries = _prefixed(mapping, MAPPING_PREFIX, {CONTACT_ID: CONTACT_ID})
-    return pair_up(entries, links, CONTACT_ID, right_sample=sample(bridge)).drop(CONTACT_ID, PROFILE_ID)
+    links = _links_with_profiles(bridge, profiles)
+    return pair_up(entries, links, CONTACT_ID, right_sample=sample(bridge)).drop(CONTACT_ID)
 
 
 def first_linked_contacts(mapping: DataFrame, bridge: DataFrame, profiles: DataFrame, rows: int = 10) -> DataFrame:
     """The first rows of ``linked_contacts`` by entry id and profile id, without building the others.
 
-    The earliest entries nearly always fill the preview, which then costs one scan of each table. Only if
-    they do not are all entries searched for the first that have a link.
+    The earliest entries of a large table nearly always fill the preview, which then needs only their links.
+    If they do not, all entries are searched.
     """
-    enriched = mapping.where(F.isnotnull(CONTACT_ID))
-    preview = materialise(_link_earliest(enriched, _ENTRIES_PER_PREVIEW_ROW * rows, bridge, profiles).limit(rows))
-    if preview.count() < rows:
-        contacts = existing_links(bridge, profiles).select(CONTACT_ID).distinct()
-        with_links = lookup(mapping, contacts, CONTACT_ID, "left_semi").select(*map(named, mapping.columns))
-        preview = _link_earliest(with_links, rows, bridge, profiles)
-    return preview.orderBy(*_PREVIEW_ORDER).limit(rows)
+    if not is_small(mapping):
+        enriched = mapping.where(F.isnotnull(CONTACT_ID))
+        earliest = materialise(enriched.orderBy("id").limit(_ENTRIES_PER_PREVIEW_ROW * rows))
+        their_links = bridge.join(F.broadcast(earliest), bridge[CONTACT_ID] == earliest[CONTACT_ID], "left_semi")
+        preview = materialise(_first_linked(earliest, reusable(their_links), profiles, rows))
+        if preview.count() == rows:
+            return preview.orderBy(*_PREVIEW_ORDER).limit(rows)
+    return _first_linked(mapping, bridge, profiles, rows)
 
 
 def match_rows(mapping: DataFrame, bridge: DataFrame, profiles: DataFrame, documents: DataFrame) -> DataFrame:
@@ -223,13 +219,18 @@ def _prefixed(rows: DataFrame, prefix: str, keys: Mapping[str, str]) -> DataFram
     return prefix_columns(rows, prefix).withColumns({key: F.col(prefix + column) for key, column in keys.items()})
 
 
-def _link_earliest(mapping: DataFrame, entries: int, bridge: DataFrame, profiles: DataFrame) -> DataFrame:
-    """``linked_contacts``, in order, for so many entries. That number bounds what is broadcast."""
-    earliest = _prefixed(mapping.orderBy("id").limit(entries), MAPPING_PREFIX, {CONTACT_ID: CONTACT_ID})
+def _first_linked(mapping: DataFrame, bridge: DataFrame, profiles: DataFrame, rows: int) -> DataFrame:
+    """Each entry with a link gives at least one row, so no more than ``rows`` entries are joined."""
+    links = reusable(_links_with_profiles(bridge, profiles))
+    entries = _prefixed(mapping, MAPPING_PREFIX, {CONTACT_ID: CONTACT_ID})
+    linked = lookup(entries, links.select(CONTACT_ID).distinct(), CONTACT_ID, "left_semi")
+    first = F.broadcast(linked.orderBy(MAPPING_PREFIX + "id").limit(rows))
+    return first.join(links, CONTACT_ID).drop(CONTACT_ID).orderBy(*_PREVIEW_ORDER).limit(rows)
+
+
+def _links_with_profiles(bridge: DataFrame, profiles: DataFrame) -> DataFrame:
     links = _prefixed(bridge, BRIDGE_PREFIX, {CONTACT_ID: CONTACT_ID, PROFILE_ID: PROFILE_ID})
-    bridged = reusable(F.broadcast(earliest).join(links, CONTACT_ID))
-    linked = lookup(bridged, _prefixed(profiles, PROFILE_PREFIX, {PROFILE_ID: "id"}), PROFILE_ID, "inner")
-    return linked.drop(CONTACT_ID, PROFILE_ID).orderBy(*_PREVIEW_ORDER)
+    return lookup(links, _prefixed(profiles, PROFILE_PREFIX, {PROFILE_ID: "id"}), PROFILE_ID, "inner").drop(PROFILE_ID)
 
 
 def _located_per_name(documents: DataFrame) -> DataFrame:

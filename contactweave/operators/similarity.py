@@ -6,14 +6,14 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from contactweave.functions.text import jaccard, trigrams, without_character
+from contactweave.functions.text import jaccard, shortened_hashes, trigrams
 from contactweave.operators import kernels
 from contactweave.operators.chain import profile_names
 from contactweave.operators.grouping import least_per_key
 from contactweave.operators.locations import with_name_key
-from contactweave.operators.skew import lookup, pair_up, sample, shuffle_partitions
+from contactweave.operators.skew import lookup, pair_up, pair_up_by_any, sample, shuffle_partitions
 from contactweave.schema import NAME_KEY, PROFILE_ID
-from contactweave.scratch import is_small, materialise, reusable
+from contactweave.scratch import materialise, reusable
 
 BAND_SIZE = 5
 # The chance of missing a pair that is exactly at the threshold. It falls fast for more similar ones.
@@ -29,11 +29,11 @@ def near_names(profiles: DataFrame, documents: DataFrame, min_length: int = 5) -
         with_name_key(documents.dropna(subset="username")).groupBy(NAME_KEY).agg(F.count("*").alias("document_count"))
     )
     named_profiles = profile_names(profiles).where(F.length(NAME_KEY) >= min_length)
-    orphans = reusable(named_profiles.select(NAME_KEY).distinct().join(document_names, NAME_KEY, "left_anti"))
+    orphans = materialise(named_profiles.select(NAME_KEY).distinct().join(document_names, NAME_KEY, "left_anti"))
     close = one_edit_apart(
         orphans, NAME_KEY, document_names.withColumnRenamed(NAME_KEY, "document_name"), "document_name"
     )
-    return pair_up(named_profiles, reusable(close), NAME_KEY).selectExpr(
+    return pair_up(named_profiles, materialise(close), NAME_KEY).selectExpr(
         f"{PROFILE_ID} as profile_id", "document_name", f"{NAME_KEY} as profile_name", "document_count"
     )
 
@@ -41,31 +41,14 @@ def near_names(profiles: DataFrame, documents: DataFrame, min_length: int = 5) -
 def one_edit_apart(left: DataFrame, left_text: str, right: DataFrame, right_text: str) -> DataFrame:
     """All pairs of distinct rows whose texts differ by one inserted, deleted or replaced character.
 
-    Two such texts become equal when one character is taken from the longer, or from the same position of
-    both. So texts are joined on those shortened forms, and hardly a pair is built that is not a result.
-    That takes a row per character, so large sides first lose the texts that cannot have a partner.
+    Two such texts become equal when a character is taken from the longer, or from both. So texts are joined
+    on those shortened forms, and hardly a pair is built that is not a result. That takes a row per
+    character, so both sides first lose the texts that cannot have a partner.
     """
-    if not (is_small(left) and is_small(right)):
-        right = _sharing_two_thirds(right, right_text, left.select(left_text))
-        left = _sharing_two_thirds(left, left_text, right.select(right_text))
-
-    def shortened(rows: DataFrame, text: str, position: str) -> DataFrame:
-        positions = rows.withColumn(position, F.explode(F.sequence(F.lit(0), F.length(text))))
-        return positions.withColumn("_rest", F.xxhash64(without_character(text, F.col(position))))
-
-    pairs = pair_up(
-        shortened(left, left_text, "_left"),
-        shortened(right, right_text, "_right"),
-        "_rest",
-        left_sample=shortened(sample(left), left_text, "_left"),
-        right_sample=shortened(sample(right), right_text, "_right"),
-    )
-    return (
-        pairs.where("_left = _right or _left = 0 or _right = 0")
-        .where(F.levenshtein(left_text, right_text, 1) == 1)
-        .drop("_rest", "_left", "_right")
-        .distinct()
-    )
+    right = _sharing_two_thirds(right, right_text, left.select(left_text))
+    left = _sharing_two_thirds(left, left_text, right.select(right_text))
+    pairs = pair_up_by_any(left, shortened_hashes(left_text), right, shortened_hashes(right_text))
+    return pairs.where(F.levenshtein(left_text, right_text, 1) == 1).distinct()
 
 
 def most_similar(texts: DataFrame, candidates: DataFrame, min_similarity: float) -> DataFrame:
@@ -75,18 +58,11 @@ def most_similar(texts: DataFrame, candidates: DataFrame, min_similarity: float)
     ``MISS_CHANCE``; the similarity that is returned is exact.
     """
     bands = math.ceil(-math.log(MISS_CHANCE) / min_similarity**BAND_SIZE)
-    left, right = _signed(texts, bands), _signed(candidates, bands)
-
-    def banded(signed: DataFrame, side: str) -> DataFrame:
-        return signed.select(F.explode("bands").alias("band"), F.struct("text", "size", "low", "high").alias(side))
-
-    pairs = pair_up(
-        banded(left, "a"),
-        banded(right, "b"),
-        "band",
-        left_sample=banded(sample(left), "a"),
-        right_sample=banded(sample(right), "b"),
+    left, right = (
+        _signed(rows, bands).selectExpr(f"bands as {side}_bands", f"struct(text, size, low, high) as {side}")
+        for rows, side in [(texts, "a"), (candidates, "b")]
     )
+    pairs = pair_up_by_any(left, F.col("a_bands"), right, F.col("b_bands"))
     # Shared trigrams cancel out of the parity bits, so each bit that differs proves an unshared trigram.
     unshared = F.expr("bit_count(a.low ^ b.low) + bit_count(a.high ^ b.high)")
     allowed = F.ceil(F.expr("a.size + b.size") * ((1 - min_similarity) / (1 + min_similarity)))
@@ -114,11 +90,11 @@ def _sharing_two_thirds(rows: DataFrame, text: str, other_texts: DataFrame) -> D
         other_texts.toDF("other")
         .selectExpr("other", "explode(sequence(length(other) - 1, length(other) + 1)) as size")
         .select(outside_each_third("other", "size"))
+        .distinct()
+        .hint("merge")
     )
     own = outside_each_third(text, f"length({text})")
-    found = lookup(
-        rows.select("*", own), offered.distinct(), "_outside", "left_semi", rows_sample=sample(rows).select(own)
-    )
+    found = lookup(rows.select("*", own), offered, "_outside", "left_semi", rows_sample=sample(rows).select(own))
     return materialise(found.drop("_outside").distinct())
 
 
@@ -126,4 +102,4 @@ def _signed(texts: DataFrame, bands: int) -> DataFrame:
     long_enough = texts.select("text").where("length(text) >= 3").repartition(shuffle_partitions(texts), "text")
     hashed = long_enough.withColumn("grams", F.transform(trigrams("text"), lambda gram: F.xxhash64(gram)))
     sign = partial(kernels.sign_texts, bands=bands, band_size=BAND_SIZE)
-    return reusable(hashed.mapInArrow(sign, "text string, size int, low bigint, high bigint, bands array<bigint>"))
+    return materialise(hashed.mapInArrow(sign, "text string, size int, low bigint, high bigint, bands array<bigint>"))

@@ -7,7 +7,7 @@ steps, first within each of a fixed number of lanes.
 from collections.abc import Mapping, Sequence
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -20,8 +20,6 @@ from contactweave.operators.grouping import total
 SKETCH_BITS = 15
 # Counts of frequent keys are then off by less than 0.05% of the rows.
 TRACKED_KEYS = 6000
-# Quantiles are off by at most one rank in this many.
-QUANTILE_ACCURACY = 10_000
 MERGE_LANES = 256
 
 
@@ -91,30 +89,33 @@ def frequent_keys(keys: Mapping[str, DataFrame], min_share: float) -> DataFrame:
 
 
 def fanout_quantiles(documents: DataFrame, permilles: Sequence[int] = (500, 900, 990, 999)) -> DataFrame:
-    """Quantiles of the documents per user name, the entries per document and the length of locations."""
+    """Quantiles of the documents per user name, the entries per document and the length of locations.
+
+    Whole numbers that add up to n take at most the square root of 2n different values. So a histogram is as
+    small as a sketch would be, and it is exact.
+    """
     per_name = key_column(documents, "username").groupBy("key").agg(F.count("*").alias("documents_per_name"))
     per_document = documents.select(
         F.nullif(F.array_size(parse_entries("location")), F.lit(0)).alias("entries_per_document"),
         F.length("location").alias("location_length"),
     )
-    return union_all(_quantiles(measures, permilles) for measures in (per_name.drop("key"), per_document))
-
-
-def _quantiles(measures: DataFrame, permilles: Sequence[int]) -> DataFrame:
-    shares = [permille / 1000 for permille in permilles]
-    summaries = [
-        F.struct(
-            F.lit(measure).alias("measure"),
-            F.count(measure).alias("value_count"),
-            F.percentile_approx(F.col(measure).cast("bigint"), shares, QUANTILE_ACCURACY).alias("estimates"),
-        )
-        for measure in measures.columns
-    ]
+    measured = [per_name.drop("key"), per_document]
+    # A null for each measure keeps its rows in the result even if it has no values.
+    nulls = documents.sparkSession.range(1, numPartitions=1).select(
+        *[F.lit(None).cast("bigint").alias(measure) for rows in measured for measure in rows.columns]
+    )
+    histogram = (
+        union_all(rows.unpivot([], rows.columns, "measure", "value") for rows in (*measured, nulls))
+        .groupBy("measure", "value")
+        .agg(F.count("value").alias("times"))
+    )
+    measure = Window.partitionBy("measure")
     return (
-        measures.agg(F.array(*summaries).alias("summaries"))
-        .select(F.inline("summaries"))
-        .select("*", F.posexplode(F.lit(list(permilles))).alias("position", "permille"))
-        .selectExpr("measure", "permille", "value_count", "estimates[position] as estimate")
+        histogram.withColumn("at_most", F.sum("times").over(measure.orderBy("value")))
+        .withColumn("value_count", F.sum("times").over(measure))
+        .withColumn("permille", F.explode(F.lit(list(permilles))))
+        .groupBy("measure", "permille", "value_count")
+        .agg(F.expr("min(value) filter (where 1000 * at_most >= permille * value_count) as estimate"))
     )
 
 

@@ -97,14 +97,27 @@ def pair_up(
     on, how = _names(on), "left" if keep_unmatched else "inner"
     if is_small(left) and is_small(right):
         # Spark broadcasts one side. Small sides can still have many pairs, so the other must not be one task.
-        partitions = left.sparkSession.sparkContext.defaultParallelism
-        return left.repartition(partitions).join(right if keep_unmatched else right.repartition(partitions), on, how)
+        return _on_all_cores(left).join(right if keep_unmatched else _on_all_cores(right), on, how)
     sampled = left_sample or sample(left)
     if not keep_unmatched:
         left, sampled = _with_key(left, on), _with_key(sampled, on)
     return _join_on_grid(left, right, find_hot_keys(on, sampled, right_sample or sample(right)), how)
 
 
+def pair_up_by_any(left: DataFrame, left_keys: Column, right: DataFrame, right_keys: Column) -> DataFrame:
+    """Join rows that each have an array of keys, once for every key that they share.
+
+    Spark's size estimates overlook that the keys multiply the rows, so neither side may be broadcast.
+    """
+
+    def keyed(rows: DataFrame, keys: Column) -> DataFrame:
+        return rows.withColumn("_key", F.explode(keys))
+
+    hot = find_hot_keys(["_key"], keyed(sample(left), left_keys), keyed(sample(right), right_keys))
+    left, right = keyed(_on_all_cores(left), left_keys), keyed(_on_all_cores(right), right_keys)
+    return _join_on_grid(left.hint("merge"), right, hot, "inner").drop("_key")
+
+
 def spread_by(rows: DataFrame, key: str) -> DataFrame:
     """Like ``repartition(key)``, except that a hot key's rows are divided among several partitions."""
     hot = HotKeys([key]) if is_small(rows) else find_hot_keys([key], sample(rows))
@@ -201,6 +214,11 @@ def _own_piece(rows: DataFrame, pieces: Column) -> Column:
     return F.when(pieces > 1, F.pmod(F.hash(*content, F.spark_partition_id()), pieces)).otherwise(0)
 
 
+def _on_all_cores(rows: DataFrame) -> DataFrame:
+    """Spread rows that are about to multiply, if their source is so small that one task would read it."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism) if is_small(rows) else rows
+
+
 def _with_key(rows: DataFrame, on: Sequence[str]) -> DataFrame:
     for name in on:
         rows = rows.where(F.isnotnull(name))

@@ -2,20 +2,39 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from contactweave.folders import Folder
 from contactweave.session import runs_in_one_process
 
+_made_in_scope: ContextVar[list[Folder]] = ContextVar("made_in_scope")
+
 
 def new_scratch_folder(spark: SparkSession) -> str:
-    """A new, empty folder below ``spark.checkpoint.dir`` that lasts until the application ends."""
+    """A new, empty folder below ``spark.checkpoint.dir`` that lasts until the application or its scope ends."""
     folder = Folder(spark, f"{_shared_folder(spark)}/contactweave-{uuid.uuid4().hex}")
     folder.make_temporary()
+    _made_in_scope.get([]).append(folder)
     return folder.uri
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that are made in this block when it ends, so that a stream does not pile them up."""
+    made = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in made:
+            folder.remove()
+
+
 def materialise(rows: DataFrame) -> DataFrame:
     """Compute the rows now, store them as Parquet and continue from there with a fresh lineage."""
     spark = rows.sparkSession

@@ -1,5 +1,8 @@
 """The Spark session: the settings that suit these jobs, and where it runs."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
@@ -24,3 +27,18 @@ def tune(spark: SparkSession) -> SparkSession:
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether this is local mode, in which tasks see this machine's disk and this process's memory."""
     return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+@contextmanager
+def process_in_utc(spark: SparkSession) -> Iterator[None]:
+    """Run this process's JVM in UTC for the block. Executors elsewhere need ``-Duser.timezone=UTC`` instead.
+
+    Except to PostgreSQL, Spark hands clock times over in the JVM's zone, where daylight saving can shift them.
+    """
+    zones = getattr(spark._jvm, "java.util.TimeZone")
+    own_zone = zones.getDefault()
+    zones.setDefault(zones.getTimeZone("UTC"))
+    try:
+        yield
+    finally:
+        zones.setDefault(own_zone)

@@ -39,6 +39,10 @@ class Catalog:
     def read_all(self, names: Iterable[str]) -> dict[str, DataFrame]:
         return {name: self.read(name) for name in names}
 
+    def fetch(self, name: str) -> DataFrame:
+        """Like ``read``, but a database or document store is asked once however often the rows are used."""
+        return self.source(name).fetch()
+
     def source(self, name: str) -> Source:
         if name in self._tables:
             return self._tables[name]

@@ -36,6 +36,9 @@ class FileSource(Source):
     def read(self) -> DataFrame:
         return self._spark.read.load(self._path, self._format, **self._options)
 
+    def fetch(self) -> DataFrame:
+        return self.read()
+
     def stream(self, schema: str) -> DataFrame:
         if not Folder(self._spark, self._path).exists():
             raise FileNotFoundError(self._path)
@@ -87,6 +90,9 @@ class FolderTable(Table):
             raise FileNotFoundError(f"Nothing has been written to {self._path} yet.")
         return self._load(folders)
 
+    def fetch(self) -> DataFrame:
+        return self.read()
+
     def replace(self, rows: DataFrame) -> None:
         self._own_versions.append(self._write(rows, _FULL))
         # A stream replaces its table in every batch. The version before the new one may still be in use.

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from contactweave.operators.updates import apply_updates, replace_keys
 from contactweave.schema import RUN_ID
+from contactweave.scratch import materialise
 
 
 class Source(ABC):
@@ -20,7 +21,14 @@ class Source(ABC):
 
     @abstractmethod
     def read(self) -> DataFrame:
-        """The present rows."""
+        """The present rows. Filters and the choice of columns reach the source."""
+
+    def fetch(self) -> DataFrame:
+        """The present rows, for work that goes over them several times.
+
+        A store is asked only once and its answer is kept, which also gives every pass the same rows.
+        """
+        return materialise(self.read())
 
     def stream(self, schema: str) -> DataFrame:
         """The rows as they arrive."""

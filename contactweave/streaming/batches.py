@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from contactweave.functions.times import clock_time
 from contactweave.schema import RUN_ID
+from contactweave.scratch import scratch_scope
 from contactweave.sources.table import Table
 
 # With a value such as "5 minutes", streams keep running and look for new files that often.
@@ -23,7 +24,8 @@ def process_arrivals(stream: DataFrame, checkpoint: str, write: BatchWriter, out
 
     def write_batch(batch: DataFrame, number: int) -> None:
         stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        write(batch, f"{stream_id}-{number}")
+        with scratch_scope():
+            write(batch, f"{stream_id}-{number}")
 
     interval = stream.sparkSession.conf.get(INTERVAL_SETTING, None)
     trigger = {"processingTime": interval} if interval else {"availableNow": True}

@@ -25,6 +25,7 @@ OTHER_LOCATIONS = [
 ]
 BAD_LINES = ["", "  ", "null", "7", "[]", '[{"_id":"a"}]', '{"_id":"cut', '{"_id":5}', '{"_id":null}', "{}", "lost"]
 BAD_TIMES = [None, "", "unknown", "2026-02-30T00:00:00Z", "2026-01-05 10:00:00", "2026-01-05T10:00:00.5Z", 17]
+LINKS_WITHOUT_CONTACT = [{}, {}, *[{"social_profile_id": profile} for profile in (3, 17, 18, 999)]]
 # In the session's time zone, this day has no hour from two to three.
 START = datetime(2025, 3, 9, 2, 30)
 
@@ -138,7 +139,7 @@ def tables(seed: int = 7) -> dict[str, list[dict]]:
             }
             for n in range(0, 160, 2)
         ],
-        "contact_profile_bridge": with_copies([link() for _ in range(100)]),
+        "contact_profile_bridge": with_copies([link() for _ in range(100)]) + LINKS_WITHOUT_CONTACT,
         "social_profile": [{"id": n, **person()} for n in range(110)],
         "contact_profile_alt": [alt_profile(n) for n in [-(2**63), *range(80, 125), 2**63 - 1]],
         "profile_target": [{"id": n, **stored_location(), "created_at": maybe(time())} for n in range(180)],

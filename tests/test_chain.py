@@ -1,4 +1,5 @@
-from contactweave.operators.chain import first_linked_contacts
+from contactweave.operators.chain import first_linked_contacts, match_count
+from tests.helpers import assert_rows
 
 
 def test_the_preview_finds_links_that_only_late_entries_have(spark):
@@ -9,3 +10,12 @@ def test_the_preview_finds_links_that_only_late_entries_have(spark):
     )
     preview = first_linked_contacts(mapping, bridge, spark.range(3), rows=4).select("becm_id", "sp_id")
     assert [tuple(row) for row in preview.collect()] == [(7, 1), (4000, 1), (4000, 1), (4000, 2)]
+
+
+def test_a_contact_that_is_hot_on_both_sides_is_previewed_and_counted_without_its_pairs(spark):
+    mapping = spark.range(300_000).selectExpr("id", "1L as enriched_contact_id")
+    bridge = spark.range(300_000).selectExpr("1L as enriched_contact_id", "id as social_profile_id")
+    profiles = spark.range(300_000).selectExpr("id", "'Same' as username")
+    documents = spark.range(300_000).selectExpr("'same' as username", "'Alden' as location")
+    assert_rows(first_linked_contacts(mapping, bridge, profiles, rows=2).select("becm_id", "sp_id"), [(0, 0), (0, 1)])
+    assert_rows(match_count(mapping, bridge, profiles, documents), [(300_000**3,)])

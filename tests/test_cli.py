@@ -1,3 +1,6 @@
+import re
+from pathlib import Path
+
 import pytest
 
 from contactweave.cli import JOBS, REPORTS, build_parser, main
@@ -44,3 +47,17 @@ def test_jobs_reach_a_database_through_the_settings(spark, awkward_dir, tmp_path
     main(["sync-locations", "--settings", str(settings), "--target", "live_target", "--blank-missing"])
     updated = open_catalog(spark, **read_settings(settings)).read("live_target")
     assert_matches_sql(updated, awkward_dir, STAGED_LOCATION_UPDATE)
+
+
+def test_the_readme_lists_every_command_and_shows_valid_settings(spark, tmp_path, monkeypatch):
+    readme = (Path(__file__).parent.parent / "README.md").read_text(encoding="utf-8")
+    assert all(f"`{function.__name__.replace('_', '-')}`" in readme for function in (*JOBS, *REPORTS))
+
+    (example,) = re.findall(r"```toml\n(.*?)```", readme, re.DOTALL)
+    (tmp_path / "settings.toml").write_text(example)
+    # These values stand in for addresses and credentials, and are made up for the test.
+    for variable in re.findall(r"\$\{(\w+)\}", example):
+        monkeypatch.setenv(variable, "made-up")
+    catalog = open_catalog(spark, **read_settings(tmp_path / "settings.toml"))
+    assert catalog.source("profile_target").address == "made-up/public.crm_profiles"
+    assert catalog.source("contact_documents").address == "mongodb:contacts/pages"

@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from contactweave.scratch import is_small, materialise, new_scratch_folder
+from contactweave.scratch import is_small, materialise, new_scratch_folder, scratch_scope
 from contactweave.sources.catalog import Catalog
 from contactweave.sources.documents import Collection
 from contactweave.sources.files import FileSource, FolderTable
@@ -61,6 +61,13 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(str(own.parent) in file for file in materialise(spark.range(3)).inputFiles())
 
 
+def test_a_scope_removes_only_the_scratch_folders_made_in_it(spark):
+    before = new_scratch_folder(spark)
+    with scratch_scope():
+        inside = new_scratch_folder(spark)
+    assert [Path(folder.removeprefix("file:")).exists() for folder in (before, inside)] == [True, False]
+
+
 def test_a_source_of_unknown_size_is_not_small(spark, awkward_dir):
     known = Catalog(spark, awkward_dir).read("social_profile").select("id")
     assert is_small(known)

@@ -5,8 +5,8 @@ from pathlib import Path
 
 import pytest
 
-from contactweave.jobs import enrichment, matching, merging, profiling, sync, transfers
-from contactweave.schema import DOCUMENTS, EXPORT, PROFILES, STAGING, TARGET
+from contactweave.jobs import enrichment, matching, merging, profiling, sync, transfers, undo
+from contactweave.schema import BRIDGE, DOCUMENTS, EXPORT, PROFILES, STAGING, TARGET
 from contactweave.sources.catalog import Catalog
 from contactweave.sources.documents import write_json_lines
 from tests.helpers import bag, stopped_in_write
@@ -20,6 +20,8 @@ RESTARTABLE = {
     "backfill": (sync.backfill_locations, 2, [TARGET]),
     "sync_recent": (sync_recent, 4, [TARGET, "location_sync_mark"]),
     "sync_export": (sync.sync_export, 4, [TARGET, "rejected_lines"]),
+    "sync_with_journal": (partial(undo.sync_with_journal, run_id="monday"), 3, [TARGET, undo.JOURNAL]),
+    "clean_bridge": (merging.clean_bridge, 2, ["clean_bridge", "faulty_links"]),
     "merge_profiles": (merging.merge_profiles, 2, [PROFILES]),
     "merge_changes": (merging.merge_changes, 2, [DOCUMENTS]),
     "stage_records": (partial(enrichment.stage_update_records, run_id="monday"), 1, ["staged_runs"]),
@@ -74,8 +76,8 @@ def test_the_mark_moves_only_after_the_update(restart):
 def test_counting_matches_reports_on_the_sources_first(restart, capsys):
     matching.count_matches(restart())
     printed = capsys.readouterr().out
-    for expected in ("contact_profile_alt", "located_documents", "becm_id", "ecsp_linked_at", "mongo_location_is_array"):
-        assert expected in printed
+    for name in ("contact_profile_alt", "located_documents", "becm_id", "ecsp_linked_at", "mongo_location_is_array"):
+        assert name in printed
 
 
 def test_one_profile_without_a_row_or_without_entries(restart):
@@ -106,4 +108,30 @@ def test_each_country_has_one_folder_of_its_own(restart):
     countries = transfers.publish_by_country(restart()).count()
     (folder,) = restart().output("locations_by_country").current_folders()
     assert len(list(Path(folder.removeprefix("file:")).glob("country_folder=*"))) == countries
-    assert restart().read("locations_by_country").selectExpr("country_folder", "nullif(country, '')").distinct().count() == countries
+    published = restart().read("locations_by_country")
+    assert published.selectExpr("country_folder", "nullif(country, '')").distinct().count() == countries
+
+
+def test_a_journalled_sync_equals_the_plain_one_and_can_be_undone(spark, awkward_dir, restart):
+    original = bag(restart().read(TARGET))
+    undo.sync_with_journal(restart(), "monday", blank_missing=True)
+    assert bag(restart().read(TARGET)) == bag(sync.sync_locations(Catalog(spark, awkward_dir), blank_missing=True))
+    for _ in range(2):
+        undo.undo_sync(restart(), "monday")
+        assert bag(restart().read(TARGET)) == original
+    with pytest.raises(ValueError, match="tuesday"):
+        undo.undo_sync(restart(), "tuesday")
+
+
+def test_an_undo_spares_rows_that_were_changed_again(restart):
+    edited = undo.sync_with_journal(restart(), "monday").orderBy("id").limit(1).selectExpr("id", "'Edited' as city")
+    restart().updatable(TARGET).update(edited, "id")
+    assert bag(undo.undo_sync(restart(), "monday").where("outcome = 'kept'").select("id", "city")) == bag(edited)
+    assert bag(restart().read(TARGET).where("city = 'Edited'").select("id", "city")) == bag(edited)
+
+
+def test_every_bridge_row_is_either_kept_or_quarantined(restart):
+    kept = merging.clean_bridge(restart()).count()
+    faults = restart().read("faulty_links").collect()
+    assert {row.fault for row in faults} >= {"no_contact", "unknown_profile", "repeated"}
+    assert kept + sum(row.row_count - (row.fault == "repeated") for row in faults) == restart().read(BRIDGE).count()

@@ -1,7 +1,26 @@
+from datetime import datetime, timedelta
+
 import pytest
 
+from contactweave.functions.names import name_key
+from contactweave.plans.transfers import copy_relational_table
+from contactweave.plans.transfers_sql import COPY_RELATIONAL_TABLE
+from contactweave.schema import ALT_PROFILES
 from contactweave.session import RECOMMENDED_SETTINGS, tune
 from contactweave.sources.database import SETTINGS_PREFIX, session_database
+from tests.helpers import assert_matches_sql, assert_rows, write_tables
+
+
+@pytest.fixture
+def machine_abroad(spark):
+    """A JVM whose locale has its own rules for the letter I, and whose zone repeats an hour every autumn."""
+    locales, zones = getattr(spark._jvm, "java.util.Locale"), getattr(spark._jvm, "java.util.TimeZone")
+    own_locale, own_zone = locales.getDefault(), zones.getDefault()
+    locales.setDefault(locales.forLanguageTag("tr-TR"))
+    zones.setDefault(zones.getTimeZone("America/St_Johns"))
+    yield
+    locales.setDefault(own_locale)
+    zones.setDefault(own_zone)
 
 
 def test_tuning_leaves_the_users_own_settings(spark):
@@ -18,3 +37,15 @@ def test_a_cluster_needs_a_database_that_its_executors_can_reach(spark, monkeypa
         session_database(session)
     session.conf.set(SETTINGS_PREFIX + "url", "jdbc:postgresql:contacts")
     assert session_database(session).kind == "postgresql"
+
+
+def test_names_match_alike_in_every_locale(spark, machine_abroad):
+    names = spark.createDataFrame([("IVÉ",), ("İpek",)], "name string")
+    assert_rows(names.select(name_key("name")), [("ivé",), ("i\u0307pek",)])
+
+
+def test_times_pass_through_the_database_unshifted_in_every_zone(spark, machine_abroad, tmp_path):
+    days = datetime(2025, 3, 9), datetime(2025, 11, 2)
+    times = [day + timedelta(minutes=30 * n) for day in days for n in range(24)]
+    data_dir = write_tables(tmp_path, {ALT_PROFILES: [{"id": n, "updated_at": time} for n, time in enumerate(times)]})
+    assert_matches_sql(copy_relational_table(spark, data_dir), data_dir, COPY_RELATIONAL_TABLE)

@@ -1,8 +1,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from contactweave.operators.skew import find_hot_keys, lookup, pair_up, sample, spread_by
-from tests.helpers import bag
+from contactweave.operators.skew import find_hot_keys, lookup, pair_up, pair_up_by_any, sample, spread_by
+from tests.helpers import bag, plan_of
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -70,3 +70,11 @@ def test_the_pairs_of_two_small_files_are_spread(spark, tmp_path):
     keyed(spark, 3000, "7", "a").coalesce(1).write.parquet(f"{tmp_path}/rows")
     rows = spark.read.parquet(f"{tmp_path}/rows")
     assert largest_share(pair_up(rows, rows.toDF("key", "b"), "key")) < 2 / spark.sparkContext.defaultParallelism
+
+
+def test_rows_with_several_keys_are_paired_per_key_and_never_broadcast(spark):
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    left, right = spark.range(100).toDF("a"), spark.range(100).toDF("b")
+    pairs = pair_up_by_any(left, F.expr("array(a, -1)"), right, F.expr("array(b, -1)"))
+    assert "Broadcast" not in plan_of(pairs)
+    assert bag(pairs) == {(a, b): 1 + (a == b) for a in range(100) for b in range(100)}
