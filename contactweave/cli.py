@@ -54,6 +54,8 @@ JOBS = (
     transfers.export_contacts,
     transfers.publish_by_country,
     training.score_reviews,
+    training.train_match_model,
+    training.find_doubtful_matches,
     training.predict_countries,
     stream_export,
     changes.stream_update_records,

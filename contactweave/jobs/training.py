@@ -1,22 +1,25 @@
-"""Training a model on the earlier data, reporting how it does on the later, and applying it."""
+"""Training models, reporting how they do on data that they have not seen, and applying them."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from contactweave.functions.times import clock_time
 from contactweave.learning import countries, match_scores
-from contactweave.schema import DOCUMENTS, PROFILE_ID, PROFILES, REVIEWS
+from contactweave.operators.chain import profile_names
+from contactweave.operators.locations import NEWEST_DOCUMENT, newest_documents
+from contactweave.operators.skew import lookup
+from contactweave.schema import DOCUMENTS, NAME_KEY, PROFILE_ID, PROFILES, REVIEWS
 from contactweave.scratch import materialise, reusable
 from contactweave.sources.catalog import Catalog
 
+MODEL = "match_model"
+
 
 def score_reviews(
     catalog: Catalog, held_out_from: str, reviews: str = REVIEWS, profiles: str = PROFILES, documents: str = DOCUMENTS
 ) -> DataFrame:
     """Learn from the verdicts given before a time, and score the pairs reviewed from that time on."""
-    compared = materialise(
-        match_scores.compare_pairs(catalog.read(reviews), catalog.read(profiles), catalog.read(documents))
-    )
+    compared = materialise(match_scores.compare_pairs(*map(catalog.read, (reviews, profiles, documents))))
     is_held_out = F.col("reviewed_at") >= clock_time(held_out_from)
     model = match_scores.train(compared.where(~is_held_out))
     scored = match_scores.predict(model, compared.where(is_held_out))
@@ -24,6 +27,32 @@ def score_reviews(
     return scored.select("review_id", PROFILE_ID, "doc_id", "same_person", "score", "predicted")
 
 
+def train_match_model(
+    catalog: Catalog, reviews: str = REVIEWS, profiles: str = PROFILES, documents: str = DOCUMENTS, model: str = MODEL
+) -> DataFrame:
+    """Learn from all verdicts and store the weights as a table. ``score_reviews`` tells how good they will be."""
+    catalog.require_separate([reviews, profiles, documents], [model])
+    trained = match_scores.train(match_scores.compare_pairs(*map(catalog.read, (reviews, profiles, documents))))
+    stored = catalog.output(model)
+    stored.replace(trained.to_table(catalog.spark))
+    return stored.read()
+
+
+def find_doubtful_matches(
+    catalog: Catalog, profiles: str = PROFILES, documents: str = DOCUMENTS, model: str = MODEL, max_score: float = 0.5
+) -> DataFrame:
+    """List the profiles whose user name's newest document, by the stored model, shows somebody else.
+
+    User names pass from one person to another, and a sync would then write a stranger's location.
+    """
+    people, pages = catalog.fetch(profiles), catalog.fetch(documents)
+    newest = newest_documents(pages.select("username", *NEWEST_DOCUMENT)).select(NAME_KEY, "doc_id")
+    pairs = reusable(lookup(profile_names(people), newest, NAME_KEY, "inner"))
+    compared = materialise(match_scores.compare_pairs(pairs, people, pages))
+    scored = match_scores.predict(match_scores.MatchModel.from_table(catalog.read(model)), compared)
+    return scored.where(F.col("score") < max_score).select(PROFILE_ID, NAME_KEY, "doc_id", "score")
+
+
 def predict_countries(catalog: Catalog, held_out_from: str, documents: str = DOCUMENTS) -> DataFrame:
     """Learn from the entries saved before a time, and name the country of each plain text and later wording."""
     wordings = materialise(countries.count_wordings(catalog.read(documents), held_out_from))

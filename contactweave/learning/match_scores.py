@@ -4,13 +4,13 @@ User names mislead both ways: they pass from one person to another, and a hidden
 placeholder. A logistic regression weighs them against the name, company and title on either side.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contactweave.functions.names import cleaned_name, comparable_text, family_name, given_name, name_key, personal_name
@@ -19,28 +19,43 @@ from contactweave.schema import PERSON_FIELDS, PLACEHOLDER_NAMES, PROFILE_ID
 from contactweave.scratch import materialise
 
 # Each comparison of a profile p and a document d is true, false, or null where one of them does not say.
-COMPARISONS = (
-    "p.handle = d.handle",
-    "levenshtein(p.handle, d.handle, 1) >= 0",
-    "levenshtein(p.name, d.name, 1) >= 0",
-    "p.given = d.given",
-    "p.family = d.family",
-    "p.company = d.company",
-    "p.title = d.title",
-)
+COMPARISONS = {
+    "user_name": "p.handle = d.handle",
+    "similar_user_name": "levenshtein(p.handle, d.handle, 1) >= 0",
+    "similar_full_name": "levenshtein(p.name, d.name, 1) >= 0",
+    "given_name": "p.given = d.given",
+    "family_name": "p.family = d.family",
+    "company": "p.company = d.company",
+    "job_title": "p.title = d.title",
+}
+INTERCEPT = "intercept"
+
+# The elements of a pair's evidence, in order.
+_INDICATORS = {
+    f"{name}_{outcome}": f"int(({comparison}) is {answer})"
+    for name, comparison in COMPARISONS.items()
+    for outcome, answer in {"agrees": "true", "differs": "false"}.items()
+}
 
 
 @dataclass(frozen=True)
 class MatchModel:
-    """A weight for each element of a pair's ``evidence``."""
+    """A weight for the intercept and for each element of a pair's ``evidence``, by name."""
 
-    weights: Sequence[float]
-    intercept: float
+    weights: Mapping[str, float]
 
-    def score(self, evidence: str = "evidence") -> Column:
+    @classmethod
+    def from_table(cls, rows: DataFrame) -> "MatchModel":
+        return cls(dict(rows.where(F.col("term").isin(INTERCEPT, *_INDICATORS)).select("term", "weight").collect()))
+
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        weights = F.map_from_arrays(F.lit(list(self.weights)), F.lit(list(self.weights.values())))
+        return spark.range(1, numPartitions=1).select(F.explode(weights).alias("term", "weight"))
+
+    def score(self) -> Column:
         """The probability that the pair is one person."""
-        terms = [f"{weight!r}D * {evidence}[{i}]" for i, weight in enumerate(self.weights)]
-        return 1 / (1 + F.exp(-F.expr(" + ".join(terms) or "0") - self.intercept))
+        terms = [f"{self.weights[name]!r}D * evidence[{i}]" for i, name in enumerate(_INDICATORS)]
+        return 1 / (1 + F.exp(-F.expr(" + ".join(terms)) - self.weights[INTERCEPT]))
 
 
 def compare_pairs(
@@ -58,11 +73,9 @@ def compare_pairs(
     )
     for person, comparable in {"profile": "p", "document": "d"}.items():
         both = _with_comparable_form(both, person, comparable, placeholders)
-    indicators = [f"int(({comparison}) is {answer})" for comparison in COMPARISONS for answer in ("true", "false")]
+    evidence = F.array(*map(F.expr, _INDICATORS.values()))
     same_username = F.coalesce(name_key("profile.username") == name_key("document.username"), F.lit(False))
-    return both.select(
-        *pairs.columns, F.array(*map(F.expr, indicators)).alias("evidence"), same_username.alias("same_username")
-    )
+    return both.select(*pairs.columns, evidence.alias("evidence"), same_username.alias("same_username"))
 
 
 def train(compared: DataFrame) -> MatchModel:
@@ -74,10 +87,10 @@ def train(compared: DataFrame) -> MatchModel:
         compared.where("same_person is not null").groupBy("evidence", F.expr("double(same_person) as label")).count()
     )
     if examples.isEmpty():
-        return MatchModel([], 0.0)
+        return MatchModel(dict.fromkeys([INTERCEPT, *_INDICATORS], 0.0))
     regression = LogisticRegression(weightCol="count", regParam=0.002, tol=1e-4)
     fitted = regression.fit(examples.withColumn("features", array_to_vector("evidence")))
-    return MatchModel(fitted.coefficients.toArray().tolist(), fitted.intercept)
+    return MatchModel({INTERCEPT: fitted.intercept, **dict(zip(_INDICATORS, fitted.coefficients.toArray().tolist()))})
 
 
 def predict(model: MatchModel, compared: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from contactweave.functions.locations import has_any
 from contactweave.functions.names import cleaned_name, name_key
 from contactweave.operators.columns import union_all
+from contactweave.operators.grouping import counts_per_key
 from contactweave.operators.locations import located_documents, location_entries
 from contactweave.schema import CONTACT_ID, PERSON_FIELDS, PLACE_FIELDS, PROFILE_ID, TARGET_NAME
 
@@ -33,7 +34,7 @@ def audit_links(
 
 def audit_key(left_keys: DataFrame, right_keys: DataFrame) -> DataFrame:
     """One row on the join of two key columns: nulls, rows without a partner, and how far it multiplies."""
-    counts = _counts_per_key(left_keys, right_keys).selectExpr(
+    counts = counts_per_key(left_keys, right_keys).selectExpr(
         "*", "key is null as absent", "key is not null and lefts > 0 and rights > 0 as shared"
     )
     return counts.selectExpr(
@@ -49,7 +50,7 @@ def audit_key(left_keys: DataFrame, right_keys: DataFrame) -> DataFrame:
 
 def compare_name_rules(target: DataFrame, documents: DataFrame) -> DataFrame:
     """What matching the target to the located documents gives by exact, lower-case and cleaned names."""
-    spellings = _counts_per_key(
+    spellings = counts_per_key(
         target.select(TARGET_NAME).dropna(), located_documents(documents).select("username").dropna()
     )
 
@@ -95,8 +96,3 @@ def conflicting_locations(target: DataFrame, documents: DataFrame) -> DataFrame:
     )
     names = target.groupBy(TARGET_NAME).agg(F.count("*").alias("target_rows"))
     return names.join(offers.where("place_count > 1"), TARGET_NAME)
-
-
-def _counts_per_key(left_keys: DataFrame, right_keys: DataFrame) -> DataFrame:
-    tagged = left_keys.toDF("key").selectExpr("key", "true as is_left").union(right_keys.selectExpr("*", "false"))
-    return tagged.groupBy("key").agg(F.expr("count_if(is_left) as lefts"), F.expr("count_if(!is_left) as rights"))

@@ -1,6 +1,6 @@
 """Reducing groups of any size to one row."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,12 +16,20 @@ def least_per_key(rows: DataFrame, key: str, order: Sequence[Column | str], *tot
     return _one_per_key(rows, key, F.min_by, order, totals)
 
 
+def counts_per_key(left_keys: DataFrame, right_keys: DataFrame) -> DataFrame:
+    """Each ``key`` of two single columns with its ``lefts`` and ``rights``, from one shuffle and no join."""
+    tagged = left_keys.toDF("key").selectExpr("key", "true as is_left").union(right_keys.selectExpr("*", "false"))
+    return tagged.groupBy("key").agg(F.expr("count_if(is_left) as lefts"), F.expr("count_if(!is_left) as rights"))
+
+
 def total(values: Column | str) -> Column:
     """A sum that is 0, not null, when there is nothing to add up."""
     return F.coalesce(F.sum(values), F.lit(0))
 
 
-def _one_per_key(rows, key, choose, order, totals) -> DataFrame:
+def _one_per_key(
+    rows: DataFrame, key: str, choose: Callable, order: Sequence[Column | str], totals: Sequence[Column]
+) -> DataFrame:
     others = F.struct(*[name for name in rows.columns if name != key])
     grouped = rows.groupBy(key).agg(choose(others, F.struct(*order)).alias("chosen"), *totals)
     return grouped.select(key, "chosen.*", *grouped.columns[2:])

@@ -1,13 +1,21 @@
 """A repeatable sample of matches for people to judge."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from contactweave.functions.names import name_key
 from contactweave.operators.columns import union_all
+from contactweave.operators.grouping import counts_per_key
+from contactweave.operators.locations import located_documents
 from contactweave.operators.matching import match_profiles
 from contactweave.scratch import materialise
 
-STRATA = ("exact", "case_only")
+# At first, this many tickets pass the bar for each one that is wanted.
+TICKET_MARGIN = 16
+
+_TICKETS = 2**128
 
 
 def review_sample(profiles: DataFrame, documents: DataFrame, size: int = 100) -> DataFrame:
@@ -15,20 +23,62 @@ def review_sample(profiles: DataFrame, documents: DataFrame, size: int = 100) ->
 
     Each pair draws a ticket, the MD5 of its two ids, and the least tickets win. So the sample is the same
     in every run, and stays much the same as the tables grow.
+
+    Tickets are spread evenly, so only those below a low bar leave the join, however many pairs a name has.
+    If they belong to too few profiles, the bar is raised and the draw repeated.
     """
+    strata = _stratum_sizes(profiles, documents).collect()
     pairs = match_profiles({"profiles": profiles}, documents).selectExpr(
         "if(same_spelling, 'exact', 'case_only') as stratum",
         "profile_id",
-        "struct(md5(concat(profile_id, ':', doc_id)) as ticket, doc_id) as draw",
+        "doc_id",
+        "md5(concat(profile_id, ':', doc_id)) as ticket",
     )
-    best = materialise(
-        pairs.groupBy("stratum", "profile_id")
-        .agg(F.min("draw").alias("draw"))
-        .select("stratum", "profile_id", "draw.doc_id", "draw.ticket")
+    passing = size
+    while True:
+        passing *= TICKET_MARGIN
+        bar = _per_stratum({row.stratum: _bar(passing, row.pairs) for row in strata})
+        drawn = materialise(_least_ticket_per_profile(pairs.where(F.col("ticket") <= bar)))
+        found = dict(drawn.groupBy("stratum").count().collect())
+        if all(found.get(row.stratum, 0) >= min(size, row.profiles) for row in strata):
+            break
+    winners = union_all(
+        drawn.where(F.col("stratum") == row.stratum).orderBy("ticket", "profile_id").limit(size) for row in strata
+    )
+    population = _per_stratum({row.stratum: row.profiles for row in strata})
+    return winners.withColumn("stratum_profiles", population.cast("bigint"))
+
+
+def _stratum_sizes(profiles: DataFrame, documents: DataFrame) -> DataFrame:
+    """Two rows with the ``profiles`` and ``pairs`` of each stratum, from the counts per spelling of a name."""
+    spellings = counts_per_key(profiles.select("username"), located_documents(documents).select("username"))
+    names = spellings.where("key is not null").groupBy(name_key("key")).agg(
+        F.expr("sum(lefts) as profiles"),
+        F.expr("sum(rights) as documents"),
+        F.expr("count_if(rights > 0) as spellings"),
+        F.expr("sum(if(rights > 0, lefts, 0)) as exact_profiles"),
+        F.expr("sum(double(lefts) * rights) as exact_pairs"),
     )
+    other_profiles = "case spellings when 0 then 0 when 1 then profiles - exact_profiles else profiles end"
+    totals = names.selectExpr(
+        "sum(exact_profiles) as exact_profiles",
+        "sum(exact_pairs) as exact_pairs",
+        f"sum({other_profiles}) as other_profiles",
+        "sum(double(profiles) * documents - exact_pairs) as other_pairs",
+    )
+    both = totals.selectExpr("stack(2, 'exact', exact_profiles, exact_pairs, 'case_only', other_profiles, other_pairs)")
+    return both.toDF("stratum", "profiles", "pairs").fillna(0)
+
+
+def _bar(passing: int, pairs: float) -> str:
+    """The ticket that about ``passing`` of so many pairs stay below."""
+    return f"{min(_TICKETS * passing // max(int(pairs), 1), _TICKETS - 1):032x}"
+
+
+def _least_ticket_per_profile(pairs: DataFrame) -> DataFrame:
+    least = pairs.groupBy("stratum", "profile_id").agg(F.min(F.struct("ticket", "doc_id")).alias("draw"))
+    return least.select("stratum", "profile_id", "draw.doc_id", "draw.ticket")
 
-    def winners(stratum: DataFrame) -> DataFrame:
-        least = stratum.orderBy("ticket", "profile_id").limit(size)
-        return least.withColumn("stratum_profiles", stratum.agg(F.count("*")).scalar())
 
-    return union_all(winners(best.where(F.col("stratum") == stratum)) for stratum in STRATA)
+def _per_stratum(values: Mapping[str, object]) -> Column:
+    return F.create_map(*[F.lit(part) for item in values.items() for part in item])[F.col("stratum")]

@@ -13,7 +13,7 @@ from contactweave.operators.grouping import least_per_key
 from contactweave.operators.locations import with_name_key
 from contactweave.operators.skew import lookup, pair_up, pair_up_by_any, sample, shuffle_partitions
 from contactweave.schema import NAME_KEY, PROFILE_ID
-from contactweave.scratch import materialise, reusable
+from contactweave.scratch import is_small, materialise, reusable
 
 BAND_SIZE = 5
 # The chance of missing a pair that is exactly at the threshold. It falls fast for more similar ones.
@@ -43,10 +43,11 @@ def one_edit_apart(left: DataFrame, left_text: str, right: DataFrame, right_text
 
     Two such texts become equal when a character is taken from the longer, or from both. So texts are joined
     on those shortened forms, and hardly a pair is built that is not a result. That takes a row per
-    character, so both sides first lose the texts that cannot have a partner.
+    character, so large sides first lose the texts that cannot have a partner.
     """
-    right = _sharing_two_thirds(right, right_text, left.select(left_text))
-    left = _sharing_two_thirds(left, left_text, right.select(right_text))
+    if not (is_small(left) and is_small(right)):
+        right = _sharing_two_thirds(right, right_text, left.select(left_text))
+        left = _sharing_two_thirds(left, left_text, right.select(right_text))
     pairs = pair_up_by_any(left, shortened_hashes(left_text), right, shortened_hashes(right_text))
     return pairs.where(F.levenshtein(left_text, right_text, 1) == 1).distinct()
 

@@ -17,6 +17,13 @@ def learn_match_scores(spark: SparkSession, data_dir: str, held_out_from: str =
     return training.score_reviews(Catalog(spark, data_dir), held_out_from)
 
 
+def doubtful_name_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The profiles whose user name's newest document probably shows somebody else, learnt from all verdicts."""
+    catalog = Catalog(spark, data_dir)
+    training.train_match_model(catalog)
+    return training.find_doubtful_matches(catalog)
+
+
 def predict_text_country(spark: SparkSession, data_dir: str, held_out_from: str = HELD_OUT_FROM) -> DataFrame:
     """The country of each plain-text location and later wording, learnt from the earlier entries."""
     return training.predict_countries(Catalog(spark, data_dir), held_out_from)

@@ -67,9 +67,6 @@ SYNC_FROM_EXPORT = updated_target(
     ", u.line_id AS source_line_id",
 )
 
-UNDO_LOCATION_SYNC = f"""
-SELECT *, 'restored' AS outcome FROM profile_target WHERE id IN (SELECT id FROM ({UPDATE_DRY_RUN}))"""
-
 UPSERT_PROFILES = """
 WITH newer AS (
     SELECT a.id, a.username, a.full_name, a.company, a.job_title, a.updated_at,

@@ -7,13 +7,15 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from contactweave.jobs import training
 from contactweave.learning import linkage, place_parts
 from contactweave.operators.locations import location_entries
 from contactweave.plans import models, table
 from contactweave.plans.shared_sql import ENTRIES, IS_PLAIN_TEXT, wording
-from contactweave.schema import DOCUMENTS, REVIEWS
+from contactweave.schema import DOCUMENTS, PROFILES, REVIEWS
+from contactweave.sources.catalog import Catalog
 from tests import awkward
-from tests.helpers import bag, queries_in, run_sql, write_tables
+from tests.helpers import assert_rows, bag, queries_in, run_sql, write_tables
 
 HELD_OUT_FROM = datetime.fromisoformat(models.HELD_OUT_FROM)
 
@@ -58,6 +60,22 @@ def test_later_verdicts_influence_no_score(spark, tmp_path, earlier_verdicts):
     assert found == pytest.approx(scores(False))
 
 
+def test_a_stored_model_finds_the_names_that_changed_hands(spark, data_dirs, tmp_path):
+    training.train_match_model(Catalog(spark, data_dirs["sample"], f"{tmp_path}/work"))
+    ann = {"full_name": "Ann Lee", "company": "Acme", "job_title": "Analyst"}
+    bo = {"full_name": "Bo Marsh", "company": "Brant", "job_title": "Director"}
+    pages = [("kept", bo), ("KEPT", {**ann, "full_name": "Lee, Ann"}), ("lost", ann), ("Lost", bo), (None, bo)]
+    tables = {
+        PROFILES: [{"id": n, "username": name, **ann} for n, name in enumerate(["kept", "lost", "unseen", None])],
+        DOCUMENTS: [
+            {"doc_id": f"d{n}", "username": name, "updated_at": datetime(2025, 1, 1 + n), **person}
+            for n, (name, person) in enumerate(pages)
+        ],
+    }
+    doubtful = training.find_doubtful_matches(Catalog(spark, write_tables(tmp_path, tables), f"{tmp_path}/work"))
+    assert_rows(doubtful.drop("score"), [(1, "lost", "d3")])
+
+
 def test_countries_of_held_out_wordings(spark, data_dirs):
     data_dir = data_dirs["sample"]
     rows = {row.location_text: row for row in models.predict_text_country(spark, data_dir).collect()}
