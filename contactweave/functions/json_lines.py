@@ -1,13 +1,17 @@
 """Strict reading of JSON lines.
 
-Spark's parser is lenient: it ignores whatever follows the first value, and once a value has been read as
-text, ``5`` and ``"5"`` look alike. These expressions close both gaps.
+Spark's parser is lenient: it ignores whatever follows the first value, it puts null for a value that is
+broken inside, and once a value has been read as text, ``5`` and ``"5"`` look alike. These expressions close
+all three gaps.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_BROKEN = "broken"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _BROKEN}
 _END_KEY = "end_of_line"
 _STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+)"'
 _STRING_MARK = "s"
@@ -55,16 +59,19 @@ def utc_time(text: Column | str) -> Column:
 def _parse_whole(line: Column | str, value_type: str) -> Column:
     """Parse ``[line, {seal}]``: the seal is read as the second element only after one complete value.
 
-    The seal is the line's own hash, so the line cannot contain it.
+    The seal is the line's own hash, so the line cannot contain it. The array stands in an object because
+    only there does Spark report, in a field of its own, that it has passed over a broken value.
     """
     seal = F.xxhash64(line).cast("string")
-    sealed = F.concat(F.lit("["), line, F.lit(f',{{"{_END_KEY}":"'), seal, F.lit('"}]'))
-    return _given(
-        F.from_json(sealed, f"array<{value_type}>", _STRICT),
-        lambda values: F.when(F.get(values, 1)[_END_KEY] == seal, F.get(values, 0)),
-    )
+    sealed = F.concat(F.lit('{"values":['), line, F.lit(f',{{"{_END_KEY}":"'), seal, F.lit('"}]}'))
+
+    def if_intact(parsed: Column) -> Column:
+        first, second = F.get(parsed["values"], 0), F.get(parsed["values"], 1)
+        return F.when(parsed[_BROKEN].isNull() & (second[_END_KEY] == seal), first)
+
+    return _given(F.from_json(sealed, f"struct<values: array<{value_type}>, {_BROKEN}: string>", _STRICT), if_intact)
 
 
-def _given(value: Column, use) -> Column:
+def _given(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, with the value computed once however often ``use`` refers to it."""
     return F.get(F.transform(F.array(value), use), 0)

@@ -70,24 +70,30 @@ def train(entries: DataFrame) -> PartsModel:
 
 
 def split(model: PartsModel, texts: DataFrame, text: str) -> DataFrame:
-    """Add the three parts, as they are spelt in the text, to distinct rows; null for one that it lacks."""
+    """Add the three parts, as they are spelt in the text, to distinct rows; null for one that it lacks.
+
+    ``known_share`` is the share of the words that the entries show in the role they were given. It is low
+    for a new place, but also for a text that names none.
+    """
     words = texts.select(text, F.posexplode(_words(text)).alias("position", "word")).select(text, "position", "word.*")
     counted = lookup(reusable(lookup(words, model.words, "key").select("*", _ending("key"))), model.endings, "ending")
     by_ending = f"(nvl(ending_counts[{{tag}}], 0) + 1 / {len(_TAGS)}) / (nvl(ending_words, 0) + 1)"
     fit = _per_tag(f"ln(nvl(word_counts[{{tag}}], 0) + {_ENDING_WEIGHT} * {by_ending})")
-    sequences = counted.groupBy(text).agg(
-        F.sort_array(F.collect_list(F.struct("position", "spelling", "comma", fit.alias("fit")))).alias("words")
-    )
+    described = F.struct("position", "spelling", "comma", "word_counts", fit.alias("fit"))
+    sequences = counted.groupBy(text).agg(F.sort_array(F.collect_list(described)).alias("words"))
     tagged = sequences.withColumn("tags", _likeliest_tags(F.col("words"), model.steps))
     spellings = "zip_with(words, tags, (word, tag) -> if(tag div 2 = {role}, word.spelling, null))"
     parts = [f"nullif(array_join({spellings.format(role=i)}, ' '), '') as {part}" for i, part in enumerate(PARTS)]
-    return texts.join(tagged.selectExpr(text, *parts), text, "left")
+    known_share = "size(filter(words, (word, i) -> word.word_counts[tags[i]] > 0)) / size(words) as known_share"
+    return texts.join(tagged.selectExpr(text, *parts, known_share), text, "left").fillna({"known_share": 0})
 
 
 def _tagged_words(entries: DataFrame) -> DataFrame:
     """One row per word of a wording, and one for its end, with the ``tag`` and the ``previous`` one.
 
-    Only entries that name all three parts are used, as only they reveal which words are filler.
+    Only entries that name all three parts are used, as only they reveal which words are filler. Not even
+    those do if the wording lacks their city, or has a word after a comma that no field explains: then a
+    field is wrong, and a real name would be learnt as filler.
     """
     complete = entries.where(" and ".join(f"{part} != ''" for part in PARTS)).select(
         _words("original_location").alias("words"), *[_words(part)["key"].alias(part) for part in PARTS]
@@ -95,6 +101,8 @@ def _tagged_words(entries: DataFrame) -> DataFrame:
     cases = " ".join(f"when array_contains({part}, word.key) then {role}" for role, part in enumerate(PARTS))
     return (
         complete.selectExpr("words", f"transform(words, word -> case {cases} else {_FILLER} end) as roles")
+        .where(f"array_contains(roles, {PARTS.index('city')})")
+        .where(f"not array_contains(filter(roles, (role, i) -> words[i].comma = 1), {_FILLER})")
         .selectExpr("words", "transform(roles, (role, i) -> 2 * role + if(get(roles, i + 1) = role, 0, 1)) as tags")
         .selectExpr("tags", "posexplode(array_append(words, null)) as (position, word)")
         .selectExpr(
@@ -110,7 +118,9 @@ def _log_chances(step_counts: Counter) -> list[list[list[float]]]:
     tags = [*_TAGS, _EDGE]
 
     def chance(comma: int, tag: int, previous: int) -> float:
-        seen = step_counts[comma, tag, previous] + _DROPPED_COMMA_CHANCE * step_counts[1, tag, previous]
+        # A comma may be left out, or be left out together with all that follows it.
+        after_comma = sum(step_counts[1, other, previous] for other in (tags if tag == _EDGE else [tag]))
+        seen = step_counts[comma, tag, previous] + _DROPPED_COMMA_CHANCE * after_comma
         total = sum(step_counts[with_comma, other, previous] for with_comma in (0, 1) for other in tags)
         return math.log(seen / (total + 1) + _UNSEEN_STEP_CHANCE)
 

@@ -24,7 +24,7 @@ from contactweave.scratch import is_small, materialise, reusable
 MAPPING_PREFIX, BRIDGE_PREFIX, PROFILE_PREFIX, DOCUMENT_PREFIX = "becm_", "ecsp_", "sp_", "mongo_"
 
 _PREVIEW_ORDER = (MAPPING_PREFIX + "id", PROFILE_PREFIX + "id")
-_ENTRIES_PER_PREVIEW_ROW = 100
+_ENTRIES_PER_PREVIEW_ROW = 20
 
 # The funnel's stages, each with the column of contact_paths that counts the paths that get that far.
 _STAGES = {

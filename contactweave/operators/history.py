@@ -68,7 +68,7 @@ def runs(rows: DataFrame, key: str, order: Column, value: Column) -> DataFrame:
         return _merge_runs(single_rows, [key]).drop("run")
 
     is_hot = hot.left_pieces() > 1
-    sliced = single_rows.withColumn("slice", F.when(is_hot, _slice_number(sample(rows).where(is_hot))))
+    sliced = single_rows.withColumn("slice", F.when(is_hot, _slice_number(rows.where(is_hot), hot.left_rows)))
     local = materialise(_merge_runs(sliced, [key, "slice"]))
     is_open = F.expr("slice is not null and (run = 1 or next is null)")
     stitched = _merge_runs(local.where(is_open), [key])
@@ -88,13 +88,13 @@ def _merge_runs(pieces: DataFrame, group: Sequence[str]) -> DataFrame:
     )
 
 
-def _slice_number(sampled: DataFrame) -> Column:
-    """How many borders, drawn from the sampled starts, lie at or before a row's start; by binary search."""
-    wanted = CELLS_PER_PARTITION * shuffle_partitions(sampled)
-    drawn = sampled.select("start").orderBy(F.xxhash64("start")).limit(wanted)
-    as_json = drawn.agg(F.to_json(F.collect_list("start"))).first()[0]
-    borders = F.sort_array(F.from_json(F.lit(as_json), ArrayType(sampled.schema["start"].dataType)))
-    strides = [2**power for power in reversed(range(wanted.bit_length()))]
+def _slice_number(hot_rows: DataFrame, estimated_count: float) -> Column:
+    """How many borders, drawn at random from the starts, lie at or before a row's start; by binary search."""
+    wanted = CELLS_PER_PARTITION * shuffle_partitions(hot_rows)
+    drawn = hot_rows.select("start").sample(fraction=min(1.0, wanted / estimated_count), seed=2)
+    as_json, count = drawn.agg(F.to_json(F.collect_list("start")), F.count("*")).first()
+    borders = F.sort_array(F.from_json(F.lit(as_json), ArrayType(hot_rows.schema["start"].dataType)))
+    strides = [2**power for power in reversed(range(count.bit_length() + 1))]
 
     def advance(passed: Column, stride: Column) -> Column:
         return F.when(F.get(borders, passed + stride - 1) <= F.col("start"), passed + stride).otherwise(passed)

@@ -30,11 +30,15 @@ _log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class HotKeys:
-    """For the hash of each hot key, the number of pieces into which either side's rows are cut."""
+    """For the hash of each hot key, the number of pieces into which either side's rows are cut.
+
+    ``left_rows`` is about how many rows of the left side have a hot key.
+    """
 
     on: Sequence[str]
     left: dict[int, int] = field(default_factory=dict)
     right: dict[int, int] = field(default_factory=dict)
+    left_rows: float = 0
 
     def __bool__(self) -> bool:
         return bool(self.left or self.right)
@@ -143,33 +147,29 @@ def find_hot_keys(on: Sequence[str], left_sample: DataFrame, right_sample: DataF
 
     Only so many keys can be hot at once, so the number of partitions bounds what is collected.
     """
-    partitions = shuffle_partitions(left_sample)
     key = F.xxhash64(*on).alias("key")
     sampled = left_sample.select(key, F.lit(True).alias("is_left"))
     if right_sample is not None:
         sampled = sampled.union(_with_key(right_sample, on).select(key, F.lit(False)))
     loads = (
-        sampled.rollup("key")
+        sampled.groupBy("key")
         .agg(F.expr("count_if(is_left) as lefts"), F.expr("count_if(not is_left) as rights"))
-        .where(f"greatest(lefts, rights) >= {MIN_SAMPLED_ROWS}")
-        .selectExpr("*", "lefts + rights as rows", f"double(lefts) * rights / {SAMPLE_FRACTION} as pairs")
-        .orderBy(F.isnotnull("key"), F.expr("rows + pairs").desc())
-        .take(1 + math.ceil(partitions / HOT_SHARE))
+        .withColumn("work", F.expr(f"lefts + rights + double(lefts) * rights / {SAMPLE_FRACTION}"))
+    )
+    partition_work = loads.agg(F.sum("work") / shuffle_partitions(loads)).scalar()
+    hot = (
+        loads.where(F.greatest("lefts", "rights") >= MIN_SAMPLED_ROWS)
+        .withColumn("share", F.try_divide("work", partition_work))
+        .where(F.col("share") > HOT_SHARE)
+        .collect()
     )
-    if not loads:
-        return HotKeys(on)
-    everything, *heaviest = loads
-    partition_work = (everything.rows + sum(load.pairs for load in heaviest)) / partitions
-    grids = {
-        load.key: _grid(CELLS_PER_PARTITION * share, load.lefts, load.rights)
-        for load in heaviest
-        if (share := (load.rows + load.pairs) / partition_work) > HOT_SHARE
-    }
-    _log.info("Found %d hot values of %s", len(grids), ", ".join(on))
+    _log.info("Found %d hot values of %s", len(hot), ", ".join(on))
+    grids = {load.key: _grid(CELLS_PER_PARTITION * load.share, load.lefts, load.rights) for load in hot}
     return HotKeys(
         on,
         left={key: height for key, (height, _) in grids.items() if height > 1},
         right={key: width for key, (_, width) in grids.items() if width > 1},
+        left_rows=sum(load.lefts for load in hot) / SAMPLE_FRACTION,
     )
 
 

@@ -3,11 +3,10 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
-from contactweave.operators import skew
 from contactweave.session import tune
 from contactweave.sources.catalog import Catalog
 from tests import awkward
-from tests.helpers import write_tables
+from tests.helpers import large_table_paths, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -44,12 +43,9 @@ def data_dirs(awkward_dir, empty_dir) -> dict[str, str]:
 
 
 @pytest.fixture
-def as_if_large(spark, monkeypatch):
-    """Take the paths meant for large tables: nothing is broadcast, and a few dozen rows make a key hot."""
-    monkeypatch.setattr(skew, "SAMPLE_FRACTION", 0.5)
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+def as_if_large(spark):
+    with large_table_paths(spark):
+        yield
 
 
 @pytest.fixture

@@ -7,8 +7,9 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from contactweave.operators import skew
 from contactweave.sources.files import FolderTable
 
 ID, TEXT, TIME = pa.int64(), pa.string(), pa.timestamp("us")
@@ -100,6 +101,18 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def large_table_paths(spark: SparkSession):
+    """Take the paths meant for large tables: nothing is broadcast, and a few dozen rows make a key hot."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(skew, "SAMPLE_FRACTION", 0.5)
+            yield
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 class Stopped(Exception):
     """Stands for the job being killed."""
 

@@ -20,6 +20,9 @@ REJECTED = {
     '{"_id":"a"},{"end_of_line":"0"}]': "not_an_object",
     "{'_id':'a'}": "not_an_object",
     '{"_id":"a","rating":NaN}': "not_an_object",
+    '{"_id":"a","location":[nll]}': "not_an_object",
+    '{"location":[{}x],"_id":"a"}': "not_an_object",
+    '{"_id":"a","fullName":"q\\x}': "not_an_object",
     "{}": "missing_id",
     '{"_id":null}': "missing_id",
     '{"_ID":"a"}': "missing_id",
@@ -39,6 +42,22 @@ def test_every_bad_line_is_rejected_with_its_reason(spark):
     assert accepted(checked).isEmpty()
 
 
+def test_damaged_lines_are_judged_as_a_strict_parser_judges_them(spark):
+    whole = json.dumps({"location": [{"city": "é\n", "zip": [1.5, None]}], "_id": "a", "more": {"x": True}, "id": 7})
+    edits = ["", *'"\\,:{}[] x1\t']
+    texts = {whole[:i] + edit + whole[i + gap :] for i in range(len(whole)) for edit in edits for gap in (0, 1, 999)}
+
+    def is_document(text):
+        try:
+            value = json.loads(text)
+        except ValueError:
+            return False
+        return isinstance(value, dict) and isinstance(value.get("_id"), str)
+
+    checked = check_lines(lines(spark, texts).selectExpr("raw_line", "raw_line as text"))
+    assert_rows(accepted(checked).select("text"), [(text,) for text in texts if is_document(text)])
+
+
 def test_values_become_text(spark):
     texts = [
         ' {"_id":"5", "location": [ {"z":1, "city":"A"} ]} ',

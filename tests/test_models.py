@@ -159,4 +159,22 @@ def test_wordings_of_unseen_cities_are_split(spark, data_dirs, layout, named, le
     ).distinct()
     found = place_parts.split(place_parts.train(entries.where(~is_held_out)), expected.select("text"), "text")
     wanted = bag(expected)
-    assert wanted.total() > 100 and (bag(found) & wanted).total() >= least_accuracy * wanted.total()
+    assert wanted.total() > 100
+    assert (bag(found.select(expected.columns)) & wanted).total() >= least_accuracy * wanted.total()
+
+
+def test_a_wrong_field_does_not_turn_a_name_into_filler(spark):
+    cities = ["Alden", "Brook", "Corve", "Dorn"]
+    entries = spark.createDataFrame(
+        [
+            *[(city, "North", "Arland", f"{city}, North, Arland") for city in cities],
+            *[(city, "North", "Arland", f"Greater {city} Area") for city in cities],
+            *[(city, "17", "Arland", f"{city}, North, Arland") for city in cities],
+        ],
+        [*place_parts.PARTS, "original_location"],
+    )
+    texts = spark.createDataFrame([("Alden, North",), ("Eskby, North",), ("-",)], ["text"])
+    assert_rows(
+        place_parts.split(place_parts.train(entries), texts, "text").drop("text"),
+        [("Alden", "North", None, 1), ("Eskby", "North", None, 0.5), (None, None, None, 0)],
+    )
