@@ -116,28 +116,20 @@ _DEFAULT_TABLES = {
     "target": schema.TARGET,
     "documents": schema.DOCUMENTS,
     "export": schema.EXPORT,
+    "changes": schema.CHANGES,
+    "reviews": schema.REVIEWS,
+    "staging": schema.STAGING,
 }
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(arguments)
-    settings = read_settings(options.settings) if options.settings else {}
-    settings |= {name: getattr(options, name) for name in ("data_dir", "work_dir") if getattr(options, name)}
-    if options.save_as and "work_dir" not in settings:
-        raise SystemExit("--save-as needs a work folder, or the result would vanish when the command ends.")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("contactweave").setLevel(logging.INFO)
-    catalog = open_catalog(tune(SparkSession.builder.appName("contactweave").getOrCreate()), **settings)
-
-    parameters = inspect.signature(options.function).parameters.values()
-    if options.save_as:
-        tables = [getattr(options, p.name) for p in parameters if p.name in _DEFAULT_TABLES]
-        catalog.require_separate(tables, [options.save_as])
-    result = options.function(*[_argument(parameter, options, catalog) for parameter in parameters])
-    if options.save_as:
-        catalog.output(options.save_as).replace(result)
-        result = catalog.read(options.save_as)
-    result.show(options.show, truncate=False)
+    try:
+        _run(options, _catalog(options)).show(options.show, truncate=False)
+    except (ValueError, FileNotFoundError) as refusal:
+        raise SystemExit(f"contactweave: {refusal}") from refusal
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -155,6 +147,29 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _catalog(options: argparse.Namespace) -> Catalog:
+    settings = read_settings(options.settings) if options.settings else {}
+    settings |= {name: getattr(options, name) for name in ("data_dir", "work_dir") if getattr(options, name)}
+    if not settings:
+        raise ValueError("Say where the tables are, with --data-dir or --settings.")
+    if options.save_as and "work_dir" not in settings:
+        raise ValueError("--save-as needs a work folder, or the result would vanish when the command ends.")
+    return open_catalog(tune(SparkSession.builder.appName("contactweave").getOrCreate()), **settings)
+
+
+def _run(options: argparse.Namespace, catalog: Catalog) -> DataFrame:
+    parameters = inspect.signature(options.function).parameters.values()
+    if options.save_as:
+        tables = [getattr(options, p.name) for p in parameters if p.name in _DEFAULT_TABLES]
+        catalog.require_separate(tables, [options.save_as])
+    result = options.function(*[_argument(parameter, options, catalog) for parameter in parameters])
+    if not options.save_as:
+        return result
+    saved = catalog.output(options.save_as)
+    saved.replace(result)
+    return saved.read()
+
+
 def _add_command(commands, function: Callable, common: argparse.ArgumentParser) -> None:
     description = inspect.getdoc(function).replace("``", "")
     name = function.__name__.replace("_", "-")

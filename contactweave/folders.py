@@ -17,7 +17,8 @@ class Folder:
         return self._files.makeQualified(self._path).toString()
 
     def exists(self) -> bool:
-        return self._files.exists(self._path)
+        """Whether there is anything at the path, which may be a glob pattern."""
+        return bool(self._files.globStatus(self._path))
 
     def find(self, pattern: str) -> list[str]:
         """The sorted paths below the folder that match a glob pattern, relative to the folder."""

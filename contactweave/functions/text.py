@@ -22,9 +22,9 @@ def trigrams(text: Column | str) -> Column:
     return F.array_distinct(F.regexp_extract_all(text, F.lit("(?s)(?=(...))."), 1))
 
 
-def jaccard(left: Column | str, right: Column | str) -> Column:
-    """The size of two arrays' intersection over that of their union; null if both are empty."""
-    return F.try_divide(F.array_size(F.array_intersect(left, right)), F.array_size(F.array_union(left, right)))
+def shared_trigrams(text: Column | str, other: Column | str) -> Column:
+    """How many distinct runs of three characters two texts have in common."""
+    return F.array_size(F.filter(trigrams(text), lambda gram: F.contains(other, gram)))
 
 
 def shortened_hashes(text: Column | str) -> Column:

@@ -75,17 +75,21 @@ def split(model: PartsModel, texts: DataFrame, text: str) -> DataFrame:
     ``known_share`` is the share of the words that the entries show in the role they were given. It is low
     for a new place, but also for a text that names none.
     """
-    words = texts.select(text, F.posexplode(_words(text)).alias("position", "word")).select(text, "position", "word.*")
-    counted = lookup(reusable(lookup(words, model.words, "key").select("*", _ending("key"))), model.endings, "ending")
+    words = texts.select("*", F.posexplode_outer(_words(text)).alias("position", "word")).select("*", "word.*")
+    counted = reusable(lookup(words.drop("word"), model.words, "key").select("*", _ending("key")))
     by_ending = f"(nvl(ending_counts[{{tag}}], 0) + 1 / {len(_TAGS)}) / (nvl(ending_words, 0) + 1)"
     fit = _per_tag(f"ln(nvl(word_counts[{{tag}}], 0) + {_ENDING_WEIGHT} * {by_ending})")
-    described = F.struct("position", "spelling", "comma", "word_counts", fit.alias("fit"))
-    sequences = counted.groupBy(text).agg(F.sort_array(F.collect_list(described)).alias("words"))
-    tagged = sequences.withColumn("tags", _likeliest_tags(F.col("words"), model.steps))
+    described = F.when(F.isnotnull("key"), F.struct("position", "spelling", "comma", "word_counts", fit.alias("fit")))
+    tagged = (
+        lookup(counted, model.endings, "ending")
+        .groupBy(texts.columns)
+        .agg(F.sort_array(F.collect_list(described)).alias("words"))
+        .withColumn("tags", _likeliest_tags(F.col("words"), model.steps))
+    )
     spellings = "zip_with(words, tags, (word, tag) -> if(tag div 2 = {role}, word.spelling, null))"
     parts = [f"nullif(array_join({spellings.format(role=i)}, ' '), '') as {part}" for i, part in enumerate(PARTS)]
-    known_share = "size(filter(words, (word, i) -> word.word_counts[tags[i]] > 0)) / size(words) as known_share"
-    return texts.join(tagged.selectExpr(text, *parts, known_share), text, "left").fillna({"known_share": 0})
+    known = "size(filter(words, (word, i) -> word.word_counts[tags[i]] > 0))"
+    return tagged.selectExpr(*texts.columns, *parts, f"{known} / greatest(size(words), 1) as known_share")
 
 
 def _tagged_words(entries: DataFrame) -> DataFrame:

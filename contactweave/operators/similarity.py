@@ -6,12 +6,12 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from contactweave.functions.text import jaccard, shortened_hashes, trigrams
+from contactweave.functions.text import shared_trigrams, shortened_hashes, trigrams
 from contactweave.operators import kernels
 from contactweave.operators.chain import profile_names
 from contactweave.operators.grouping import least_per_key
 from contactweave.operators.locations import with_name_key
-from contactweave.operators.skew import lookup, pair_up, pair_up_by_any, sample, shuffle_partitions
+from contactweave.operators.skew import lookup, on_all_cores, pair_up, pair_up_by_any, sample
 from contactweave.schema import NAME_KEY, PROFILE_ID
 from contactweave.scratch import is_small, materialise, reusable
 
@@ -69,10 +69,10 @@ def most_similar(texts: DataFrame, candidates: DataFrame, min_similarity: float)
     allowed = F.ceil(F.expr("a.size + b.size") * ((1 - min_similarity) / (1 + min_similarity)))
     scored = (
         pairs.where(unshared <= allowed)
-        .selectExpr("a.text", "b.text as candidate")
+        .selectExpr("a.text", "b.text as candidate", "a.size + b.size as sizes")
         .distinct()
-        .withColumn("grams", F.explode(F.array(F.array(trigrams("text"), trigrams("candidate")))))
-        .select("text", "candidate", jaccard(F.col("grams")[0], F.col("grams")[1]).alias("similarity"))
+        .withColumn("shared", shared_trigrams("text", "candidate"))
+        .selectExpr("text", "candidate", "shared / (sizes - shared) as similarity")
     )
     best = least_per_key(scored, "text", [-F.col("similarity"), "candidate"])
     return best.where(F.col("similarity") >= min_similarity)
@@ -100,7 +100,7 @@ def _sharing_two_thirds(rows: DataFrame, text: str, other_texts: DataFrame) -> D
 
 
 def _signed(texts: DataFrame, bands: int) -> DataFrame:
-    long_enough = texts.select("text").where("length(text) >= 3").repartition(shuffle_partitions(texts), "text")
+    long_enough = on_all_cores(texts.select("text").where("length(text) >= 3"))
     hashed = long_enough.withColumn("grams", F.transform(trigrams("text"), lambda gram: F.xxhash64(gram)))
     sign = partial(kernels.sign_texts, bands=bands, band_size=BAND_SIZE)
     return materialise(hashed.mapInArrow(sign, "text string, size int, low bigint, high bigint, bands array<bigint>"))

@@ -10,11 +10,13 @@ decides where the work is done, never what the result is.
 import logging
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from contactweave.operators.columns import union_all
+from contactweave.operators.grouping import counts_per_key
 from contactweave.scratch import is_small
 
 SAMPLE_FRACTION = 0.01
@@ -30,15 +32,16 @@ _log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class HotKeys:
-    """For the hash of each hot key, the number of pieces into which either side's rows are cut.
+    """For the ``key_hash`` of each hot key, the number of pieces into which either side's rows are cut.
 
     ``left_rows`` is about how many rows of the left side have a hot key.
     """
 
     on: Sequence[str]
-    left: dict[int, int] = field(default_factory=dict)
-    right: dict[int, int] = field(default_factory=dict)
-    left_rows: float = 0
+    key_hash: Column
+    left: dict[int, int]
+    right: dict[int, int]
+    left_rows: float
 
     def __bool__(self) -> bool:
         return bool(self.left or self.right)
@@ -58,7 +61,7 @@ class HotKeys:
         pieces = F.lit(1)
         for count in sorted(set(by_hash.values())):
             hashes = [key for key, value in by_hash.items() if value == count]
-            pieces = F.when(F.xxhash64(*self.on).isin(hashes), count).otherwise(pieces)
+            pieces = F.when(self.key_hash.isin(hashes), count).otherwise(pieces)
         return pieces
 
 
@@ -82,7 +85,7 @@ def lookup(
     sampled = rows_sample or sample(rows)
     if how in ("inner", "left_semi"):
         rows, sampled = _with_key(rows, on), _with_key(sampled, on)
-    return _join_on_grid(rows, values, find_hot_keys(on, sampled), how)
+    return _join_on_grid(rows, values, find_hot_keys(on, sampled, values.limit(0)), how)
 
 
 def pair_up(
@@ -101,7 +104,7 @@ def pair_up(
     on, how = _names(on), "left" if keep_unmatched else "inner"
     if is_small(left) and is_small(right):
         # Spark broadcasts one side. Small sides can still have many pairs, so the other must not be one task.
-        return _on_all_cores(left).join(right if keep_unmatched else _on_all_cores(right), on, how)
+        return on_all_cores(left).join(right if keep_unmatched else on_all_cores(right), on, how)
     sampled = left_sample or sample(left)
     if not keep_unmatched:
         left, sampled = _with_key(left, on), _with_key(sampled, on)
@@ -118,18 +121,23 @@ def pair_up_by_any(left: DataFrame, left_keys: Column, right: DataFrame, right_k
         return rows.withColumn("_key", F.explode(keys))
 
     hot = find_hot_keys(["_key"], keyed(sample(left), left_keys), keyed(sample(right), right_keys))
-    left, right = keyed(_on_all_cores(left), left_keys), keyed(_on_all_cores(right), right_keys)
+    left, right = keyed(on_all_cores(left), left_keys), keyed(on_all_cores(right), right_keys)
     return _join_on_grid(left.hint("merge"), right, hot, "inner").drop("_key")
 
 
 def spread_by(rows: DataFrame, key: str) -> DataFrame:
     """Like ``repartition(key)``, except that a hot key's rows are divided among several partitions."""
-    hot = HotKeys([key]) if is_small(rows) else find_hot_keys([key], sample(rows))
+    hot = not is_small(rows) and find_hot_keys([key], sample(rows))
     if not hot:
         return rows.repartition(key)
     return rows.withColumn("_row", _own_piece(rows, hot.left_pieces())).repartition(key, "_row").drop("_row")
 
 
+def on_all_cores(rows: DataFrame) -> DataFrame:
+    """Spread rows that are about to cause much work, if their source is so small that one task would read it."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism) if is_small(rows) else rows
+
+
 def sample(rows: DataFrame) -> DataFrame:
     """The share of the rows in which hot keys are looked for."""
     return rows.sample(fraction=SAMPLE_FRACTION, seed=1)
@@ -147,15 +155,13 @@ def find_hot_keys(on: Sequence[str], left_sample: DataFrame, right_sample: DataF
 
     Only so many keys can be hot at once, so the number of partitions bounds what is collected.
     """
-    key = F.xxhash64(*on).alias("key")
-    sampled = left_sample.select(key, F.lit(True).alias("is_left"))
-    if right_sample is not None:
-        sampled = sampled.union(_with_key(right_sample, on).select(key, F.lit(False)))
-    loads = (
-        sampled.groupBy("key")
-        .agg(F.expr("count_if(is_left) as lefts"), F.expr("count_if(not is_left) as rights"))
-        .withColumn("work", F.expr(f"lefts + rights + double(lefts) * rights / {SAMPLE_FRACTION}"))
-    )
+    sides = [left_sample, _with_key(right_sample or left_sample.limit(0), on)]
+    # Equal numbers of different widths have different hashes, so both sides are hashed as their common type.
+    common_types = union_all(side.select(on) for side in sides).schema
+    key_hash = F.xxhash64(*[F.col(column.name).cast(column.dataType) for column in common_types])
+    sampled = [side.select(key_hash) for side in sides]
+    work = F.expr(f"lefts + rights + double(lefts) * rights / {SAMPLE_FRACTION}")
+    loads = counts_per_key(*sampled).withColumn("work", work)
     partition_work = loads.agg(F.sum("work") / shuffle_partitions(loads)).scalar()
     hot = (
         loads.where(F.greatest("lefts", "rights") >= MIN_SAMPLED_ROWS)
@@ -167,6 +173,7 @@ def find_hot_keys(on: Sequence[str], left_sample: DataFrame, right_sample: DataF
     grids = {load.key: _grid(CELLS_PER_PARTITION * load.share, load.lefts, load.rights) for load in hot}
     return HotKeys(
         on,
+        key_hash,
         left={key: height for key, (height, _) in grids.items() if height > 1},
         right={key: width for key, (_, width) in grids.items() if width > 1},
         left_rows=sum(load.lefts for load in hot) / SAMPLE_FRACTION,
@@ -214,11 +221,6 @@ def _own_piece(rows: DataFrame, pieces: Column) -> Column:
     return F.when(pieces > 1, F.pmod(F.hash(*content, F.spark_partition_id()), pieces)).otherwise(0)
 
 
-def _on_all_cores(rows: DataFrame) -> DataFrame:
-    """Spread rows that are about to multiply, if their source is so small that one task would read it."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism) if is_small(rows) else rows
-
-
 def _with_key(rows: DataFrame, on: Sequence[str]) -> DataFrame:
     for name in on:
         rows = rows.where(F.isnotnull(name))

@@ -31,7 +31,8 @@ class Catalog:
         self.spark = spark
         self._data_dir = data_dir
         self._given_work_dir = work_dir
-        self._tables = dict(tables or {})
+        self._given_tables = dict(tables or {})
+        self._tables = dict(self._given_tables)
 
     def read(self, name: str) -> DataFrame:
         return self.source(name).read()
@@ -71,7 +72,9 @@ class Catalog:
         return source
 
     def checkpoint_folder(self, name: str) -> str:
-        """Where the stream of this name records its progress."""
+        """Where the stream that writes the table of this name records its progress."""
+        if name in self._given_tables and not self._given_work_dir:
+            raise ValueError(f"A stream into {name} needs a work folder, or each run would start from the beginning.")
         return f"{self._work_dir}/_checkpoints/{require_plain_name(name)}"
 
     def require_separate(self, inputs: Iterable[str], outputs: Iterable[str]) -> None:

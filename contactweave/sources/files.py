@@ -25,7 +25,8 @@ class FileSource(Source):
         self, spark: SparkSession, path: str, format: str = "parquet", options: Mapping[str, str] | None = None
     ):
         self._spark = spark
-        self._path = Folder(spark, path).uri
+        self._folder = Folder(spark, path)
+        self._path = self._folder.uri
         self._format = format
         self._options = dict(options or {})
 
@@ -34,19 +35,23 @@ class FileSource(Source):
         return self._path
 
     def read(self) -> DataFrame:
+        self._require_present()
         return self._spark.read.load(self._path, self._format, **self._options)
 
     def fetch(self) -> DataFrame:
         return self.read()
 
     def stream(self, schema: str) -> DataFrame:
-        if not Folder(self._spark, self._path).exists():
-            raise FileNotFoundError(self._path)
+        self._require_present()
         limit = {} if "maxFilesPerTrigger" in self._options else {"maxBytesPerTrigger": BYTES_PER_BATCH}
         # Spark streams from a single file only if the path is a pattern; this one matches just the path.
         pattern = f"{self._path[:-1]}[{self._path[-1]}]"
         return self._spark.readStream.load(pattern, self._format, schema, **limit | self._options)
 
+    def _require_present(self) -> None:
+        if not self._folder.exists():
+            raise FileNotFoundError(f"There is no table at {self._path}.")
+
 
 class FolderTable(Table):
     """A table that this library writes, as numbered folders: ``000001-full``, ``000002-run-<id>``, ...

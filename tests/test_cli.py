@@ -61,3 +61,17 @@ def test_the_readme_lists_every_command_and_shows_valid_settings(spark, tmp_path
     catalog = open_catalog(spark, **read_settings(tmp_path / "settings.toml"))
     assert catalog.source("profile_target").address == "made-up/public.crm_profiles"
     assert catalog.source("contact_documents").address == "mongodb:contacts/pages"
+
+
+@pytest.mark.parametrize(
+    "arguments, message",
+    [
+        (["funnel"], "where the tables are"),
+        (["funnel", "--data-dir", "misspelt"], "no table at .*misspelt"),
+        (["funnel", "--data-dir", "tables", "--save-as", "funnel"], "needs a work folder"),
+        (["funnel", "--work-dir", "work", "--save-as", "social_profile"], "would overwrite"),
+    ],
+)
+def test_a_refusal_is_one_line(spark, arguments, message):
+    with pytest.raises(SystemExit, match=message):
+        main(arguments)

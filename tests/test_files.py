@@ -49,6 +49,12 @@ def test_only_versions_of_the_same_run_are_cleared_away(spark, tmp_path):
     assert left == ["000001-full", "000004-full", "000005-full", "notes.txt"]
 
 
+def test_a_path_may_be_a_pattern(spark, tmp_path):
+    for name in ("day-1", "day-2", "other"):
+        spark.range(1).write.parquet(f"{tmp_path}/{name}")
+    assert_rows(FileSource(spark, f"{tmp_path}/day-*").read(), [(0,), (0,)])
+
+
 def test_a_stream_from_a_missing_path_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         FileSource(spark, f"{tmp_path}/misspelt").stream("id long")

@@ -39,6 +39,15 @@ def test_pairing_equals_a_plain_join(spark, how, left_key, right_key):
     assert bag(pair_up(left, right, "key", keep_unmatched=how == "left")) == bag(left.join(right, "key", how))
 
 
+@pytest.mark.parametrize("left_type, right_type", [("int", "bigint"), ("decimal(12,0)", "int")])
+def test_keys_of_different_number_types_are_salted_alike(spark, left_type, right_type):
+    left = keyed(spark, 600, "7", "a").withColumn("key", F.col("key").cast(left_type))
+    right = keyed(spark, 300, "7", "b").withColumn("key", F.col("key").cast(right_type))
+    values = right.groupBy("key").count()
+    assert bag(lookup(left, values, "key")) == bag(left.join(values, "key", "left"))
+    assert bag(pair_up(left, right, "key")) == bag(left.join(right, "key"))
+
+
 def test_even_keys_are_left_alone(spark):
     assert not find_hot_keys(["id"], sample(spark.range(5000)), sample(spark.range(5000)))
 

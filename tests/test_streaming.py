@@ -10,7 +10,7 @@ import pytest
 from contactweave.plans import streams_sql
 from contactweave.schema import BRIDGE, CHANGES, EXPORT, MAPPING
 from contactweave.sources.catalog import Catalog
-from contactweave.sources.files import FileSource
+from contactweave.sources.files import FileSource, FolderTable
 from contactweave.streaming import changes, contacts, exports
 from contactweave.streaming.batches import INTERVAL_SETTING
 from tests import awkward
@@ -95,3 +95,9 @@ def test_with_an_interval_a_stream_keeps_running(spark, awkward_dir, tmp_path):
         finally:
             query.stop()
         assert_matches_sql(job.result(), awkward_dir, streams_sql.STREAM_EXPORT_LOCATIONS)
+
+
+def test_a_stream_into_a_lasting_table_needs_a_lasting_checkpoint(spark, awkward_dir, tmp_path):
+    catalog = Catalog(spark, awkward_dir, tables={"export_locations": FolderTable(spark, tmp_path)})
+    with pytest.raises(ValueError, match="work folder"):
+        exports.stream_export(catalog)
