@@ -25,7 +25,7 @@ def separate_clashing_columns(sources: Mapping[str, DataFrame], shared: str) ->
     taken = set(uses)
 
     def free_name(label: str, name: str) -> str:
-        if name == shared or uses[name.lower()] == 1:
+        if name.lower() == shared.lower() or uses[name.lower()] == 1:
             return name
         while name.lower() in taken:
             name = f"{label}_{name}"

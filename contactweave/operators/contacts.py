@@ -18,8 +18,8 @@ from contactweave.operators.skew import lookup, pair_up
 from contactweave.schema import CONTACT_ID, LOCATION_FIELDS, NAME_KEY, PLACE_FIELDS, PROFILE_ID
 from contactweave.scratch import materialise, reusable
 
-# A user name with more places than this is counted as a whole and not once for each of its contacts.
-MANY_PLACES = 64
+# A user name with more distinct places than this is counted as a whole and not once for each of its contacts.
+MANY_PLACES = 24
 
 _PLACE_PARTS = ("grain", "country", "state", "city")
 _PLACES_OF_ENTRY = """explode(array(
@@ -50,9 +50,9 @@ def contacts_per_place(
     and only the places of their other names are counted contact by contact.
     """
     entries = location_entries(with_name_key(documents.dropna(subset="username")).select(NAME_KEY, "location"))
-    places = materialise(entries.where(has_any(PLACE_FIELDS)).selectExpr(NAME_KEY, _PLACES_OF_ENTRY).distinct())
+    cities = materialise(entries.where(has_any(PLACE_FIELDS)).select(NAME_KEY, *PLACE_FIELDS).distinct())
     links = reusable(lookup(link_ends(bridge), _contacts(mapping), CONTACT_ID, "left_semi"))
-    sizes = places.groupBy(NAME_KEY).agg(F.count("*").alias("places"))
+    sizes = cities.groupBy(NAME_KEY).agg(F.count("*").alias("places"))
     names = materialise(follow_links(links, profiles, sizes).drop(PROFILE_ID).distinct())
 
     anchors = reusable(
@@ -61,10 +61,12 @@ def contacts_per_place(
         .agg(F.max(F.struct("places", NAME_KEY))[NAME_KEY].alias("anchor"))
     )
     anchored = anchors.groupBy("anchor").agg(F.count("*").alias("contacts"))
-    by_anchor = lookup(places.withColumnRenamed(NAME_KEY, "anchor"), anchored, "anchor", "inner")
+    anchor_cities = lookup(cities.withColumnRenamed(NAME_KEY, "anchor"), anchored, "anchor", "inner")
+    by_anchor = anchor_cities.selectExpr("anchor", _PLACES_OF_ENTRY, "contacts")
     other_names = reusable(lookup(names, anchors, CONTACT_ID).where(f"{NAME_KEY} is distinct from anchor"))
     by_other_names = (
-        pair_up(other_names.drop("places"), places, NAME_KEY)
+        pair_up(other_names.drop("places"), cities, NAME_KEY)
+        .selectExpr("anchor", CONTACT_ID, _PLACES_OF_ENTRY)
         .groupBy("anchor", "place")
         .agg(F.count_distinct(CONTACT_ID).alias("contacts"))
     )

@@ -64,6 +64,11 @@ def rejected(checked: DataFrame) -> DataFrame:
     return checked.where("reason is not null").drop(*STORE_FIELDS)
 
 
+def line_outcomes(checked: DataFrame) -> DataFrame:
+    """How many lines were accepted, and how many were rejected for each reason. Every line counts once."""
+    return checked.groupBy(F.expr("nvl(reason, 'accepted') as outcome")).agg(F.count("*").alias("line_count"))
+
+
 def discover_fields(export: DataFrame) -> DataFrame:
     """Each top-level field in the export: how often it occurs, its kinds of value, and a kind that fits all.
 

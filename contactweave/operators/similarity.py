@@ -6,18 +6,20 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from contactweave.functions.names import name_key
 from contactweave.functions.text import shared_trigrams, shortened_hashes, trigrams
 from contactweave.operators import kernels
 from contactweave.operators.chain import profile_names
-from contactweave.operators.grouping import least_per_key
-from contactweave.operators.locations import with_name_key
+from contactweave.operators.grouping import counts_per_key, least_per_key, total
 from contactweave.operators.skew import lookup, on_all_cores, pair_up, pair_up_by_any, sample
 from contactweave.schema import NAME_KEY, PROFILE_ID
-from contactweave.scratch import is_small, materialise, reusable
+from contactweave.scratch import materialise
 
 BAND_SIZE = 5
 # The chance of missing a pair that is exactly at the threshold. It falls fast for more similar ones.
 MISS_CHANCE = 0.01
+# Up to this many characters in all shortened forms, joining them is cheaper than sifting the texts first.
+MAX_COPIED_CHARACTERS = 100_000_000
 
 
 def near_names(profiles: DataFrame, documents: DataFrame, min_length: int = 5) -> DataFrame:
@@ -25,27 +27,27 @@ def near_names(profiles: DataFrame, documents: DataFrame, min_length: int = 5) -
 
     Shorter names than ``min_length`` are close to too many others for that to mean anything.
     """
-    document_names = reusable(
-        with_name_key(documents.dropna(subset="username")).groupBy(NAME_KEY).agg(F.count("*").alias("document_count"))
-    )
-    named_profiles = profile_names(profiles).where(F.length(NAME_KEY) >= min_length)
-    orphans = materialise(named_profiles.select(NAME_KEY).distinct().join(document_names, NAME_KEY, "left_anti"))
-    close = one_edit_apart(
-        orphans, NAME_KEY, document_names.withColumnRenamed(NAME_KEY, "document_name"), "document_name"
-    )
-    return pair_up(named_profiles, materialise(close), NAME_KEY).selectExpr(
+    names = materialise(counts_per_key(*[rows.select(name_key("username")) for rows in (profiles, documents)]))
+    orphans = names.where(f"rights = 0 and length(key) >= {min_length:d}").selectExpr(f"key as {NAME_KEY}")
+    document_names = names.where("rights > 0").selectExpr("key as document_name", "rights as document_count")
+    close = one_edit_apart(orphans, NAME_KEY, document_names, "document_name")
+    return pair_up(profile_names(profiles), materialise(close), NAME_KEY).selectExpr(
         f"{PROFILE_ID} as profile_id", "document_name", f"{NAME_KEY} as profile_name", "document_count"
     )
 
 
-def one_edit_apart(left: DataFrame, left_text: str, right: DataFrame, right_text: str) -> DataFrame:
+def one_edit_apart(
+    left: DataFrame, left_text: str, right: DataFrame, right_text: str, max_copied: int = MAX_COPIED_CHARACTERS
+) -> DataFrame:
     """All pairs of distinct rows whose texts differ by one inserted, deleted or replaced character.
 
     Two such texts become equal when a character is taken from the longer, or from both. So texts are joined
-    on those shortened forms, and hardly a pair is built that is not a result. That takes a row per
-    character, so large sides first lose the texts that cannot have a partner.
+    on those shortened forms, and hardly a pair is built that is not a result. That copies a text once for
+    each of its characters, so many or long texts first lose those that cannot have a partner.
     """
-    if not (is_small(left) and is_small(right)):
+    texts = left.select(left_text).union(right.select(right_text))
+    (copied,) = texts.agg(total(F.length(left_text) ** 2)).first()
+    if copied > max_copied:
         right = _sharing_two_thirds(right, right_text, left.select(left_text))
         left = _sharing_two_thirds(left, left_text, right.select(right_text))
     pairs = pair_up_by_any(left, shortened_hashes(left_text), right, shortened_hashes(right_text))
