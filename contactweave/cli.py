@@ -50,6 +50,7 @@ JOBS = (
     merging.merge_changes,
     merging.clean_bridge,
     transfers.copy_table,
+    transfers.compact_table,
     transfers.load_documents,
     transfers.export_contacts,
     transfers.publish_by_country,

@@ -34,32 +34,23 @@ def describe_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     for number, (source, column) in enumerate(columns):
         cell = F.struct(F.lit(number).alias("number"), named(column.name).alias("value"))
         cells[column.dataType][source].append(cell)
-    values = [
-        _rows_per_value(union_all(tables[source].select(F.inline(F.array(*own))) for source, own in by_source.items()))
+    summaries = [
+        _summarise(union_all(tables[source].select(F.inline(F.array(*own))) for source, own in by_source.items()))
         for by_source in cells.values()
     ]
-    # An empty table has no values, but its columns are to be listed all the same.
-    every_column = values[0].sparkSession.range(len(columns), numPartitions=1).selectExpr(
-        "int(id) as number", "0L as rows", "true as is_null", "int(null) as length"
-    )
+    # An empty table has no cells, but its columns are to be listed all the same.
+    numbers = summaries[0].sparkSession.range(len(columns), numPartitions=1).selectExpr("int(id) as number")
 
     def about(facts: list) -> Column:
         return F.lit(facts)[F.col("number")]
 
     is_text = about([isinstance(column.dataType, StringType) for _, column in columns])
-    return (
-        union_all([*values, every_column])
-        .groupBy("number")
-        .agg(
-            about([source for source, _ in columns]).alias("source"),
-            about([column.name for _, column in columns]).alias("column_name"),
-            F.expr("sum(rows) as row_count"),
-            F.expr("sum(if(is_null, rows, 0)) as null_count"),
-            F.expr("count_if(not is_null) as distinct_count"),
-            F.when(is_text, F.expr("sum(if(length = 0, rows, 0))")).alias("empty_count"),
-            F.expr("max(length) as max_length"),
-        )
-        .drop("number")
+    return numbers.join(union_all(summaries), "number", "left").select(
+        about([source for source, _ in columns]).alias("source"),
+        about([column.name for _, column in columns]).alias("column_name"),
+        *[F.zeroifnull(count).alias(count) for count in ("row_count", "null_count", "distinct_count")],
+        F.when(is_text, F.zeroifnull("empty_count")).alias("empty_count"),
+        "max_length",
     )
 
 
@@ -69,7 +60,13 @@ def abbreviated(rows: DataFrame, width: int = 20) -> DataFrame:
     return rows.withColumns({name: abbreviate(named(name), width) for name in texts})
 
 
-def _rows_per_value(cells: DataFrame) -> DataFrame:
+def _summarise(cells: DataFrame) -> DataFrame:
     length = "length(value)" if isinstance(cells.schema["value"].dataType, StringType) else "int(null)"
-    counts = cells.groupBy("number", "value").count()
-    return counts.selectExpr("number", "count as rows", "value is null as is_null", f"{length} as length")
+    rows_per_value = cells.groupBy("number", "value").count()
+    return rows_per_value.groupBy("number").agg(
+        F.expr("sum(count) as row_count"),
+        F.expr("sum(count) filter (where value is null) as null_count"),
+        F.expr("count(value) as distinct_count"),
+        F.expr(f"sum(count) filter (where {length} = 0) as empty_count"),
+        F.expr(f"max({length}) as max_length"),
+    )

@@ -105,7 +105,11 @@ class FolderTable(Table):
             Folder(self._spark, self._own_versions.pop(0)).remove()
 
     def holds_run(self, run_id: str) -> bool:
-        return self._folder_of_run(run_id) is not None
+        labels = [_label(part) for part in self._live_parts()]
+        if f"run-{run_id}" in labels:
+            return True
+        # A table that has been replaced by its own content holds its earlier runs in the full folder.
+        return _FULL in labels and RUN_ID in self.read().columns and not self.read_run(run_id).isEmpty()
 
     def read_run(self, run_id: str) -> DataFrame:
         folder = self._folder_of_run(run_id)
@@ -124,7 +128,10 @@ class FolderTable(Table):
         return folder
 
     def _load(self, folders: list[str]) -> DataFrame:
-        return self._spark.read.load(folders, self._format, self._schema or self._last_write.get(folders[-1]))
+        """The newest folder says which columns there are, since rows that came before any run lack a run id."""
+        newest = folders[-1]
+        schema = self._schema or self._last_write.get(newest) or self._spark.read.load(newest, self._format).schema
+        return self._spark.read.load(folders, self._format, schema)
 
     def _folder_of_run(self, run_id: str) -> str | None:
         return next((f"{self._path}/{part}" for part in self._live_parts() if _label(part) == f"run-{run_id}"), None)

@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pytest
 
+from contactweave.jobs.transfers import compact_table
 from contactweave.scratch import is_small, materialise, new_scratch_folder, scratch_scope
 from contactweave.sources.catalog import Catalog
 from contactweave.sources.documents import Collection
@@ -39,6 +40,23 @@ def test_a_run_is_appended_once(spark, tmp_path):
         FolderTable(spark, tmp_path).append(spark.range(1), "../elsewhere")
 
 
+def test_rows_from_before_the_first_run_stay_without_a_run_id(spark, tmp_path):
+    FolderTable(spark, tmp_path).replace(spark.range(1))
+    FolderTable(spark, tmp_path).append(spark.range(1, 2), "a")
+    assert_rows(FolderTable(spark, tmp_path).read(), [(None, 0), ("a", 1)])
+
+
+def test_a_run_is_still_known_after_compaction(spark, tmp_path):
+    catalog = Catalog(spark, work_dir=str(tmp_path))
+    for run_id in ("a", "b"):
+        catalog.output("runs").append(spark.range(1), run_id)
+    compact_table(catalog, "runs")
+    assert len(catalog.output("runs").current_folders()) == 1
+    for run_id in ("b", "c"):
+        catalog.output("runs").append(spark.range(1), run_id)
+    assert_rows(catalog.read("runs"), [("a", 0), ("b", 0), ("c", 0)])
+
+
 def test_only_versions_of_the_same_run_are_cleared_away(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("kept")
     FolderTable(spark, tmp_path).replace(spark.range(1))
