@@ -124,6 +124,7 @@ _DEFAULT_TABLES = {
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one command and print the first rows of its result."""
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("contactweave").setLevel(logging.INFO)
@@ -134,6 +135,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A parser with a command for each job and report."""
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--settings", help="a TOML file that says where the tables are")
     common.add_argument("--data-dir", help="a folder of <name>.parquet tables, which is only read")

@@ -8,7 +8,9 @@ _ELLIPSIS = "..."
 
 def lower_case(text: Column | str) -> Column:
     """Full Unicode lower case. Spark's plain ``lower`` follows the locale of whichever machine runs the task."""
-    return F.lower(F.collate(text, "UNICODE")).cast("string")
+    column = F.col(text) if isinstance(text, str) else text
+    # Unlike collate(), a cast lets the null checks of a join reach the scan.
+    return F.lower(column.cast("string collate UNICODE")).cast("string")
 
 
 def abbreviate(text: Column | str, width: int) -> Column:

@@ -41,6 +41,7 @@ def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all parts, whose columns are matched by name."""
     return reduce(DataFrame.unionByName, parts)
 
 

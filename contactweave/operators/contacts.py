@@ -1,6 +1,6 @@
 """What the chain says about contacts and accounts: where they are, and how much of them is known."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from contactweave.functions.locations import has_any, parse_entries
@@ -88,7 +88,7 @@ def coverage_per_account(mapping: DataFrame, bridge: DataFrame, profiles: DataFr
     books = reusable(mapping.groupBy(F.struct("account_id").alias("account"), CONTACT_ID).count())
     placed = reached.groupBy(CONTACT_ID).agg(F.expr("count(country) > 0 as placed"))
 
-    def entries_where(condition: str):
+    def entries_where(condition: str) -> Column:
         return total(F.expr(f"if({condition}, count, 0)"))
 
     coverage = lookup(books, placed, CONTACT_ID).groupBy("account").agg(

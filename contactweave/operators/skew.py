@@ -34,7 +34,8 @@ _log = logging.getLogger(__name__)
 class HotKeys:
     """For the ``key_hash`` of each hot key, the number of pieces into which either side's rows are cut.
 
-    ``left_rows`` is about how many rows of the left side have a hot key.
+    ``left_rows`` is about how many rows of the left side have a hot key, and ``multiplies`` is whether
+    such a key has many rows on both sides.
     """
 
     on: Sequence[str]
@@ -42,15 +43,11 @@ class HotKeys:
     left: dict[int, int]
     right: dict[int, int]
     left_rows: float
+    multiplies: bool
 
     def __bool__(self) -> bool:
         return bool(self.left or self.right)
 
-    @property
-    def multiplies(self) -> bool:
-        """Whether some key is frequent on both sides."""
-        return not self.left.keys().isdisjoint(self.right)
-
     def left_pieces(self) -> Column:
         return self._pieces(self.left)
 
@@ -82,10 +79,8 @@ def lookup(
     on = _names(on)
     if is_small(rows):
         return rows.join(values, on, how)
-    sampled = rows_sample or sample(rows)
-    if how in ("inner", "left_semi"):
-        rows, sampled = _with_key(rows, on), _with_key(sampled, on)
-    return _join_on_grid(rows, values, find_hot_keys(on, sampled, values.limit(0)), how)
+    hot = find_hot_keys(on, _joinable(rows_sample or sample(rows), on, how), values.limit(0))
+    return _join_on_grid(_joinable(rows, on, how), _with_key(values, on), hot, how)
 
 
 def pair_up(
@@ -102,13 +97,12 @@ def pair_up(
     For a side that is costly to compute, pass the same computation over a ``sample`` of its input.
     """
     on, how = _names(on), "left" if keep_unmatched else "inner"
+    left_sample, right_sample = _joinable(left_sample or sample(left), on, how), right_sample or sample(right)
+    left, right = _joinable(left, on, how), _with_key(right, on)
     if is_small(left) and is_small(right):
         # Spark broadcasts one side. Small sides can still have many pairs, so the other must not be one task.
         return on_all_cores(left).join(right if keep_unmatched else on_all_cores(right), on, how)
-    sampled = left_sample or sample(left)
-    if not keep_unmatched:
-        left, sampled = _with_key(left, on), _with_key(sampled, on)
-    return _join_on_grid(left, right, find_hot_keys(on, sampled, right_sample or sample(right)), how)
+    return _join_on_grid(left, right, find_hot_keys(on, left_sample, right_sample), how)
 
 
 def pair_up_by_any(left: DataFrame, left_keys: Column, right: DataFrame, right_keys: Column) -> DataFrame:
@@ -177,6 +171,7 @@ def find_hot_keys(on: Sequence[str], left_sample: DataFrame, right_sample: DataF
         left={key: height for key, (height, _) in grids.items() if height > 1},
         right={key: width for key, (_, width) in grids.items() if width > 1},
         left_rows=sum(load.lefts for load in hot) / SAMPLE_FRACTION,
+        multiplies=any(load.lefts and load.rights for load in hot),
     )
 
 
@@ -188,7 +183,7 @@ def _grid(cells: float, lefts: int, rights: int) -> tuple[int, int]:
 
 
 def _join_on_grid(left: DataFrame, right: DataFrame, hot: HotKeys, how: str) -> DataFrame:
-    right, salts = _with_key(right, hot.on), []
+    salts = []
     if hot.left:
         left, right = _salt(left, right, hot.left_pieces(), "_row")
         salts.append("_row")
@@ -221,6 +216,11 @@ def _own_piece(rows: DataFrame, pieces: Column) -> Column:
     return F.when(pieces > 1, F.pmod(F.hash(*content, F.spark_partition_id()), pieces)).otherwise(0)
 
 
+def _joinable(left: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """The left rows that can be in the result. If those with a null key can, null may be a hot key too."""
+    return _with_key(left, on) if how in ("inner", "left_semi") else left
+
+
 def _with_key(rows: DataFrame, on: Sequence[str]) -> DataFrame:
     for name in on:
         rows = rows.where(F.isnotnull(name))

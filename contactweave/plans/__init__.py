@@ -14,8 +14,10 @@ CHAIN = (MAPPING, BRIDGE, PROFILES, DOCUMENTS)
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The folder's table of this name."""
     return Catalog(spark, data_dir).read(name)
 
 
 def tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """The folder's tables of these names, in this order."""
     return [table(spark, data_dir, name) for name in names]

@@ -17,11 +17,13 @@ def lower(text: str) -> str:
 
 
 def cleaned(name: str) -> str:
+    """A user name without padding or a leading ``@``, in lower case and composed."""
     bare = f"regexp_replace(trim({name}, ' ' || chr(9)), '^@', '')"
     return f"nfc_normalize({lower(bare)})"
 
 
 def wording(text: str) -> str:
+    """The form in which wordings match."""
     return lower(f"trim({text}, ' ')")
 
 
@@ -37,6 +39,7 @@ def with_elements(rows: str) -> str:
 
 
 def entries_of(rows: str) -> str:
+    """One row per entry in the rows' locations."""
     return f"""(
     SELECT * EXCLUDE (elements, element, position), CAST(position - 1 AS INTEGER) AS entry_index,
            element ->> '$.city' AS city, element ->> '$.country' AS country,

@@ -44,6 +44,10 @@ def test_counting_matches_reads_only_keys(spark, awkward_dir):
     assert columns == {"enriched_contact_id", "social_profile_id", "id", "username", "location"}
 
 
+def test_null_names_are_left_out_by_the_scans(spark, awkward_dir):
+    assert plan_of(matches.match_profiles_to_documents(spark, awkward_dir)).count("IsNotNull(username)") == 3
+
+
 def test_one_user_name_is_pushed_down_to_both_sources(spark, awkward_dir, capsys):
     update_records_of_one(*tables(spark, awkward_dir, TARGET, DOCUMENTS), "ann.lee").explain()
     plan = capsys.readouterr().out
