@@ -5,9 +5,6 @@ from pyspark.sql import functions as F
 
 from contactweave.functions.times import clock_time
 from contactweave.learning import countries, match_scores
-from contactweave.operators.chain import profile_names
-from contactweave.operators.locations import NEWEST_DOCUMENT, newest_documents
-from contactweave.operators.skew import lookup
 from contactweave.schema import DOCUMENTS, NAME_KEY, PROFILE_ID, PROFILES, REVIEWS
 from contactweave.scratch import materialise, reusable
 from contactweave.sources.catalog import Catalog
@@ -45,11 +42,9 @@ def find_doubtful_matches(
 
     User names pass from one person to another, and a sync would then write a stranger's location.
     """
-    people, pages = catalog.fetch(profiles), catalog.fetch(documents)
-    newest = newest_documents(pages.select("username", *NEWEST_DOCUMENT)).select(NAME_KEY, "doc_id")
-    pairs = reusable(lookup(profile_names(people), newest, NAME_KEY, "inner"))
-    compared = materialise(match_scores.compare_pairs(pairs, people, pages))
-    scored = match_scores.predict(match_scores.MatchModel.from_table(catalog.read(model)), compared)
+    trained = match_scores.MatchModel.from_table(catalog.read(model))
+    compared = materialise(match_scores.compare_with_newest(catalog.read(profiles), catalog.read(documents)))
+    scored = match_scores.predict(trained, compared)
     return scored.where(F.col("score") < max_score).select(PROFILE_ID, NAME_KEY, "doc_id", "score")
 
 

@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contactweave.functions.names import cleaned_name, comparable_text, family_name, given_name, name_key, personal_name
+from contactweave.operators.locations import NEWEST_DOCUMENT, newest_documents, with_name_key
 from contactweave.operators.skew import lookup, sample
-from contactweave.schema import PERSON_FIELDS, PLACEHOLDER_NAMES, PROFILE_ID
+from contactweave.schema import NAME_KEY, PERSON_FIELDS, PLACEHOLDER_NAMES, PROFILE_ID
 from contactweave.scratch import materialise
 
 # Each comparison of a profile p and a document d is true, false, or null where one of them does not say.
@@ -58,24 +59,34 @@ class MatchModel:
         return 1 / (1 + F.exp(-F.expr(" + ".join(terms)) - self.weights[INTERCEPT]))
 
 
-def compare_pairs(
-    pairs: DataFrame, profiles: DataFrame, documents: DataFrame, placeholders: Sequence[str] = PLACEHOLDER_NAMES
-) -> DataFrame:
-    """Add ``evidence`` to the pairs (social_profile_id, doc_id) whose two sides exist.
+def compare_pairs(pairs: DataFrame, profiles: DataFrame, documents: DataFrame) -> DataFrame:
+    """The pairs (social_profile_id, doc_id) whose two sides exist, ``with_evidence``."""
+    profiles = profiles.select(F.col("id").alias(PROFILE_ID), _person("profile"))
+    documents = documents.select("doc_id", _person("document"))
+    with_profile = lookup(pairs, profiles, PROFILE_ID, "inner")
+    return with_evidence(lookup(with_profile, documents, "doc_id", "inner", rows_sample=sample(pairs)))
+
+
+def compare_with_newest(profiles: DataFrame, documents: DataFrame) -> DataFrame:
+    """Each profile and the newest document under its user name, ``with_evidence``."""
+    profiles = with_name_key(profiles).select(F.col("id").alias(PROFILE_ID), NAME_KEY, _person("profile"))
+    newest = newest_documents(documents.select(*PERSON_FIELDS, *NEWEST_DOCUMENT))
+    return with_evidence(lookup(profiles, newest.select(NAME_KEY, "doc_id", _person("document")), NAME_KEY, "inner"))
+
+
+def with_evidence(pairs: DataFrame, placeholders: Sequence[str] = PLACEHOLDER_NAMES) -> DataFrame:
+    """Put ``evidence`` in place of the structs ``profile`` and ``document``.
 
     It holds two indicators per comparison, agreed and disagreed. ``same_username`` is the plain rule that
     the model has to beat.
     """
-    profiles = profiles.select(F.col("id").alias(PROFILE_ID), F.struct(*PERSON_FIELDS).alias("profile"))
-    documents = documents.select("doc_id", F.struct(*PERSON_FIELDS).alias("document"))
-    both = lookup(
-        lookup(pairs, profiles, PROFILE_ID, "inner"), documents, "doc_id", "inner", rows_sample=sample(pairs)
-    )
     for person, comparable in {"profile": "p", "document": "d"}.items():
-        both = _with_comparable_form(both, person, comparable, placeholders)
-    evidence = F.array(*map(F.expr, _INDICATORS.values()))
-    same_username = F.coalesce(name_key("profile.username") == name_key("document.username"), F.lit(False))
-    return both.select(*pairs.columns, evidence.alias("evidence"), same_username.alias("same_username"))
+        pairs = _with_comparable_form(pairs, person, comparable, placeholders)
+    findings = {
+        "evidence": F.array(*map(F.expr, _INDICATORS.values())),
+        "same_username": F.coalesce(name_key("profile.username") == name_key("document.username"), F.lit(False)),
+    }
+    return pairs.withColumns(findings).drop("profile", "document", "p", "d")
 
 
 def train(compared: DataFrame) -> MatchModel:
@@ -110,6 +121,10 @@ def quality(predicted: DataFrame) -> DataFrame:
     )
 
 
+def _person(name: str) -> Column:
+    return F.struct(*PERSON_FIELDS).alias(name)
+
+
 def _with_comparable_form(rows: DataFrame, person: str, comparable: str, placeholders: Sequence[str]) -> DataFrame:
     names = {"_handle": cleaned_name(f"{person}.username"), "_name": personal_name(f"{person}.full_name")}
     form = F.struct(
