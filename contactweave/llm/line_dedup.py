@@ -13,7 +13,8 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from contactweave.llm.steps import by_key, connected_groups, document_key, stored
+from contactweave.functions.text import lower_case
+from contactweave.llm.steps import by_key, connected_groups, stored
 from contactweave.operators.columns import with_costly_column
 from contactweave.operators.skew import shuffle_partitions
 
@@ -24,7 +25,9 @@ _SAMPLE_STEP = 8
 _TILE_LINES = 256
 _PIECE_CHARACTERS = 128
 _WORD = r"[\p{L}\p{M}\p{N}]+"
-_TWO_COUNTERS = 1 | 1 << 32
+# One sum counts the ones of four bits of the hashes, in 16 bits each.
+_FOUR_COUNTERS = 0x0001_0001_0001_0001
+_MOST_VOTERS = 2**14
 
 
 @dataclass(frozen=True)
@@ -57,12 +60,12 @@ def drop_repeated_lines(documents: DataFrame, likeness: LineLikeness = LineLiken
     loses every line has an empty text. Rows that are equal in id and text are one document and get the same result.
     """
     lines = stored(distinct_lines(documents))
-    groups = _similar_groups(documents, lines, likeness)
-    grouped = lines.join(groups.toDF("line", "group"), "line", "left")
-    firsts = grouped.groupBy(F.coalesce("group", "line")).agg(F.min("first").alias("first"))
-    kept = stored(_places_by_document(firsts))
+    grouped = stored(lines.join(_similar_groups(documents, lines, likeness).toDF("line", "group"), "line"))
+    firsts = grouped.groupBy("group").agg(F.min_by("line", _occurrence()).alias("line"))
+    redundant = stored(grouped.select("line").join(firsts, "line", "left_anti"))
+    kept = stored(_places_by_document(lines.join(redundant, "line", "left_anti")))
 
-    split = by_key(documents, document_key()).join(kept.hint("shuffle_hash"), "key", "left")
+    split = by_key(documents, _document()).join(kept.hint("shuffle_hash"), "key", "left")
     split = split.withColumn("lines", F.split("row.text", "\n"))
     wordless = F.array_compact(F.transform("lines", lambda line, place: F.when(~line.rlike(_WORD), place)))
     places = F.sort_array(F.concat(F.coalesce("places", F.array()), wordless))
@@ -71,37 +74,51 @@ def drop_repeated_lines(documents: DataFrame, likeness: LineLikeness = LineLiken
 
 
 def distinct_lines(documents: DataFrame) -> DataFrame:
-    """Each normalised ``line``, named by a 64-bit hash, with its ``fingerprint`` and its ``first`` occurrence."""
-    keyed = documents.select(document_key().alias("key"), "text")
-    raw = keyed.select("key", F.posexplode(F.split("text", "\n")).alias("place", "raw"))
-    lines = _normalised(raw.where(F.col("raw").rlike(_WORD)), F.struct("key", "place").alias("first"))
-    distinct = lines.groupBy("line").agg(F.min("first").alias("first"), F.any_value("wording").alias("wording"))
+    """Each normalised ``line``, named by a 64-bit hash, with its ``fingerprint`` and where it first occurs.
 
-    # Spark aggregates fastest by plain columns, and each sum holds the counters of two bits.
-    words = distinct.selectExpr("line", "first.key.*", "first.place", "explode(array_distinct(split(wording, ' ')))")
-    hashed = words.withColumn("hash", F.xxhash64("col"))
-    counters = [F.expr(f"sum(shiftright(hash, {bit}) & {_TWO_COUNTERS}) as ones_{bit}") for bit in range(32)]
-    votes = hashed.groupBy(*words.columns[:-1]).agg(F.expr("count(*) div 2 as half"), *counters)
-    first = F.struct(F.struct(*keyed.schema["key"].dataType.names).alias("key"), "place")
-    return votes.select("line", _majority_bits().alias("fingerprint"), first.alias("first"))
+    A line with more distinct words than a counter holds votes with an even sample of them, drawn by their hashes.
+    """
+    keyed = documents.select("doc_id", _document().alias("key"), "text")
+    raw = keyed.select("doc_id", "key", F.posexplode(F.split("text", "\n")).alias("place", "raw"))
+    where = ["doc_id", "key", "place"]
+    lines = raw.withColumn("words", _words("raw")).selectExpr(
+        *where, "xxhash64(words) as line", "array_distinct(words) as vocabulary"
+    )
+    words = lines.selectExpr(*where, "line", f"size(vocabulary) div {_MOST_VOTERS} as skipped", "vocabulary")
+    words = words.selectExpr(*where, "line", "skipped", "explode_outer(vocabulary) as word")
+    voters = words.where("word is not null and (skipped = 0 or pmod(hash(word), skipped + 1) = 0)")
+    counters = [F.expr(f"sum(shiftright(hash, {bit}) & {_FOUR_COUNTERS}) as ones_{bit}") for bit in range(16)]
+    votes = voters.withColumn("hash", F.xxhash64("word")).groupBy("line", *where).agg(F.count("*").alias("n"), *counters)
+    prints = votes.withColumn("fingerprint", _majority_bits())
+    first = prints.groupBy("line", "fingerprint").agg(F.min(_occurrence()).alias("first"))
+    return first.select("line", "fingerprint", *[f"first.{name}" for name in where])
 
 
 def _majority_bits() -> Column:
-    """Subtracting a counter from half the words borrows from its top bit exactly if it is the greater."""
-    guard = 1 << 31
-    halves = F.col("half") * _TWO_COUNTERS + guard
-    borrows = [F.shiftrightunsigned((halves - F.col(f"ones_{bit}")).bitwiseXOR(guard), 31) for bit in range(32)]
-    bits = [F.shiftleft(borrow.bitwiseAND(_TWO_COUNTERS), bit) for bit, borrow in enumerate(borrows)]
+    """Subtracting a counter from half the words borrows from the bit above them exactly if it is the greater."""
+    guards = (_FOUR_COUNTERS << 15) % 2**63
+    halves = F.expr("n div 2") * _FOUR_COUNTERS + guards
+    borrows = [F.shiftrightunsigned((halves - F.col(f"ones_{bit}")).bitwiseXOR(guards), 15) for bit in range(16)]
+    bits = [F.shiftleft(borrow.bitwiseAND(_FOUR_COUNTERS), bit) for bit, borrow in enumerate(borrows)]
     return reduce(lambda some, more: some.bitwiseOR(more), bits)
 
 
-def _normalised(raw_lines: DataFrame, *carried: Column) -> DataFrame:
-    wording = F.array_join(F.regexp_extract_all(F.lower("raw"), F.lit(_WORD), 0), " ")
-    return raw_lines.select(wording.alias("wording"), *carried).withColumn("line", F.xxhash64("wording"))
+def _words(line: Column | str) -> Column:
+    return F.regexp_extract_all(lower_case(line), F.lit(_WORD), 0)
+
+
+def _document() -> Column:
+    """Tells documents apart even if ids are null or repeat. A plain number is far cheaper to carry than a struct."""
+    return F.xxhash64("text", "doc_id")
+
+
+def _occurrence() -> Column:
+    return F.struct(F.isnull("doc_id"), "doc_id", "key", "place")
 
 
 def _places_by_document(lines: DataFrame) -> DataFrame:
-    return lines.groupBy(F.col("first.key").alias("key")).agg(F.collect_list("first.place").alias("places"))
+    """A document's lines lie in different partitions, so collecting them before the shuffle would gain nothing."""
+    return lines.repartition("key").groupBy("key").agg(F.collect_list("place").alias("places"))
 
 
 def _similar_groups(documents: DataFrame, lines: DataFrame, likeness: LineLikeness) -> DataFrame:
@@ -117,7 +134,7 @@ def _similar_groups(documents: DataFrame, lines: DataFrame, likeness: LineLikene
     crowds = stored(members.join(crowded, "bucket"))
 
     sparse = members.join(crowded, "bucket", "left_anti")
-    neighbours = sparse.hint("merge").join(sparse.toDF("other", "other_fingerprint", "bucket"), "bucket")
+    neighbours = sparse.join(_as_others(sparse).hint("shuffle_hash"), "bucket")
     pairs = stored(_close_pairs(neighbours.where("line < other"), likeness).distinct())
 
     compared = pairs.selectExpr("explode(array(a, b)) as line").union(crowds.select("line"))
@@ -125,7 +142,7 @@ def _similar_groups(documents: DataFrame, lines: DataFrame, likeness: LineLikene
     if crowded.isEmpty():
         return connected_groups(_verified(pairs, wordings, likeness))
 
-    leaders = crowds.where("line = leader").selectExpr("bucket", "line as other", "fingerprint as other_fingerprint")
+    leaders = _as_others(crowds.where("line = leader"))
     pairs = pairs.union(_close_pairs(crowds.join(leaders, "bucket"), likeness).distinct())
     groups = connected_groups(_verified(pairs, wordings, likeness))
     bridges = stored(_verified(_close_pairs(_across_groups(crowds, groups), likeness).distinct(), wordings, likeness))
@@ -138,6 +155,10 @@ def _bucket_members(lines: DataFrame, likeness: LineLikeness) -> DataFrame:
     return lines.selectExpr("line", "fingerprint", f"explode(array({', '.join(buckets)})) as bucket")
 
 
+def _as_others(members: DataFrame, *more: str) -> DataFrame:
+    return members.selectExpr("bucket", "line as other", "fingerprint as other_fingerprint", *more)
+
+
 def _close_pairs(neighbours: DataFrame, likeness: LineLikeness) -> DataFrame:
     close = neighbours.where(f"line != other and bit_count(fingerprint ^ other_fingerprint) <= {likeness.max_bits}")
     return close.selectExpr("least(line, other) as a", "greatest(line, other) as b")
@@ -152,23 +173,18 @@ def _across_groups(crowds: DataFrame, groups: DataFrame) -> DataFrame:
     )
     members = members.join(stored(largest), "bucket")
     tiled = members.selectExpr("bucket", "pmod(line, tiles) as tile", "line", "fingerprint", "group")
-    outsiders = members.where("group != largest").selectExpr(
-        "bucket",
-        "explode(sequence(0, tiles - 1)) as tile",
-        "line as other",
-        "fingerprint as other_fingerprint",
-        "group as other_group",
-    )
-    return tiled.hint("merge").join(outsiders, ["bucket", "tile"]).where("group != other_group")
+    outsiders = _as_others(members.where("group != largest"), "explode(sequence(0, tiles - 1)) as tile", "group as own")
+    return tiled.hint("merge").join(outsiders, ["bucket", "tile"]).where("group != own")
 
 
 def _wordings(documents: DataFrame, lines: DataFrame) -> DataFrame:
     """The normalised text of these lines, from the documents in which they first occur."""
     wanted = _places_by_document(lines)
-    texts = documents.select(document_key().alias("key"), "text").join(wanted.hint("shuffle_hash"), "key")
+    texts = documents.select(_document().alias("key"), "text").join(wanted.hint("shuffle_hash"), "key")
     split = texts.select(F.split("text", "\n").alias("lines"), "places")
-    raw = split.select("lines", F.explode("places").alias("place")).selectExpr("lines[place] as raw")
-    return _normalised(raw).dropDuplicates(["line"])
+    raw = split.selectExpr("explode(transform(places, place -> get(lines, place))) as raw")
+    words = raw.select(_words("raw").alias("words"))
+    return words.selectExpr("array_join(words, ' ') as wording", "xxhash64(words) as line").dropDuplicates(["line"])
 
 
 def _verified(pairs: DataFrame, wordings: DataFrame, likeness: LineLikeness) -> DataFrame:
