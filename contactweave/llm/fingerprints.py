@@ -106,6 +106,9 @@ class Parser:
         np.cumsum(level.names * self._powers[:size], out=sums[1:])
         edges = np.append(starts, size)
         names = _mixed(np.diff(sums[edges]) * self._inverse_powers[starts])
+        # A text that is already one symbol keeps that name while the texts beside it go on.
+        roots = np.flatnonzero(np.diff(edges) == 1)
+        names[roots] = level.names[starts[roots]]
         return Level(names, level.bounds[edges], level.opens_text[starts])
 
 
