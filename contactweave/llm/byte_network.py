@@ -2,6 +2,8 @@
 
 A text is covered by overlapping chunks. Filters slide over the embedded bytes of each chunk and keep their highest
 response. A hidden layer describes the chunk from those, and the mean description of all chunks gives the probability.
+
+A linear filter cannot see that two stretches are equal, so a byte has a second embedding for where it is an echo.
 """
 
 from typing import NamedTuple
@@ -19,6 +21,7 @@ PADDING = 0xFF
 
 # Chunks overlap by one byte less than a filter, so every position of a filter lies inside a chunk.
 _STRIDE = CHUNK_BYTES - FILTER_BYTES + 1
+_ECHO_BYTES = 24
 _CHUNKS_AT_ONCE = 32
 _BATCH_TEXTS = 32
 _LEARNING_RATE, _WEIGHT_DECAY = 0.01, 0.05
@@ -37,7 +40,7 @@ class ByteNetwork(NamedTuple):
     def probabilities(self, data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
         """For each text, from all its chunks, the probability of label 1."""
         chunks, counts = cut_into_chunks(data, text_bounds)
-        portions = np.split(chunks, range(_CHUNKS_AT_ONCE, len(chunks), _CHUNKS_AT_ONCE))
+        portions = np.split(_symbols(chunks), range(_CHUNKS_AT_ONCE, len(chunks), _CHUNKS_AT_ONCE))
         pooled = np.concatenate([_responses(self, portion)[1].max(axis=0) for portion in portions])
         return _conclude(self, pooled.astype(float), counts)[-1]
 
@@ -76,42 +79,56 @@ def untrained(random: np.random.Generator) -> ByteNetwork:
         return (scale * random.standard_normal(shape)).astype(np.float32)
 
     window = FILTER_BYTES * EMBEDDING
-    hidden = drawn(FILTERS**-0.5, FILTERS, HIDDEN)
-    # Highest responses are all positive, so weights that add up to zero keep every hidden unit alive at first.
-    hidden -= hidden.mean(axis=0)
-    filters = drawn(window**-0.5, window, FILTERS)
-    return ByteNetwork(drawn(0.5, 256, EMBEDDING), filters, hidden, drawn(0, HIDDEN), drawn(0, HIDDEN), drawn(0, 1))
+    filters, hidden = drawn(window**-0.5, window, FILTERS), drawn(2 * FILTERS**-0.5, FILTERS, HIDDEN)
+    plain = drawn(0.5, 256, EMBEDDING)
+    embedding = np.vstack([plain, plain + drawn(0.5, EMBEDDING)])
+    return ByteNetwork(embedding, filters, hidden, drawn(0, HIDDEN), drawn(0, HIDDEN), drawn(0, 1))
 
 
 def gradient(network: ByteNetwork, examples: list[np.ndarray], labels: np.ndarray) -> ByteNetwork:
     """The slope of the mean cross-entropy by each weight. Only the window that wins a filter's pooling has one."""
-    chunks, counts = np.concatenate(examples), np.array([len(example) for example in examples])
+    chunks, counts = _symbols(np.concatenate(examples)), np.array([len(example) for example in examples])
     windows, responses = _responses(network, chunks)
     pooled, rows = responses.max(axis=0), np.arange(len(chunks))[:, None]
     winners = (responses == pooled).argmax(axis=0)
     described, averaged, probabilities = _conclude(network, pooled, counts)
 
     by_logit = (probabilities - labels) / len(labels)
-    by_hidden = (np.repeat(by_logit / counts, counts)[:, None] * network.output * (described > 0)).astype(pooled.dtype)
-    by_pooled = by_hidden @ network.hidden.T
+    by_described = np.repeat(by_logit / counts, counts)[:, None] * network.output
+    by_hidden = (by_described * -np.expm1(-described)).astype(pooled.dtype)
+    by_pooled = _centred(by_hidden @ network.hidden.T)
     by_filters = np.einsum("cfw,cf->wf", windows[winners, rows], by_pooled)
     won_bytes = sliding_window_view(chunks, FILTER_BYTES, axis=1)[rows, winners].ravel().astype(np.intp)
     by_won_byte = (by_pooled[:, :, None] * network.filters.T).reshape(-1, EMBEDDING)
-    by_embedding = np.stack([np.bincount(won_bytes, column, 256) for column in by_won_byte.T], axis=1)
-    by_output, by_output_bias = by_logit @ averaged, by_logit.sum(keepdims=True)
-    return ByteNetwork(by_embedding, by_filters, pooled.T @ by_hidden, by_hidden.sum(axis=0), by_output, by_output_bias)
+    by_embedding = np.array([np.bincount(won_bytes, column, len(network.embedding)) for column in by_won_byte.T]).T
+    by_layers = _centred(pooled).T @ by_hidden, by_hidden.sum(axis=0), by_logit @ averaged, by_logit.sum(keepdims=True)
+    return ByteNetwork(by_embedding, by_filters, *by_layers)
+
+
+def _symbols(chunks: np.ndarray) -> np.ndarray:
+    """Each byte, plus 256 if it is an echo: the four bytes from there on also start shortly before it."""
+    fours = sliding_window_view(chunks, 4, axis=1).view("<u4")[:, :, 0].T.copy()
+    is_echo = np.zeros(chunks.T.shape, bool)
+    for distance in range(1, _ECHO_BYTES + 1):
+        is_echo[distance : len(fours)] |= fours[distance:] == fours[:-distance]
+    return chunks + np.uint16(256) * is_echo.T
 
 
 def _responses(network: ByteNetwork, chunks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """By position and chunk: the embedded bytes under a filter, and every filter's response to them."""
+    """By position and chunk: the embedded symbols under a filter, and every filter's response to them."""
     embedded = network.embedding.take(chunks, axis=0).reshape(len(chunks), -1)
     windows = sliding_window_view(embedded, len(network.filters), axis=1)[:, ::EMBEDDING]
     windows = np.ascontiguousarray(windows.swapaxes(0, 1))
     return windows, (windows.reshape(-1, len(network.filters)) @ network.filters).reshape(_STRIDE, len(chunks), -1)
 
 
+def _centred(pooled: np.ndarray) -> np.ndarray:
+    """Highest responses are all positive. Without their common part, no step can push a unit off for every chunk."""
+    return pooled - pooled.mean(axis=1, keepdims=True)
+
+
 def _conclude(network: ByteNetwork, pooled: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
     """Each chunk's description, each text's mean description, and its probability."""
-    described = np.maximum(pooled @ network.hidden + network.hidden_bias, 0)
+    described = np.logaddexp(_centred(pooled) @ network.hidden + network.hidden_bias, 0)
     averaged = np.add.reduceat(described, np.cumsum(counts) - counts) / counts[:, None]
     return described, averaged, 0.5 + 0.5 * np.tanh((averaged @ network.output + network.output_bias) / 2)

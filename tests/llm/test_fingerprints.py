@@ -43,7 +43,7 @@ def test_fingerprints_are_equal_exactly_for_equal_texts(spark):
 
 
 def test_likeness_follows_the_shared_part(spark):
-    first, second, third = (prose(seed, 500) for seed in range(3))
+    first, second, third = (prose(seed, 3000) for seed in range(3))
     pairs = [(first, first), (None, ""), (first + second, second + first), (first + second, third + first)]
     rows = frame(spark, [*pairs, (first, second), (first, None)], a=pa.string(), b=pa.string())
     equal, empty, swapped, half, unrelated, nothing = (
