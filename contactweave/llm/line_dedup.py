@@ -88,7 +88,8 @@ def distinct_lines(documents: DataFrame) -> DataFrame:
     words = words.selectExpr(*where, "line", "skipped", "explode_outer(vocabulary) as word")
     voters = words.where("word is not null and (skipped = 0 or pmod(hash(word), skipped + 1) = 0)")
     counters = [F.expr(f"sum(shiftright(hash, {bit}) & {_FOUR_COUNTERS}) as ones_{bit}") for bit in range(16)]
-    votes = voters.withColumn("hash", F.xxhash64("word")).groupBy("line", *where).agg(F.count("*").alias("n"), *counters)
+    hashed = voters.withColumn("hash", F.xxhash64("word"))
+    votes = hashed.groupBy("line", *where).agg(F.count("*").alias("n"), *counters)
     prints = votes.withColumn("fingerprint", _majority_bits())
     first = prints.groupBy("line", "fingerprint").agg(F.min(_occurrence()).alias("first"))
     return first.select("line", "fingerprint", *[f"first.{name}" for name in where])

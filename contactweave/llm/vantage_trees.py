@@ -103,7 +103,8 @@ def tree_metrics(max_distance: int) -> list[tuple[Metric, Metric]]:
     radii = [1] * pairs + [0] * single
     edges = [64 * used // (max_distance + 1) for used in accumulate((radius + 1 for radius in radii), initial=0)]
     whole = Metric(np.uint64(2**64 - 1), max_distance)
-    return [(Metric(np.uint64(2**end - 2**start), radius), whole) for radius, start, end in zip(radii, edges, edges[1:])]
+    masks = [np.uint64(2**end - 2**start) for start, end in zip(edges, edges[1:])]
+    return [(Metric(mask, radius), whole) for mask, radius in zip(masks, radii)]
 
 
 def connect(values: np.ndarray, homed: np.ndarray, metrics: tuple[Metric, ...], max_distance: int) -> np.ndarray:
