@@ -10,6 +10,8 @@ from contactweave.functions.text import lower_case
 # The elements of a location array; "default" is the place in its original wording.
 ENTRY_ARRAY = "array<struct<city:string,country:string,state:string,default:string>>"
 
+_STRICT = {"allowNonNumericNumbers": "false"}
+
 
 def looks_like_array(location: Column | str) -> Column:
     """Whether the very first character is ``[``, whatever follows."""
@@ -17,8 +19,13 @@ def looks_like_array(location: Column | str) -> Column:
 
 
 def parse_entries(location: Column | str) -> Column:
-    """The typed elements of a location array; null unless it is a JSON array of objects or nulls."""
-    return F.when(looks_like_array(location), F.from_json(location, ENTRY_ARRAY))
+    """The typed elements of a location array; null unless it is a JSON array of objects or nulls.
+
+    Spark passes over a syntax error inside a field that it reads, but not inside one that it skips. So the
+    array is first read without any field.
+    """
+    is_intact = F.from_json(location, "array<struct<>>", _STRICT).isNotNull()
+    return F.when(looks_like_array(location) & is_intact, F.from_json(location, ENTRY_ARRAY))
 
 
 def is_plain_text(location: Column | str) -> Column:

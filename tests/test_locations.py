@@ -1,6 +1,7 @@
 """Reading the location field. The corrupted values are made up for the test."""
 
 from contactweave.operators.locations import entries_and_texts, location_entries, parsed_documents, with_shape
+from contactweave.operators.updates import location_updates
 from tests.helpers import assert_rows
 
 NOTHING = (None, None, None, None)
@@ -29,6 +30,10 @@ CASES = [
     ('[{"city":"A"},{"city"', "bad_array", []),
     ('[{"city":"A"},5]', "bad_array", []),
     ('[""]', "bad_array", []),
+    ('[{"city":"A","country":"B","state":[flse]}]', "bad_array", []),
+    ('[{"city":NaN}]', "bad_array", []),
+    ('[{"city":"A","other":-Infinity}]', "bad_array", []),
+    ('[{"country":"B","city":"\\x}]', "bad_array", []),
     ('[[{"city":"A"}]]', "bad_array", []),
     (' [{"city":"A"}]', "skipped_json", []),
     ('{"city":"A"}', "skipped_json", []),
@@ -67,3 +72,10 @@ def test_plain_text_is_kept_unchanged_on_request(spark):
     kept = entries_and_texts(documents(spark))
     assert_rows(kept.where("from_text").drop("from_text"), texts)
     assert_rows(kept.where("not from_text").drop("from_text"), ENTRIES)
+
+
+def test_a_malformed_array_never_updates_the_target(spark):
+    untuned = spark.newSession()
+    malformed = [("ann", str(n), 1, text) for n, (text, shape, _) in enumerate(CASES) if shape == "bad_array"]
+    pages = untuned.createDataFrame(malformed, "username string, doc_id string, updated_at int, location string")
+    assert location_updates(untuned.sql("select 'ann' as social_profile_user_name"), pages).isEmpty()
