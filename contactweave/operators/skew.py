@@ -25,6 +25,7 @@ MIN_SAMPLED_ROWS = 8
 HOT_SHARE = 0.5
 # Cells are hashed to partitions, so they must be well below a partition's size to spread evenly.
 CELLS_PER_PARTITION = 8
+MAX_HOT_KEYS_PER_PARTITION = 8
 
 _UNHASHABLE_TYPES = ("map<", "variant")
 _log = logging.getLogger(__name__)
@@ -35,7 +36,7 @@ class HotKeys:
     """For the ``key_hash`` of each hot key, the number of pieces into which either side's rows are cut.
 
     ``left_rows`` is about how many rows of the left side have a hot key, and ``multiplies`` is whether
-    such a key has many rows on both sides.
+    such a key may have many rows on both sides.
     """
 
     on: Sequence[str]
@@ -79,7 +80,7 @@ def lookup(
     on = _names(on)
     if is_small(rows):
         return rows.join(values, on, how)
-    hot = find_hot_keys(on, _joinable(rows_sample or sample(rows), on, how), values.limit(0))
+    hot = find_hot_keys(on, _joinable(rows_sample or sample(rows), on, how), values.limit(0), may_multiply=False)
     return _join_on_grid(_joinable(rows, on, how), _with_key(values, on), hot, how)
 
 
@@ -121,7 +122,7 @@ def pair_up_by_any(left: DataFrame, left_keys: Column, right: DataFrame, right_k
 
 def spread_by(rows: DataFrame, key: str) -> DataFrame:
     """Like ``repartition(key)``, except that a hot key's rows are divided among several partitions."""
-    hot = not is_small(rows) and find_hot_keys([key], sample(rows))
+    hot = not is_small(rows) and find_hot_keys([key], sample(rows), may_multiply=False)
     if not hot:
         return rows.repartition(key)
     return rows.withColumn("_row", _own_piece(rows, hot.left_pieces())).repartition(key, "_row").drop("_row")
@@ -144,9 +145,13 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(initial or settings.get("spark.sql.shuffle.partitions"))
 
 
-def find_hot_keys(on: Sequence[str], left_sample: DataFrame, right_sample: DataFrame | None = None) -> HotKeys:
+def find_hot_keys(
+    on: Sequence[str], left_sample: DataFrame, right_sample: DataFrame | None = None, may_multiply: bool = True
+) -> HotKeys:
     """Find the keys that cause too much of the work, counted as rows in and pairs out, and a grid for each.
 
+    A sample often holds none of a key's few dozen rows on one side, although they multiply its many rows on
+    the other. So with ``may_multiply``, a frequent key is taken to have at least one sampled partner.
     Only so many keys can be hot at once, so the number of partitions bounds what is collected.
     """
     sides = [left_sample, _with_key(right_sample or left_sample.limit(0), on)]
@@ -154,13 +159,19 @@ def find_hot_keys(on: Sequence[str], left_sample: DataFrame, right_sample: DataF
     common_types = union_all(side.select(on) for side in sides).schema
     key_hash = F.xxhash64(*[F.col(column.name).cast(column.dataType) for column in common_types])
     sampled = [side.select(key_hash) for side in sides]
-    work = F.expr(f"lefts + rights + double(lefts) * rights / {SAMPLE_FRACTION}")
-    loads = counts_per_key(*sampled).withColumn("work", work)
-    partition_work = loads.agg(F.sum("work") / shuffle_partitions(loads)).scalar()
+    loads, partitions = counts_per_key(*sampled), shuffle_partitions(left_sample)
+
+    def work(least: int) -> Column:
+        pairs = f"double(greatest(lefts, {least})) * greatest(rights, {least}) / {SAMPLE_FRACTION}"
+        return F.expr(f"lefts + rights + {pairs}")
+
+    partition_work = loads.agg(F.sum(work(0)) / partitions).scalar()
     hot = (
         loads.where(F.greatest("lefts", "rights") >= MIN_SAMPLED_ROWS)
-        .withColumn("share", F.try_divide("work", partition_work))
+        .withColumn("share", F.least(F.try_divide(work(int(may_multiply)), partition_work), F.lit(partitions)))
         .where(F.col("share") > HOT_SHARE)
+        .orderBy(F.desc("share"))
+        .limit(MAX_HOT_KEYS_PER_PARTITION * partitions)
         .collect()
     )
     _log.info("Found %d hot values of %s", len(hot), ", ".join(on))
@@ -171,7 +182,7 @@ def find_hot_keys(on: Sequence[str], left_sample: DataFrame, right_sample: DataF
         left={key: height for key, (height, _) in grids.items() if height > 1},
         right={key: width for key, (_, width) in grids.items() if width > 1},
         left_rows=sum(load.lefts for load in hot) / SAMPLE_FRACTION,
-        multiplies=any(load.lefts and load.rights for load in hot),
+        multiplies=may_multiply and bool(hot),
     )
 
 

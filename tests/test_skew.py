@@ -1,7 +1,9 @@
 import pytest
 from pyspark.sql import functions as F
 
+from contactweave.operators import skew
 from contactweave.operators.skew import find_hot_keys, lookup, pair_up, pair_up_by_any, sample, spread_by
+from contactweave.session import settings
 from tests.helpers import bag, plan_of
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -87,3 +89,13 @@ def test_rows_with_several_keys_are_paired_per_key_and_never_broadcast(spark):
     pairs = pair_up_by_any(left, F.expr("array(a, -1)"), right, F.expr("array(b, -1)"))
     assert "Broadcast" not in plan_of(pairs)
     assert bag(pairs) == {(a, b): 1 + (a == b) for a in range(100) for b in range(100)}
+
+
+@pytest.mark.parametrize("layout", range(1, 7))
+def test_a_key_whose_few_rows_the_sample_misses_is_split_on_its_other_side(spark, monkeypatch, layout):
+    monkeypatch.setattr(skew, "SAMPLE_FRACTION", 0.01)
+    rows = spark.range(0, 3_000_000, numPartitions=layout)
+    few, many = (rows.selectExpr(f"if(id % {3_000_000 // count} = 0, -1, id) as key") for count in (60, 20_000))
+    with settings(spark, {"spark.sql.shuffle.partitions": "64"}):
+        (pieces,) = find_hot_keys(["key"], sample(few), sample(many)).right.values()
+    assert pieces >= 64
