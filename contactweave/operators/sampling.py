@@ -25,7 +25,7 @@ def review_sample(profiles: DataFrame, documents: DataFrame, size: int = 100) ->
     in every run, and stays much the same as the tables grow.
 
     Tickets are spread evenly, so only those below a low bar leave the join, however many pairs a name has.
-    If they belong to too few profiles, the bar is raised and the draw repeated.
+    If they belong to too few profiles, the bar is raised and the draw repeated, at most until all pass.
     """
     strata = _stratum_sizes(profiles, documents).collect()
     pairs = match_profiles({"profiles": profiles}, documents).selectExpr(
@@ -40,7 +40,7 @@ def review_sample(profiles: DataFrame, documents: DataFrame, size: int = 100) ->
         bar = _per_stratum({row.stratum: _bar(passing, row.pairs) for row in strata})
         drawn = materialise(_least_ticket_per_profile(pairs.where(F.col("ticket") <= bar)))
         found = dict(drawn.groupBy("stratum").count().collect())
-        if all(found.get(row.stratum, 0) >= min(size, row.profiles) for row in strata):
+        if all(found.get(row.stratum, 0) >= min(size, row.profiles) or passing >= row.pairs for row in strata):
             break
     winners = union_all(
         drawn.where(F.col("stratum") == row.stratum).orderBy("ticket", "profile_id").limit(size) for row in strata

@@ -10,7 +10,7 @@ from contactweave.functions.names import name_key
 from contactweave.functions.text import shared_trigrams, shortened_hashes, trigrams
 from contactweave.operators import kernels
 from contactweave.operators.chain import profile_names
-from contactweave.operators.grouping import counts_per_key, least_per_key, total
+from contactweave.operators.grouping import counts_per_key, least_per_key
 from contactweave.operators.skew import lookup, on_all_cores, pair_up, pair_up_by_any, sample
 from contactweave.schema import NAME_KEY, PROFILE_ID
 from contactweave.scratch import materialise
@@ -18,8 +18,6 @@ from contactweave.scratch import materialise
 BAND_SIZE = 5
 # The chance of missing a pair that is exactly at the threshold. It falls fast for more similar ones.
 MISS_CHANCE = 0.01
-# Up to this many characters in all shortened forms, joining them is cheaper than sifting the texts first.
-MAX_COPIED_CHARACTERS = 100_000_000
 
 
 def near_names(profiles: DataFrame, documents: DataFrame, min_length: int = 5) -> DataFrame:
@@ -36,20 +34,15 @@ def near_names(profiles: DataFrame, documents: DataFrame, min_length: int = 5) -
     )
 
 
-def one_edit_apart(
-    left: DataFrame, left_text: str, right: DataFrame, right_text: str, max_copied: int = MAX_COPIED_CHARACTERS
-) -> DataFrame:
+def one_edit_apart(left: DataFrame, left_text: str, right: DataFrame, right_text: str) -> DataFrame:
     """All pairs of distinct rows whose texts differ by one inserted, deleted or replaced character.
 
     Two such texts become equal when a character is taken from the longer, or from both. So texts are joined
     on those shortened forms, and hardly a pair is built that is not a result. That copies a text once for
-    each of its characters, so many or long texts first lose those that cannot have a partner.
+    each of its characters, so the texts that cannot have a partner are sifted out first.
     """
-    texts = left.select(left_text).union(right.select(right_text))
-    (copied,) = texts.agg(total(F.length(left_text) ** 2)).first()
-    if copied > max_copied:
-        right = _sharing_two_thirds(right, right_text, left.select(left_text))
-        left = _sharing_two_thirds(left, left_text, right.select(right_text))
+    right = _sharing_two_thirds(right, right_text, left.select(left_text))
+    left = _sharing_two_thirds(left, left_text, right.select(right_text))
     pairs = pair_up_by_any(left, shortened_hashes(left_text), right, shortened_hashes(right_text))
     return pairs.where(F.levenshtein(left_text, right_text, 1) == 1).distinct()
 

@@ -1,3 +1,5 @@
+from contactweave.operators import sampling
+from contactweave.plans import tables as read_tables
 from contactweave.plans.matches import sample_matches_for_review
 from contactweave.plans.matches_sql import SAMPLE_MATCHES_FOR_REVIEW
 from contactweave.schema import DOCUMENTS, PROFILES
@@ -13,3 +15,10 @@ def test_the_sample_is_full_even_if_one_profile_holds_nearly_all_tickets(spark,
     }
     data_dir = write_tables(tmp_path, tables)
     assert_matches_sql(sample_matches_for_review(spark, data_dir), data_dir, SAMPLE_MATCHES_FOR_REVIEW)
+
+
+def test_the_draw_ends_if_a_source_has_shrunk_since_it_was_counted(spark, awkward_dir, monkeypatch):
+    profiles, documents = read_tables(spark, awkward_dir, PROFILES, DOCUMENTS)
+    counted = sampling._stratum_sizes(profiles, documents)
+    monkeypatch.setattr(sampling, "_stratum_sizes", lambda *_: counted)
+    assert sampling.review_sample(profiles, documents.limit(0)).isEmpty()

@@ -4,7 +4,7 @@ from itertools import product
 
 import pytest
 
-from contactweave.operators.similarity import MAX_COPIED_CHARACTERS, most_similar, near_names, one_edit_apart
+from contactweave.operators.similarity import most_similar, near_names, one_edit_apart
 from contactweave.plans.locations import fuzzy_resolve_text_locations
 from contactweave.plans.shared_sql import ENTRIES, IS_PLAIN_TEXT, wording
 from tests.helpers import assert_rows, run_sql
@@ -32,12 +32,11 @@ def assert_most_similar(found, texts, candidates):
     assert possible - sum(value == best[text] for text, _, value in rows) <= math.ceil(0.02 * possible)
 
 
-@pytest.mark.parametrize("max_copied", [0, MAX_COPIED_CHARACTERS])
-def test_all_pairs_one_edit_apart_are_found(spark, as_if_large, max_copied):
+def test_all_pairs_one_edit_apart_are_found(spark, as_if_large):
     words = ["".join(letters) for length in range(5) for letters in product("aé🙂", repeat=length)]
     left = spark.createDataFrame([(word,) for word in words], "a string")
     expected = [(a, b) for a in words for b in words if differ_by_one_edit(a, b)]
-    assert_rows(one_edit_apart(left, "a", left.toDF("b"), "b", max_copied), expected)
+    assert_rows(one_edit_apart(left, "a", left.toDF("b"), "b"), expected)
 
 
 def test_a_very_long_name_is_not_copied_for_each_of_its_characters(spark):
