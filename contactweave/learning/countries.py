@@ -50,8 +50,10 @@ def train(wordings: DataFrame) -> DataFrame:
 def predict(model: DataFrame, texts: DataFrame) -> DataFrame:
     """Add ``predicted_country`` and ``confidence`` to rows with a distinct ``text``."""
     rules = model.selectExpr("cue", "country as predicted_country", "confidence")
-    cued = lookup(texts.withColumn("cue", F.explode(_cues("text"))), rules, "cue").drop("cue")
-    return greatest_per_key(cued, "text", ["confidence", "predicted_country"])
+    keyed = texts.withColumn("text_id", F.unhex(F.md5("text")))
+    cued = lookup(keyed.select("text_id", F.explode(_cues("text")).alias("cue")), rules, "cue").drop("cue")
+    surest = greatest_per_key(cued, "text_id", ["confidence", "predicted_country"])
+    return keyed.join(surest, "text_id", "left").drop("text_id")
 
 
 def accuracy(predictions: DataFrame, wordings: DataFrame) -> DataFrame:

@@ -2,25 +2,27 @@
 
 An entry shows which role each word of its wording plays, and which word ends a name. From that comes a hidden
 Markov model: how much a word speaks for each such tag, and which tag tends to follow which. A word that was
-never seen is judged by its ending, so new and misspelt places are split too.
+never seen is judged by how it starts and ends, so new and misspelt places are split too.
 """
 
 import math
 from collections import Counter
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from contactweave.functions.locations import is_plain_text, wording_key
 from contactweave.functions.text import lower_case
+from contactweave.operators import kernels
 from contactweave.operators.locations import distinct_locations, location_entries
 from contactweave.operators.skew import lookup
 from contactweave.schema import LOCATION_FIELDS
 from contactweave.scratch import materialise, reusable
 
 PARTS = ("city", "state", "country")
-ENDING_LENGTH = 3
+AFFIX_LENGTH = 3
 
 # The roles are the parts and then filler, such as "Greater". A tag is twice the role's number, plus one for
 # the last word of a name. One more tag stands for the edge of the text.
@@ -30,17 +32,18 @@ _EDGE = len(_TAGS)
 # People leave out commas and parts in ways that the entries never show, so no step is ruled out.
 _DROPPED_COMMA_CHANCE = 0.1
 _UNSEEN_STEP_CHANCE = 0.002
-# How many sightings of a word its ending is worth.
-_ENDING_WEIGHT = 0.05
+# How many sightings of a word its start and its ending are worth together.
+_AFFIX_WEIGHT = 0.05
 _WORD = r"(,[\s,]*)?[^\s,]*[\p{L}\p{N}][^\s,]*"
 
 
 @dataclass(frozen=True)
 class PartsModel:
-    """Counts per tag for each word and each ending, and the log chance of each step [comma][to][from]."""
+    """Counts per tag for each word and each affix, each tag's share of all words, and the log chance of each step."""
 
     words: DataFrame
-    endings: DataFrame
+    affixes: DataFrame
+    tag_shares: list[float]
     steps: list[list[list[float]]]
 
 
@@ -62,34 +65,50 @@ def train(entries: DataFrame) -> PartsModel:
     """Learn from distinct entries."""
     tagged = materialise(_tagged_words(entries))
     words = reusable(tagged.dropna().groupBy("key").agg(_per_tag("count_if(tag = {tag})").alias("word_counts")))
-    endings = words.groupBy(_ending("key")).agg(
-        _per_tag("count_if(word_counts[{tag}] > 0)").alias("ending_counts"), F.count("*").alias("ending_words")
-    )
+    uses = _per_tag("count_if(word_counts[{tag}] > 0)").alias("counts")
+    affixes = reusable(words.withColumn("affix", F.explode(_affixes("key"))).groupBy("affix").agg(uses))
+    (tag_counts,) = words.agg(uses).first()
+    tag_shares = [(count + 1) / (sum(tag_counts) + len(_TAGS)) for count in tag_counts]
     step_counts = tagged.groupBy("comma", "tag", "previous").count().collect()
-    return PartsModel(words, endings, _log_chances(Counter({row[:3]: row[3] for row in step_counts})))
+    return PartsModel(words, affixes, tag_shares, _log_chances(Counter({row[:3]: row[3] for row in step_counts})))
 
 
 def split(model: PartsModel, texts: DataFrame, text: str) -> DataFrame:
     """Add the three parts, as they are spelt in the text, to distinct rows; null for one that it lacks.
 
-    ``known_share`` is the share of the words that the entries show in the role they were given. It is low
-    for a new place, but also for a text that names none.
+    ``known_share`` is the share of the words that the entries show in the role they were given. A text names no
+    place, and has no parts, if most of the words that would make them neither start nor end like any place's.
     """
-    words = texts.select("*", F.posexplode_outer(_words(text)).alias("position", "word")).select("*", "word.*")
-    counted = reusable(lookup(words.drop("word"), model.words, "key").select("*", _ending("key")))
-    by_ending = f"(nvl(ending_counts[{{tag}}], 0) + 1 / {len(_TAGS)}) / (nvl(ending_words, 0) + 1)"
-    fit = _per_tag(f"ln(nvl(word_counts[{{tag}}], 0) + {_ENDING_WEIGHT} * {by_ending})")
-    described = F.when(F.isnotnull("key"), F.struct("position", "spelling", "comma", "word_counts", fit.alias("fit")))
-    tagged = (
-        lookup(counted, model.endings, "ending")
-        .groupBy(texts.columns)
-        .agg(F.sort_array(F.collect_list(described)).alias("words"))
-        .withColumn("tags", _likeliest_tags(F.col("words"), model.steps))
-    )
-    spellings = "zip_with(words, tags, (word, tag) -> if(tag div 2 = {role}, word.spelling, null))"
+    keyed = texts.withColumn("text_id", F.unhex(F.md5(text)))
+    words = keyed.dropDuplicates(["text_id"]).select("text_id", F.posexplode(_words(text)).alias("position", "word"))
+    counted = reusable(lookup(words.select("text_id", "position", "word.*"), model.words, "key"))
+    for side, name in enumerate(["start_counts", "ending_counts"]):
+        affixed = counted.withColumn("affix", _affixes("key")[side])
+        counted = lookup(affixed, model.affixes.toDF("affix", name), "affix").drop("affix")
+
+    def by_affix(counts: str, tag: int) -> Column:
+        uses = F.coalesce(sum(F.col(counts)[other] for other in _TAGS), F.lit(0))
+        return (F.coalesce(F.col(counts)[tag], F.lit(0)) + model.tag_shares[tag]) / (uses + 1)
+
+    def fit(tag: int) -> Column:
+        by_affixes = (by_affix("start_counts", tag) + by_affix("ending_counts", tag)) / 2
+        return F.ln(F.coalesce(F.col("word_counts")[tag], F.lit(0)) + _AFFIX_WEIGHT * by_affixes)
+
+    as_place = [f"array_max(slice({name}, 1, {2 * _FILLER}))" for name in ("start_counts", "ending_counts")]
+    is_familiar = F.expr(f"greatest({', '.join(as_place)}, 0) > 0").alias("is_familiar")
+    fits = F.array(*map(fit, _TAGS)).alias("fit")
+    described = F.struct("position", "spelling", "comma", "word_counts", is_familiar, fits)
+    gathered = counted.groupBy("text_id").agg(F.sort_array(F.collect_list(described)).alias("words"))
+    likeliest_tags = F.arrow_udf(partial(kernels.likeliest_paths, model.steps), "array<int>")
+    tagged = gathered.withColumn("tags", likeliest_tags("words.fit", "words.comma"))
+
+    votes = f"zip_with(words, tags, (word, tag) -> if(tag div 2 = {_FILLER}, 0, if(word.is_familiar, 1, -1)))"
+    weighed = tagged.withColumn("names_place", F.expr(f"aggregate({votes}, 0, (sum, vote) -> sum + vote) >= 0"))
+    spellings = "zip_with(words, tags, (word, tag) -> if(names_place and tag div 2 = {role}, word.spelling, null))"
     parts = [f"nullif(array_join({spellings.format(role=i)}, ' '), '') as {part}" for i, part in enumerate(PARTS)]
-    known = "size(filter(words, (word, i) -> word.word_counts[tags[i]] > 0))"
-    return tagged.selectExpr(*texts.columns, *parts, f"{known} / greatest(size(words), 1) as known_share")
+    known = "size(filter(words, (word, i) -> word.word_counts[tags[i]] > 0)) / size(words) as known_share"
+    found = keyed.join(weighed.selectExpr("text_id", *parts, known), "text_id", "left")
+    return found.drop("text_id").fillna({"known_share": 0.0})
 
 
 def _tagged_words(entries: DataFrame) -> DataFrame:
@@ -131,30 +150,6 @@ def _log_chances(step_counts: Counter) -> list[list[list[float]]]:
     return [[[chance(comma, tag, previous) for previous in tags] for tag in tags] for comma in (0, 1)]
 
 
-def _likeliest_tags(words: Column, steps: list[list[list[float]]]) -> Column:
-    """Viterbi's algorithm as a fold over the words, which keeps the best path that ends in each tag."""
-    chances = F.from_json(F.lit(str(steps)), "array<array<array<double>>>")
-
-    def best_way_to(paths: Column, comma: Column | int, tag: Column | int) -> Column:
-        def stepped(path: Column) -> Column:
-            previous = F.coalesce(F.try_element_at(path["tags"], F.lit(-1)), F.lit(_EDGE))
-            return path.withField("score", path["score"] + chances[comma][tag][previous])
-
-        return F.array_max(F.transform(paths, stepped))
-
-    def extend(paths: Column, word: Column) -> Column:
-        ways = F.transform(word["fit"], lambda _, tag: best_way_to(paths, word["comma"], tag))
-        return F.transform(
-            ways,
-            lambda way, tag: F.struct(
-                (way["score"] + word["fit"][tag]).alias("score"), F.array_append(way["tags"], tag).alias("tags")
-            ),
-        )
-
-    start = F.expr("array(struct(0D as score, cast(array() as array<int>) as tags))")
-    return F.aggregate(words, start, extend, lambda paths: best_way_to(paths, 0, _EDGE)["tags"])
-
-
 def _words(text: str) -> Column:
     """The words of a text: their ``spelling``, its lower case as ``key``, and 1 in ``comma`` after a comma."""
 
@@ -166,8 +161,10 @@ def _words(text: str) -> Column:
     return F.transform(F.regexp_extract_all(text, F.lit(_WORD), 0), described)
 
 
-def _ending(word: str) -> Column:
-    return F.right(word, F.lit(ENDING_LENGTH)).alias("ending")
+def _affixes(word: str) -> Column:
+    """The word's start and its ending, marked so that they cannot be taken for each other."""
+    length = F.lit(AFFIX_LENGTH)
+    return F.array(F.concat(F.lit("^"), F.left(word, length)), F.concat(F.lit("$"), F.right(word, length)))
 
 
 def _per_tag(template: str) -> Column:

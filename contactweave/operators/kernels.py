@@ -1,7 +1,9 @@
-"""Vectorised steps that run inside a task, on the rows that Spark has put in its partition."""
+"""Steps that run inside a task, on the rows that Spark has put in its partition."""
 
+import json
 import sys
 from collections.abc import Iterable, Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +15,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # About how many rows of a partition are held in memory at a time.
 BLOCK_ROWS = 1_000_000
 
+_POINTER_ESCAPES = str.maketrans({"~": "~0", "/": "~1"})
+
 Batches = Iterable[pa.RecordBatch]
 
 
@@ -71,6 +75,57 @@ def sign_texts(batches: Batches, bands: int, band_size: int) -> Iterator[pa.Reco
         )
 
 
+def likeliest_paths(steps: list[list[list[float]]], fits: pa.Array, kinds: pa.Array) -> pa.Array:
+    """Viterbi's algorithm for each list of words, given how well each word fits each tag and the kind of step to it.
+
+    ``steps[kind][to][from]`` are log chances, in which the last tag stands for the edge of the text.
+    """
+    chances = np.array(steps)
+    edge = chances.shape[1] - 1
+    fit = np.pad(fits.flatten().flatten().to_numpy().reshape(-1, edge), [(0, 0), (0, 1)], constant_values=-np.inf)
+    words, paths = zip(fit, kinds.flatten().to_numpy()), []
+    for length in fits.value_lengths().to_pylist():
+        scores, came_from = np.append(np.full(edge, -np.inf), 0), []
+        for word_fit, kind in islice(words, length):
+            ways = chances[kind] + scores
+            came_from.append(ways.argmax(axis=1))
+            scores = ways.max(axis=1) + word_fit
+        path = [(chances[0, edge] + scores).argmax()]
+        for previous in came_from[:0:-1]:
+            path.append(previous[path[-1]])
+        paths.append(path[::-1])
+    return pa.array(paths, pa.list_(pa.int32()))
+
+
+def json_leaves(batches: Batches) -> Iterator[pa.RecordBatch]:
+    """For each (doc_id, valid line): the path, kind and value of every leaf. Of a repeated key the last wins."""
+    decoder = json.JSONDecoder(parse_int=_Number, parse_float=_Number)
+    kinds = {str: "string", _Number: "number", bool: "boolean", type(None): "null", list: "array", dict: "object"}
+    for batch in batches:
+        leaves = []
+        for doc_id, line in zip(batch["doc_id"].to_pylist(), batch["line"].to_pylist()):
+            pending = [("", decoder.decode(line))]
+            while pending:
+                path, value = pending.pop()
+                if isinstance(value, (dict, list)) and value:
+                    members = value.items() if isinstance(value, dict) else enumerate(value)
+                    pending += [(f"{path}/{str(key).translate(_POINTER_ESCAPES)}", part) for key, part in members]
+                else:
+                    text = json.dumps(value) if isinstance(value, bool) else value if isinstance(value, str) else None
+                    leaves.append((doc_id, path, kinds[type(value)], text))
+        if leaves:
+            yield pa.record_batch([_texts(column) for column in zip(*leaves)], ["doc_id", "path", "kind", "value"])
+
+
+class _Number(str):
+    """A JSON number as it was written."""
+
+
+def _texts(values: Iterable[str | None]) -> pa.Array:
+    """JSON can spell half a surrogate pair, which UTF-8 cannot. As in Spark, it becomes a question mark."""
+    return pa.array([None if value is None else value.encode(errors="replace") for value in values], pa.string())
+
+
 class _Side:
     """One kind of node in a list of links, with an index from each node to its rows."""
 

@@ -178,3 +178,15 @@ def test_a_wrong_field_does_not_turn_a_name_into_filler(spark):
         place_parts.split(place_parts.train(entries), texts, "text").drop("text"),
         [("Alden", "North", None, 1), ("Eskby", "North", None, 0.5), (None, None, None, 0)],
     )
+
+
+def test_a_text_that_names_no_place_gets_none_and_a_very_long_one_is_read_to_its_end(spark, data_dirs):
+    entries = location_entries(table(spark, data_dirs["sample"], DOCUMENTS).select("location")).distinct()
+    city, country = entries.where("original_location = concat(city, ', ', state, ', ', country)").select(
+        F.min(F.struct("city", "country"))
+    ).first()[0]
+    misspelt, long = f"{city[:-2]}{city[-1]}{city[-2]}", f"{city} " * 50_000 + f", {country}"
+    texts = spark.createDataFrame([("On the road 🌍",), (misspelt,), (long,)], ["text"])
+    found = {row.text: row for row in place_parts.split(place_parts.train(entries), texts, "text").collect()}
+    assert found["On the road 🌍"][1:4] == (None, None, None)
+    assert found[misspelt].city == misspelt and found[long].country == country
