@@ -33,6 +33,12 @@ class Folder:
         self._files.mkdirs(self._path)
         self._files.deleteOnExit(self._path)
 
+    def move_to(self, path: str) -> None:
+        """Give the folder another path, which must be free, on the same file system."""
+        target = self._new_path(path)
+        if self._files.exists(target) or not self._files.rename(self._path, target):
+            raise OSError(f"Could not move {self.uri} to {path}.")
+
     def remove(self) -> None:
         self._files.delete(self._path, True)
         self._files.cancelDeleteOnExit(self._path)

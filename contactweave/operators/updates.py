@@ -131,6 +131,13 @@ def replace_keys(stored: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     return merged.select(*[_updated(name) if name in columns else named(name) for name in stored.columns])
 
 
+def replace_groups(stored: DataFrame, keys: DataFrame, rows: DataFrame) -> DataFrame:
+    """The new rows, and the stored ones that have none of the distinct ``keys``, a single column. Null is a key."""
+    group = F.struct(*keys.columns).alias("_group")
+    untouched = lookup(stored.select("*", group), keys.select(group), "_group", "left_anti")
+    return untouched.drop("_group").unionByName(rows)
+
+
 def with_last_change_id(rows: DataFrame) -> DataFrame:
     """The rows with ``last_change_id``, which a table lacks until a change has been applied to it."""
     return rows if "last_change_id" in rows.columns else rows.selectExpr("*", "bigint(null) as last_change_id")

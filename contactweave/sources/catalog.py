@@ -6,16 +6,17 @@ from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from contactweave.folders import Folder
 from contactweave.scratch import new_scratch_folder
-from contactweave.sources.files import FileSource, FolderTable
-from contactweave.sources.table import Source, Table, require_plain_name
+from contactweave.sources.files import FileSource, FolderTable, Publication
+from contactweave.sources.table import Narrowing, Source, Table, require_plain_name
 
 
 class Catalog:
     """Resolves a name to the first of these that there is:
 
     1. the entry in ``tables``, such as a database table or a document collection;
-    2. the table that a job has written to ``work_dir/<name>``;
+    2. the table that a job has written or published to ``work_dir/<name>``;
     3. the file or folder ``data_dir/<name>.parquet``, which is never written to.
 
     Without a ``work_dir``, jobs write to a scratch folder that lasts until the application ends.
@@ -40,21 +41,29 @@ class Catalog:
     def read_all(self, names: Iterable[str]) -> dict[str, DataFrame]:
         return {name: self.read(name) for name in names}
 
-    def fetch(self, name: str) -> DataFrame:
+    def fetch(self, name: str, narrowed: Narrowing | None = None) -> DataFrame:
         """Like ``read``, but a database or document store is asked once however often the rows are used."""
-        return self.source(name).fetch()
+        return self.source(name).fetch(narrowed)
 
     def source(self, name: str) -> Source:
         if name in self._tables:
             return self._tables[name]
+        if self._given_work_dir and Folder(self.spark, f"{self._work_table(name).address}/_SUCCESS").exists():
+            return Publication(self.spark, self._work_table(name).address)
         if self._data_dir is None or (self._given_work_dir and self._work_table(name).exists()):
             return self._work_table(name)
         return FileSource(self.spark, f"{self._data_dir}/{require_plain_name(name)}.parquet")
 
-    def output(self, name: str, **layout) -> Table:
-        """A table to write to. ``layout`` holds arguments of ``FolderTable``, for the case that it is one."""
+    def publication(self, name: str, **layout) -> Table:
+        """An output for readers outside this library. In the work folder it is a ``Publication`` with this layout."""
         if name not in self._tables:
-            self._tables[name] = self._work_table(name, **layout)
+            self._tables[name] = Publication(self.spark, self._work_table(name).address, **layout)
+        return self.output(name)
+
+    def output(self, name: str) -> Table:
+        """A table to write to."""
+        if name not in self._tables:
+            self._tables[name] = self._work_table(name)
         table = self._tables[name]
         if not isinstance(table, Table):
             raise ValueError(f"{name} can only be read.")
@@ -90,5 +99,5 @@ class Catalog:
     def _work_dir(self) -> str:
         return self._given_work_dir or new_scratch_folder(self.spark)
 
-    def _work_table(self, name: str, **layout) -> FolderTable:
-        return FolderTable(self.spark, f"{self._work_dir}/{require_plain_name(name)}", **layout)
+    def _work_table(self, name: str) -> FolderTable:
+        return FolderTable(self.spark, f"{self._work_dir}/{require_plain_name(name)}")

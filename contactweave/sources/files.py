@@ -1,19 +1,28 @@
 """Tables in files, on any file system that Spark can reach."""
 
 import logging
+import uuid
 from collections.abc import Mapping, Sequence
+from datetime import UTC, datetime
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from contactweave.folders import Folder
+from contactweave.operators.grouping import greatest_per_key
+from contactweave.operators.skew import lookup
+from contactweave.operators.updates import apply_updates, replace_groups
 from contactweave.schema import RUN_ID
-from contactweave.sources.table import Source, Table
+from contactweave.sources.table import Source, Table, require_plain_name
 
 # A stream that has fallen behind catches up in batches of about this size.
 BYTES_PER_BATCH = 256 * 2**30
 
-_FULL = "full"
+_FULL, _PATCH, _GROUPS = "full", "patch", "groups"
+# In a folder of changes: its number, and whether a row only says that its key's group is replaced.
+_VERSION, _IS_MARK = "_version", "_is_mark"
 _SUCCESS = "_SUCCESS"
 _log = logging.getLogger(__name__)
 
@@ -21,6 +30,8 @@ _log = logging.getLogger(__name__)
 class FileSource(Source):
     """A file, or a folder of files, that something else writes."""
 
+    is_cheap_to_reread = True
+
     def __init__(
         self, spark: SparkSession, path: str, format: str = "parquet", options: Mapping[str, str] | None = None
     ):
@@ -38,9 +49,6 @@ class FileSource(Source):
         self._require_present()
         return self._spark.read.load(self._path, self._format, **self._options)
 
-    def fetch(self) -> DataFrame:
-        return self.read()
-
     def stream(self, schema: str) -> DataFrame:
         self._require_present()
         limit = {} if "maxFilesPerTrigger" in self._options else {"maxBytesPerTrigger": BYTES_PER_BATCH}
@@ -59,22 +67,17 @@ class FolderTable(Table):
     Spark's own overwrite deletes the old files first, which destroys a table that is computed from itself
     and leaves nothing if the job stops. Here every write goes to a new folder, which counts from the moment
     Spark marks it as complete. The content is the last full folder and the runs appended after it.
+
+    A stream's changes are folders too, ``-patch-<key>`` or ``-groups-<key>``, which are applied on reading. So a
+    batch writes only what it changes, until the table is replaced or compacted.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        format: str = "parquet",
-        schema: StructType | str | None = None,
-        partition_by: Sequence[str] = (),
-    ):
+    is_cheap_to_reread = True
+
+    def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._folder = Folder(spark, path)
         self._path = self._folder.uri
-        self._format = format
-        self._schema = schema
-        self._partition_by = list(partition_by)
         self._own_versions: list[str] = []
         self._last_write: dict[str, StructType] = {}
 
@@ -86,17 +89,25 @@ class FolderTable(Table):
         return bool(self._live_parts())
 
     def current_folders(self) -> list[str]:
-        """The folders that hold the present content, for readers that do not use this class."""
+        """The folders that hold the present content, for other readers. They need a stream's table compacted."""
         return [f"{self._path}/{part}" for part in self._live_parts()]
 
     def read(self) -> DataFrame:
-        folders = self.current_folders()
-        if not folders:
+        parts = self._live_parts()
+        if not parts:
             raise FileNotFoundError(f"Nothing has been written to {self._path} yet.")
-        return self._load(folders)
+        rows = None
+        for (kind, key), alike in groupby(parts, _change):
+            loaded = self._load([f"{self._path}/{part}" for part in alike])
+            rows = loaded if rows is None else _with_changes(rows, loaded, kind, key)
+        return rows
+
+    def patch(self, updates: DataFrame, key: str) -> None:
+        self._write_change(updates, _PATCH, key)
 
-    def fetch(self) -> DataFrame:
-        return self.read()
+    def replace_groups(self, keys: DataFrame, rows: DataFrame) -> None:
+        marks = keys.withColumn(_IS_MARK, F.lit(True))
+        self._write_change(rows.unionByName(marks, allowMissingColumns=True), _GROUPS, *keys.columns)
 
     def replace(self, rows: DataFrame) -> None:
         self._own_versions.append(self._write(rows, _FULL))
@@ -118,11 +129,18 @@ class FolderTable(Table):
     def _add_run(self, rows: DataFrame, run_id: str) -> None:
         self._write(rows, f"run-{run_id}")
 
+    def _write_change(self, rows: DataFrame, kind: str, key: str) -> None:
+        if not self.exists():
+            raise FileNotFoundError(f"There is nothing to change in {self._path} yet.")
+        self._write(rows.withColumn(_VERSION, F.lit(self._next_number())), f"{kind}-{require_plain_name(key)}")
+
+    def _next_number(self) -> int:
+        return 1 + max(map(_number, self._folder.find("[0-9]*-*")), default=0)
+
     def _write(self, rows: DataFrame, label: str) -> str:
-        last = max(map(_number, self._folder.find("[0-9]*-*")), default=0)
-        folder = f"{self._path}/{last + 1:06d}-{label}"
+        folder = f"{self._path}/{self._next_number():06d}-{label}"
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.save(folder, self._format, "errorifexists", self._partition_by or None)
+        writer.parquet(folder)
         _log.info("Wrote %s", folder)
         self._last_write = {folder: rows.schema}
         return folder
@@ -130,8 +148,8 @@ class FolderTable(Table):
     def _load(self, folders: list[str]) -> DataFrame:
         """The newest folder says which columns there are, since rows that came before any run lack a run id."""
         newest = folders[-1]
-        schema = self._schema or self._last_write.get(newest) or self._spark.read.load(newest, self._format).schema
-        return self._spark.read.load(folders, self._format, schema)
+        schema = self._last_write.get(newest) or self._spark.read.parquet(newest).schema
+        return self._spark.read.schema(schema).parquet(*folders)
 
     def _folder_of_run(self, run_id: str) -> str | None:
         return next((f"{self._path}/{part}" for part in self._live_parts() if _label(part) == f"run-{run_id}"), None)
@@ -143,6 +161,75 @@ class FolderTable(Table):
         return parts[max(full, default=0) :]
 
 
+class Publication(Table):
+    """A table for outside readers, who find exactly its present files directly under one fixed path.
+
+    A new version is written to ``_versions/<name>`` beside that path and moved in once it is complete. The one that
+    it supersedes is moved there in turn. A job that stops between the two moves is completed by running it again.
+    """
+
+    is_cheap_to_reread = True
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        format: str = "parquet",
+        schema: StructType | str | None = None,
+        partition_by: Sequence[str] = (),
+    ):
+        self._spark = spark
+        self._folder = Folder(spark, path)
+        self._format = format
+        self._schema = schema
+        self._partition_by = list(partition_by)
+
+    @property
+    def address(self) -> str:
+        return self._folder.uri
+
+    def exists(self) -> bool:
+        return self._folder.exists()
+
+    def read(self) -> DataFrame:
+        return self._spark.read.load(self.address, self._format, self._schema)
+
+    def replace(self, rows: DataFrame) -> None:
+        parent, name = self.address.rsplit("/", 1)
+        version = f"{parent}/_versions/{name}/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+        rows.write.save(version, self._format, "errorifexists", self._partition_by or None)
+        if self.exists():
+            self._folder.move_to(f"{version}-superseded")
+        Folder(self._spark, version).move_to(self.address)
+        self._schema = self._schema or rows.schema
+        _log.info("Published %s", self.address)
+
+    def holds_run(self, run_id: str) -> bool:
+        return False
+
+    def _add_run(self, rows: DataFrame, run_id: str) -> None:
+        raise TypeError("A publication can only be replaced as a whole.")
+
+
+def _with_changes(rows: DataFrame, changes: DataFrame, kind: str | None, key: str | None) -> DataFrame:
+    """Apply successive folders of one kind, of which only the last that names a key counts for that key."""
+    if kind == _PATCH:
+        return apply_updates(rows, greatest_per_key(changes, key, [_VERSION]).drop(_VERSION), key)
+    if kind == _GROUPS:
+        last = changes.where(_IS_MARK).groupBy(key).agg(F.max(_VERSION).alias(_VERSION))
+        written_in = F.struct(key, _VERSION).alias("_written_in")
+        members = changes.where(F.isnull(_IS_MARK)).select("*", written_in)
+        current = lookup(members, last.select(written_in), "_written_in", "left_semi")
+        return replace_groups(rows, last.select(key), current.drop("_written_in", _VERSION, _IS_MARK))
+    return rows.unionByName(changes, allowMissingColumns=True)
+
+
+def _change(part: str) -> tuple[str | None, str | None]:
+    """The kind and the key of a folder of changes; none for a folder of plain rows."""
+    kind, _, key = _label(part).partition("-")
+    return (kind, key) if kind in (_PATCH, _GROUPS) else (None, None)
+
+
 def _number(part: str) -> int:
     return int(part.split("-", 1)[0])
 

@@ -2,18 +2,23 @@
 
 import re
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from contactweave.operators.updates import apply_updates, replace_keys
+from contactweave.operators.updates import apply_updates, replace_groups, replace_keys
 from contactweave.schema import RUN_ID
 from contactweave.scratch import materialise
 
+Narrowing = Callable[[DataFrame], DataFrame]
+
 
 class Source(ABC):
     """Something that can be read."""
 
+    is_cheap_to_reread = False
+
     @property
     @abstractmethod
     def address(self) -> str:
@@ -23,12 +28,17 @@ class Source(ABC):
     def read(self) -> DataFrame:
         """The present rows. Filters and the choice of columns reach the source."""
 
-    def fetch(self) -> DataFrame:
-        """The present rows, for work that goes over them several times.
+    def look_up(self) -> DataFrame:
+        """The present rows, for a filter that leaves few of them. Nothing is spent on planning a parallel read."""
+        return self.read()
+
+    def fetch(self, narrowed: Narrowing | None = None) -> DataFrame:
+        """The present rows, or what ``narrowed`` selects of them, for work that goes over them several times.
 
         A store is asked only once and its answer is kept, which also gives every pass the same rows.
         """
-        return materialise(self.read())
+        rows = narrowed(self.read()) if narrowed else self.read()
+        return rows if self.is_cheap_to_reread else materialise(rows)
 
     def stream(self, schema: str) -> DataFrame:
         """The rows as they arrive."""
@@ -67,6 +77,14 @@ class Table(Source):
         """Put the rows in place of the stored ones with their key, or add them. The key is unique on both sides."""
         self.replace(replace_keys(self.read(), rows, key))
 
+    def patch(self, updates: DataFrame, key: str) -> None:
+        """Like ``update``, for the many small updates of a stream: what is written follows the size of ``updates``."""
+        self.update(updates, key)
+
+    def replace_groups(self, keys: DataFrame, rows: DataFrame) -> None:
+        """Put ``rows`` in place of all stored rows that have one of the distinct ``keys``, a single column."""
+        self.replace(replace_groups(self.read(), keys, rows))
+
     @abstractmethod
     def holds_run(self, run_id: str) -> bool:
         """Whether the run has been appended."""

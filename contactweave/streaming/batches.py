@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from contactweave.functions.times import clock_time
 from contactweave.schema import RUN_ID
-from contactweave.scratch import scratch_scope
+from contactweave.scratch import materialise, scratch_scope
 from contactweave.sources.table import Table
 
 # With a value such as "5 minutes", streams keep running and look for new files that often.
@@ -58,10 +58,14 @@ def within(column: str, rows: DataFrame, time: str, margin: str = "0 seconds") -
 
 def add_counts(totals: Table, counts: DataFrame, run_id: str, key: str) -> None:
     """Add the other columns of ``counts`` to the totals per key, unless this run has been added already."""
-    if totals.exists():
-        stored = totals.read()
-        if not stored.where(F.col(RUN_ID) == run_id).isEmpty():
-            return
-        counts = counts.unionByName(stored.drop(RUN_ID))
-    sums = [F.expr(f"nvl(sum({name}), 0) as {name}") for name in counts.columns if name != key]
-    totals.replace(counts.groupBy(key).agg(*sums).withColumn(RUN_ID, F.lit(run_id)))
+
+    def summed(rows: DataFrame) -> DataFrame:
+        sums = [F.expr(f"nvl(sum({name}), 0) as {name}") for name in counts.columns if name != key]
+        return rows.groupBy(key).agg(*sums).withColumn(RUN_ID, F.lit(run_id))
+
+    if not totals.exists():
+        totals.replace(summed(counts))
+    elif (stored := totals.read()).where(F.col(RUN_ID) == run_id).isEmpty():
+        added = materialise(summed(counts))
+        earlier = stored.join(added, stored[key].eqNullSafe(added[key]), "left_semi")
+        totals.replace_groups(added.select(key), summed(added.unionByName(earlier)))

@@ -49,7 +49,7 @@ def stream_locations(catalog: Catalog, changes: str = CHANGES, target: str = TAR
 
     def write(batch: DataFrame, run_id: str) -> None:
         # Storing the batch reads it exactly once and to its end, which is what commits the stream's state.
-        table.update(materialise(batch), TARGET_NAME)
+        table.patch(materialise(batch), TARGET_NAME)
 
     return with_last_change_id(process_arrivals(newest, catalog.checkpoint_folder(target), write, table))
 
@@ -68,8 +68,7 @@ def stream_moves(catalog: Catalog, changes: str = CHANGES, output: str = "locati
             table.replace(moves(history.read()))
         elif not new.isEmpty():
             touched = new.select("doc_id").distinct()
-            untouched = lookup(table.read(), touched, "doc_id", "left_anti")
-            table.replace(moves(lookup(history.read(), touched, "doc_id", "left_semi")).unionByName(untouched))
+            table.replace_groups(touched, moves(lookup(history.read(), touched, "doc_id", "left_semi")))
 
     return process_arrivals(placed_changes(_feed(catalog, changes)), catalog.checkpoint_folder(output), write, table)
 

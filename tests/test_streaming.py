@@ -1,10 +1,13 @@
 """The streams end in the same tables whatever the order of arrival, the batch borders and the stops."""
 
 import random
+import shutil
 import time
 from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from contactweave.plans import streams_sql
@@ -27,6 +30,8 @@ STREAMS = [
     (contacts.stream_new_links, [MAPPING, BRIDGE], 2, streams_sql.STREAM_LINK_ARRIVALS),
 ]
 each_stream = pytest.mark.parametrize("job, streamed, writes, statement", STREAMS, ids=[s[0].__name__ for s in STREAMS])
+LATE_CHANGE = {"change_id": -5, "change_type": "insert", "doc_id": "new", "username": "ann"}
+LATE_CHANGE |= {"location": '[{"city":"A"}]', "changed_at": datetime(2026, 1, 1), "received_at": datetime(2026, 3, 1)}
 
 
 class Arrivals:
@@ -79,6 +84,25 @@ def test_the_output_exists_before_anything_arrives(spark, awkward_dir, tmp_path,
     assert output.columns == run_sql(awkward_dir, statement).column_names
 
 
+@pytest.mark.parametrize(
+    "job, streamed, row",
+    [
+        (changes.stream_locations, CHANGES, LATE_CHANGE),
+        (changes.stream_moves, CHANGES, LATE_CHANGE),
+        (contacts.stream_account_matches, MAPPING, {"id": -5, "account_id": 1, "enriched_contact_id": 1}),
+    ],
+)
+def test_a_batch_writes_only_what_it_changes(spark, data_dirs, tmp_path, job, streamed, row):
+    arrivals = Arrivals(spark, data_dirs["sample"], tmp_path, [streamed])
+    shutil.copy(f"{data_dirs['sample']}/{streamed}.parquet", tmp_path / streamed)
+    assert job(arrivals.catalog()).count() > 20
+    before = set(tmp_path.glob("work/*/*/*.parquet"))
+    write_rows(tmp_path / streamed / "one.parquet", streamed, [row])
+    job(arrivals.catalog())
+    written = set(tmp_path.glob("work/*/*/*.parquet")) - before
+    assert 1 <= sum(pq.read_metadata(file).num_rows for file in written) <= 2
+
+
 def test_with_an_interval_a_stream_keeps_running(spark, awkward_dir, tmp_path):
     session = spark.newSession()
     session.conf.set(INTERVAL_SETTING, "100 milliseconds")
