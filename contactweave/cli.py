@@ -35,6 +35,7 @@ JOBS = (
     profiling.find_frequent_keys,
     matching.count_matches,
     matching.publish_matches,
+    matching.match_collection,
     matching.match_profile_tables,
     enrichment.enrich_profile,
     enrichment.enrich_profiles,
@@ -49,9 +50,11 @@ JOBS = (
     merging.merge_profiles,
     merging.merge_changes,
     merging.clean_bridge,
+    merging.purge_unused,
     transfers.copy_table,
     transfers.compact_table,
     transfers.load_documents,
+    transfers.flatten_export,
     transfers.export_contacts,
     transfers.publish_by_country,
     training.score_reviews,
@@ -141,6 +144,7 @@ def build_parser() -> argparse.ArgumentParser:
     common.add_argument("--data-dir", help="a folder of <name>.parquet tables, which is only read")
     common.add_argument("--work-dir", help="where written tables are kept; without it, they vanish at the end")
     common.add_argument("--save-as", metavar="TABLE", help="store the result under this name")
+    common.add_argument("--snapshot", action="store_true", help="copy a report's sources first, to ask each only once")
     common.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many rows of the result to print")
 
     parser = argparse.ArgumentParser(prog="contactweave", description="Link contact tables with profile documents.")
@@ -199,4 +203,6 @@ def _argument(parameter: inspect.Parameter, options: argparse.Namespace, catalog
     if parameter.annotation is Catalog:
         return catalog
     value = getattr(options, parameter.name)
-    return catalog.fetch(value) if parameter.annotation is DataFrame else value
+    if parameter.annotation is not DataFrame:
+        return value
+    return catalog.fetch(value) if options.snapshot else catalog.read(value)

@@ -1,8 +1,8 @@
 """Strict reading of JSON lines.
 
 Spark's parser is lenient: it ignores whatever follows the first value, it puts null for a value that is
-broken inside, and once a value has been read as text, ``5`` and ``"5"`` look alike. These expressions close
-all three gaps.
+broken inside, it respells numbers and rare characters in a value that it reads as text, and after that
+``5`` and ``"5"`` look alike. These expressions close all four gaps.
 """
 
 from collections.abc import Callable
@@ -14,7 +14,16 @@ _BROKEN = "broken"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _BROKEN}
 _END_KEY = "end_of_line"
 _STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+)"'
+_TOKEN = _STRING_TOKEN + r'|[\[\]{},:]|[^\s"\[\]{},:]++'
 _STRING_MARK = "s"
+# How Spark spells a boolean or a number that it reads as text.
+_SPELT_SCALAR = r'^(true|false|-?[\d.]+(E-?\d+)?|"-?Infinity")$'
+# For each type that a field can be read as, the compact JSON values that have it.
+_TYPED_VALUE = {
+    "boolean": "^[tf]",
+    "double": r"^[-\d]",
+    "array<string>": rf"^\[(?:(?:{_STRING_TOKEN}|null),?+)*+\]$",
+}
 
 
 def parse_object(line: Column | str, fields: str) -> Column:
@@ -50,6 +59,48 @@ def member_kind(marked_value: Column | str) -> Column:
     )
 
 
+def written_members(line: Column | str) -> Column:
+    """The top-level members of a valid line for ``written_value``, cut from the line's own text.
+
+    Each string is replaced by its number among the line's tokens, so the keys that Spark then finds say where
+    the members begin.
+    """
+
+    def values(tokens: Column) -> Column:
+        def numbered(token: Column, number: Column) -> Column:
+            return F.when(token.startswith('"'), F.concat(F.lit('"'), number, F.lit('"'))).otherwise(token)
+
+        def between(starts: Column) -> Column:
+            ends = F.transform(starts, lambda _, member: F.coalesce(F.get(starts, member + 1), F.size(tokens)))
+            return F.zip_with(starts, ends, lambda key, end: F.array_join(F.slice(tokens, key + 3, end - key - 3), ""))
+
+        return _given(F.json_object_keys(F.array_join(F.transform(tokens, numbered), "")).cast("array<int>"), between)
+
+    cut = _given(F.regexp_extract_all(line, F.lit(_TOKEN), 0), values)
+    return F.struct(F.reverse(F.json_object_keys(line)).alias("keys"), F.reverse(cut).alias("values"))
+
+
+def written_value(members: Column, key: str) -> Column:
+    """The JSON text of the key's last value, without the white space outside its strings."""
+    return F.get(members["values"], (F.array_position(members["keys"], key) - 1).cast("int"))
+
+
+def may_be_respelt(text: Column, line: Column | str) -> Column:
+    """Whether a value that Spark has read as text may stand in the line in another form, and not as a string."""
+    return text.rlike(_SPELT_SCALAR) | text.substr(1, 1).isin("[", "{") & ~F.contains(line, text)
+
+
+def typed_value(written: Column, kind: str) -> Column:
+    """A ``written_value`` as a string, which any value can be, or as another type if it has that; else null."""
+
+    def parsed(value: Column) -> Column:
+        return F.get(F.from_json(F.concat(F.lit("["), value, F.lit("]")), f"array<{kind}>"), 0)
+
+    if kind == "string":
+        return _given(written, lambda value: F.when(value.rlike('^["n]'), parsed(value)).otherwise(value))
+    return _given(written, lambda value: F.when(value.rlike(_TYPED_VALUE[kind]), parsed(value)))
+
+
 def utc_time(text: Column | str) -> Column:
     """The clock time in a text like ``2026-01-31T23:59:59Z``; null for any other or impossible text."""
     clock = F.regexp_extract(text, r"\A(?!0000)(\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d)Z\z", 1)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from contactweave.jobs.profiling import report_tables
+from contactweave.jobs.profiling import report_tables, show_all
 from contactweave.operators.matching import pick_profile, update_records, update_records_of_one
 from contactweave.schema import DOCUMENTS, TARGET, TARGET_NAME
 from contactweave.sources.catalog import Catalog
@@ -17,12 +17,12 @@ def enrich_profile(
 ) -> DataFrame:
     """Show and write the update records of the one profile with this user name."""
     catalog.require_separate([target, documents], [output])
-    profiles = catalog.read(target)
+    profiles = catalog.source(target).look_up()
     report_tables({"picked_profile": pick_profile(profiles, user_name)})
     written = catalog.output(output)
     written.replace(update_records_of_one(profiles, catalog.read(documents), user_name))
     records = written.read()
-    records.show(truncate=False)
+    show_all(records)
     return records
 
 

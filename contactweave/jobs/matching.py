@@ -2,15 +2,18 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from contactweave.jobs.profiling import report_tables
+from contactweave.jobs.transfers import load_documents
 from contactweave.operators import chain
 from contactweave.operators.columns import prefix_columns
 from contactweave.operators.locations import located_documents
 from contactweave.operators.matching import match_on_id, match_profiles
-from contactweave.schema import ALT_PROFILES, BRIDGE, DOCUMENTS, MAPPING, PROFILES, TARGET
+from contactweave.schema import ALT_PROFILES, BRIDGE, CONTACT_ID, DOCUMENTS, MAPPING, PROFILE_ID, PROFILES, TARGET
 from contactweave.sources.catalog import Catalog
+from contactweave.sources.documents import JSON_LINES
 
 
 def count_matches(
@@ -22,16 +25,56 @@ def count_matches(
     documents: str = DOCUMENTS,
     preview_rows: int = 10,
 ) -> DataFrame:
-    """Report on the sources, show a few linked contacts and documents, and count the chain's matches."""
-    tables = {name: catalog.fetch(name) for name in (mapping, bridge, profiles)}
-    relational = tables[mapping], tables[bridge], tables[profiles]
-    located = located_documents(catalog.fetch(documents))
-    chain.require_chain_keys(*relational, located)
+    """Report on the sources, show a few linked contacts and documents, and count the chain's matches.
+
+    Only what the count needs is copied from a database or collection. Whole rows are asked for just for the previews.
+    """
+    tables = catalog.read_all([mapping, bridge, profiles, alt_profiles])
+    located = located_documents(catalog.read(documents))
+    chain.require_chain_keys(tables[mapping], tables[bridge], tables[profiles], located)
+    keys = (
+        catalog.fetch(mapping, lambda rows: rows.select("id", CONTACT_ID).dropna(subset=CONTACT_ID)),
+        catalog.fetch(bridge, chain.link_ends),
+        catalog.fetch(profiles, lambda rows: rows.select("id", "username")),
+    )
+    names = catalog.fetch(documents, lambda rows: rows.select("username", "location").where("location is not null"))
+
+    report_tables({**tables, "located_documents": located})
+    first = chain.first_linked_contacts(*keys, preview_rows).collect()
+
+    def previewed(column: str, prefix: str) -> Column:
+        return F.col(column).isin([row[prefix + column] for row in first])
 
-    report_tables({**tables, alt_profiles: catalog.read(alt_profiles), "located_documents": located})
-    chain.first_linked_contacts(*relational, preview_rows).show(preview_rows)
+    entries, links, people = (catalog.source(name).look_up() for name in (mapping, bridge, profiles))
+    chain.first_linked_contacts(
+        entries.where(previewed("id", chain.MAPPING_PREFIX)),
+        links.where(previewed(CONTACT_ID, chain.BRIDGE_PREFIX) & previewed(PROFILE_ID, chain.BRIDGE_PREFIX)),
+        people.where(previewed("id", chain.PROFILE_PREFIX)),
+        preview_rows,
+    ).show(preview_rows)
     prefix_columns(located, chain.DOCUMENT_PREFIX).show(preview_rows)
-    return chain.match_count(*relational, located)
+    return chain.match_count(*keys, names)
+
+
+def match_collection(
+    catalog: Catalog,
+    address: str,
+    format: str = JSON_LINES,
+    mapping: str = MAPPING,
+    bridge: str = BRIDGE,
+    profiles: str = PROFILES,
+    output: str = "collection_matches",
+    quarantine: str = "rejected_lines",
+) -> DataFrame:
+    """Publish the chain's matches with the collection at an address, with every column and field of all sources."""
+    catalog.require_separate([mapping, bridge, profiles], [output, quarantine])
+    documents = load_documents(catalog, address, format, quarantine, all_fields=True)
+    chain.require_chain_keys(*map(catalog.read, (mapping, bridge, profiles)), documents)
+    tables = {name: catalog.fetch(name) for name in (mapping, bridge, profiles)}
+    report_tables({**tables, "collection": documents})
+    published = catalog.output(output)
+    published.replace(chain.wide_matches(tables[mapping], tables[bridge], tables[profiles], documents))
+    return published.read()
 
 
 def publish_matches(

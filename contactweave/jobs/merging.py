@@ -1,10 +1,23 @@
-"""Keeping the stored sources in order: merging newer rows in, and taking faulty ones out."""
+"""Keeping the stored sources in order: merging newer rows in, and taking faulty and unused ones out."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from contactweave.operators import updates
+from contactweave.operators.columns import union_all
+from contactweave.operators.retention import STAYS, mark_staying
 from contactweave.operators.upkeep import check_links
-from contactweave.schema import ALT_PROFILES, BRIDGE, CHANGES, DOCUMENTS, PROFILES
+from contactweave.schema import (
+    ALT_PROFILES,
+    BRIDGE,
+    CHANGES,
+    CONTACT_ID,
+    DOCUMENTS,
+    MAPPING,
+    PROFILE_ID,
+    PROFILES,
+    TARGET,
+)
 from contactweave.scratch import materialise
 from contactweave.sources.catalog import Catalog
 
@@ -46,3 +59,39 @@ def clean_bridge(
     cleaned = catalog.output(output)
     cleaned.replace(links.where("fault is null or fault = 'repeated'").drop("row_count", "fault"))
     return cleaned.read()
+
+
+def purge_unused(
+    catalog: Catalog,
+    cut_off: str,
+    mapping: str = MAPPING,
+    bridge: str = BRIDGE,
+    profiles: str = PROFILES,
+    target: str = TARGET,
+    documents: str = DOCUMENTS,
+    archive: str = "archived",
+) -> DataFrame:
+    """Move the links, profiles and documents from before the cut-off that nothing in use leads to into an archive.
+
+    Each table has its own, ``<archive>_<table>``, with all its columns. Rows are archived before they are deleted,
+    under a run id that is a digest of them, so a restart archives none twice. Returns a list of all archived rows.
+    """
+    purged = [bridge, profiles, documents]
+    catalog.require_separate([mapping, target], [*purged, *[f"{archive}_{name}" for name in purged]])
+    marked = mark_staying(*map(catalog.read, [mapping, bridge, profiles, target, documents]), cut_off)
+    for name, rows in zip(purged, marked):
+        removed = rows.where(~F.col(STAYS)).drop(STAYS)
+        count, digest = removed.agg(F.count("*"), F.sum(F.xxhash64("*").cast("decimal(38, 0)"))).first()
+        archived = catalog.output(f"{archive}_{name}")
+        if count or not archived.exists():
+            archived.append(removed, f"purge-{count}-{digest or 0}")
+        if count:
+            catalog.output(name).replace(rows.where(STAYS).drop(STAYS))
+
+    def listed(name: str, *values: str) -> DataFrame:
+        rows = catalog.read(f"{archive}_{name}").select(F.lit(name), *map(F.expr, values))
+        return rows.toDF("source", CONTACT_ID, PROFILE_ID, "doc_id", "saved_at")
+
+    links = listed(bridge, CONTACT_ID, PROFILE_ID, "null", "linked_at")
+    people = listed(profiles, "null", "id", "null", "updated_at")
+    return union_all([links, people, listed(documents, "null", "null", "doc_id", "updated_at")])

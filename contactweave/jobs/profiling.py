@@ -40,6 +40,13 @@ def report_tables(tables: Mapping[str, DataFrame]) -> None:
     describe_tables(tables).show(len(tables), truncate=False)
 
 
+def show_all(rows: DataFrame) -> None:
+    """Print every row in full, fetching one partition at a time."""
+    print(*rows.columns, sep=" | ")
+    for row in rows.toLocalIterator():
+        print(*["NULL" if value is None else value for value in row], sep=" | ")
+
+
 def profile_sources(catalog: Catalog, sources: Sequence[str] = SOURCES, documents: str = DOCUMENTS) -> DataFrame:
     """Count the rows and list the columns of each source, and of the documents that have a location."""
     tables = catalog.read_all(sources)

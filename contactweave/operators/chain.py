@@ -18,13 +18,12 @@ from contactweave.operators.grouping import total
 from contactweave.operators.locations import located_documents, with_name_key
 from contactweave.operators.skew import lookup, pair_up, sample
 from contactweave.schema import CONTACT_ID, NAME_KEY, PROFILE_ID
-from contactweave.scratch import is_small, materialise, reusable
+from contactweave.scratch import reusable
 
 # The prefix under which each source's columns appear in a matched row.
 MAPPING_PREFIX, BRIDGE_PREFIX, PROFILE_PREFIX, DOCUMENT_PREFIX = "becm_", "ecsp_", "sp_", "mongo_"
 
 _PREVIEW_ORDER = (MAPPING_PREFIX + "id", PROFILE_PREFIX + "id")
-_ENTRIES_PER_PREVIEW_ROW = 20
 
 # The funnel's stages, each with the column of contact_paths that counts the paths that get that far.
 _STAGES = {
@@ -53,17 +52,20 @@ def linked_contacts(mapping: DataFrame, bridge: DataFrame, profiles: DataFrame)
 def first_linked_contacts(mapping: DataFrame, bridge: DataFrame, profiles: DataFrame, rows: int = 10) -> DataFrame:
     """The first rows of ``linked_contacts`` by entry id and profile id, without building the others.
 
-    The earliest entries of a large table nearly always fill the preview, which then needs only their links.
-    If they do not, all entries are searched.
+    Each entry with a link gives at least one row, so no more than ``rows`` entries are joined.
     """
-    if not is_small(mapping):
-        enriched = mapping.where(F.isnotnull(CONTACT_ID))
-        earliest = materialise(enriched.orderBy("id").limit(_ENTRIES_PER_PREVIEW_ROW * rows))
-        their_links = bridge.join(F.broadcast(earliest), bridge[CONTACT_ID] == earliest[CONTACT_ID], "left_semi")
-        preview = materialise(_first_linked(earliest, reusable(their_links), profiles, rows))
-        if preview.count() == rows:
-            return preview.orderBy(*_PREVIEW_ORDER).limit(rows)
-    return _first_linked(mapping, bridge, profiles, rows)
+    links = reusable(_links_with_profiles(bridge, profiles))
+    entries = _prefixed(mapping, MAPPING_PREFIX, {CONTACT_ID: CONTACT_ID})
+    linked = lookup(entries, links.select(CONTACT_ID).distinct(), CONTACT_ID, "left_semi")
+    first = F.broadcast(linked.orderBy(MAPPING_PREFIX + "id").limit(rows))
+    return first.join(links, CONTACT_ID).drop(CONTACT_ID).orderBy(*_PREVIEW_ORDER).limit(rows)
+
+
+def wide_matches(mapping: DataFrame, bridge: DataFrame, profiles: DataFrame, documents: DataFrame) -> DataFrame:
+    """The paths of ``match_rows``, with every column of the four sources under its source's prefix."""
+    linked = with_name_key(reusable(linked_contacts(mapping, bridge, profiles)), PROFILE_PREFIX + "username")
+    located = prefix_columns(located_documents(documents), DOCUMENT_PREFIX)
+    return pair_up(linked, with_name_key(located, DOCUMENT_PREFIX + "username"), NAME_KEY).drop(NAME_KEY)
 
 
 def match_rows(mapping: DataFrame, bridge: DataFrame, profiles: DataFrame, documents: DataFrame) -> DataFrame:
@@ -219,15 +221,6 @@ def _prefixed(rows: DataFrame, prefix: str, keys: Mapping[str, str]) -> DataFram
     return prefix_columns(rows, prefix).withColumns({key: F.col(prefix + column) for key, column in keys.items()})
 
 
-def _first_linked(mapping: DataFrame, bridge: DataFrame, profiles: DataFrame, rows: int) -> DataFrame:
-    """Each entry with a link gives at least one row, so no more than ``rows`` entries are joined."""
-    links = reusable(_links_with_profiles(bridge, profiles))
-    entries = _prefixed(mapping, MAPPING_PREFIX, {CONTACT_ID: CONTACT_ID})
-    linked = lookup(entries, links.select(CONTACT_ID).distinct(), CONTACT_ID, "left_semi")
-    first = F.broadcast(linked.orderBy(MAPPING_PREFIX + "id").limit(rows))
-    return first.join(links, CONTACT_ID).drop(CONTACT_ID).orderBy(*_PREVIEW_ORDER).limit(rows)
-
-
 def _links_with_profiles(bridge: DataFrame, profiles: DataFrame) -> DataFrame:
     links = _prefixed(bridge, BRIDGE_PREFIX, {CONTACT_ID: CONTACT_ID, PROFILE_ID: PROFILE_ID})
     return lookup(links, _prefixed(profiles, PROFILE_PREFIX, {PROFILE_ID: "id"}), PROFILE_ID, "inner").drop(PROFILE_ID)

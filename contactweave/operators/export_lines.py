@@ -1,17 +1,25 @@
 """Turning the lines of a JSON-lines export into documents, and saying what is wrong with the rest."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from contactweave.functions.json_lines import (
     mark_strings,
+    may_be_respelt,
     member_kind,
     member_name,
     parse_members,
     parse_object,
+    typed_value,
     utc_time,
+    written_members,
+    written_value,
 )
+from contactweave.operators import kernels
 from contactweave.operators.columns import with_costly_column
+from contactweave.operators.grouping import greatest_per_key
 
 # The document store's field behind each column of a document.
 STORE_FIELDS = {
@@ -25,32 +33,53 @@ STORE_FIELDS = {
     "summary": "summary",
     "updated_at": "updatedAt",
 }
+# The further fields that the store is known to have. Any others are read as text.
+FIELD_TYPES = {
+    "followers": "string",
+    "fetch": "string",
+    "skills": "array<string>",
+    "verified": "boolean",
+    "rating": "double",
+}
 
-_LINE_SCHEMA = ", ".join(f"{field} {'variant' if field == '_id' else 'string'}" for field in STORE_FIELDS.values())
+_LINE_SCHEMA = ", ".join(f"{field} string" for field in STORE_FIELDS.values())
 _REASON = r"""case
     when _parsed is null then if(raw_line rlike '\\S', 'not_an_object', 'blank')
-    when _parsed._id is null or is_variant_null(_parsed._id) then 'missing_id'
-    when schema_of_variant(_parsed._id) != 'STRING' then 'id_not_text'
+    when _parsed._id is null then 'missing_id'
+    when _id_as_written is not null then 'id_not_text'
 end"""
 _MERGED_KIND = "case when kinds = 'double,long' then 'double' when kinds rlike '^[a-z]+$' then kinds else 'string' end"
 
 
-def check_lines(lines: DataFrame) -> DataFrame:
+def check_lines(lines: DataFrame, other_fields: Sequence[str] = ()) -> DataFrame:
     """Add to each ``raw_line`` its document's columns, or the ``reason`` why it is not a document.
 
     A document is one complete JSON object with a string ``_id``. Values that are not strings are kept as
-    their JSON text, so a location reads the same whether it was exported as an array or as text.
-    ``raw_line`` is kept for rejected lines only.
+    the line spells them, so a location reads the same whether it was exported as an array or as text.
+    ``raw_line`` is kept for rejected lines only. Any ``other_fields`` come in a struct of that name, by position.
     """
-    columns = {column: F.col(f"_parsed.{field}") for column, field in STORE_FIELDS.items()}
-    columns["doc_id"] = columns["doc_id"].cast("string")
-    columns["id"] = columns["id"].try_cast("bigint")
-    columns["updated_at"] = utc_time(columns["updated_at"])
+    parsed, written = F.col("_parsed"), F.col("_written")
+    texts = F.array(*[parsed[field] for field in STORE_FIELDS.values() if field != "id"])
+    is_unsure = F.exists(texts, lambda text: may_be_respelt(text, "raw_line")) | parsed["_id"].rlike(r"^[\[{]")
+    members = F.when(parsed.isNotNull() if other_fields else is_unsure, written_members("raw_line"))
+
+    def unless_string(field: str) -> Column:
+        value = written_value(written, field)
+        return F.when(~value.substr(1, 1).isin('"', "n"), value)
+
+    columns = {column: F.coalesce(unless_string(field), parsed[field]) for column, field in STORE_FIELDS.items()}
+    columns["id"] = parsed["id"].try_cast("bigint")
+    columns["updated_at"] = utc_time(parsed["updatedAt"])
+    if other_fields:
+        values = [typed_value(written_value(written, key), FIELD_TYPES.get(key, "string")) for key in other_fields]
+        columns["other_fields"] = F.struct(*values)
+    read = with_costly_column(lines, "_parsed", parse_object("raw_line", _LINE_SCHEMA))
     return (
-        with_costly_column(lines, "_parsed", parse_object("raw_line", _LINE_SCHEMA))
+        with_costly_column(read, "_written", members)
+        .withColumn("_id_as_written", unless_string("_id"))
         .withColumns({**columns, "reason": F.expr(_REASON)})
         .withColumn("raw_line", F.expr("if(reason is null, null, raw_line)"))
-        .drop("_parsed")
+        .drop("_parsed", "_written", "_id_as_written")
     )
 
 
@@ -61,7 +90,7 @@ def accepted(checked: DataFrame) -> DataFrame:
 
 def rejected(checked: DataFrame) -> DataFrame:
     """The lines among the result of ``check_lines`` that are not documents, with their reasons."""
-    return checked.where("reason is not null").drop(*STORE_FIELDS)
+    return checked.where("reason is not null").drop(*STORE_FIELDS, "other_fields")
 
 
 def line_outcomes(checked: DataFrame) -> DataFrame:
@@ -69,6 +98,16 @@ def line_outcomes(checked: DataFrame) -> DataFrame:
     return checked.groupBy(F.expr("nvl(reason, 'accepted') as outcome")).agg(F.count("*").alias("line_count"))
 
 
+def document_leaves(documents: DataFrame) -> DataFrame:
+    """One row per leaf, at any depth, of the newest ``line`` of each ``doc_id``: its ``path``, ``kind`` and ``value``.
+
+    A path is a JSON Pointer. Numbers keep their spelling, and empty arrays and objects are leaves without a value.
+    """
+    order = ["updated_at", "line_id"]
+    newest = greatest_per_key(documents.select("doc_id", "line", *order), "doc_id", order).select("doc_id", "line")
+    return newest.mapInArrow(kernels.json_leaves, "doc_id string, path string, kind string, value string")
+
+
 def discover_fields(export: DataFrame) -> DataFrame:
     """Each top-level field in the export: how often it occurs, its kinds of value, and a kind that fits all.
 

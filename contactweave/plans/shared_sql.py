@@ -82,7 +82,7 @@ EXPORTED_OBJECTS = """(
     SELECT * FROM (SELECT line_id, CASE WHEN json_valid(raw_line) THEN raw_line END AS line FROM document_export)
     WHERE json_type(line) = 'OBJECT')"""
 EXPORTED_DOCUMENTS = rf"""(
-    SELECT line_id, line ->> '$._id' AS doc_id, line ->> '$.userName' AS username,
+    SELECT line_id, line, line ->> '$._id' AS doc_id, line ->> '$.userName' AS username,
            line ->> '$.fullName' AS full_name, line ->> '$.location' AS location,
            CASE WHEN regexp_full_match(line ->> '$.updatedAt', '\d{{4}}-\d\d-\d\dT\d\d:\d\d:\d\dZ')
                 THEN try_strptime(line ->> '$.updatedAt', '%Y-%m-%dT%H:%M:%SZ') END AS updated_at

@@ -1,6 +1,6 @@
 """The results of the queries in ``transfers``, stated in SQL for DuckDB."""
 
-from contactweave.plans.shared_sql import ENTRIES, EXPORTED_DOCUMENTS
+from contactweave.plans.shared_sql import ENTRIES, EXPORTED_DOCUMENTS, LINKED, lower
 
 COPY_RELATIONAL_TABLE = "SELECT * FROM contact_profile_alt"
 
@@ -8,6 +8,20 @@ READ_KEYLESS_TABLE = "SELECT * FROM update_staging"
 
 READ_DOCUMENT_EXPORT = f"SELECT doc_id, username, full_name, location, updated_at FROM {EXPORTED_DOCUMENTS}"
 
+MATCH_EXPORT_TO_CONTACTS = f"""
+SELECT m.id AS becm_id, m.account_id AS becm_account_id, p.id AS sp_id, p.username AS sp_username,
+       d.doc_id AS mongo_doc_id, d.username AS mongo_username, d.location AS mongo_location,
+       d.updated_at AS mongo_updated_at, starts_with(d.location, '[') AS mongo_location_is_array,
+       line ->> '$.followers' AS mongo_followers, line ->> '$.fetch' AS mongo_fetch,
+       CASE WHEN json_type(line, '$.skills') = 'ARRAY'
+             AND list_has_all(['VARCHAR', 'NULL'], json_type(line, '$.skills[*]'))
+            THEN line ->> '$.skills[*]' END AS mongo_skills,
+       CASE WHEN json_type(line, '$.verified') = 'BOOLEAN' THEN (line ->> '$.verified') = 'true' END AS mongo_verified,
+       CASE WHEN json_type(line, '$.rating') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+            THEN CAST(line ->> '$.rating' AS DOUBLE) END AS mongo_rating
+FROM {LINKED} JOIN {EXPORTED_DOCUMENTS} d ON {lower("d.username")} = p.name_key
+WHERE d.location IS NOT NULL"""
+
 EXPORT_CONTACT_DOCUMENTS = """
 WITH contacts AS (
     SELECT enriched_contact_id, count(*) AS mapping_count, count(DISTINCT account_id) AS account_count

@@ -77,3 +77,8 @@ def apply_document_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_bridge_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bridge without its null, dangling and repeated links, which go to a quarantine."""
     return merging.clean_bridge(Catalog(spark, data_dir))
+
+
+def purge_unused_records(spark: SparkSession, data_dir: str, cut_off: str = "2025-07-01 00:00:00") -> DataFrame:
+    """The old links, profiles and documents that a purge moves to the archive, as read back from there."""
+    return merging.purge_unused(Catalog(spark, data_dir), cut_off)

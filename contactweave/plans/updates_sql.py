@@ -3,10 +3,12 @@
 from contactweave.plans.shared_sql import (
     CURRENT_BY_KEY,
     CURRENT_BY_NAME,
+    DOCUMENTS,
     ENTRIES,
     EXPORTED_DOCUMENTS,
     FIELDS,
     NEWEST_FIRST,
+    PROFILES,
     TARGET,
     entries_of,
     first_per,
@@ -92,3 +94,20 @@ SELECT doc_id, username, location, updated_at, NULL FROM contact_documents ANTI
 CLEAN_BRIDGE_LINKS = """
 SELECT enriched_contact_id, social_profile_id, min(linked_at) AS linked_at FROM contact_profile_bridge
 WHERE enriched_contact_id IS NOT NULL AND social_profile_id IN (SELECT id FROM social_profile) GROUP BY ALL"""
+
+PURGE_UNUSED_RECORDS = f"""
+WITH links AS (
+    SELECT *, (linked_at < TIMESTAMP '2025-07-01') IS NOT TRUE
+              OR (enriched_contact_id IN (SELECT enriched_contact_id FROM contact_mapping)) IS TRUE AS stays
+    FROM contact_profile_bridge
+), people AS (
+    SELECT *, (updated_at < TIMESTAMP '2025-07-01') IS NOT TRUE
+              OR (id IN (SELECT social_profile_id FROM links WHERE stays)) IS TRUE AS stays
+    FROM {PROFILES}
+), names AS (SELECT name_key FROM people WHERE stays UNION SELECT name_key FROM {TARGET})
+SELECT 'contact_profile_bridge' AS source, enriched_contact_id, social_profile_id, NULL AS doc_id, linked_at AS saved_at
+FROM links WHERE NOT stays
+UNION ALL SELECT 'social_profile', NULL, id, NULL, updated_at FROM people WHERE NOT stays
+UNION ALL SELECT 'contact_documents', NULL, NULL, doc_id, updated_at FROM {DOCUMENTS}
+WHERE updated_at < TIMESTAMP '2025-07-01' AND (id IN (SELECT id FROM contact_mapping)) IS NOT TRUE
+  AND (name_key IN (SELECT name_key FROM names)) IS NOT TRUE"""

@@ -1,15 +1,19 @@
 """The document collection, from a document store's Spark connector or from JSON-lines files."""
 
 from collections.abc import Mapping
+from functools import cached_property
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from contactweave.folders import Folder
-from contactweave.operators.export_lines import STORE_FIELDS, accepted, check_lines
+from contactweave.operators.columns import named
+from contactweave.operators.export_lines import FIELD_TYPES, STORE_FIELDS, accepted, check_lines
 from contactweave.sources.table import Source
 
 JSON_LINES = "json"
+MAX_FIELDS = 1000
 
 _STORE_TYPES = {"id": "bigint", "updatedAt": "timestamp"}
 _STORE_SCHEMA = ", ".join(f"{field} {_STORE_TYPES.get(field, 'string')}" for field in STORE_FIELDS.values())
@@ -25,7 +29,8 @@ class Collection(Source):
     For ``mongodb``, the address is the connection URI and the options name database and collection.
 
     The schema is declared, with ``location`` as text, because an inferred one depends on the documents
-    that happen to be sampled. ``infer_schema`` is for looking at all the fields that a collection has.
+    that happen to be sampled. With ``all_fields``, the collection's other fields follow under their own names.
+    For JSON lines they are found in a pass over all documents, so none is missed for being rare.
     """
 
     def __init__(
@@ -34,12 +39,12 @@ class Collection(Source):
         format: str,
         address: str,
         options: Mapping[str, str] | None = None,
-        infer_schema: bool = False,
+        all_fields: bool = False,
     ):
         self._spark = spark
         self._format = format
         self._options = {_ADDRESS_OPTIONS.get(format, "path"): address, **(options or {})}
-        self._infer_schema = infer_schema
+        self._all_fields = all_fields
 
     @property
     def address(self) -> str:
@@ -48,18 +53,16 @@ class Collection(Source):
         return f"{self._format}:{self._options.get('database')}/{self._options.get('collection')}"
 
     def read(self) -> DataFrame:
-        if not self._infer_schema:
-            return accepted(self.check()).select(*STORE_FIELDS)
-        documents = self._reader().load().withColumnsRenamed(_COLUMN_NAMES)
-        is_nested = dict(documents.dtypes).get("location", "").startswith(("array", "struct"))
-        return documents.withColumn("location", F.to_json("location")) if is_nested else documents
+        return self.documents(self.check())
 
     def check(self) -> DataFrame:
         """Everything in the source, as ``check_lines`` gives it: documents, and lines that are none."""
+        others = self._other_fields
         if self._format == JSON_LINES:
-            lines = self._reader().format("text").option("lineSep", "\n").load()
-            return check_lines(lines.selectExpr("_metadata.file_name", "value as raw_line"))
-        documents = self._reader().schema(_STORE_SCHEMA).load().withColumnsRenamed(_COLUMN_NAMES)
+            return check_lines(self._lines(), others.names)
+        stored = self._reader().schema(StructType([*StructType.fromDDL(_STORE_SCHEMA), *others])).load()
+        further = [F.struct(*map(named, others.names)).alias("other_fields")] if others else []
+        documents = stored.select(*[F.col(field).alias(column) for column, field in STORE_FIELDS.items()], *further)
         return documents.withColumns(
             {
                 "updated_at": F.expr(_UTC_CLOCK_TIME),
@@ -68,6 +71,33 @@ class Collection(Source):
             }
         )
 
+    def documents(self, checked: DataFrame) -> DataFrame:
+        """The documents among the result of ``check``. A field whose name is taken in any case gets a ``_`` added."""
+        names = list(STORE_FIELDS)
+        taken = {*names, *FIELD_TYPES, "location_is_array", ""}
+        for name in self._other_fields.names:
+            while name.lower() in taken and name not in FIELD_TYPES:
+                name += "_"
+            names.append(name)
+            taken.add(name.lower())
+        return accepted(checked).select(*STORE_FIELDS, *["other_fields.*"] if self._other_fields else []).toDF(*names)
+
+    @cached_property
+    def _other_fields(self) -> StructType:
+        if not self._all_fields:
+            return StructType()
+        if self._format != JSON_LINES:
+            return StructType([field for field in self._reader().load().schema if field.name not in _COLUMN_NAMES])
+        lines = accepted(check_lines(self._lines().withColumn("line", F.col("raw_line"))))
+        keys = lines.select(F.explode(F.json_object_keys("line"))).distinct().limit(MAX_FIELDS + 1).collect()
+        if len(keys) > MAX_FIELDS:
+            raise ValueError(f"The collection has over {MAX_FIELDS} fields, too many for columns; flatten it instead.")
+        return StructType([StructField(key, StringType()) for (key,) in sorted(keys) if key not in _COLUMN_NAMES])
+
+    def _lines(self) -> DataFrame:
+        lines = self._reader().format("text").option("lineSep", "\n").load()
+        return lines.selectExpr("_metadata.file_name", "value as raw_line")
+
     def _reader(self) -> DataFrameReader:
         return self._spark.read.format(self._format).options(**self._options)
 

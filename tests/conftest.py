@@ -38,7 +38,7 @@ def empty_dir(tmp_path_factory) -> str:
 
 @pytest.fixture(scope="session")
 def data_dirs(awkward_dir, empty_dir) -> dict[str, str]:
-    root = os.environ["TEST_DATA_DIR"]
+    root = os.environ.get("TEST_DATA_DIR") or pytest.fail("Set TEST_DATA_DIR to the folder with sf0.01 and sf0.1.")
     return {"sample": f"{root}/sf0.01", "larger": f"{root}/sf0.1", "awkward": awkward_dir, "empty": empty_dir}
 
 

@@ -8,7 +8,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from contactweave.folders import Folder
 from contactweave.operators import skew
 from contactweave.sources.files import FolderTable
 
@@ -84,7 +86,7 @@ def assert_rows(actual: DataFrame, expected: list[tuple]) -> None:
 
 def assert_matches_sql(actual: DataFrame, data_dir: str | Path, statement: str) -> None:
     expected = run_sql(data_dir, statement)
-    assert actual.columns == expected.column_names
+    assert actual.schema.simpleString() == from_arrow_schema(expected.schema, prefer_timestamp_ntz=True).simpleString()
     found, wanted = bag(actual), bag(expected)
     assert found == wanted, f"surplus: {list(found - wanted)[:3]}, missing: {list(wanted - found)[:3]}"
 
@@ -120,7 +122,7 @@ class Stopped(Exception):
 @contextmanager
 def stopped_in_write(number: int, completed: bool):
     """Expect the job to stop in its n-th write to a table, just before or just after that write completes."""
-    write, calls = FolderTable._write, []
+    write, move, calls = FolderTable._write, Folder.move_to, []
 
     def stopping_write(table, rows, label):
         folder = write(table, rows, label)
@@ -131,8 +133,14 @@ def stopped_in_write(number: int, completed: bool):
             Path(folder.removeprefix("file:"), "_SUCCESS").unlink()
         raise Stopped("stopped for the test")
 
+    def stopping_move(folder, path):
+        if completed:
+            move(folder, path)
+        raise Stopped("stopped for the test")
+
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
         patch.setattr(FolderTable, "_write", stopping_write)
+        patch.setattr(Folder, "move_to", stopping_move)
         yield
 
 

@@ -27,6 +27,8 @@ REJECTED = {
     '{"_id":null}': "missing_id",
     '{"_ID":"a"}': "missing_id",
     '{"_id":5}': "id_not_text",
+    '{"_id":true}': "id_not_text",
+    '{"_id":1e999}': "id_not_text",
     '{"_id":"a","_id":5}': "id_not_text",
     '{"_id":{"$oid":"a"}}': "id_not_text",
 }
@@ -76,6 +78,14 @@ def test_values_become_text(spark):
     )
 
 
+def test_a_value_reads_as_it_is_written_whether_or_not_it_is_stored_as_text(spark):
+    values = ['[{"default":"📍 X"}]', '[{"lat":0.0001}]', '{"a":[1.50,1e2,-0],"b\\"":{}}', "1.50", "1E999", "true"]
+    texts = [f'{{"location":1,"_id":"a","location": {form} ,"z":[]}}' for v in values for form in (v, json.dumps(v))]
+    texts.append('{"_id":{"x":1,"x":2},"_id":"e","location":[ 0.10 , " a " ]}')
+    expected = [("a", value) for value in values] * 2 + [("e", '[0.10," a "]')]
+    assert_rows(accepted(check_lines(lines(spark, texts))).select("doc_id", "location"), expected)
+
+
 def test_only_real_times_in_the_one_format_count(spark):
     good = {
         "2025-03-09T02:30:00Z": datetime(2025, 3, 9, 2, 30),

@@ -4,12 +4,12 @@ from pathlib import Path
 
 import pytest
 
-from contactweave.jobs.transfers import compact_table
+from contactweave.jobs.transfers import compact_table, export_contacts, publish_by_country
 from contactweave.scratch import is_small, materialise, new_scratch_folder, scratch_scope
 from contactweave.sources.catalog import Catalog
 from contactweave.sources.documents import Collection
 from contactweave.sources.files import FileSource, FolderTable
-from tests.helpers import assert_rows
+from tests.helpers import assert_rows, stopped_in_write
 
 
 def test_a_table_can_be_replaced_by_a_function_of_itself(spark, tmp_path):
@@ -67,6 +67,34 @@ def test_only_versions_of_the_same_run_are_cleared_away(spark, tmp_path):
     assert left == ["000001-full", "000004-full", "000005-full", "notes.txt"]
 
 
+def test_changes_are_applied_in_order_and_survive_compaction(spark, tmp_path):
+    def rows(*values):
+        return spark.createDataFrame(values, "key int, value string")
+
+    catalog = Catalog(spark, work_dir=str(tmp_path))
+    table = catalog.output("things")
+    table.replace(rows((1, "old"), (1, "old"), (2, "old"), (3, "old"), (None, "old")))
+    table.patch(rows((1, "first"), (2, "first")), "key")
+    table.patch(rows((1, None)), "key")
+    table.replace_groups(rows((2, ""), (3, ""), (None, "")).select("key"), rows((2, "a"), (3, "b"), (None, "c")))
+    table.replace_groups(rows((3, "")).select("key"), rows())
+    expected = [(1, None), (1, None), (2, "a"), (None, "c")]
+    assert_rows(FolderTable(spark, tmp_path / "things").read(), expected)
+    assert_rows(compact_table(catalog, "things"), expected)
+    assert len(table.current_folders()) == 1
+
+
+def test_a_plain_reader_finds_only_the_last_publication(spark, restart, tmp_path):
+    publish_by_country(restart())
+    with stopped_in_write(1, completed=True):
+        publish_by_country(restart())
+    for _ in range(3):
+        contacts, countries = export_contacts(restart()).count(), publish_by_country(restart()).collect()
+    assert spark.read.json(f"{tmp_path}/work/contact_collection").count() == contacts > 0
+    entries = spark.read.parquet(f"{tmp_path}/work/locations_by_country").select("doc_id", "entry_index")
+    assert entries.count() == entries.distinct().count() == sum(row.entry_count for row in countries)
+
+
 def test_a_path_may_be_a_pattern(spark, tmp_path):
     for name in ("day-1", "day-2", "other"):
         spark.range(1).write.parquet(f"{tmp_path}/{name}")
@@ -124,5 +152,7 @@ def test_a_collection_reads_alike_from_json_lines_and_from_a_connector(spark, tm
     assert_rows(Collection(spark, "json", f"{tmp_path}/lines.jsonl").read(), expected)
     assert_rows(Collection(spark, "orc", f"{tmp_path}/store").read(), expected)
 
-    inferred = Collection(spark, "json", f"{tmp_path}/lines.jsonl", infer_schema=True).read()
-    assert_rows(inferred.select("doc_id", "location", "skills"), [("a", '[{"city":"A"}]', ("x",)), (None, None, None)])
+    complete = Collection(spark, "json", f"{tmp_path}/lines.jsonl", all_fields=True).read()
+    assert_rows(complete, [(*expected[0], ("x",))])
+    as_stored.selectExpr("*", "array('x') as skills").write.orc(f"{tmp_path}/wider")
+    assert_rows(Collection(spark, "orc", f"{tmp_path}/wider", all_fields=True).read(), [(*expected[0], ("x",))])

@@ -1,5 +1,6 @@
 """What the batch jobs do beyond their result: reports, refusals, quarantines and restarts."""
 
+import json
 from functools import partial
 from pathlib import Path
 
@@ -7,9 +8,10 @@ import pytest
 
 from contactweave.jobs import enrichment, matching, merging, profiling, sync, transfers, undo
 from contactweave.schema import BRIDGE, DOCUMENTS, EXPORT, PROFILES, STAGING, TARGET
+from contactweave.sources import table
 from contactweave.sources.catalog import Catalog
-from contactweave.sources.documents import write_json_lines
-from tests.helpers import bag, stopped_in_write
+from contactweave.sources.documents import Collection, write_json_lines
+from tests.helpers import bag, stopped_in_write, write_tables
 
 sync_recent = partial(sync.sync_recent_documents, since="2025-10-01 00:00:00")
 
@@ -80,6 +82,29 @@ def test_counting_matches_reports_on_the_sources_first(restart, capsys):
         assert name in printed
 
 
+def test_counting_matches_copies_only_keys_from_a_collection_and_only_once_they_are_valid(
+    spark, awkward_dir, tmp_path, monkeypatch
+):
+    copied = []
+    monkeypatch.setattr(table, "materialise", lambda rows: copied.append(rows.columns) or rows)
+    write_json_lines(Catalog(spark, awkward_dir).read(EXPORT), f"{tmp_path}/lines")
+    catalog = Catalog(spark, awkward_dir, tables={DOCUMENTS: Collection(spark, "json", f"{tmp_path}/lines")})
+    with pytest.raises(ValueError, match="missing"):
+        matching.count_matches(catalog, bridge=TARGET)
+    assert not copied
+    matching.count_matches(catalog)
+    assert copied == [["username", "location"]]
+
+
+def test_all_of_one_profiles_entries_are_shown(spark, tmp_path, capsys):
+    cities = [f"a city with a long name, number {number}." for number in range(50)]
+    page = {"doc_id": "a", "username": "ann", "location": json.dumps([{"city": city} for city in cities])}
+    data_dir = write_tables(tmp_path, {DOCUMENTS: [page], TARGET: [{"id": 1, "social_profile_user_name": "ann"}]})
+    enrichment.enrich_profile(Catalog(spark, data_dir), "ann")
+    printed = capsys.readouterr().out
+    assert all(city in printed for city in cities)
+
+
 def test_one_profile_without_a_row_or_without_entries(restart):
     assert enrichment.enrich_profile(restart(), "nobody").isEmpty()
     catalog = restart()

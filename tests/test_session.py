@@ -3,11 +3,14 @@ from datetime import datetime, timedelta
 import pytest
 
 from contactweave.functions.names import name_key
+from contactweave.jobs.transfers import copy_table
 from contactweave.plans.transfers import copy_relational_table
 from contactweave.plans.transfers_sql import COPY_RELATIONAL_TABLE
 from contactweave.schema import ALT_PROFILES
 from contactweave.session import RECOMMENDED_SETTINGS, tune
+from contactweave.sources.catalog import Catalog
 from contactweave.sources.database import SETTINGS_PREFIX, session_database
+from contactweave.sources.jdbc import JdbcTable
 from tests.helpers import assert_matches_sql, assert_rows, write_tables
 
 
@@ -49,3 +52,17 @@ def test_times_pass_through_the_database_unshifted_in_every_zone(spark, machine_
     times = [day + timedelta(minutes=30 * n) for day in days for n in range(24)]
     data_dir = write_tables(tmp_path, {ALT_PROFILES: [{"id": n, "updated_at": time} for n, time in enumerate(times)]})
     assert_matches_sql(copy_relational_table(spark, data_dir), data_dir, COPY_RELATIONAL_TABLE)
+
+
+def test_a_job_refuses_to_move_times_in_a_zone_that_would_shift_them(spark, machine_abroad, awkward_dir):
+    table = JdbcTable(spark, session_database(spark), "abroad", "profiles")
+    with pytest.raises(ValueError, match="America/St_Johns"):
+        copy_table(Catalog(spark, awkward_dir, tables={"copy": table}), ALT_PROFILES, "copy")
+    assert not table.exists()
+
+
+def test_a_named_table_is_overwritten(spark, tmp_path):
+    for ids in ([1, 2], [3]):
+        data_dir = write_tables(tmp_path / str(ids[0]), {ALT_PROFILES: [{"id": n} for n in ids]})
+        copy_relational_table(spark, data_dir, "overwritten")
+    assert_rows(spark.read.jdbc(session_database(spark).url, "contactweave.overwritten").select("id"), [(3,)])
