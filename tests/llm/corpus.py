@@ -1,10 +1,13 @@
 """Made-up texts for the tests, and plain versions of what the operators compute."""
 
+import re
+from collections import defaultdict
 from collections.abc import Hashable, Iterable
 from random import Random
 from string import ascii_lowercase
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,3 +49,19 @@ def groups_of(nodes: Iterable[Hashable], links: Iterable[tuple]) -> dict[Hashabl
 
 def majority_bits(hashes: list[int]) -> int:
     return sum(1 << bit for bit in range(64) if 2 * sum(value >> bit & 1 for value in hashes) > len(hashes))
+
+
+def plain_simhash(text: str | None) -> int:
+    words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda letter: letter[0].lower(), text or ""))
+    shingles = [" ".join(words[start : start + 4]) for start in range(max(len(words) - 3, bool(words)))]
+    return majority_bits([xxhash.xxh64_intdigest(shingle.encode(), 42) for shingle in shingles])
+
+
+def sequence_fills(rows: list, capacity: int) -> list[int]:
+    """The length of each sequence, which must be gapless and within the capacity."""
+    ends = defaultdict(int)
+    for row in sorted(rows, key=lambda row: row.offset):
+        assert row.offset == ends[row.sequence_id]
+        ends[row.sequence_id] += row.length
+    assert all(end <= capacity for end in ends.values())
+    return list(ends.values())

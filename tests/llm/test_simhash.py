@@ -1,4 +1,3 @@
-import re
 from collections import Counter
 from itertools import combinations
 from random import Random
@@ -6,18 +5,11 @@ from random import Random
 import numpy as np
 import pyarrow as pa
 import pytest
-import xxhash
 
 from contactweave.llm import vantage_trees
 from contactweave.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from contactweave.llm.vantage_trees import spanning_links
-from tests.llm.corpus import ODD_TEXTS, documents, frame, groups_of, majority_bits, prose, with_word_replaced
-
-
-def fingerprint(text: str | None) -> int:
-    words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda letter: letter[0].lower(), text or ""))
-    shingles = [" ".join(words[start : start + 4]) for start in range(max(len(words) - 3, bool(words)))]
-    return majority_bits([xxhash.xxh64_intdigest(shingle.encode(), 42) for shingle in shingles])
+from tests.llm.corpus import ODD_TEXTS, documents, frame, groups_of, plain_simhash, prose, with_word_replaced
 
 
 def scattered_fingerprints() -> np.ndarray:
@@ -46,7 +38,7 @@ def test_the_trees_connect_what_all_pairs_would(spark, monkeypatch, max_distance
 def test_groups_equal_a_comparison_of_all_documents(spark):
     variants = [with_word_replaced(prose(seed % 4, 300), seed, "other") for seed in range(40)]
     texts = [*ODD_TEXTS, *variants, variants[0].upper(), "a b c", "A\x0bb\x0cc", "É", "é", prose(9, 40_000)]
-    prints = [fingerprint(text) for text in texts]
+    prints = [plain_simhash(text) for text in texts]
     links = [(a, b) for a, b in combinations(range(len(texts)), 2) if (prints[a] ^ prints[b]).bit_count() <= 4]
     groups = groups_of(range(len(texts)), links)
     found = sorted(near_duplicate_groups(documents(spark, enumerate(texts))).collect())
