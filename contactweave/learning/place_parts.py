@@ -8,7 +8,6 @@ never seen is judged by how it starts and ends, so new and misspelt places are s
 import math
 from collections import Counter
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -99,7 +98,8 @@ def split(model: PartsModel, texts: DataFrame, text: str) -> DataFrame:
     fits = F.array(*map(fit, _TAGS)).alias("fit")
     described = F.struct("position", "spelling", "comma", "word_counts", is_familiar, fits)
     gathered = counted.groupBy("text_id").agg(F.sort_array(F.collect_list(described)).alias("words"))
-    likeliest_tags = F.arrow_udf(partial(kernels.likeliest_paths, model.steps), "array<int>")
+    steps = model.steps
+    likeliest_tags = F.arrow_udf(lambda fit, comma: kernels.likeliest_paths(steps, fit, comma), "array<int>")
     tagged = gathered.withColumn("tags", likeliest_tags("words.fit", "words.comma"))
 
     votes = f"zip_with(words, tags, (word, tag) -> if(tag div 2 = {_FILLER}, 0, if(word.is_familiar, 1, -1)))"

@@ -131,7 +131,7 @@ def test_accepted_and_rejected_lines_add_up(restart, tmp_path):
 
 def test_each_country_has_one_folder_of_its_own(restart):
     countries = transfers.publish_by_country(restart()).count()
-    (folder,) = restart().output("locations_by_country").current_folders()
+    folder = restart().source("locations_by_country").address
     assert len(list(Path(folder.removeprefix("file:")).glob("country_folder=*"))) == countries
     published = restart().read("locations_by_country")
     assert published.selectExpr("country_folder", "nullif(country, '')").distinct().count() == countries
