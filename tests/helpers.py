@@ -96,6 +96,7 @@ def queries_in(module) -> list:
         function
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+        if "spark" in inspect.signature(function).parameters
     ]
 
 
