@@ -16,17 +16,21 @@ from contactweave.llm.blocks import each_text
 from contactweave.llm.markup import Line, strip_markup
 
 WINDOW_LINES = 3
-# The article opens with a surge to this share of the highest one, and resumes after a dive with this many characters.
+# The article opens with this share of the highest surge and of the heaviest stretch.
 OPENING_SHARE = 0.25
-RESUMING_CHARACTERS = 80
+# A surge to this many characters is prose, with which an article can resume after a dive.
+PROSE_CHARACTERS = 80
+
+_HEADLINES = ("h1", "h2")
 
 
 class Stretch(NamedTuple):
-    """The lines from a surge up to the next dive, and the highest window sum between them."""
+    """The lines from a surge up to the next dive, their highest window sum and their whole weight."""
 
     start: int
     end: int
     peak: int
+    weight: int
 
 
 def with_main_text(pages: DataFrame) -> DataFrame:
@@ -55,20 +59,17 @@ def extract(page: str) -> str:
     if not stretches:
         return ""
     head = _head(title, lines, stretches)
-    if head:
-        later = stretches[stretches.index(head) :]
-        bar = OPENING_SHARE * max(stretch.peak for stretch in later)
-        opening = next(stretch for stretch in later if stretch.peak >= bar or lines[stretch.start].in_article)
-    else:
-        opening = max(stretches, key=lambda stretch: sum(line.weight for line in lines[stretch.start : stretch.end]))
+    opening = _opening(head, lines, stretches) if head else max(stretches, key=lambda stretch: stretch.weight)
 
     def continues(stretch: Stretch) -> bool:
         line = lines[stretch.start]
-        return line.box == lines[opening.start].box and (line.in_article or stretch.peak >= RESUMING_CHARACTERS)
+        return line.box == lines[opening.start].box and (line.in_article or stretch.peak >= PROSE_CHARACTERS)
 
     column = [stretch for stretch in stretches if stretch == opening or continues(stretch)]
     kept = [stretch for stretch in stretches if stretch == head or column[0] <= stretch <= column[-1]]
-    return "\n\n".join(line.text for stretch in kept for line in lines[stretch.start : stretch.end])
+    blocks = (line for stretch in kept for line in lines[stretch.start : stretch.end])
+    # A box that holds only links is an advert or a menu, even if it is too short to cause a dive.
+    return "\n\n".join(line.text for line in blocks if line.weight or line.tag != "div")
 
 
 def _spaced_by_box(lines: list[Line]) -> list[Line]:
@@ -80,7 +81,18 @@ def _stretches(weights: list[int]) -> list[Stretch]:
     """The first window that holds text ends at the surge's line, and the last begins at the line before the dive."""
     sums = [sum(weights[start : start + WINDOW_LINES]) for start in range(len(weights))]
     runs = (list(run) for has_text, run in groupby(range(len(sums)), lambda start: sums[start] > 0) if has_text)
-    return [Stretch(run[0] + WINDOW_LINES - 1, run[-1] + 1, max(sums[run[0] : run[-1] + 1])) for run in runs]
+    spans = (slice(run[0], run[-1] + 1) for run in runs)
+    return [Stretch(span.start + WINDOW_LINES - 1, span.stop, max(sums[span]), sum(weights[span])) for span in spans]
+
+
+def _opening(head: Stretch, lines: list[Line], stretches: list[Stretch]) -> Stretch:
+    """The head itself if prose runs on from its headline, or else the first strong surge after it."""
+    prose = sum(line.weight for line in lines[head.start : head.end] if line.tag not in _HEADLINES)
+    if prose >= PROSE_CHARACTERS or lines[head.start].in_article:
+        return head
+    later = stretches[stretches.index(head) :]
+    highest, heaviest = max(stretch.peak for stretch in later), max(stretch.weight for stretch in later)
+    return max(later, key=lambda stretch: min(stretch.peak / highest, stretch.weight / heaviest, OPENING_SHARE))
 
 
 def _head(title: str, lines: list[Line], stretches: list[Stretch]) -> Stretch | None:
@@ -88,8 +100,8 @@ def _head(title: str, lines: list[Line], stretches: list[Stretch]) -> Stretch |
 
     def evidence(stretch: Stretch) -> tuple[int, int]:
         own = lines[stretch.start : stretch.end]
-        titled = [len(line.text) for line in own if line.tag in ("h1", "h2") and line.text in title]
-        signs = 2 * own[0].in_article + any(line.tag == "h1" for line in own) + 2 * bool(titled)
+        titled = [len(line.text) for line in own if line.tag in _HEADLINES and line.text in title]
+        signs = 3 * own[0].in_article + (2 if titled else any(line.tag == "h1" for line in own))
         return signs, max(titled, default=stretch.peak)
 
     head = max(stretches, key=evidence)

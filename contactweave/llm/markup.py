@@ -58,6 +58,7 @@ class _Element:
         self.attributes = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
         self.in_article = name == "article" or bool(parent and parent.in_article)
         self.in_content = name in ("article", "main") or bool(parent and parent.in_content)
+        self.in_code = name in ("code", "pre") or bool(parent and parent.in_code)
         self.characters = 0
         self.has_blocks = False
         self.has_headline, self.has_main = name == "h1", name == "main"
@@ -75,10 +76,11 @@ class _Element:
             return False
         if "hidden" in self.attributes or _INVISIBLE.search(self.attributes.get("style", "")):
             return True
-        # The id of a heading or a link repeats its words, and inline classes colour code.
-        if self.name not in _BLOCKS or self.name[1:].isdigit():
+        # The id of a heading or a link repeats its words, and within code a class only sets a colour.
+        if self.in_code or self.name[1:].isdigit():
             return False
-        names = _DESCRIPTIVE_CLASS.sub("", " ".join(self.attributes.get(key, "") for key in ("class", "id", "role")))
+        keys = ("class", "id", "role") if self.name in _BLOCKS else ("class",)
+        names = _DESCRIPTIVE_CLASS.sub("", " ".join(self.attributes.get(key, "") for key in keys))
         return not _FURNITURE_WORDS.isdisjoint(part.lower() for part in _NAME_PART.findall(names))
 
     def box(self, outer: object) -> object:

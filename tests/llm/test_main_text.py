@@ -26,6 +26,8 @@ LAYOUTS = {
     "flat": f"{MENU}{H1}{BODY}{MENU}<p>All rights reserved</p>",
     "divs as paragraphs": f"""<div>{H1}{"".join(f'<div class="t">{block}</div>' for block in BLOCKS)}</div>{ASIDE}""",
     "sections": f"<div>{H1}{''.join(f'<section><p>{block}</section>' for block in BLOCKS)}</div><div>{ASIDE}</div>",
+    "site name as headline": f"""<div><h1>Site</h1></div><div>{ASIDE}</div><div><h2>{TITLE}</h2>{BODY}</div>""",
+    "adverts inside": f"""<article>{H1}<div><a href="/buy">{ASIDE}</a></div><span class="ad">{ASIDE}</span>{BODY}""",
     "wrapped in a form": f"<form><div>{MENU}</div><div>{H1}{BODY.replace('</p>', '<b><br>')}</div></form>",
 }
 
@@ -39,6 +41,10 @@ def test_without_a_headline_the_heaviest_stretch_is_the_article():
     assert extract(f"<div><p>{ASIDE}</div><div>{BODY}</div><div><p>{ASIDE}</div>") == "\n\n".join(BLOCKS)
 
 
+def test_a_short_article_wins_over_long_comments():
+    assert extract(f"<div>{H1}<p>{BLOCKS[0]}</div>{UNNAMED_COMMENTS * 5}") == f"{TITLE}\n\n{BLOCKS[0]}"
+
+
 def test_an_article_resumes_after_a_list_of_links():
     assert extract(f"<div><p>{BLOCKS[0]}{MENU}<p>{BLOCKS[2]}</div>") == f"{BLOCKS[0]}\n\n{BLOCKS[2]}"
 
@@ -49,6 +55,7 @@ def test_an_article_resumes_after_a_list_of_links():
         ("<p> a\n\t<b>b</b>c <a href='x>y'>d</a><br>e &amp;lt; &#x1F4CD; &eacute; 1 < 2", "a bc d e &lt; 📍 é 1 < 2"),
         ("<P>a<!-- <p>b --></I></DIV><P>&lt;p&gt;<SCRIPT>c", "a\n\n<p>"),
         ("<article><ul><li>a<li>b</ul><table><tr><td>c<td>d</table></article>", "a\n\nb\n\nc\n\nd"),
+        ('<pre>a <span class="comment"># b</span></pre>', "a # b"),
         ("no markup", "no markup"),
         ('<p>cut <a href="', "cut"),
         (MENU, ""),
