@@ -58,9 +58,17 @@ def fingerprints(texts: Sequence[Column | str], sketch_names: int = SKETCH_NAMES
     return fingerprint_texts(F.array(*texts))
 
 
-def with_fingerprints(documents: DataFrame) -> DataFrame:
-    """Every row, repeats included, with the ``fingerprint`` of its text in place of any column of that name."""
-    return documents.withColumn("fingerprint", fingerprint("text"))
+def with_fingerprints(documents: DataFrame, compared_with: Sequence[str] = ()) -> DataFrame:
+    """Every row, repeats included, with the ``fingerprint`` of its ``text``.
+
+    For each further column of text in ``compared_with``, also its ``<name>_fingerprint`` and its likeness to the
+    text as ``near_<name>``. Columns that already have one of these names are replaced.
+    """
+    prints = fingerprints(["text", *compared_with])
+    added = {"fingerprint": prints[0]}
+    for number, name in enumerate(compared_with, start=1):
+        added |= {f"{name}_fingerprint": prints[number], f"near_{name}": likeness(prints[0], prints[number])}
+    return documents.withColumns(added)
 
 
 def likeness(left: Column | str, right: Column | str, sketch_names: int = SKETCH_NAMES) -> Column:

@@ -3,6 +3,7 @@ import pyarrow as pa
 import pytest
 
 from contactweave.llm.fingerprints import Parser, fingerprint, likeness, with_fingerprints
+from tests.helpers import plan_of
 from tests.llm.corpus import ODD_TEXTS, documents, frame, prose
 
 
@@ -52,5 +53,13 @@ def test_likeness_follows_the_shared_part(spark):
     assert equal == empty == 1 and 0.9 < swapped < 1 and 0.2 < half < 0.5 and unrelated < 0.05 and nothing == 0
 
 
+def test_compared_columns_are_parsed_in_one_step(spark):
+    rows = frame(spark, [("same", "same", "other")], text=pa.string(), copy=pa.string(), more=pa.string())
+    compared = with_fingerprints(rows, compared_with=["copy", "more"])
+    assert plan_of(compared).count("fingerprint_texts(") == 1
+    (row,) = compared.collect()
+    assert (row.near_copy, row.near_more) == (1, 0) and row.fingerprint == row.copy_fingerprint != row.more_fingerprint
+
+
 def test_no_documents_give_no_fingerprints(spark):
     assert with_fingerprints(documents(spark, [])).collect() == []
