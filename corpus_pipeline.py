@@ -4,6 +4,8 @@ Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the f
 ``labels``. All but the last give the columns of the documents, so that a stage can be rerun or inspected by itself.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from contactweave.llm import line_dedup, mixing, packing, quality, queries, simhash
@@ -51,3 +53,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="a folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the sequences, as Parquet")
+    options = parser.parse_args()
+    spark = SparkSession.builder.appName("corpus pipeline").getOrCreate()
+    packing.sequences(run(spark, options.data_dir)).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
