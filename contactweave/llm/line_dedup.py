@@ -23,7 +23,7 @@ CROWD = 64
 
 _SAMPLE_STEP = 8
 _TILE_LINES = 256
-_PIECE_CHARACTERS = 128
+_WORDS_AHEAD = 6
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 # One sum counts the ones of four bits of the hashes, in 16 bits each.
 _FOUR_COUNTERS = 0x0001_0001_0001_0001
@@ -60,10 +60,10 @@ def drop_repeated_lines(documents: DataFrame, likeness: LineLikeness = LineLiken
     loses every line has an empty text. Rows that are equal in id and text are one document and get the same result.
     """
     lines = stored(distinct_lines(documents))
-    grouped = stored(lines.join(_similar_groups(documents, lines, likeness).toDF("line", "group"), "line"))
-    firsts = grouped.groupBy("group").agg(F.min_by("line", _occurrence()).alias("line"))
-    redundant = stored(grouped.select("line").join(firsts, "line", "left_anti"))
-    kept = stored(_places_by_document(lines.join(redundant, "line", "left_anti")))
+    redundant = _redundant_lines(documents, lines, likeness).selectExpr("key", "place as lost")
+    # A document's lines lie in different partitions, so collecting them before the shuffle would gain nothing.
+    marks = lines.select("key", "place").unionByName(redundant, allowMissingColumns=True).repartition("key")
+    kept = stored(marks.groupBy("key").agg(F.expr("array_except(collect_list(place), collect_list(lost)) as places")))
 
     split = by_key(documents, _document()).join(kept.hint("shuffle_hash"), "key", "left")
     split = split.withColumn("lines", F.split("row.text", "\n"))
@@ -105,7 +105,10 @@ def _majority_bits() -> Column:
 
 
 def _words(line: Column | str) -> Column:
-    return F.regexp_extract_all(lower_case(line), F.lit(_WORD), 0)
+    """A line of ASCII gives the same words by a cheaper route."""
+    is_ascii = F.length(line) == F.octet_length(line)
+    in_ascii = F.regexp_extract_all(F.lower(line), F.lit(r"\p{Alnum}+"), 0)
+    return F.when(is_ascii, in_ascii).otherwise(F.regexp_extract_all(lower_case(line), F.lit(_WORD), 0))
 
 
 def _document() -> Column:
@@ -117,37 +120,59 @@ def _occurrence() -> Column:
     return F.struct(F.isnull("doc_id"), "doc_id", "key", "place")
 
 
-def _places_by_document(lines: DataFrame) -> DataFrame:
-    """A document's lines lie in different partitions, so collecting them before the shuffle would gain nothing."""
-    return lines.repartition("key").groupBy("key").agg(F.collect_list("place").alias("places"))
+def _redundant_lines(documents: DataFrame, lines: DataFrame, likeness: LineLikeness) -> DataFrame:
+    """The distinct lines that are connected with an earlier one.
 
+    Each line is first compared with two of its neighbours, which in a crowded bucket are only the leaders. That
+    connects nearly all variants of a line. Only neighbours that are still apart can add anything, and all those follow.
+    """
+    pairs, crowds = _neighbours(lines, likeness)
+    involved = pairs.selectExpr("explode(array(a, b)) as line").union(crowds.select("line")).distinct()
+    compared = stored(lines.join(involved.hint("shuffle_hash"), "line", "left_semi"))
+    wordings = stored(_wordings(documents, compared))
 
-def _similar_groups(documents: DataFrame, lines: DataFrame, likeness: LineLikeness) -> DataFrame:
-    """The connected groups of linked lines.
+    leaders = _as_others(crowds.where("line = leader"))
+    likely = pairs.union(_close_pairs(crowds.join(leaders, "bucket"), likeness))
+    tried = stored(_two_per_line(likely))
+    groups = connected_groups(_verified(tried, wordings, likeness))
+    grouped = stored(_regrouped(compared.withColumn("group", F.col("line")), groups))
+
+    group_of = grouped.select("line", "group")
+    others = pairs if crowds.isEmpty() else pairs.union(_close_pairs(_across_groups(crowds, group_of), likeness))
+    ends = others.join(group_of.toDF("a", "group_a"), "a").join(group_of.toDF("b", "group_b"), "b")
+    apart = ends.where("group_a != group_b").distinct().join(tried, ["a", "b"], "left_anti")
+    bridges = _verified(apart, wordings, likeness).select("group_a", "group_b")
+    grouped = stored(_regrouped(grouped, connected_groups(bridges.toDF("a", "b"))))
+    firsts = grouped.groupBy("group").agg(F.min_by("line", _occurrence()).alias("line"))
+    return grouped.join(firsts, "line", "left_anti")
 
-    A crowded bucket mostly holds variants of one line, so its members are first compared with one leader. After
-    that, only its pairs that are not connected yet can add anything, and exactly those are compared.
-    """
+
+def _neighbours(lines: DataFrame, likeness: LineLikeness) -> tuple[DataFrame, DataFrame]:
+    """The close pairs (a, b) within the sparse buckets, and the members of the crowded ones."""
     members = _bucket_members(lines, likeness)
     sampled = _bucket_members(lines.where(f"line % {_SAMPLE_STEP} = 0"), likeness)
     loads = sampled.groupBy("bucket").agg((F.count("*") * _SAMPLE_STEP).alias("load"), F.min("line").alias("leader"))
     crowded = stored(loads.where(F.col("load") >= CROWD))
-    crowds = stored(members.join(crowded, "bucket"))
-
+    # The two sides are renamed only after the join, so Spark sees that they are the same and shuffles them once.
     sparse = members.join(crowded, "bucket", "left_anti")
-    neighbours = sparse.join(_as_others(sparse).hint("shuffle_hash"), "bucket")
-    pairs = stored(_close_pairs(neighbours.where("line < other"), likeness).distinct())
+    others = sparse.alias("others").hint("shuffle_hash")
+    neighbours = sparse.alias("own").join(others, "bucket").selectExpr(
+        "own.line", "own.fingerprint", "others.line as other", "others.fingerprint as other_fingerprint"
+    )
+    pairs = _close_pairs(neighbours.where("line < other"), likeness).distinct()
+    return stored(pairs), stored(members.join(crowded, "bucket"))
 
-    compared = pairs.selectExpr("explode(array(a, b)) as line").union(crowds.select("line"))
-    wordings = stored(_wordings(documents, lines.join(compared, "line", "left_semi")))
-    if crowded.isEmpty():
-        return connected_groups(_verified(pairs, wordings, likeness))
 
-    leaders = _as_others(crowds.where("line = leader"))
-    pairs = pairs.union(_close_pairs(crowds.join(leaders, "bucket"), likeness).distinct())
-    groups = connected_groups(_verified(pairs, wordings, likeness))
-    bridges = stored(_verified(_close_pairs(_across_groups(crowds, groups), likeness).distinct(), wordings, likeness))
-    return groups if bridges.isEmpty() else connected_groups(bridges.union(groups))
+def _two_per_line(pairs: DataFrame) -> DataFrame:
+    ends = pairs.selectExpr("stack(2, a, b, b, a) as (line, other)")
+    drawn = F.array(*[F.min_by("other", F.xxhash64("line", "other", F.lit(draw))) for draw in range(2)])
+    chosen = ends.groupBy("line").agg(drawn.alias("others")).selectExpr("line", "explode(others) as other")
+    return chosen.selectExpr("least(line, other) as a", "greatest(line, other) as b").distinct()
+
+
+def _regrouped(lines: DataFrame, groups: DataFrame) -> DataFrame:
+    merged = lines.join(groups.toDF("group", "merged"), "group", "left")
+    return merged.withColumn("group", F.coalesce("merged", "group")).drop("merged")
 
 
 def _bucket_members(lines: DataFrame, likeness: LineLikeness) -> DataFrame:
@@ -165,10 +190,9 @@ def _close_pairs(neighbours: DataFrame, likeness: LineLikeness) -> DataFrame:
     return close.selectExpr("least(line, other) as a", "greatest(line, other) as b")
 
 
-def _across_groups(crowds: DataFrame, groups: DataFrame) -> DataFrame:
+def _across_groups(crowds: DataFrame, group_of: DataFrame) -> DataFrame:
     """Pair the members outside a bucket's largest group with those of other groups, one tile of it at a time."""
-    members = crowds.join(groups.toDF("line", "group"), "line", "left")
-    members = stored(members.withColumn("group", F.coalesce("group", "line")))
+    members = stored(crowds.join(group_of, "line"))
     largest = members.groupBy("bucket", "group").count().groupBy("bucket").agg(
         F.expr("max(struct(count, group)).group as largest"), F.expr(f"ceil(sum(count) / {_TILE_LINES}) as tiles")
     )
@@ -180,7 +204,7 @@ def _across_groups(crowds: DataFrame, groups: DataFrame) -> DataFrame:
 
 def _wordings(documents: DataFrame, lines: DataFrame) -> DataFrame:
     """The normalised text of these lines, from the documents in which they first occur."""
-    wanted = _places_by_document(lines)
+    wanted = lines.groupBy("key").agg(F.collect_list("place").alias("places"))
     texts = documents.select(_document().alias("key"), "text").join(wanted.hint("shuffle_hash"), "key")
     split = texts.select(F.split("text", "\n").alias("lines"), "places")
     raw = split.selectExpr("explode(transform(places, place -> get(lines, place))) as raw")
@@ -191,21 +215,58 @@ def _wordings(documents: DataFrame, lines: DataFrame) -> DataFrame:
 def _verified(pairs: DataFrame, wordings: DataFrame, likeness: LineLikeness) -> DataFrame:
     """The pairs within the allowed edit distance.
 
-    Editing two lines piece by piece is one way to edit them, and takes linear time to price. The full distance,
-    whose cost is quadratic, is computed only where that way is too dear.
+    Keeping the words that two lines have in the same order, and rewriting what lies between, is one way to edit
+    them. It is found in linear time. The exact distance, whose cost is quadratic, is needed only if that way is too
+    dear, and only between the lines' common start and end.
     """
     texts = pairs.join(wordings.toDF("left", "a"), "a").join(wordings.toDF("right", "b"), "b")
-    texts = texts.repartition(shuffle_partitions(texts), "a", "b")
-    longer = F.greatest(F.length("left"), F.length("right"))
-    allowed = F.floor(F.round(longer * (1 - likeness.min_similarity), 6)).cast("int")
-    pieces = [F.regexp_extract_all(side, F.lit(f".{{1,{_PIECE_CHARACTERS}}}"), 0) for side in ("left", "right")]
+    spread = texts.repartition(shuffle_partitions(texts), "a", "b")
+    left, right = F.col("left"), F.col("right")
+    sides = F.split(left, " "), F.split(right, " ")
+    longer_first = F.when(F.length(left) > F.length(right), F.struct(*sides)).otherwise(F.struct(*sides[::-1]))
+    words = spread.select("*", F.inline(F.array(longer_first)).alias("longer", "shorter"))
+    longer, shorter, lengths = F.col("longer"), F.col("shorter"), (F.length(left), F.length(right))
+    allowed = F.floor(F.round(F.greatest(*lengths) * (1 - likeness.min_similarity), 6)).cast("int")
+
+    def is_within(common: Column) -> Column:
+        outside = F.least(common["start"] + common["end"], *lengths)
+        middles = [side.substr(common["start"] + 1, F.length(side) - outside) for side in (left, right)]
+        return F.call_function("levenshtein", *middles, allowed) >= 0
+
+    start, end = _common_start(longer, shorter), _common_start(F.reverse(longer), F.reverse(shorter))
+    is_similar = (F.abs(lengths[0] - lengths[1]) <= allowed) & (
+        (_edits_by_words(longer, shorter) <= allowed)
+        | F.exists(F.array(F.struct(start.alias("start"), end.alias("end"))), is_within)
+    )
+    return with_costly_column(words, "is_similar", is_similar).where("is_similar").select(pairs.columns)
+
+
+def _common_start(words: Column, others: Column) -> Column:
+    """The length of the text of the words with which two different lists both begin."""
+    first_unequal = F.array_position(F.zip_with(words, others, lambda word, other: word.eqNullSafe(other)), False)
+    return F.length(F.array_join(F.slice(words, 1, first_unequal.cast("int") - 1), " "))
+
+
+def _edits_by_words(words: Column, others: Column) -> Column:
+    """Match each word with one of the next few others, if it can be. A gap costs the length of its longer side."""
+
+    def walk(following: Column, gap: Column, edits: Column) -> Column:
+        return F.struct(following.alias("next"), gap.alias("gap"), edits.alias("edits"))
+
+    def step(so_far: Column, word: Column) -> Column:
+        ahead = [F.get(others, so_far["next"] + skipped) for skipped in range(_WORDS_AHEAD)]
+        result = walk(so_far["next"], so_far["gap"] + F.length(word) + 1, so_far["edits"])
+        for skipped in reversed(range(_WORDS_AHEAD)):
+            gap = F.greatest(so_far["gap"], sum(map(F.length, ahead[:skipped]), F.lit(skipped)))
+            matched = walk(so_far["next"] + (skipped + 1), F.lit(0), so_far["edits"] + gap)
+            result = F.when(ahead[skipped] == word, matched).otherwise(result)
+        return result
 
-    def distance(left: Column, right: Column) -> Column:
-        return F.when(left == right, 0).otherwise(F.levenshtein(F.nvl(left, F.lit("")), F.nvl(right, F.lit(""))))
+    def finish(end: Column) -> Column:
+        rest = F.array_join(F.array_prepend(F.slice(others, end["next"] + 1, F.size(others)), ""), " ")
+        return end["edits"] + F.greatest(end["gap"], F.length(rest))
 
-    piecewise = F.aggregate(F.zip_with(*pieces, distance), F.lit(0), lambda edits, more: edits + more)
-    is_similar = (piecewise <= allowed) | (F.call_function("levenshtein", F.col("left"), F.col("right"), allowed) >= 0)
-    return with_costly_column(texts, "is_similar", is_similar).where("is_similar").select("a", "b")
+    return F.aggregate(words, walk(F.lit(0), F.lit(0), F.lit(0)), step, finish)
 
 
 def _signed(bits: int) -> int:

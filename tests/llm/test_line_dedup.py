@@ -1,7 +1,9 @@
 from collections import Counter
 from itertools import combinations
+from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import regex
 import xxhash
@@ -9,7 +11,7 @@ import xxhash
 from contactweave.llm import line_dedup
 from contactweave.llm.line_dedup import LineLikeness, distinct_lines, drop_repeated_lines
 from tests.helpers import plan_of
-from tests.llm.corpus import documents, groups_of, majority_bits, prose, with_word_replaced
+from tests.llm.corpus import documents, frame, groups_of, majority_bits, prose, with_word_replaced
 
 
 def wording(line: str) -> str:
@@ -70,6 +72,16 @@ def test_the_result_equals_a_comparison_of_all_lines(spark, monkeypatch, crowd):
     assert deduplicated(spark, texts) == expected
 
 
+def test_shortcuts_never_change_the_verdict_of_the_edit_distance(spark):
+    random = Random(1)
+    lines = sorted({" ".join(random.choices(["a", "ab", "é", "abc"], k=random.randint(1, 9))) for _ in range(120)})
+    pairs = list(combinations(range(len(lines)), 2))
+    wordings = frame(spark, [(line, number) for number, line in enumerate(lines)], wording=pa.string(), line=pa.int64())
+    found = line_dedup._verified(frame(spark, pairs, a=pa.int64(), b=pa.int64()), wordings, LineLikeness(0.75))
+    expected = [(a, b) for a, b in pairs if 4 * edit_distance(lines[a], lines[b]) <= max(len(lines[a]), len(lines[b]))]
+    assert sorted(found.collect()) == expected and len(expected) > 100
+
+
 def test_odd_rows_keep_their_columns(spark):
     rows = [(None, "Sign up!\nno id"), (2, "SIGN  UP\n\n---\nÜber\r\nüber"), (1, "sign up.\n---"), (3, None), (4, "")]
     given = documents(spark, [*rows, (5, "twice"), (5, "twice"), (6, "Sign-up")])
