@@ -63,6 +63,7 @@ def with_fingerprints(documents: DataFrame, compared_with: Sequence[str] = ()) -
 
     For each further column of text in ``compared_with``, also its ``<name>_fingerprint`` and its likeness to the
     text as ``near_<name>``. Columns that already have one of these names are replaced.
+    A null text is an empty one, a long one is parsed whole, and no documents give no rows.
     """
     prints = fingerprints(["text", *compared_with])
     added = {"fingerprint": prints[0]}

@@ -58,6 +58,7 @@ def drop_repeated_lines(documents: DataFrame, likeness: LineLikeness = LineLiken
     Earlier means a smaller ``doc_id``, with null last, and then a place further up. Lines end at a line feed. Those
     without a letter or digit always stay, and kept lines are unchanged. A null text stays null, and a document that
     loses every line has an empty text. Rows that are equal in id and text are one document and get the same result.
+    Texts and lines may have any length, other columns any name, and no documents give no rows.
     """
     lines = stored(distinct_lines(documents))
     redundant = _redundant_lines(documents, lines, likeness).selectExpr("key", "place as lost")

@@ -34,7 +34,10 @@ class Stretch(NamedTuple):
 
 
 def with_main_text(pages: DataFrame) -> DataFrame:
-    """Every row, repeats included, with the main ``text`` of its ``html`` in place of any column of that name."""
+    """Every row, repeats included, with the main ``text`` of its ``html`` in place of any column of that name.
+
+    A null or empty page has an empty text, and a long one is read whole. Other columns stay. No pages give no rows.
+    """
     return pages.withColumn("text", main_text("html"))
 
 

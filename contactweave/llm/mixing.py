@@ -35,6 +35,7 @@ def plan_mix(
 
     Null is a source like any other, and one without a positive weight gives nothing. A null or empty text has size 0.
     Repeated rows count each time. The result depends on the seed but not on how the input is laid out.
+    Long texts are counted whole, other columns are ignored, and no documents give an empty plan.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(f"{_NO_SPACE}+")), F.lit(0)).cast("long")
     sized = stored(documents.select(_mix_key().alias("key"), size.alias("size")))
@@ -57,6 +58,7 @@ def apply_mix(documents: DataFrame, plan: DataFrame) -> DataFrame:
     """The mix itself, with the documents' columns: a row for each time that the plan takes a document.
 
     The copy at which a budget ends is cut after its last word taken. Documents without words do not appear.
+    Rows that are equal in id, source and text pool what is taken of them, and one of them lends the other columns.
     """
     takes = plan.where("taken > 0").groupBy("key").agg(F.max("size").alias("size"), F.sum("taken").alias("taken"))
     chosen = by_key(documents, _mix_key()).dropDuplicates(["key"]).join(takes, "key")

@@ -25,7 +25,8 @@ def document_pieces(documents: DataFrame, encoder: Encoder, capacity: int, end_i
     """Encode each document, append ``end_id``, and cut only those that exceed ``capacity``, into pieces of that size.
 
     Gives ``doc_id``, ``piece``, ``start``, ``length`` and ``ids``. A null or empty text is one piece that holds the
-    end id. Every row is a document of its own, also if its id is null or repeats. Other columns are left out.
+    end id, and a long one is as many pieces as it takes. Every row is a document of its own, also if its id is null
+    or repeats. Other columns are left out, and no rows give no pieces.
     """
     width = ID_TYPE.itemsize
     encoded = documents.select("doc_id", encoder.ids("text", end_id).alias("all_ids"))
@@ -44,7 +45,7 @@ def pack(pieces: DataFrame, capacity: int, group_items: int = GROUP_ITEMS, fan_i
 
     Only ``length``, from 1 to ``capacity``, goes through the rounds; the other columns are carried along, and those
     named like the two new ones are replaced. Equal rows are placed separately, and ties go by position in the input.
-    A task holds about ``group_items`` lengths at a time, in every round.
+    A task holds about ``group_items`` lengths at a time, in every round. No rows give no sequences.
     """
     if fan_in < 2:
         raise ValueError("At least two groups must meet in each round.")

@@ -107,7 +107,7 @@ class PivotIndex:
         """Each query's ``k`` highest inner products, or all if fewer, as ``query_id``, ``rank``, ``vec_id``, ``score``.
 
         Ties go to the smaller ``vec_id``. Rows that are equal in id and vector count once. Different vectors under
-        one id are separate candidates, and as queries they share one ranking.
+        one id are separate candidates, and as queries they share one ranking. An empty side gives no rows.
         """
         if k < 1:
             raise ValueError("At least one neighbour must be asked for.")

@@ -58,7 +58,10 @@ def quality_score(network: ByteNetwork, text: Column | str) -> Column:
 
 
 def keep_good_documents(documents: DataFrame, network: ByteNetwork, threshold: float = THRESHOLD) -> DataFrame:
-    """The rows, with their repeats and all their columns, whose text scores at least the threshold."""
+    """The rows, with their repeats and all their columns, whose text scores at least the threshold.
+
+    Only ``text`` is scored, whole, and null like empty. Other columns may be null or have any name. No rows give none.
+    """
     return documents.where(quality_score(network, "text") >= threshold)
 
 

@@ -51,6 +51,7 @@ def near_duplicate_groups(
 
     Fingerprints are linked if at most ``max_distance`` bits differ. Texts without words are linked like any others.
     Repeated rows each get a row. A null id links like the rest, but names a group only if that has no other.
+    Long texts are hashed whole, other columns are ignored, and no documents give no rows.
     """
     prints = _fingerprinted(documents, shingle_words)
     grouped = lookup(prints, _first_of_group(prints, max_distance).drop("key"), "fingerprint", "inner")
@@ -60,7 +61,10 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """Exactly one row of each group of ``near_duplicate_groups``, with all its columns: one with the least id."""
+    """Exactly one row of each group of ``near_duplicate_groups``, with all its columns: one with the least id.
+
+    Of different texts under one id the lesser hash wins, and of equal rows any one. Null and empty texts are one group.
+    """
     firsts = _first_of_group(_fingerprinted(documents, shingle_words), max_distance).where("key = first")
     rows = by_key(documents, document_key()).dropDuplicates(["key"])
     return rows.join(firsts.select("key"), "key").select("row.*")

@@ -22,7 +22,8 @@ def length_histogram(documents: DataFrame, encoder: Encoder) -> DataFrame:
     is the share of documents that fit into it, and ``truncated_tokens`` is what is left of the corpus if it is the
     context limit. ``total_documents`` and ``total_tokens`` are the same in every row.
 
-    Null and empty texts have length 0, repeated rows count each time, and only ``text`` is read.
+    Null and empty texts have length 0, long ones are encoded whole, and repeated rows count each time. Only ``text``
+    is read, so other columns cannot clash. No documents give no rows.
     """
     lengths = documents.select(encoder.length("text").alias("n_tokens"))
     counts = stored(lengths.groupBy("n_tokens").agg(F.count("*").alias("documents")))

@@ -75,7 +75,8 @@ def write_token_files(
     """Encode every document, append ``end_id``, and write the ids to a shared folder that holds no corpus yet.
 
     A null or empty text is just the end id. Rows with the same id are all written, in the order of their texts,
-    and rows without one come last. A document is never split between shards. Only ``doc_id`` and ``text`` are read.
+    and rows without one come last. However long, a document is never split between shards. Only ``doc_id`` and
+    ``text`` are read, so other columns cannot clash. No documents give a manifest without shards.
     """
     target = Folder(documents.sparkSession, folder)
     if target.find("manifest"):
