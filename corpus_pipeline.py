@@ -2,6 +2,7 @@
 
 Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with ``documents`` and
 ``labels``. All but the last give the columns of the documents, so that a stage can be rerun or inspected by itself.
+Every stage takes texts of any length and further columns of any name, and gives no rows for no rows.
 """
 
 import argparse
@@ -14,27 +15,42 @@ from contactweave.plans import table
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn from the folder's labels what a good document is, and drop the others."""
+    """Learn from the folder's labels what a good document is, and drop the others.
+
+    A null text is judged as an empty one, and repeated rows alike. Without any label, all documents stay.
+    """
     return quality.keep_good_documents(docs, queries.quality_classifier(docs, sf_dir))
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first occurrence of each group of equal or similar lines."""
+    """Keep the first occurrence of each group of equal or similar lines.
+
+    Every row stays, if need be with an empty text. A null text stays null, and equal rows get the same result.
+    """
     return queries.with_length(line_dedup.drop_repeated_lines(docs))
 
 
 def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near copies."""
+    """Keep the first document of each group of near copies.
+
+    First is by ``doc_id``, with null last. Null and empty texts are one group, and of repeated rows one stays.
+    """
     return simhash.drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out or repeat each source to its target weight. A repeated document keeps its id."""
+    """Thin out or repeat each source to its target weight. A repeated document keeps its id.
+
+    Null is a source like any other, repeated rows count each time, and documents without words go.
+    """
     return queries.with_length(mixing.apply_mix(docs, queries.mix_plan(docs)))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of each piece of each document, with its sequence and its offset there."""
+    """The token ids of each piece of each document, with its sequence and its offset there.
+
+    Every row is packed, also if its id is null or repeats. A null or empty text is just the end id.
+    """
     return packing.pack(queries.training_pieces(docs), queries.SEQUENCE_TOKENS)
 
 
