@@ -5,7 +5,7 @@ Every pass is stored in the shared folder, so plans stay short and a lost execut
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from contactweave.operators import kernels
@@ -13,9 +13,13 @@ from contactweave.operators.columns import union_all
 from contactweave.operators.skew import lookup, spread_by
 from contactweave.scratch import materialise, reusable
 
-# The most links of one connected part that are searched inside a single task: at first, and in the end.
-BLOCK_LINKS = 50_000
-MAX_BLOCK_LINKS = 4_000_000
+# The most links of one part that are searched inside a single task.
+BLOCK_LINKS = 500_000
+
+# A chain is cut into parts of this fraction of a block on average, so that hardly any exceeds one.
+_CUTS_PER_BLOCK = 8
+_CUT_GROWTH = 16
+_NODE = ["is_hub", "id"]
 
 
 def star_edges(memberships: DataFrame) -> DataFrame:
@@ -58,42 +62,55 @@ def nearest_sources(memberships: DataFrame, sources: DataFrame, block_links: int
     """For each ``member`` that is no source but can reach one: the nearest ``source`` and its ``hops``.
 
     Members of one hub, given as distinct rows (member, hub), are one hop apart. Of equally near sources the
-    least wins. Without the sources the graph falls into parts. Those of at most ``block_links`` links are
-    searched inside a task, however deep they are. Larger ones are searched hop by hop with joins, which
-    takes out their hubs, until they have fallen into small parts too. A part that outlasts this is a long,
-    thin chain, for which joins are the wrong tool, so the limit rises up to ``MAX_BLOCK_LINKS``.
+    least wins. The links are cut into connected parts of at most ``block_links``. A task searches a part to
+    its end, however deep it is, and only nodes on the border of several parts pass their result on. So a
+    chain takes a pass per part and not per link, and a graph that needs no cut takes a single pass.
     """
     flagged = materialise(lookup(memberships, sources.selectExpr("member", "member as source"), "member"))
-    found = []
-    links, hops, steps = _unreached(flagged), 0, 2
+    links, is_cut = _in_parts(flagged.where("source is null").select("member", "hub"), block_links)
+    ends = links.selectExpr("part", "stack(2, false, member, true, hub) as (is_hub, id)").distinct()
+    if is_cut:
+        ends = materialise(ends)
+        shared = ends.groupBy(_NODE).count().where("count > 1").select(_NODE)
+        borders = materialise(lookup(ends, shared, _NODE, "left_semi"))
+
+    entrances = flagged.where("source is not null").groupBy("hub").agg(F.min("source").alias("source"))
+    best = entrances.selectExpr("true as is_hub", "hub as id", "1 as steps", "source")
+    seeds = lookup(ends, best, _NODE, "inner")
+    while True:
+        # Only the parts that have something new to pass on are searched.
+        active = lookup(links, seeds.select("part").distinct(), "part", "left_semi") if is_cut else links
+        parts = active.unionByName(seeds, allowMissingColumns=True).repartition("part").sortWithinPartitions("part")
+        found = parts.mapInArrow(kernels.search_parts, "is_hub boolean, id long, steps int, source long")
+        if not is_cut:
+            break
+        offers = best.withColumn("is_new", F.lit(False)).unionByName(found.withColumn("is_new", F.lit(True)))
+        least = offers.groupBy(_NODE).agg(F.min(F.struct("steps", "source", "is_new")).alias("least"))
+        found = best = materialise(least.select(*_NODE, "least.*"))
+        seeds = materialise(lookup(borders, best.where("is_new").drop("is_new"), _NODE, "inner"))
+        if seeds.isEmpty():
+            break
+    return found.where("not is_hub").selectExpr("id as member", "source", "int(steps / 2) as hops")
+
+
+def _in_parts(links: DataFrame, block_links: int) -> tuple[DataFrame, bool]:
+    """Each link with a connected ``part`` of at most ``block_links`` links, and whether any node lies in several.
+
+    Parts that are too large are cut at a growing share of their nodes, picked by a hash. A chain falls apart
+    at the first, tiny share. A densely linked part takes more cuts, but it is only a few hops wide.
+    """
+
+    def end(name: str, cut_share: float) -> Column:
+        node = F.xxhash64(F.lit(name), name)
+        return F.when(F.pmod(node, 2**32) < cut_share * 2**32, F.xxhash64("member", "hub")).otherwise(node)
+
+    settled, share = [], 0.0
     while True:
-        sized = _with_part_sizes(links)
-        small = sized.where(F.col("links") <= block_links).repartition("part").sortWithinPartitions("part")
-        searched = small.mapInArrow(kernels.search_parts, "member long, source long, hops int")
-        found.append(searched.withColumn("hops", F.col("hops") + hops))
-        links = sized.where(F.col("links") > block_links).select(*links.columns)
-        for _ in range(steps):
-            frontier = links.where("source is not null")
-            if frontier.isEmpty():
-                return union_all(found)
-            hops += 1
-            reached = materialise(frontier.groupBy("member").agg(F.min("source").alias("source")))
-            found.append(reached.withColumn("hops", F.lit(hops)))
-            links = _unreached(reusable(lookup(links.where("source is null").drop("source"), reached, "member")))
-        steps, block_links = 2 * steps, min(10 * block_links, MAX_BLOCK_LINKS)
-
-
-def _unreached(links: DataFrame) -> DataFrame:
-    """The links of the members without a source, each with the least source among its hub's members."""
-    per_hub = links.where("source is not null").groupBy("hub").agg(F.min("source").alias("source"))
-    return materialise(lookup(links.where("source is null").drop("source"), per_hub, "hub"))
-
-
-def _with_part_sizes(links: DataFrame) -> DataFrame:
-    """The links of the parts that touch a source, each with its ``part`` and that part's ``links``."""
-    components = connected_components(star_edges(links.where("source is null").select("member", "hub")))
-    parted = reusable(
-        lookup(links, components.toDF("member", "part"), "member").withColumn("part", F.expr("nvl(part, member)"))
-    )
-    sizes = parted.groupBy("part").agg(F.count("*").alias("links"), F.count("source").alias("entrances"))
-    return materialise(lookup(parted, sizes.where("entrances > 0").drop("entrances"), "part", "inner"))
+        edges = links.withColumns({"a": end("member", share), "b": end("hub", share)})
+        parted = materialise(lookup(edges, connected_components(edges).toDF("a", "part"), "a").drop("a", "b"))
+        large = reusable(parted.groupBy("part").count().where(F.col("count") > block_links).select("part"))
+        if large.isEmpty():
+            return (materialise(union_all([*settled, parted])), True) if settled else (parted, False)
+        settled.append(lookup(parted, large, "part", "left_anti"))
+        links = materialise(lookup(parted, large, "part", "left_semi").drop("part"))
+        share = max(_CUT_GROWTH * share, _CUTS_PER_BLOCK / block_links)

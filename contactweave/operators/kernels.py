@@ -1,5 +1,6 @@
 """Steps that run inside a task, on the rows that Spark has put in its partition."""
 
+import heapq
 import json
 import sys
 from collections.abc import Iterable, Iterator
@@ -36,21 +37,32 @@ def connect_edges(batches: Batches) -> Iterator[pa.RecordBatch]:
 
 
 def search_parts(batches: Batches) -> Iterator[pa.RecordBatch]:
-    """Breadth-first search over links (member, hub, source), sorted by part, from the hubs with a source.
+    """Shortest paths over links (member, hub) from seeds (is_hub, id, steps, source), all sorted by part.
 
-    Gives each member that is reached its distance and the least source at that distance.
+    Gives each node that is reached its least number of steps, and the least source at that distance.
     """
-    for links in _blocks(batches, "part"):
-        members, hubs = _Side(links["member"].to_numpy()), _Side(links["hub"].to_numpy())
-        rows = np.flatnonzero(links["source"].is_valid().to_numpy())
-        sources = links["source"].drop_null().to_numpy()
-        hops = 0
-        while rows.size:
-            hops += 1
-            reached, sources = members.visit(rows, sources)
-            distances = np.full(len(reached), hops, dtype=np.int32)
-            yield pa.record_batch({"member": members.ids[reached], "source": sources, "hops": distances})
-            rows, sources = hubs.leave(*hubs.visit(*members.leave(reached, sources)))
+    for rows in _blocks(batches, "part"):
+        links, seeds = rows.filter(rows["id"].is_null()), rows.filter(rows["id"].is_valid())
+        members, member_of = np.unique(links["member"].to_numpy(), return_inverse=True)
+        hubs, hub_of = np.unique(links["hub"].to_numpy(), return_inverse=True)
+        ids, ends = np.append(members, hubs), np.stack([member_of, len(members) + hub_of])
+        neighbours = ends[::-1].ravel()[np.argsort(ends.ravel())].tolist()
+        starts = [0, *np.cumsum(np.bincount(ends.ravel())).tolist()]
+
+        seeded, is_hub = seeds["id"].to_numpy(), seeds["is_hub"].to_numpy()
+        nodes = np.where(is_hub, len(members) + np.searchsorted(hubs, seeded), np.searchsorted(members, seeded))
+        queue, reached = sorted(zip(seeds["steps"].to_pylist(), seeds["source"].to_pylist(), nodes.tolist())), {}
+        while queue:
+            steps, source, node = heapq.heappop(queue)
+            if node not in reached:
+                reached[node] = steps, source
+                for other in neighbours[starts[node] : starts[node + 1]]:
+                    if other not in reached:
+                        heapq.heappush(queue, (steps + 1, source, other))
+        if reached:
+            nodes, (steps, sources) = np.array(list(reached)), np.array(list(reached.values())).T
+            found = {"is_hub": nodes >= len(members), "id": ids[nodes], "steps": steps.astype(np.int32)}
+            yield pa.record_batch(found | {"source": sources})
 
 
 def sign_texts(batches: Batches, bands: int, band_size: int) -> Iterator[pa.RecordBatch]:
@@ -126,30 +138,6 @@ def _texts(values: Iterable[str | None]) -> pa.Array:
     return pa.array([None if value is None else value.encode(errors="replace") for value in values], pa.string())
 
 
-class _Side:
-    """One kind of node in a list of links, with an index from each node to its rows."""
-
-    def __init__(self, ids: np.ndarray):
-        self.ids, self._node_of_row, self._degree = np.unique(ids, return_inverse=True, return_counts=True)
-        self._rows = np.argsort(self._node_of_row)
-        self._end = np.cumsum(self._degree)
-        self._visited = np.zeros(len(self.ids), dtype=bool)
-
-    def visit(self, rows: np.ndarray, sources: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The new nodes on these rows, each with the least source that arrives there."""
-        order = np.argsort(sources)
-        nodes, first = np.unique(self._node_of_row[rows[order]], return_index=True)
-        new = ~self._visited[nodes]
-        self._visited[nodes] = True
-        return nodes[new], sources[order][first][new]
-
-    def leave(self, nodes: np.ndarray, sources: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """All rows of these nodes, each with its node's source."""
-        degrees = self._degree[nodes]
-        positions = np.repeat(self._end[nodes] - np.cumsum(degrees), degrees) + np.arange(degrees.sum())
-        return self._rows[positions], np.repeat(sources, degrees)
-
-
 def _blocks(batches: Batches, sort_key: str) -> Iterator[pa.Table]:
     """Cut a sorted partition into blocks of about ``BLOCK_ROWS``, never between rows with the same key."""
     held, rows = [], 0

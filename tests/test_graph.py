@@ -2,10 +2,12 @@ import random
 from collections import defaultdict
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
-from contactweave.operators import kernels
+from contactweave.operators import graph, kernels
 from contactweave.operators.graph import connected_components, nearest_sources
+from contactweave.scratch import materialise
 from tests.helpers import assert_rows
 
 
@@ -77,17 +79,19 @@ def test_a_long_chain_is_searched_to_its_end(spark):
 
 def test_a_part_is_never_cut_between_blocks(monkeypatch):
     monkeypatch.setattr(kernels, "BLOCK_ROWS", 4)
-    links = [
-        {"part": part, "member": 10 * part + n, "hub": 10 * part + hub, "source": -part if hub == 0 else None}
-        for part in range(1, 6)
-        for n in range(part)
-        for hub in (n, n + 1)
-    ]
-    found = pa.Table.from_batches(kernels.search_parts(pa.Table.from_pylist(links).to_batches(3)))
-    assert_rows(found, [(10 * part + n, -part, n + 1) for part in range(1, 6) for n in range(part)])
-
-
-def test_a_chain_above_the_block_size_does_not_take_a_pass_per_link(spark):
-    links = spark.range(600).selectExpr("id as member", "explode(array(id, id + 1)) as hub")
-    found = nearest_sources(links, spark.range(1).toDF("member"), block_links=200)
-    assert_rows(found, [(n, 0, n) for n in range(1, 600)])
+    rows = []
+    for part in range(1, 6):
+        rows += [{"part": part, "member": 10 * part + n // 2, "hub": 10 * part + (n + 1) // 2} for n in range(2 * part)]
+        rows.append({"part": part, "is_hub": True, "id": 10 * part, "steps": 1, "source": -part})
+    batches = pa.Table.from_struct_array(pa.array(rows)).to_batches(3)
+    found = pa.Table.from_batches(kernels.search_parts(batches)).filter(~pc.field("is_hub"))
+    assert_rows(found, [(False, 10 * part + n, 2 * n + 2, -part) for part in range(1, 6) for n in range(part)])
+
+
+def test_a_chain_above_the_block_size_does_not_take_a_pass_per_link(spark, monkeypatch):
+    writes = []
+    monkeypatch.setattr(graph, "materialise", lambda rows: writes.append(rows) or materialise(rows))
+    links = materialise(spark.range(6000).selectExpr("id as member", "explode(array(id, id + 1)) as hub"))
+    found = nearest_sources(links, spark.range(1).toDF("member"), block_links=8000)
+    assert_rows(found, [(n, 0, n) for n in range(1, 6000)])
+    assert 10 < len(writes) < 60
