@@ -54,18 +54,20 @@ def most_similar(texts: DataFrame, candidates: DataFrame, min_similarity: float)
     ``MISS_CHANCE``; the similarity that is returned is exact.
     """
     bands = math.ceil(-math.log(MISS_CHANCE) / min_similarity**BAND_SIZE)
+    signed = _signed(texts, bands), _signed(candidates, bands)
     left, right = (
-        _signed(rows, bands).selectExpr(f"bands as {side}_bands", f"struct(text, size, low, high) as {side}")
-        for rows, side in [(texts, "a"), (candidates, "b")]
+        rows.selectExpr(f"bands as {side}_bands", f"struct(id, size, low, high) as {side}")
+        for rows, side in zip(signed, "ab")
     )
     pairs = pair_up_by_any(left, F.col("a_bands"), right, F.col("b_bands"))
     # Shared trigrams cancel out of the parity bits, so each bit that differs proves an unshared trigram.
     unshared = F.expr("bit_count(a.low ^ b.low) + bit_count(a.high ^ b.high)")
     allowed = F.ceil(F.expr("a.size + b.size") * ((1 - min_similarity) / (1 + min_similarity)))
+    close = pairs.where(unshared <= allowed).selectExpr("a.id as a", "b.id as b", "a.size + b.size as sizes")
+    ids = materialise(close.distinct())
+    with_text = lookup(ids, signed[0].selectExpr("id as a", "text"), "a", "inner")
     scored = (
-        pairs.where(unshared <= allowed)
-        .selectExpr("a.text", "b.text as candidate", "a.size + b.size as sizes")
-        .distinct()
+        lookup(with_text, signed[1].selectExpr("id as b", "text as candidate"), "b", "inner", rows_sample=sample(ids))
         .withColumn("shared", shared_trigrams("text", "candidate"))
         .selectExpr("text", "candidate", "shared / (sizes - shared) as similarity")
     )
@@ -95,7 +97,9 @@ def _sharing_two_thirds(rows: DataFrame, text: str, other_texts: DataFrame) -> D
 
 
 def _signed(texts: DataFrame, bands: int) -> DataFrame:
+    """The texts with their MinHash bands, and an ``id`` that travels with each band in place of the text."""
     long_enough = on_all_cores(texts.select("text").where("length(text) >= 3"))
     hashed = long_enough.withColumn("grams", F.transform(trigrams("text"), lambda gram: F.xxhash64(gram)))
     sign = partial(kernels.sign_texts, bands=bands, band_size=BAND_SIZE)
-    return materialise(hashed.mapInArrow(sign, "text string, size int, low bigint, high bigint, bands array<bigint>"))
+    signed = hashed.mapInArrow(sign, "text string, size int, low bigint, high bigint, bands array<bigint>")
+    return materialise(signed.withColumn("id", F.monotonically_increasing_id()))
