@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from contactweave.folders import Folder
 from contactweave.operators import skew
+from contactweave.schema import LOCATION_FIELDS
 from contactweave.sources.files import FolderTable
 
 ID, TEXT, TIME = pa.int64(), pa.string(), pa.timestamp("us")
@@ -34,6 +35,7 @@ SCHEMAS = {
     },
     "profile_target": {"id": ID, **_LOCATION, "created_at": TIME},
     "update_staging": _LOCATION,
+    "target_edits": {"edit_id": ID, "id": ID, **dict.fromkeys(LOCATION_FIELDS, TEXT), "edited_at": TIME},
     "document_export": {"line_id": ID, "file_name": TEXT, "raw_line": TEXT},
     "document_changes": {
         "change_id": ID,
