@@ -11,6 +11,8 @@ from contactweave.functions.text import lower_case
 ENTRY_ARRAY = "array<struct<city:string,country:string,state:string,default:string>>"
 
 _STRICT = {"allowNonNumericNumbers": "false"}
+# An escape, a control character, or a nested value.
+_MAY_HIDE_AN_ERROR = r"[\\\x00-\x1f]|: *+[\[{]"
 
 
 def looks_like_array(location: Column | str) -> Column:
@@ -21,11 +23,11 @@ def looks_like_array(location: Column | str) -> Column:
 def parse_entries(location: Column | str) -> Column:
     """The typed elements of a location array; null unless it is a JSON array of objects or nulls.
 
-    Spark passes over a syntax error inside a field that it reads, but not inside one that it skips. So the
-    array is first read without any field.
+    Spark puts null for a field whose value is broken inside, and reads on. So the few arrays in which that
+    can happen are first scanned to their end.
     """
-    is_intact = F.from_json(location, "array<struct<>>", _STRICT).isNotNull()
-    return F.when(looks_like_array(location) & is_intact, F.from_json(location, ENTRY_ARRAY))
+    is_intact = ~F.rlike(location, F.lit(_MAY_HIDE_AN_ERROR)) | F.json_array_length(location).isNotNull()
+    return F.when(looks_like_array(location) & is_intact, F.from_json(location, ENTRY_ARRAY, _STRICT))
 
 
 def is_plain_text(location: Column | str) -> Column:

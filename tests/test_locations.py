@@ -1,5 +1,7 @@
 """Reading the location field. The corrupted values are made up for the test."""
 
+import json
+
 from contactweave.operators.locations import entries_and_texts, location_entries, parsed_documents, with_shape
 from contactweave.operators.updates import location_updates
 from tests.helpers import assert_rows
@@ -58,6 +60,21 @@ def test_reading_one_field_accepts_the_same_arrays(spark):
     assert_rows(location_entries(documents(spark)).select("n", "state"), [(row[0], row[4]) for row in ENTRIES])
 
 
+def test_damaged_arrays_are_judged_as_a_strict_parser_judges_them(spark):
+    whole = json.dumps([{"city": "é\n", "state": [1.5, False, {"x": None}], "country": "B", "other": {}}, None])
+    edits = ["", *'"\\,:{}[] x1\t']
+    texts = {whole[:i] + edit + whole[i + gap :] for i in range(1, len(whole)) for edit in edits for gap in (0, 1, 2)}
+
+    def is_readable(text):
+        try:
+            return all(value is None or isinstance(value, dict) for value in json.JSONDecoder().raw_decode(text)[0])
+        except ValueError:
+            return False
+
+    damaged = spark.createDataFrame([(text, text) for text in texts], "text string, location string")
+    assert_rows(parsed_documents(damaged).select("text"), [(text,) for text in texts if is_readable(text)])
+
+
 def test_shapes(spark):
     assert_rows(with_shape(documents(spark)).select("n", "shape"), [(n, case[1]) for n, case in enumerate(CASES)])
 
