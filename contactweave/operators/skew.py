@@ -160,14 +160,16 @@ def find_hot_keys(
     key_hash = F.xxhash64(*[F.col(column.name).cast(column.dataType) for column in common_types])
     sampled = [side.select(key_hash) for side in sides]
     loads, partitions = counts_per_key(*sampled), shuffle_partitions(left_sample)
+    is_frequent = F.greatest("lefts", "rights") >= MIN_SAMPLED_ROWS
 
     def work(least: int) -> Column:
-        pairs = f"double(greatest(lefts, {least})) * greatest(rights, {least}) / {SAMPLE_FRACTION}"
-        return F.expr(f"lefts + rights + {pairs}")
+        """Tables in the same order are sampled at the same rows, so the pairs of rare keys would be overrated."""
+        pairs = F.expr(f"double(greatest(lefts, {least})) * greatest(rights, {least}) / {SAMPLE_FRACTION}")
+        return F.col("lefts") + F.col("rights") + F.when(is_frequent, pairs).otherwise(0)
 
     partition_work = loads.agg(F.sum(work(0)) / partitions).scalar()
     hot = (
-        loads.where(F.greatest("lefts", "rights") >= MIN_SAMPLED_ROWS)
+        loads.where(is_frequent)
         .withColumn("share", F.least(F.try_divide(work(int(may_multiply)), partition_work), F.lit(partitions)))
         .where(F.col("share") > HOT_SHARE)
         .orderBy(F.desc("share"))
