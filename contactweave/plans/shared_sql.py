@@ -48,6 +48,13 @@ def entries_of(rows: str) -> str:
           FROM {with_elements(rows)}))"""
 
 
+def member_text(key: str) -> str:
+    """A member of ``line`` as text. DuckDB would resolve Unicode escapes in a nested value, so they are masked."""
+    masked = r"regexp_replace(line, '\\(u)|(\\.)', '\2⟦\1⟧', 'g')"
+    nested = rf"replace(replace({masked} ->> '$.{key}', '⟦u⟧', '\u'), '⟦⟧', '')"
+    return f"CASE WHEN json_type(line, '$.{key}') IN ('ARRAY', 'OBJECT') THEN {nested} ELSE line ->> '$.{key}' END"
+
+
 def first_per(rows: str, key: str, order: str, fields: str = FIELDS) -> str:
     """Per key, the first in the order of the entries that have one of the fields."""
     return f"""(
@@ -82,8 +89,8 @@ EXPORTED_OBJECTS = """(
     SELECT * FROM (SELECT line_id, CASE WHEN json_valid(raw_line) THEN raw_line END AS line FROM document_export)
     WHERE json_type(line) = 'OBJECT')"""
 EXPORTED_DOCUMENTS = rf"""(
-    SELECT line_id, line, line ->> '$._id' AS doc_id, line ->> '$.userName' AS username,
-           line ->> '$.fullName' AS full_name, line ->> '$.location' AS location,
+    SELECT line_id, line, line ->> '$._id' AS doc_id, {member_text("userName")} AS username,
+           {member_text("fullName")} AS full_name, {member_text("location")} AS location,
            CASE WHEN regexp_full_match(line ->> '$.updatedAt', '\d{{4}}-\d\d-\d\dT\d\d:\d\d:\d\dZ')
                 THEN try_strptime(line ->> '$.updatedAt', '%Y-%m-%dT%H:%M:%SZ') END AS updated_at
     FROM {EXPORTED_OBJECTS} WHERE json_type(line, '$._id') = 'VARCHAR')"""
