@@ -28,8 +28,12 @@ def stored(rows: DataFrame) -> DataFrame:
 
 
 def document_key() -> Column:
-    """Tells documents apart even if ids are null or repeat. It sorts by ``doc_id``, with null last."""
-    return F.struct(F.isnull("doc_id").alias("lacks_id"), "doc_id", F.xxhash64("text").alias("digest"))
+    """Tells documents apart even if ids are null or repeat. It sorts by ``doc_id``, with null last.
+
+    The cast gives it the very type of a stored key, or else a join of the two would shuffle a partitioned side again.
+    """
+    key = F.struct(F.isnull("doc_id"), "doc_id", F.xxhash64("text"))
+    return key.cast("struct<lacks_id: boolean, doc_id: bigint, digest: bigint>")
 
 
 def by_key(documents: DataFrame, key: Column) -> DataFrame:

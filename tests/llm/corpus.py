@@ -11,6 +11,9 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from contactweave.session import settings
+from tests.helpers import plan_of
+
 # Names that the operators use for their own working columns.
 CLASHING = ("key", "row", "line", "lines", "size", "group", "bin", "item", "words", "places", "first", "odd.name")
 ODD_TEXTS = [None, "", " \t\n", "x", "İstanbul ΟΔΟΣ ß", "漢字 📍 é é", "a\x00b\r\nc", "so " * 3000]
@@ -65,3 +68,9 @@ def sequence_fills(rows: list, capacity: int) -> list[int]:
         ends[row.sequence_id] += row.length
     assert all(end <= capacity for end in ends.values())
     return list(ends.values())
+
+
+def shuffles_of_keys(rows: DataFrame) -> int:
+    """How often the plan for large tables deals rows out by their document key."""
+    with settings(rows.sparkSession, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        return len(re.findall(r"Exchange hashpartitioning\((?:cast\(key|key#\d+, \d)", plan_of(rows.select("*"))))

@@ -4,7 +4,7 @@ import pyarrow as pa
 import pytest
 
 from contactweave.llm.mixing import apply_mix, cyclic_weights, plan_mix
-from tests.llm.corpus import documents, frame, prose
+from tests.llm.corpus import documents, frame, prose, shuffles_of_keys
 
 # Sizes: "big" 1000, "mid" 150, "tiny" 10 and null 40 words, and "void" none.
 ROWS = [
@@ -53,7 +53,7 @@ def test_the_mix_repeats_documents_and_cuts_one_per_source(spark):
         "mid": (pytest.approx(616 / 3), 205),
     }
     mix = apply_mix(rows, plan)
-    assert mix.columns == rows.columns
+    assert mix.columns == rows.columns and shuffles_of_keys(mix) == 2
     whole, mixed = {doc_id: text for doc_id, text, _ in ROWS}, mix.collect()
     assert all(whole[row.doc_id].startswith(row.text) and row["size"] == "size" for row in mixed)
     lengths = Counter((row.source, len(row.text.split())) for row in mixed)

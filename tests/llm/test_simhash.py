@@ -9,7 +9,16 @@ import pytest
 from contactweave.llm import vantage_trees
 from contactweave.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from contactweave.llm.vantage_trees import spanning_links
-from tests.llm.corpus import ODD_TEXTS, documents, frame, groups_of, plain_simhash, prose, with_word_replaced
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    documents,
+    frame,
+    groups_of,
+    plain_simhash,
+    prose,
+    shuffles_of_keys,
+    with_word_replaced,
+)
 
 
 def scattered_fingerprints() -> np.ndarray:
@@ -53,7 +62,7 @@ def test_exactly_one_row_of_each_group_stays(spark):
     rows = [(None, text), (5, text), (5, text), (7, f"{text} more"), (5, "other"), (None, "own"), (9, None), (8, "")]
     given = documents(spark, rows)
     kept = drop_near_duplicates(given)
-    assert kept.columns == given.columns
+    assert kept.columns == given.columns and shuffles_of_keys(kept) == 2
     assert Counter(row[:2] for row in kept.collect()) == Counter([(5, text), (5, "other"), (None, "own"), (8, "")])
 
 
