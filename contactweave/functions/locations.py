@@ -11,8 +11,6 @@ from contactweave.functions.text import lower_case
 ENTRY_ARRAY = "array<struct<city:string,country:string,state:string,default:string>>"
 
 _STRICT = {"allowNonNumericNumbers": "false"}
-# An escape, a control character, or a nested value.
-_MAY_HIDE_AN_ERROR = r"[\\\x00-\x1f]|: *+[\[{]"
 
 
 def looks_like_array(location: Column | str) -> Column:
@@ -23,10 +21,10 @@ def looks_like_array(location: Column | str) -> Column:
 def parse_entries(location: Column | str) -> Column:
     """The typed elements of a location array; null unless it is a JSON array of objects or nulls.
 
-    Spark puts null for a field whose value is broken inside, and reads on. So the few arrays in which that
-    can happen are first scanned to their end.
+    Spark puts null for a field whose value is broken inside, and reads on. Counting the elements first builds
+    no value, so it costs little, and it stops at any syntax error.
     """
-    is_intact = ~F.rlike(location, F.lit(_MAY_HIDE_AN_ERROR)) | F.json_array_length(location).isNotNull()
+    is_intact = F.json_array_length(location).isNotNull()
     return F.when(looks_like_array(location) & is_intact, F.from_json(location, ENTRY_ARRAY, _STRICT))
 
 
