@@ -7,8 +7,8 @@ distance of their characters. Of each connected group of lines only the first oc
 """
 
 from dataclasses import dataclass
-from functools import reduce
 from itertools import combinations
+from string import ascii_lowercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,10 +24,10 @@ CROWD = 64
 _SAMPLE_STEP = 8
 _TILE_LINES = 256
 _WORDS_AHEAD = 6
-_WORD = r"[\p{L}\p{M}\p{N}]+"
-# One sum counts the ones of four bits of the hashes, in 16 bits each.
-_FOUR_COUNTERS = 0x0001_0001_0001_0001
-_MOST_VOTERS = 2**14
+_IN_WORD = r"[\p{L}\p{M}\p{N}]"
+# Naming the commonest characters first spares them the look-up of their Unicode category.
+_SEPARATOR = f"[^[{ascii_lowercase} ]{_IN_WORD}]"
+_SUMS = 8
 
 
 @dataclass(frozen=True)
@@ -68,7 +68,7 @@ def drop_repeated_lines(documents: DataFrame, likeness: LineLikeness = LineLiken
 
     split = by_key(documents, _document()).join(kept.hint("shuffle_hash"), "key", "left")
     split = split.withColumn("lines", F.split("row.text", "\n"))
-    wordless = F.array_compact(F.transform("lines", lambda line, place: F.when(~line.rlike(_WORD), place)))
+    wordless = F.array_compact(F.transform("lines", lambda line, place: F.when(~line.rlike(_IN_WORD), place)))
     places = F.sort_array(F.concat(F.coalesce("places", F.array()), wordless))
     text = F.array_join(F.transform(places, lambda place: F.get("lines", place)), "\n")
     return split.select(F.col("row").withField("text", text).alias("row")).select("row.*")
@@ -77,7 +77,8 @@ def drop_repeated_lines(documents: DataFrame, likeness: LineLikeness = LineLiken
 def distinct_lines(documents: DataFrame) -> DataFrame:
     """Each normalised ``line``, named by a 64-bit hash, with its ``fingerprint`` and where it first occurs.
 
-    A line with more distinct words than a counter holds votes with an even sample of them, drawn by their hashes.
+    Every distinct word votes. A 64-bit sum holds the counters of several bits side by side. A longer line needs wider
+    counters, of which fewer fit, so its words are tallied in two or four passes, each for other bits.
     """
     keyed = documents.select("doc_id", _document().alias("key"), "text")
     raw = keyed.select("doc_id", "key", F.posexplode(F.split("text", "\n")).alias("place", "raw"))
@@ -85,31 +86,36 @@ def distinct_lines(documents: DataFrame) -> DataFrame:
     lines = raw.withColumn("words", _words("raw")).selectExpr(
         *where, "xxhash64(words) as line", "array_distinct(words) as vocabulary"
     )
-    words = lines.selectExpr(*where, "line", f"size(vocabulary) div {_MOST_VOTERS} as skipped", "vocabulary")
-    words = words.selectExpr(*where, "line", "skipped", "explode_outer(vocabulary) as word")
-    voters = words.where("word is not null and (skipped = 0 or pmod(hash(word), skipped + 1) = 0)")
-    counters = [F.expr(f"sum(shiftright(hash, {bit}) & {_FOUR_COUNTERS}) as ones_{bit}") for bit in range(16)]
-    hashed = voters.withColumn("hash", F.xxhash64("word"))
-    votes = hashed.groupBy("line", *where).agg(F.count("*").alias("n"), *counters)
-    prints = votes.withColumn("fingerprint", _majority_bits())
-    first = prints.groupBy("line", "fingerprint").agg(F.min(_occurrence()).alias("first"))
+    passes = _with_counter_layout(lines, F.size("vocabulary"))
+    passes = passes.selectExpr("*", f"explode_outer(sequence(0, width - 1, {_SUMS})) as shift")
+    words = passes.selectExpr("*", "explode_outer(vocabulary) as word").where("word is not null")
+    hashed = words.selectExpr("*", "shiftright(xxhash64(word), shift) as hash")
+    counters = [F.expr(f"sum(shiftright(hash, {bit}) & units) as ones_{bit}") for bit in range(_SUMS)]
+    votes = hashed.groupBy("line", "shift", *where).agg(F.count("*").alias("n"), *counters)
+    parts = _with_counter_layout(votes, F.col("n")).withColumn("bits", _majority_bits())
+    first = parts.groupBy("line").agg(F.bit_or("bits").alias("fingerprint"), F.min(_occurrence()).alias("first"))
     return first.select("line", "fingerprint", *[f"first.{name}" for name in where])
 
 
+def _with_counter_layout(lines: DataFrame, words: Column) -> DataFrame:
+    """Add the least ``width`` that counts so many words with a bit to spare, and ``units``, a one in every counter."""
+
+    def by_length(short: int, medium: int, long: int) -> Column:
+        return F.when(words < 2**7, short).when(words < 2**15, medium).otherwise(long)
+
+    units = by_length(0x0101_0101_0101_0101, 0x0001_0001_0001_0001, 0x0000_0001_0000_0001)
+    return lines.withColumns({"width": by_length(8, 16, 32), "units": units})
+
+
 def _majority_bits() -> Column:
-    """Subtracting a counter from half the words borrows from the bit above them exactly if it is the greater."""
-    guards = (_FOUR_COUNTERS << 15) % 2**63
-    halves = F.expr("n div 2") * _FOUR_COUNTERS + guards
-    borrows = [F.shiftrightunsigned((halves - F.col(f"ones_{bit}")).bitwiseXOR(guards), 15) for bit in range(16)]
-    bits = [F.shiftleft(borrow.bitwiseAND(_FOUR_COUNTERS), bit) for bit, borrow in enumerate(borrows)]
-    return reduce(lambda some, more: some.bitwiseOR(more), bits)
+    """Subtracting a counter from half the words borrows from its spare bit exactly if it is the greater."""
+    spare = f"(shiftleft(units, width - 1) & {2**63 - 1}L)"
+    borrows = [f"shiftright(((n div 2) * units + {spare} - ones_{bit}) ^ {spare}, width - 1)" for bit in range(_SUMS)]
+    return F.expr(" | ".join(f"shiftleft({borrow} & units, shift + {bit})" for bit, borrow in enumerate(borrows)))
 
 
 def _words(line: Column | str) -> Column:
-    """A line of ASCII gives the same words by a cheaper route."""
-    is_ascii = F.length(line) == F.octet_length(line)
-    in_ascii = F.regexp_extract_all(F.lower(line), F.lit(r"\p{Alnum}+"), 0)
-    return F.when(is_ascii, in_ascii).otherwise(F.regexp_extract_all(lower_case(line), F.lit(_WORD), 0))
+    return F.array_remove(F.split(F.regexp_replace(lower_case(line), _SEPARATOR, " "), " "), "")
 
 
 def _document() -> Column:

@@ -18,8 +18,12 @@ def wording(line: str) -> str:
     return " ".join(regex.findall(r"[\p{L}\p{M}\p{N}]+", line.lower()))
 
 
+def fingerprint_of_word(word: str) -> int:
+    return xxhash.xxh64_intdigest(word.encode(), 42)
+
+
 def fingerprint(line: str) -> int:
-    return majority_bits([xxhash.xxh64_intdigest(word.encode(), 42) for word in set(line.split())])
+    return majority_bits([fingerprint_of_word(word) for word in set(line.split())])
 
 
 def edit_distance(left: str, right: str) -> int:
@@ -58,6 +62,20 @@ def test_fingerprints_are_the_majority_of_the_words_hashes(spark):
     assert [row.fingerprint % 2**64 for row in found] == [fingerprint(line) for line in lines]
 
 
+def test_every_word_votes_at_every_counter_width(spark):
+    # These words' hashes all have the highest and the lowest bit set, which fills those two counters to the brim.
+    words = [word for word in map(str, range(300_000)) if fingerprint_of_word(word) & (2**63 + 1) == 2**63 + 1]
+    lines = [" ".join(words[:size]) for size in (127, 128, 255, 256, 2**15 - 1, 2**15, 2**16 + 1)]
+    found = distinct_lines(documents(spark, enumerate(lines))).orderBy("doc_id").collect()
+    assert [row.fingerprint % 2**64 for row in found] == [fingerprint(line) for line in lines]
+
+
+def test_words_are_runs_of_letters_marks_and_digits_in_any_script(spark):
+    lines = ["𐐀𐐁 deseret", "smile😀face", "e\u0301te\u0301\u00a0½", "漢字、かな", "snake_case\ttab  gap", " [a]^&&b- "]
+    found = distinct_lines(documents(spark, enumerate(lines))).orderBy("doc_id").collect()
+    assert [row.fingerprint % 2**64 for row in found] == [fingerprint(wording(line)) for line in lines]
+
+
 @pytest.mark.parametrize("crowd", [8, 10**6], ids=["crowded buckets", "sparse buckets"])
 def test_the_result_equals_a_comparison_of_all_lines(spark, monkeypatch, crowd):
     monkeypatch.setattr(line_dedup, "CROWD", crowd)
