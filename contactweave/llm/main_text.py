@@ -5,6 +5,7 @@ another. Summed over a sliding window, their lengths surge where prose begins an
 where only links follow. The article is the text between its first surge and its last dive.
 """
 
+import re
 from itertools import groupby
 from typing import NamedTuple
 
@@ -13,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from contactweave.llm.blocks import each_text
-from contactweave.llm.markup import Line, strip_markup
+from contactweave.llm.markup import SUBHEADINGS, Line, strip_markup
 
 WINDOW_LINES = 3
 # The article opens with this share of the highest surge and of the heaviest stretch.
@@ -22,6 +23,9 @@ OPENING_SHARE = 0.25
 PROSE_CHARACTERS = 80
 
 _HEADLINES = ("h1", "h2")
+_TITLE_SEPARATOR = re.compile(r" [-|:·»–—]+ ")
+# From so many boxes side by side, a page is taken to give each paragraph its own, however short.
+_BOXED_PARAGRAPHS = 4
 
 
 class Stretch(NamedTuple):
@@ -68,11 +72,16 @@ def extract(page: str) -> str:
         line = lines[stretch.start]
         return line.box == lines[opening.start].box and (line.in_article or stretch.peak >= PROSE_CHARACTERS)
 
-    column = [stretch for stretch in stretches if stretch == opening or continues(stretch)]
+    parts = _boxed_parts(head, opening, lines, stretches) if head else set()
+    column = [stretch for stretch in stretches if stretch == opening or stretch in parts or continues(stretch)]
     kept = [stretch for stretch in stretches if stretch == head or column[0] <= stretch <= column[-1]]
-    blocks = (line for stretch in kept for line in lines[stretch.start : stretch.end])
+    between = (line for stretch in kept for line in lines[stretch.start : stretch.end])
     # A box that holds only links is an advert or a menu, even if it is too short to cause a dive.
-    return "\n\n".join(line.text for line in blocks if line.weight or line.tag != "div")
+    blocks = [line for line in between if line.weight or line.tag != "div"]
+    # A heading just before a dive into links belongs to those.
+    if len(blocks) > 1 and blocks[-1].tag in SUBHEADINGS and any(line.text for line in lines[kept[-1].end :][:1]):
+        blocks.pop()
+    return "\n\n".join(line.text for line in blocks)
 
 
 def _spaced_by_box(lines: list[Line]) -> list[Line]:
@@ -98,14 +107,44 @@ def _opening(head: Stretch, lines: list[Line], stretches: list[Stretch]) -> Stre
     return max(later, key=lambda stretch: min(stretch.peak / highest, stretch.weight / heaviest, OPENING_SHARE))
 
 
+def _boxed_parts(head: Stretch, opening: Stretch, lines: list[Line], stretches: list[Stretch]) -> set[Stretch]:
+    """The parts of an article that is dealt into several boxes, within a frame that begins with its headline.
+
+    A part is marked up like the opening. A box with a row of links is a sidebar or a comment.
+    """
+    headline, prose = lines[head.start], max(lines[opening.start : opening.end], key=lambda line: line.weight)
+    framed = (line for line in lines if line.text and prose.frame in (line.box, line.frame))
+    if prose.frame is None or prose.box == headline.box or next(framed) is not headline:
+        return set()
+    with_links = {line.box for line in lines if line.text and not line.weight}
+
+    def is_part(stretch: Stretch) -> bool:
+        own = lines[stretch.start : stretch.end]
+        return own[0].frame == prose.frame and own[0].box not in with_links and own[0].tag in (prose.tag, "h2")
+
+    parts = list(filter(is_part, stretches))
+    return {part for part in parts if part.peak >= PROSE_CHARACTERS or len(parts) >= _BOXED_PARAGRAPHS}
+
+
 def _head(title: str, lines: list[Line], stretches: list[Stretch]) -> Stretch | None:
-    """The stretch at which the page itself says that the article begins, by a headline or an article element."""
+    """The stretch at which the page itself says that the article begins.
+
+    From the strongest sign down: a headline from the title with prose below it, the page's only article element,
+    such a headline alone, any other ``h1``, and one of several article elements, which may be teasers or comments.
+    """
+    *others, last = _TITLE_SEPARATOR.split(title)
+    site_name = last if any(len(other) > len(last) for other in others) else None
+    article_sign = 4 if len({line.box for line in lines if line.in_article}) == 1 else 1
 
     def evidence(stretch: Stretch) -> tuple[int, int]:
         own = lines[stretch.start : stretch.end]
-        titled = [len(line.text) for line in own if line.tag in _HEADLINES and line.text in title]
-        signs = 3 * own[0].in_article + (2 if titled else any(line.tag == "h1" for line in own))
-        return signs, max(titled, default=stretch.peak)
+        headlines = [line for line in own if line.tag in _HEADLINES and line.text != site_name]
+        titled = [len(line.text) for line in headlines if line.text in title]
+        if titled:
+            sign = 5 if stretch.weight - sum(titled) >= PROSE_CHARACTERS else 3
+        else:
+            sign = 2 * any(line.tag == "h1" for line in headlines)
+        return sign + article_sign * own[0].in_article, max(titled, default=stretch.peak)
 
     head = max(stretches, key=evidence)
     return head if evidence(head)[0] else None

@@ -16,6 +16,7 @@ _BLOCKS = _BOXES | frozenset(
 _FURNITURE = frozenset(
     "aside audio button canvas dialog footer form header label menu nav object select svg template video".split()
 )
+SUBHEADINGS = frozenset("h2 h3 h4 h5 h6".split())
 _CLOSED_BY_SIBLING = frozenset("a dd dt li option td th tr".split())
 # Words by which a class, id or role marks an element as something around the article.
 _FURNITURE_WORDS = frozenset(
@@ -25,6 +26,13 @@ _FURNITURE_WORDS = frozenset(
     recommended related replies reply respond share sharing side sidebar signup social sponsor sponsored subscribe
     toolbar topbar widget""".split()
 )
+# Headings with which a box announces the same.
+_FURNITURE_HEADING = re.compile(
+    r"""[\W\d]*(?:(?:readers?'?\ )?comments?|replies|responses|leave\ a\ (?:comment|reply)|advertisement|sponsored
+    |(?:related|recommended|popular)\ (?:articles|links|posts|stories)|newsletter|share\ this)[\W\d]*""",
+    re.IGNORECASE | re.VERBOSE,
+)
+_FURNITURE_HEADING_CHARACTERS = 24
 
 _MARKUP = re.compile(
     r"""<!--(?:-?>|.*?(?:-->|\Z))
@@ -40,16 +48,21 @@ _DESCRIPTIVE_CLASS = re.compile(r"(?<![\w-])(?:has|with|without|no|tag|category)
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _WORD = re.compile(r"\w")
 _MOSTLY_LINKS = 0.8
+_WHOLE_PAGE = 0.9
 
 
 class Line(NamedTuple):
-    """A block's text. Its ``weight`` is its length outside links, and lines of one column have the same ``box``."""
+    """A block's text. Its ``weight`` is its length outside links.
+
+    Lines of one column have the same ``box``, which lies directly within the box ``frame``.
+    """
 
     text: str
     weight: int
     box: object = None
     tag: str = ""
     in_article: bool = False
+    frame: object = None
 
 
 class _Element:
@@ -60,7 +73,7 @@ class _Element:
         self.in_content = name in ("article", "main") or bool(parent and parent.in_content)
         self.in_code = name in ("code", "pre") or bool(parent and parent.in_code)
         self.characters = 0
-        self.has_blocks = False
+        self.has_blocks = self.opens_as_furniture = False
         self.has_headline, self.has_main = name == "h1", name == "main"
 
     def is_furniture(self, page_characters: int) -> bool:
@@ -69,8 +82,10 @@ class _Element:
         # Whatever it is called, this is the article's own header, or a wrapper around the whole article.
         if self.has_headline and (self.in_content or 2 * self.characters > page_characters and self.name != "header"):
             return False
+        if self.name == "form" and self.has_blocks and self.characters > _WHOLE_PAGE * page_characters:
+            return False
         # By the HTML standard, an article within an article is a comment on it.
-        if self.name in _FURNITURE or self.name == "article" and self.parent.in_article:
+        if self.name in _FURNITURE or self.opens_as_furniture or self.name == "article" and self.parent.in_article:
             return True
         if not self.attributes:
             return False
@@ -87,9 +102,11 @@ class _Element:
         """An article is one column, whatever it holds. Outside one, like siblings continue each other's column."""
         if self.name not in _BOXES or self.parent.in_article or self.name == "td" and not self.has_blocks:
             return outer
+        if self.name == "body":
+            return None
         look = self.attributes.get("class")
         if self.name in ("div", "section") and (look or self.name == "section" or not self.has_blocks):
-            return self.parent, self.name, look
+            return self.parent, self.name, look, self.has_blocks
         return self
 
 
@@ -102,13 +119,16 @@ def strip_markup(page: str) -> tuple[str, list[Line]]:
 def _parse(page: str) -> tuple[str, _Element, list["_Element | str"]]:
     """The texts and elements in page order. An element appears where it opens, and again where it closes."""
     root = _Element("", "", None)
-    title, events, stack, open_names, at = "", [], [root], Counter(), 0
+    title, last_text, events, stack, open_names, at = "", "", [], [root], Counter(), 0
 
     def close(name: str) -> None:
         while True:
             element, parent = stack.pop(), stack[-1]
             events.append(element)
             open_names[element.name] -= 1
+            if element.name in SUBHEADINGS and not parent.characters:
+                is_brief = 0 < element.characters <= _FURNITURE_HEADING_CHARACTERS
+                parent.opens_as_furniture = is_brief and bool(_FURNITURE_HEADING.fullmatch(last_text))
             parent.characters += element.characters
             parent.has_blocks |= element.has_blocks or element.name in _BLOCKS
             parent.has_headline |= element.has_headline
@@ -117,9 +137,12 @@ def _parse(page: str) -> tuple[str, _Element, list["_Element | str"]]:
                 return
 
     def add_text(text: str) -> None:
+        nonlocal last_text
         if text:
             events.append(html.unescape(text))
-            stack[-1].characters += len(text.strip())
+        if visible := text.strip():
+            stack[-1].characters += len(visible)
+            last_text = visible
 
     for tag in _MARKUP.finditer(page):
         add_text(page[at : tag.start()])
@@ -147,18 +170,19 @@ def _parse(page: str) -> tuple[str, _Element, list["_Element | str"]]:
 
 def _lines(root: _Element, events: list["_Element | str"]) -> Iterator[Line]:
     """A line ends at the edge of a block and at two line breaks in a row. A single break is a space."""
-    blocks, opened = [(root, root)], set()
+    blocks, opened = [(root, None, None)], set()
     parts, plain, links, after_break, skipped = [], [], 0, False, None
 
     def finished_line() -> Line:
-        (block, box), text, own = blocks[-1], " ".join("".join(parts).split()), " ".join("".join(plain).split())
+        block, box, frame = blocks[-1]
+        text, own = " ".join("".join(parts).split()), " ".join("".join(plain).split())
         parts.clear()
         plain.clear()
         if block.in_article and block.name not in ("li", "div"):
             own = text
         elif own != text and (len(own) < (1 - _MOSTLY_LINKS) * len(text) or not _WORD.search(own)):
             own = ""
-        return Line(text, len(own), box, block.name, block.in_article)
+        return Line(text, len(own), box, block.name, block.in_article, frame)
 
     for event in events:
         if skipped:
@@ -182,7 +206,9 @@ def _lines(root: _Element, events: list["_Element | str"]) -> Iterator[Line]:
             opened.add(event)
             links += event.name == "a" and "href" in event.attributes
             if event.name in _BLOCKS:
-                blocks.append((event, event.box(blocks[-1][1])))
+                _, outer, frame = blocks[-1]
+                box = event.box(outer)
+                blocks.append((event, box, frame if box is outer else outer))
             elif event.name == "br":
                 parts.append(" ")
                 plain.append(" ")

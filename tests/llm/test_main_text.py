@@ -13,6 +13,8 @@ H1, BODY = f"<h1>{TITLE}</h1>", "".join(f"<p>{block}</p>" for block in BLOCKS)
 MENU = "<ul>" + "".join(f'<li><a href="/{number}">{prose(number, 3)}</a>' for number in range(8)) + "</ul>"
 ASIDE, COMMENT = prose(4, 30), prose(5, 150)
 UNNAMED_COMMENTS = f'<div class="k"><div class="c"><a href="/u">ann</a><p>{COMMENT}</p></div></div>' * 3
+LEAD, REST = f"<p>{BLOCKS[0]}</p>", "".join(f"<p>{block}</p>" for block in BLOCKS[1:])
+TEASER = f'<article><h3><a href="/other">Another story</a></h3><p>{ASIDE}</p></article>'
 
 LAYOUTS = {
     "semantic": f"""<header><h1>Site</h1><nav>{MENU}</nav></header><main><article><header>{H1}</header>{BODY}
@@ -29,6 +31,17 @@ LAYOUTS = {
     "site name as headline": f"""<div><h1>Site</h1></div><div>{ASIDE}</div><div><h2>{TITLE}</h2>{BODY}</div>""",
     "adverts inside": f"""<article>{H1}<div><a href="/buy">{ASIDE}</a></div><span class="ad">{ASIDE}</span>{BODY}""",
     "wrapped in a form": f"<form><div>{MENU}</div><div>{H1}{BODY.replace('</p>', '<b><br>')}</div></form>",
+    "form without h1": f"<form><div>{MENU}</div><div><h2>{TITLE}</h2>{BODY}</div><div>{ASIDE}</div></form>",
+    "a box per paragraph": f"<div>{H1}{''.join(f'<div><p>{block}</div>' for block in BLOCKS)}</div><div><p>{ASIDE}",
+    "a class per paragraph": f"<div>{H1}{''.join(f'<div class=c{n}>{text}</div>' for n, text in enumerate(BLOCKS))}",
+    "lead and body": f"""<main>{H1}<div class="lead">{LEAD}</div><div><a href="/buy">{ASIDE}</a></div>
+        <div class="rest">{REST}</div><div><p>{ASIDE}</p>{MENU}</div>{UNNAMED_COMMENTS}<div>{ASIDE}</div></main>""",
+    "headline above the columns": f"<div>{MENU}{H1}<div>{BODY}</div><div><p>{ASIDE}</p></div></div>",
+    "comments under a heading": f"<article>{H1}{BODY}<div><h3><b>4</b> Comments</h3><p>{COMMENT}</div></article>",
+    "links under a heading": f"<div>{H1}{BODY}<h3>Elsewhere</h3>{MENU}</div>",
+    "teasers as articles": f"<div>{H1}{BODY}</div><div>{TEASER * 3}</div>",
+    "a comment as the only article": f"<div>{H1}{BODY}</div><div><article><p>{COMMENT}</article></div>",
+    "rows of a grid": f'<div class="row">{ASIDE}</div><div class="row">{H1}{BODY}</div><div class="row">{ASIDE}</div>',
 }
 
 
@@ -41,6 +54,15 @@ def test_without_a_headline_the_heaviest_stretch_is_the_article():
     assert extract(f"<div><p>{ASIDE}</div><div>{BODY}</div><div><p>{ASIDE}</div>") == "\n\n".join(BLOCKS)
 
 
+def test_the_site_name_is_no_headline():
+    assert extract(f"{HEAD}<div><h1>Site</h1><p>A motto</div><div>{BODY}</div>") == "\n\n".join(BLOCKS)
+
+
+def test_headings_within_the_article_stay():
+    blocks = [TITLE, BLOCKS[0], "Comments", BLOCKS[0], "To be continued"]
+    assert extract(f"<div>{H1}{LEAD}<h2>Comments</h2>{LEAD}<h2>To be continued</h2></div>{MENU}") == "\n\n".join(blocks)
+
+
 def test_a_short_article_wins_over_long_comments():
     assert extract(f"<div>{H1}<p>{BLOCKS[0]}</div>{UNNAMED_COMMENTS * 5}") == f"{TITLE}\n\n{BLOCKS[0]}"
 
@@ -65,7 +87,7 @@ def test_markup_references_and_white_space(page, text):
     assert extract(page) == text
 
 
-@pytest.mark.parametrize("filler", ["<div>", "</x>", "<b ", "<script ", '<i a="', "<!--"])
+@pytest.mark.parametrize("filler", ["<div>", "</x>", "<b ", "<script ", '<i a="', "<!--", "<h2>"])
 def test_deep_or_broken_markup_takes_linear_time(filler):
     assert extract("<p>text</p>" + filler * 100_000) == "text"
 
