@@ -2,8 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from contactweave.jobs.profiling import report_tables
 from contactweave.jobs.transfers import load_documents
@@ -41,17 +40,8 @@ def count_matches(
 
     report_tables({**tables, "located_documents": located})
     first = chain.first_linked_contacts(*keys, preview_rows).collect()
-
-    def previewed(column: str, prefix: str) -> Column:
-        return F.col(column).isin([row[prefix + column] for row in first])
-
-    entries, links, people = (catalog.source(name).look_up() for name in (mapping, bridge, profiles))
-    chain.first_linked_contacts(
-        entries.where(previewed("id", chain.MAPPING_PREFIX)),
-        links.where(previewed(CONTACT_ID, chain.BRIDGE_PREFIX) & previewed(PROFILE_ID, chain.BRIDGE_PREFIX)),
-        people.where(previewed("id", chain.PROFILE_PREFIX)),
-        preview_rows,
-    ).show(preview_rows)
+    whole_rows = (catalog.source(name).look_up() for name in (mapping, bridge, profiles))
+    chain.links_in_full(first, *whole_rows).show(preview_rows)
     prefix_columns(located, chain.DOCUMENT_PREFIX).show(preview_rows)
     return chain.match_count(*keys, names)
 

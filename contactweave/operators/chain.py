@@ -6,9 +6,9 @@ Everything that merely counts them multiplies per-key counts, so its cost follow
 and not the number of matches.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from contactweave.functions.names import name_key
@@ -61,6 +61,22 @@ def first_linked_contacts(mapping: DataFrame, bridge: DataFrame, profiles: DataF
     return first.join(links, CONTACT_ID).drop(CONTACT_ID).orderBy(*_PREVIEW_ORDER).limit(rows)
 
 
+def links_in_full(pairs: Sequence[Row], mapping: DataFrame, bridge: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The rows that ``first_linked_contacts`` found from keys alone, with all columns. Each table gets one filter."""
+
+    def named_by_pairs(rows: DataFrame, prefix: str, *keys: str) -> DataFrame:
+        for key in keys:
+            rows = rows.where(F.col(key).isin([pair[prefix + key] for pair in pairs]))
+        return prefix_columns(rows, prefix)
+
+    entries = F.broadcast(named_by_pairs(mapping, MAPPING_PREFIX, "id").limit(len(pairs)))
+    people = F.broadcast(named_by_pairs(profiles, PROFILE_PREFIX, "id").limit(len(pairs)))
+    links = named_by_pairs(bridge, BRIDGE_PREFIX, CONTACT_ID, PROFILE_ID)
+    linked = entries.join(links, F.col(MAPPING_PREFIX + CONTACT_ID) == F.col(BRIDGE_PREFIX + CONTACT_ID))
+    linked = linked.join(people, F.col(BRIDGE_PREFIX + PROFILE_ID) == F.col(PROFILE_PREFIX + "id"))
+    return linked.orderBy(*_PREVIEW_ORDER).limit(len(pairs))
+
+
 def wide_matches(mapping: DataFrame, bridge: DataFrame, profiles: DataFrame, documents: DataFrame) -> DataFrame:
     """The paths of ``match_rows``, with every column of the four sources under its source's prefix."""
     linked = with_name_key(reusable(linked_contacts(mapping, bridge, profiles)), PROFILE_PREFIX + "username")

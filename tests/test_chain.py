@@ -1,4 +1,4 @@
-from contactweave.operators.chain import first_linked_contacts, match_count
+from contactweave.operators.chain import first_linked_contacts, links_in_full, match_count
 from tests.helpers import assert_rows
 
 
@@ -12,6 +12,17 @@ def test_the_preview_finds_links_that_only_late_entries_have(spark):
     assert [tuple(row) for row in preview.collect()] == [(7, 1), (4000, 1), (4000, 1), (4000, 2)]
 
 
+def test_a_preview_from_keys_is_completed_to_the_preview_of_whole_rows(spark):
+    mapping = spark.range(40).selectExpr("id", "id % 7 as enriched_contact_id", "-id as account_id")
+    bridge = spark.range(30).selectExpr("id % 5 as enriched_contact_id", "id % 3 as social_profile_id", "'x' as note")
+    profiles = spark.range(2).selectExpr("id", "concat('user', id) as username")
+    keys = first_linked_contacts(mapping.drop("account_id"), bridge.drop("note"), profiles.drop("username")).collect()
+    expected = first_linked_contacts(mapping, bridge, profiles)
+    completed = links_in_full(keys, mapping, bridge, profiles)
+    assert completed.columns == expected.columns and completed.collect() == expected.collect()
+    assert links_in_full([], mapping, bridge, profiles).collect() == []
+
+
 def test_a_contact_that_is_hot_on_both_sides_is_previewed_and_counted_without_its_pairs(spark):
     mapping = spark.range(300_000).selectExpr("id", "1L as enriched_contact_id")
     bridge = spark.range(300_000).selectExpr("1L as enriched_contact_id", "id as social_profile_id")
