@@ -1,13 +1,13 @@
 """Removing lines that recur across a corpus, exactly or nearly, with DataFrame functions alone.
 
 A line is normalised to its lower-case runs of letters and digits. Equal lines are reduced to one before anything is
-compared. Each distinct line gets a 64-bit SimHash of its vocabulary, cut into blocks. Fingerprints that differ in few
-bits agree on most blocks, so lines are joined on combinations of blocks, and the pairs found are verified by the edit
-distance of their characters. Of each connected group of lines only the first occurrence stays.
+compared. Each distinct line gets a 64-bit SimHash of its vocabulary. Lines are joined on the bits under each of several
+masks, which are chosen so that any two fingerprints within the accepted distance agree under one of them. The pairs
+found are verified by the edit distance of their characters. Of each connected group only the first occurrence stays.
 """
 
 from dataclasses import dataclass
-from itertools import combinations
+from itertools import cycle
 from string import ascii_lowercase
 
 from pyspark.sql import Column, DataFrame
@@ -15,12 +15,16 @@ from pyspark.sql import functions as F
 
 from contactweave.functions.text import lower_case
 from contactweave.llm.steps import by_key, connected_groups, stored
-from contactweave.operators.columns import with_costly_column
+from contactweave.operators.columns import union_all, with_costly_column
 from contactweave.operators.skew import shuffle_partitions
 
-# A bucket counts as crowded from about this many lines. That decides how its pairs are found, not which.
+# A bucket counts as crowded from about this many times the usual load. That decides how its pairs are found, not which.
 CROWD = 64
 
+# The most differing bits that the masks of one block can avoid. Each further bit doubles their number.
+_BLOCK_RADIUS = 5
+# Only the shuffle of so many masks lies on the disks at a time.
+_MASKS_PER_PASS = 16
 _SAMPLE_STEP = 8
 _TILE_LINES = 256
 _WORDS_AHEAD = 6
@@ -34,22 +38,25 @@ _SUMS = 8
 class LineLikeness:
     """When two different normalised lines are linked.
 
-    Their fingerprints agree on ``agreeing_blocks`` of ``blocks``, as is certain if no more bits differ than there
-    are other blocks, and differ in at most ``max_bits``. And their edit distance is at most ``1 - min_similarity``
-    of the longer one's length. Raise both block counts together when a corpus has far more distinct lines than the
-    agreeing blocks have values.
+    Their fingerprints differ in at most ``max_bits``, and their edit distance is at most ``1 - min_similarity`` of
+    the longer one's length. Every such pair is found.
     """
 
     min_similarity: float = 0.8
-    blocks: int = 5
-    agreeing_blocks: int = 2
     max_bits: int = 10
 
     def masks(self) -> list[int]:
-        """The bits of each combination of agreeing blocks."""
-        edges = [64 * block // self.blocks for block in range(self.blocks + 1)]
-        blocks = [(1 << end) - (1 << start) for start, end in zip(edges, edges[1:])]
-        return [sum(chosen) for chosen in combinations(blocks, self.agreeing_blocks)]
+        """Sets of bits, of which at least one avoids any ``max_bits`` differing bits.
+
+        The fingerprint is cut into blocks whose ranks add up to ``max_bits + 1``, so in one of them fewer bits differ
+        than its rank.
+        """
+        blocks = self.max_bits // (_BLOCK_RADIUS + 1) + 1
+        masks = []
+        for block in range(blocks):
+            bits = range(64 * block // blocks, 64 * (block + 1) // blocks)
+            masks += _covering_masks(bits, rank=(self.max_bits + 1 + block) // blocks)
+        return list(dict.fromkeys(masks))
 
 
 def drop_repeated_lines(documents: DataFrame, likeness: LineLikeness = LineLikeness()) -> DataFrame:
@@ -97,6 +104,17 @@ def distinct_lines(documents: DataFrame) -> DataFrame:
     return first.select("line", "fingerprint", *[f"first.{name}" for name in where])
 
 
+def _covering_masks(bits: range, rank: int) -> list[int]:
+    """Masks of about half these bits, of which one avoids any fewer than ``rank`` of them.
+
+    Each bit is labelled with a binary vector of that length, and each nonzero vector masks the bits whose labels are
+    not orthogonal to it. Fewer than ``rank`` labels cannot span the space, so some vector is orthogonal to them all.
+    """
+    vectors = range(2**rank - 1, 0, -1)
+    labels = list(zip(bits, cycle(vectors)))
+    return [sum(1 << bit for bit, label in labels if (label & vector).bit_count() % 2) for vector in vectors]
+
+
 def _with_counter_layout(lines: DataFrame, words: Column) -> DataFrame:
     """Add the least ``width`` that counts so many words with a bit to spare, and ``units``, a one in every counter."""
 
@@ -156,18 +174,29 @@ def _redundant_lines(documents: DataFrame, lines: DataFrame, likeness: LineLiken
 
 def _neighbours(lines: DataFrame, likeness: LineLikeness) -> tuple[DataFrame, DataFrame]:
     """The close pairs (a, b) within the sparse buckets, and the members of the crowded ones."""
-    members = _bucket_members(lines, likeness)
-    sampled = _bucket_members(lines.where(f"line % {_SAMPLE_STEP} = 0"), likeness)
+    masks = likeness.masks()
+    usual_load = max(1, lines.count() * sum(2 ** -mask.bit_count() for mask in masks) / len(masks))
+    passes = [masks[start : start + _MASKS_PER_PASS] for start in range(0, len(masks), _MASKS_PER_PASS)]
+    pairs, crowds = zip(*[_neighbours_under(chosen, lines, likeness, CROWD * usual_load) for chosen in passes])
+    return stored(union_all(pairs).distinct()), stored(union_all(crowds))
+
+
+def _neighbours_under(
+    masks: list[int], lines: DataFrame, likeness: LineLikeness, crowded_load: float
+) -> tuple[DataFrame, DataFrame]:
+    members = _bucket_members(lines, masks)
+    sampled = _bucket_members(lines.where(f"line % {_SAMPLE_STEP} = 0"), masks)
     loads = sampled.groupBy("bucket").agg((F.count("*") * _SAMPLE_STEP).alias("load"), F.min("line").alias("leader"))
-    crowded = stored(loads.where(F.col("load") >= CROWD))
+    crowded = stored(loads.where(F.col("load") >= crowded_load))
     # The two sides are renamed only after the join, so Spark sees that they are the same and shuffles them once.
     sparse = members.join(crowded, "bucket", "left_anti")
-    others = sparse.alias("others").hint("shuffle_hash")
+    others = sparse.alias("others").hint("merge")
     neighbours = sparse.alias("own").join(others, "bucket").selectExpr(
         "own.line", "own.fingerprint", "others.line as other", "others.fingerprint as other_fingerprint"
     )
-    pairs = _close_pairs(neighbours.where("line < other"), likeness).distinct()
-    return stored(pairs), stored(members.join(crowded, "bucket"))
+    # Nearly all neighbours fail the test of their bits, so it comes first.
+    pairs = neighbours.where(_is_close(likeness) & F.expr("line < other")).selectExpr("line as a", "other as b")
+    return stored(pairs.distinct()), stored(members.join(crowded, "bucket"))
 
 
 def _two_per_line(pairs: DataFrame) -> DataFrame:
@@ -182,18 +211,22 @@ def _regrouped(lines: DataFrame, groups: DataFrame) -> DataFrame:
     return merged.withColumn("group", F.coalesce("merged", "group")).drop("merged")
 
 
-def _bucket_members(lines: DataFrame, likeness: LineLikeness) -> DataFrame:
-    """Each line once per combination of blocks. A bucket is the combination's number and the bits in its blocks."""
-    buckets = [f"xxhash64({number}, fingerprint & {_signed(mask)}L)" for number, mask in enumerate(likeness.masks())]
-    return lines.selectExpr("line", "fingerprint", f"explode(array({', '.join(buckets)})) as bucket")
+def _bucket_members(lines: DataFrame, masks: list[int]) -> DataFrame:
+    """Each line once per mask. A bucket is the mask and the bits under it."""
+    masked = lines.withColumn("mask", F.explode(F.array(*[F.lit(_signed(mask)).cast("long") for mask in masks])))
+    return masked.selectExpr("line", "fingerprint", "xxhash64(mask, fingerprint & mask) as bucket")
 
 
 def _as_others(members: DataFrame, *more: str) -> DataFrame:
     return members.selectExpr("bucket", "line as other", "fingerprint as other_fingerprint", *more)
 
 
+def _is_close(likeness: LineLikeness) -> Column:
+    return F.expr(f"bit_count(fingerprint ^ other_fingerprint) <= {likeness.max_bits}")
+
+
 def _close_pairs(neighbours: DataFrame, likeness: LineLikeness) -> DataFrame:
-    close = neighbours.where(f"line != other and bit_count(fingerprint ^ other_fingerprint) <= {likeness.max_bits}")
+    close = neighbours.where(_is_close(likeness) & F.expr("line != other"))
     return close.selectExpr("least(line, other) as a", "greatest(line, other) as b")
 
 

@@ -39,8 +39,7 @@ def by_comparing_all(texts: list[str], likeness: LineLikeness) -> list[str]:
     prints = {line: fingerprint(line) for text in texts for line in map(wording, text.split("\n")) if line}
 
     def is_linked(a: str, b: str) -> bool:
-        differing = prints[a] ^ prints[b]
-        is_candidate = differing.bit_count() <= likeness.max_bits and not all(differing & m for m in likeness.masks())
+        is_candidate = (prints[a] ^ prints[b]).bit_count() <= likeness.max_bits
         return is_candidate and 1 - edit_distance(a, b) / max(len(a), len(b)) >= likeness.min_similarity
 
     groups, seen = groups_of(prints, (pair for pair in combinations(prints, 2) if is_linked(*pair))), Counter()
@@ -90,6 +89,27 @@ def test_the_result_equals_a_comparison_of_all_lines(spark, monkeypatch, crowd):
     assert deduplicated(spark, texts) == expected
 
 
+@pytest.mark.parametrize("max_bits", [0, 3, 5, 6, 10, 13, 64])
+def test_some_mask_avoids_any_accepted_difference(max_bits):
+    random, masks = Random(1), LineLikeness(max_bits=max_bits).masks()
+    for _ in range(5000):
+        differing = sum(1 << bit for bit in random.sample(range(64), max_bits))
+        assert not all(differing & mask for mask in masks)
+
+
+def test_recall_against_the_edit_distance_alone(spark):
+    # Made up for the test: random lines, each with a copy in which one word is changed.
+    originals = [prose(seed, 20 + seed % 40) for seed in range(200)]
+    copies = [with_word_replaced(line, 7, "changed") for line in originals]
+    assert all(5 * edit_distance(a, b) <= max(len(a), len(b)) for a, b in zip(originals, copies))
+    distances = [(fingerprint(a) ^ fingerprint(b)).bit_count() for a, b in zip(originals, copies)]
+    assert set(distances) >= set(range(4, 12))
+
+    result = deduplicated(spark, originals + copies)
+    assert result.count("") >= 0.9 * len(copies)
+    assert result == originals + ["" if bits <= 10 else copy for copy, bits in zip(copies, distances)]
+
+
 def test_shortcuts_never_change_the_verdict_of_the_edit_distance(spark):
     random = Random(1)
     lines = sorted({" ".join(random.choices(["a", "ab", "é", "abc"], k=random.randint(1, 9))) for _ in range(120)})
