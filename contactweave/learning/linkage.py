@@ -60,7 +60,8 @@ def link_anonymous_documents(
     anonymous = reusable(anonymous.select("doc_id", *_DESCRIBING_COLUMNS))
     agreements = materialise(count_agreements(anonymous, profiles))
     best = likeliest_profiles(agreements, fit(pattern_counts(agreements)))
-    sure = best.where(F.col("probability") >= min_probability)
+    # Both sides grow with the documents, and take far less room in their files than they would in a broadcast.
+    sure = best.where(F.col("probability") >= min_probability).hint("merge")
     return lookup(anonymous.select("doc_id", _description()), sure, "description", "inner").drop("description")
 
 
@@ -77,7 +78,9 @@ def count_agreements(documents: DataFrame, profiles: DataFrame) -> DataFrame:
         .groupBy("values", F.col("present").alias("present_in_profiles"))
         .agg(F.count("*").alias("profiles"), F.min("id").alias("profile_id"))
     )
-    return lookup(_subsets(described), groups, "values", "inner", rows_sample=_subsets(sample(described))).selectExpr(
+    # Spark's size estimates overlook that a row has up to 16 subsets, so neither side may be broadcast.
+    wanted = _subsets(described).hint("merge")
+    return lookup(wanted, groups, "values", "inner", rows_sample=_subsets(sample(described))).selectExpr(
         "description", "documents", "agreed", "present & present_in_profiles as compared", "profiles", "profile_id"
     )
 

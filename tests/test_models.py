@@ -15,7 +15,7 @@ from contactweave.plans.shared_sql import ENTRIES, IS_PLAIN_TEXT, wording
 from contactweave.schema import DOCUMENTS, PROFILES, REVIEWS
 from contactweave.sources.catalog import Catalog
 from tests import awkward
-from tests.helpers import assert_rows, bag, queries_in, run_sql, write_tables
+from tests.helpers import assert_rows, bag, plan_of, queries_in, run_sql, write_tables
 
 HELD_OUT_FROM = datetime.fromisoformat(models.HELD_OUT_FROM)
 
@@ -125,6 +125,13 @@ def test_pattern_counts_equal_those_of_comparing_each_with_each(spark, as_if_lar
     assert linkage.pattern_counts(linkage.count_agreements(documents, profiles)) == expected
 
 
+def test_linking_sends_no_table_through_the_driver_however_small_its_files(spark, awkward_dir, monkeypatch):
+    plans, store = [], linkage.materialise
+    monkeypatch.setattr(linkage, "materialise", lambda rows: plans.append(plan_of(rows)) or store(rows))
+    links = models.link_without_labels(spark, awkward_dir)
+    assert plans and "Broadcast" not in " ".join([*plans, plan_of(links)])
+
+
 def test_links_without_labels_agree_with_the_manual_verdicts(spark, data_dirs):
     data_dir = data_dirs["larger"]
     links = {(row.profile_id, row.doc_id) for row in models.link_without_labels(spark, data_dir).collect()}
