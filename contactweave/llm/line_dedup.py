@@ -24,6 +24,8 @@ CROWD = 2
 
 # A pass of verification shuffles as much text as the distinct lines have, or so many characters if that is more.
 _LEAST_PASS_LENGTH = 2**26
+_SHORT_LINE_BYTES, _LONG_LINE_BYTES = 200, 1200
+_EDGE_LENGTH = 10
 _WORDS_AHEAD = 6
 _IN_WORD = r"[\p{L}\p{M}\p{N}]"
 # Naming the commonest characters first spares them the look-up of their Unicode category.
@@ -187,31 +189,43 @@ def _wordings(documents: DataFrame, lines: DataFrame) -> DataFrame:
 def _verified(pairs: DataFrame, wordings: DataFrame, likeness: LineLikeness) -> DataFrame:
     """The pairs within the allowed edit distance.
 
-    Keeping the words that two lines have in the same order, and rewriting what lies between, is one way to edit
-    them. It is found in linear time. The exact distance, whose cost is quadratic, is needed only if that way is too
-    dear, and only between the lines' common start and end.
+    The exact distance has a quadratic cost, but gives up early on unlike lines, so most pairs go straight to it.
+    Keeping the words that two lines have in the same order, and rewriting what lies between, is one way to edit them.
+    It is found in linear time. Where it is tried, the exact distance is needed only if that way is too dear, and only
+    between the lines' common start and end.
     """
+    # Variants of a line compress so well that their files look small enough to broadcast when they are not.
+    wordings = wordings.hint("merge")
     texts = pairs.join(wordings.toDF("left", "a"), "a").join(wordings.toDF("right", "b"), "b")
     left, right = F.col("left"), F.col("right")
-    sides = F.split(left, " "), F.split(right, " ")
-    longer_first = F.when(F.length(left) > F.length(right), F.struct(*sides)).otherwise(F.struct(*sides[::-1]))
-    words = texts.select("*", F.inline(F.array(longer_first)).alias("longer", "shorter"))
     longer, shorter, lengths = F.col("longer"), F.col("shorter"), (F.length(left), F.length(right))
-    allowed = F.floor(F.round(F.greatest(*lengths) * (1 - likeness.min_similarity), 6)).cast("int")
+    sides = F.split(left, " "), F.split(right, " ")
+    longer_first = F.when(lengths[0] > lengths[1], F.struct(*sides)).otherwise(F.struct(*sides[::-1]))
+    if_worthwhile = F.when(_is_worth_a_shortcut(left, right), longer_first)
+    words = texts.select("*", F.inline(F.array(if_worthwhile)).alias("longer", "shorter"))
+    allowed = likeness.allowed_edits(F.greatest(*lengths))
+
+    def is_within(*compared: Column) -> Column:
+        return F.call_function("levenshtein", *compared, allowed) >= 0
 
-    def is_within(common: Column) -> Column:
+    def is_middle_within(common: Column) -> Column:
         outside = F.least(common["start"] + common["end"], *lengths)
-        middles = [side.substr(common["start"] + 1, F.length(side) - outside) for side in (left, right)]
-        return F.call_function("levenshtein", *middles, allowed) >= 0
+        return is_within(*[side.substr(common["start"] + 1, F.length(side) - outside) for side in (left, right)])
 
     start, end = _common_start(longer, shorter), _common_start(F.reverse(longer), F.reverse(shorter))
-    is_similar = (F.abs(lengths[0] - lengths[1]) <= allowed) & (
-        (_edits_by_words(longer, shorter) <= allowed)
-        | F.exists(F.array(F.struct(start.alias("start"), end.alias("end"))), is_within)
-    )
+    common = F.array(F.struct(start.alias("start"), end.alias("end")))
+    by_words = (_edits_by_words(longer, shorter) <= allowed) | F.exists(common, is_middle_within)
+    is_similar = F.when(longer.isNotNull(), by_words).otherwise(is_within(left, right))
     return with_costly_column(words, "is_similar", is_similar).where("is_similar").select(pairs.columns)
 
 
+def _is_worth_a_shortcut(left: Column, right: Column) -> Column:
+    """Whether the exact distance may be slow: the lines are long, or they are not short and begin or end alike."""
+    size, edge = F.octet_length(left), F.lit(_EDGE_LENGTH)
+    look_alike = left.startswith(F.left(right, edge)) | left.endswith(F.right(right, edge))
+    return (size > _LONG_LINE_BYTES) | ((size > _SHORT_LINE_BYTES) & look_alike)
+
+
 def _common_start(words: Column, others: Column) -> Column:
     """The length of the text of the words with which two different lists both begin."""
     first_unequal = F.array_position(F.zip_with(words, others, lambda word, other: word.eqNullSafe(other)), False)

@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 import regex
 import xxhash
+from pyspark.sql import functions as F
 
 from contactweave import scratch
 from contactweave.llm import line_dedup
@@ -171,3 +172,16 @@ def test_a_pass_of_verification_carries_about_as_much_text_as_the_lines_have(spa
     passes = [part.collect() for part in line_dedup._in_passes(pairs, spark.range(500).selectExpr("100 as length"))]
     assert sorted(row.b for rows in passes for row in rows) == list(range(1000))
     assert max(2 * len(rows) for rows in passes) < 1.2 * 500
+
+
+def test_unlike_lines_are_not_walked_word_by_word(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "_edits_by_words", lambda words, _: F.raise_error(words[0]).cast("int"))
+    wordings = frame(spark, [(prose(seed, 60), seed) for seed in range(5)], wording=pa.string(), line=pa.int64())
+    pairs = frame(spark, combinations(range(5), 2), a=pa.int64(), b=pa.int64())
+    assert line_dedup._verified(pairs, wordings, LineLikeness()).collect() == []
+
+
+@pytest.mark.parametrize("long_line_bytes", [0, 12], ids=["all pairs", "some pairs"])
+def test_the_verdict_does_not_depend_on_which_pairs_try_the_shortcuts(spark, monkeypatch, long_line_bytes):
+    monkeypatch.setattr(line_dedup, "_LONG_LINE_BYTES", long_line_bytes)
+    test_shortcuts_never_change_the_verdict_of_the_edit_distance(spark)
