@@ -13,11 +13,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from contactweave.functions.text import lower_case
+from contactweave.llm.edit_bounds import edits_by_pieces, needs_more_edits
 from contactweave.llm.line_search import LineLikeness, LineSearch
 from contactweave.llm.steps import by_key, connected_groups, stored
 from contactweave.operators.columns import union_all, with_costly_column
 from contactweave.operators.grouping import total
 from contactweave.scratch import keeping_last_folder
+from contactweave.session import settings
 
 # A line is crowded if a close one lies so many places away in its cell. That decides how pairs are found, not which.
 CROWD = 2
@@ -25,12 +27,16 @@ CROWD = 2
 # A pass of verification shuffles as much text as the distinct lines have, or so many characters if that is more.
 _LEAST_PASS_LENGTH = 2**26
 _SHORT_LINE_BYTES, _LONG_LINE_BYTES = 200, 1200
+_PIECEWISE_BYTES = 500
 _EDGE_LENGTH = 10
 _WORDS_AHEAD = 6
 _IN_WORD = r"[\p{L}\p{M}\p{N}]"
 # Naming the commonest characters first spares them the look-up of their Unicode category.
 _SEPARATOR = f"[^[{ascii_lowercase} ]{_IN_WORD}]"
 _SUMS = 8
+_WORDS_AT_ONCE = 8
+# Lists are collected for so many keys that Spark would give up its hash table and sort the rows anyway.
+_COLLECT_BY_SORTING = {"spark.sql.execution.useObjectHashAggregateExec": "false"}
 
 
 def drop_repeated_lines(documents: DataFrame, likeness: LineLikeness = LineLikeness()) -> DataFrame:
@@ -41,7 +47,7 @@ def drop_repeated_lines(documents: DataFrame, likeness: LineLikeness = LineLiken
     loses every line has an empty text. Rows that are equal in id and text are one document and get the same result.
     Texts and lines may have any length, other columns any name, and no documents give no rows.
     """
-    with keeping_last_folder():
+    with keeping_last_folder(), settings(documents.sparkSession, _COLLECT_BY_SORTING):
         lines = stored(distinct_lines(documents))
         redundant = _redundant_lines(documents, lines, likeness).selectExpr("key", "place as lost")
         # A document's lines lie in different partitions, so collecting them before the shuffle would gain nothing.
@@ -61,7 +67,8 @@ def distinct_lines(documents: DataFrame) -> DataFrame:
     """Each normalised ``line``, named by a 64-bit hash, with its ``fingerprint``, ``length`` and where it first occurs.
 
     Every distinct word votes. A 64-bit sum holds the counters of several bits side by side. A longer line needs wider
-    counters, of which fewer fit, so its words are tallied in two or four passes, each for other bits.
+    counters, of which fewer fit, so its words are tallied in two or four passes, each for other bits. Finding a
+    line's counters costs more than adding to them, so several words are added at once.
     """
     keyed = documents.select("doc_id", _document().alias("key"), "text")
     raw = keyed.select("doc_id", "key", F.posexplode(F.split("text", "\n")).alias("place", "raw"))
@@ -71,10 +78,16 @@ def distinct_lines(documents: DataFrame) -> DataFrame:
     )
     passes = _with_counter_layout(lines, F.size("vocabulary"))
     passes = passes.selectExpr("*", f"explode_outer(sequence(0, width - 1, {_SUMS})) as shift")
-    words = passes.selectExpr("*", "explode_outer(vocabulary) as word").where("word is not null")
-    hashed = words.selectExpr("*", "shiftright(xxhash64(word), shift) as hash")
-    counters = [F.expr(f"sum(shiftright(hash, {bit}) & units) as ones_{bit}") for bit in range(_SUMS)]
-    votes = hashed.groupBy("line", "length", "shift", *where).agg(F.count("*").alias("n"), *counters)
+    starts = F.when(F.col("length") > 0, F.sequence(F.lit(0), F.size("vocabulary") - 1, F.lit(_WORDS_AT_ONCE)))
+    batches = passes.withColumn("start", F.explode_outer(starts)).where("start is not null")
+    batches = batches.selectExpr("*", f"least(size(vocabulary) - start, {_WORDS_AT_ONCE}) as voters")
+    hashes = {
+        f"hash_{word}": F.expr(f"if({word} < voters, shiftright(xxhash64(get(vocabulary, start + {word})), shift), 0)")
+        for word in range(_WORDS_AT_ONCE)
+    }
+    ones = [" + ".join(f"(shiftright({name}, {bit}) & units)" for name in hashes) for bit in range(_SUMS)]
+    counters = [F.sum("voters").alias("n"), *[F.expr(f"sum({ones[bit]}) as ones_{bit}") for bit in range(_SUMS)]]
+    votes = batches.withColumns(hashes).groupBy("line", "length", "shift", *where).agg(*counters)
     parts = _with_counter_layout(votes, F.col("n")).withColumn("bits", _majority_bits())
     first = parts.groupBy("line", "length").agg(
         F.bit_or("bits").alias("fingerprint"), F.min(_occurrence()).alias("first")
@@ -100,9 +113,11 @@ def _majority_bits() -> Column:
 
 
 def _with_wording(lines: DataFrame) -> DataFrame:
-    """Add the ``words`` of each ``raw`` line, and the ``wording`` that they form with single spaces."""
-    words = F.array_remove(F.split(F.regexp_replace(lower_case("raw"), _SEPARATOR, " "), " "), "")
-    return lines.withColumn("words", words).withColumn("wording", F.concat_ws(" ", "words"))
+    """Add the ``wording`` of each ``raw`` line, its words with single spaces, and the ``words`` between those."""
+    spaced = F.regexp_replace(lower_case("raw"), f"{_SEPARATOR}[^{_IN_WORD}]*", " ")
+    single = F.when(F.col("spaced").contains("  "), F.regexp_replace("spaced", "  +", " ")).otherwise(F.col("spaced"))
+    worded = lines.withColumn("spaced", spaced).withColumn("wording", F.trim(single)).drop("spaced")
+    return worded.withColumn("words", F.split("wording", " "))
 
 
 def _document() -> Column:
@@ -189,10 +204,10 @@ def _wordings(documents: DataFrame, lines: DataFrame) -> DataFrame:
 def _verified(pairs: DataFrame, wordings: DataFrame, likeness: LineLikeness) -> DataFrame:
     """The pairs within the allowed edit distance.
 
-    The exact distance has a quadratic cost, but gives up early on unlike lines, so most pairs go straight to it.
-    Keeping the words that two lines have in the same order, and rewriting what lies between, is one way to edit them.
-    It is found in linear time. Where it is tried, the exact distance is needed only if that way is too dear, and only
-    between the lines' common start and end.
+    The exact distance has a quadratic cost, so bounds come first. Keeping the words that two lines have in the same
+    order, and rewriting what lies between, is one way to edit them. It is found in linear time, and tried on lines that
+    are long or look alike. A lower bound then rules out unrelated lines, and longer ones are edited piece by piece.
+    The rest need the exact distance, which skips the common start and end of lines that were split into words.
     """
     # Variants of a line compress so well that their files look small enough to broadcast when they are not.
     wordings = wordings.hint("merge")
@@ -205,20 +220,27 @@ def _verified(pairs: DataFrame, wordings: DataFrame, likeness: LineLikeness) ->
     words = texts.select("*", F.inline(F.array(if_worthwhile)).alias("longer", "shorter"))
     allowed = likeness.allowed_edits(F.greatest(*lengths))
 
-    def is_within(*compared: Column) -> Column:
-        return F.call_function("levenshtein", *compared, allowed) >= 0
-
     def is_middle_within(common: Column) -> Column:
         outside = F.least(common["start"] + common["end"], *lengths)
-        return is_within(*[side.substr(common["start"] + 1, F.length(side) - outside) for side in (left, right)])
+        middles = [side.substr(common["start"] + 1, F.length(side) - outside) for side in (left, right)]
+        return _is_within(*middles, allowed)
 
     start, end = _common_start(longer, shorter), _common_start(F.reverse(longer), F.reverse(shorter))
     common = F.array(F.struct(start.alias("start"), end.alias("end")))
-    by_words = (_edits_by_words(longer, shorter) <= allowed) | F.exists(common, is_middle_within)
-    is_similar = F.when(longer.isNotNull(), by_words).otherwise(is_within(left, right))
+    is_similar = (
+        F.when(longer.isNotNull() & (_edits_by_words(longer, shorter) <= allowed), True)
+        .when((F.octet_length(left) > _SHORT_LINE_BYTES) & needs_more_edits(left, right, allowed), False)
+        .when((F.octet_length(left) > _PIECEWISE_BYTES) & (edits_by_pieces(left, right, allowed) <= allowed), True)
+        .when(longer.isNotNull(), F.exists(common, is_middle_within))
+        .otherwise(_is_within(left, right, allowed))
+    )
     return with_costly_column(words, "is_similar", is_similar).where("is_similar").select(pairs.columns)
 
 
+def _is_within(left: Column, right: Column, edits: Column) -> Column:
+    return F.call_function("levenshtein", left, right, edits) >= 0
+
+
 def _is_worth_a_shortcut(left: Column, right: Column) -> Column:
     """Whether the exact distance may be slow: the lines are long, or they are not short and begin or end alike."""
     size, edge = F.octet_length(left), F.lit(_EDGE_LENGTH)

@@ -36,6 +36,10 @@ class Block:
     def accepts(self, difference: Column) -> Column:
         return F.bit_count(self.value(difference)) < self.rank
 
+    def lowered(self) -> "Block":
+        """The same block, moved down to the lowest bits."""
+        return Block(range(len(self.bits)), self.rank)
+
     def masks(self) -> list[int]:
         """Masks of about half the bits, of which one avoids any fewer than ``rank`` of them.
 
@@ -100,8 +104,13 @@ class LineSearch:
 
         They are a few per line at most, and yet they take in nearly every line that has many variants.
         """
-        tile = Window.partitionBy("block", "value", "tile").orderBy("length", F.hash("line", "block"), "line")
-        tiled = self._in_tiles(lines, self._blocks).withColumn("own", F.struct("line", "fingerprint", "length"))
+        # Spark sorts quickly as far as the first column tells rows apart, so one number names the tile.
+        tiled = self._in_tiles(lines, self._blocks).selectExpr(
+            "xxhash64(block, value, tile) as tile",
+            "shiftleft(bigint(length), 32) + hash(line, block) as turn",
+            "struct(line, fingerprint, length) as own",
+        )
+        tile = Window.partitionBy("tile").orderBy("turn", "own")
         paired = tiled.select("own", F.lag("own", places).over(tile).alias("other"))
         return _as_pairs(paired.where(self._likeness.is_close(F.col("own"), F.col("other"))))
 
@@ -109,8 +118,11 @@ class LineSearch:
         """Every close pair (a, b) once, unless both lines have the same ``group``. A null is no group.
 
         The pairs come in one part per block. If the parts are stored in turn, only one shuffle lies on the disks.
+        Blocks of one size and rank differ only in their data, so the code for them is compiled once.
         """
-        return [self._close_lines(_close_cells(self._cells(lines, block), block), block) for block in self._blocks]
+        return [
+            self._close_lines(_close_cells(self._cells(lines, block), block.lowered()), block) for block in self._blocks
+        ]
 
     def _in_cells(self, lines: DataFrame, blocks: list[Block]) -> DataFrame:
         cells = [
@@ -124,18 +136,24 @@ class LineSearch:
         return sized.withColumn("tile", F.expr("pmod(xxhash64(line, block), nvl(tiles, 1))"))
 
     def _cells(self, lines: DataFrame, block: Block) -> DataFrame:
-        """A row per tile, with its lines in ``chunks``. A chunk has a ``group`` if all its lines have that one."""
+        """A row per tile, with the ``value`` of the lowered block and its lines in ``chunks``.
+
+        A chunk has a ``group`` if all its lines have that one. The order of the lines only saves comparisons.
+        """
 
         def described(chunk: Column) -> Column:
+            group = F.when(F.size(F.array_distinct(chunk["group"])) == 1, chunk[0]["group"])
             return F.struct(
                 F.array_min(chunk["length"]).alias("shortest"),
                 F.array_max(chunk["length"]).alias("longest"),
-                F.when(chunk[0]["group"] == F.element_at(chunk, -1)["group"], chunk[0]["group"]).alias("group"),
+                F.when(chunk[0]["group"] == F.element_at(chunk, -1)["group"], group).alias("group"),
                 *[chunk[name].alias(f"{name}s") for name in _MEMBER],
             )
 
-        tiled = self._in_tiles(lines, [block]).repartition("value", "tile")
-        tiles = tiled.groupBy("value", "tile").agg(F.sort_array(F.collect_list(F.struct(*_MEMBER))).alias("members"))
+        lowered = F.shiftrightunsigned("value", block.bits.start)
+        tiled = self._in_tiles(lines, [block]).withColumn("value", lowered).repartition("value", "tile")
+        ordered = tiled.sortWithinPartitions("value", "tile", "group", "length")
+        tiles = ordered.groupBy("value", "tile").agg(F.collect_list(F.struct(*_MEMBER)).alias("members"))
         starts = F.sequence(F.lit(1), F.size("members"), F.lit(_CHUNK_LINES))
         chunks = F.transform(starts, lambda start: F.slice("members", start, _CHUNK_LINES))
         return tiles.select("value", "tile", F.transform(chunks, described).alias("chunks"))
@@ -165,8 +183,10 @@ class LineSearch:
         pairs = hits.where(f"bit_count(probe ^ probed) <= {likeness.max_bits}").select(
             "is_one_tile", _member(chunk, "own_place").alias("own"), _member(others, "other_place").alias("other")
         )
-        for earlier in self._blocks[: self._blocks.index(block)]:
-            pairs = pairs.where(~earlier.accepts(_difference(own, other)))
+        earlier_ranks = [each.rank if each.bits.start < block.bits.start else 0 for each in self._blocks]
+        pairs = pairs.withColumn("ranks", F.explode(F.array(F.lit(earlier_ranks))))
+        for number, each in enumerate(self._blocks):
+            pairs = pairs.where(F.bit_count(each.value(_difference(own, other))) >= F.col("ranks")[number])
         is_first_meeting = ~F.col("is_one_tile") | (own["line"] < other["line"])
         return _as_pairs(pairs.where(is_first_meeting & _are_apart(own, other) & likeness.is_close(own, other)))
 

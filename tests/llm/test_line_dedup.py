@@ -185,3 +185,15 @@ def test_unlike_lines_are_not_walked_word_by_word(spark, monkeypatch):
 def test_the_verdict_does_not_depend_on_which_pairs_try_the_shortcuts(spark, monkeypatch, long_line_bytes):
     monkeypatch.setattr(line_dedup, "_LONG_LINE_BYTES", long_line_bytes)
     test_shortcuts_never_change_the_verdict_of_the_edit_distance(spark)
+
+
+def test_clear_cases_are_settled_without_the_distance_of_whole_lines(spark, monkeypatch):
+    # Made up for the test: two unrelated lines, and a line with a copy in which every third word has a letter more.
+    random = Random(1)
+    words = ["".join(random.choices("abcdefghijklmnopé", k=7)) for _ in range(400)]
+    misspelt = [word + "s" * (place % 3 == 0) for place, word in enumerate(words[:200])]
+    lines = [" ".join(line) for line in (words[:200], misspelt, words[200:])]
+    monkeypatch.setattr(F, "call_function", lambda _, left, *__: F.raise_error(left).cast("int"))
+    wordings = frame(spark, [(line, number) for number, line in enumerate(lines)], wording=pa.string(), line=pa.int64())
+    pairs = frame(spark, combinations(range(3), 2), a=pa.int64(), b=pa.int64())
+    assert line_dedup._verified(pairs, wordings, LineLikeness()).collect() == [(0, 1)]
