@@ -6,88 +6,136 @@ from functools import partial
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# With more edits than these, a run of three characters may move so far that it is often met by chance.
-_EDITS_FOR_TRIGRAMS = 128
-_ANCHOR_LENGTH = 10
-_LONGEST_PIECE_STEPS = 8
+# Shorter runs are nearly always met by chance. The long ones step over passages that two texts share.
+_RUN_LENGTHS = (3, 4, 5, 7, 12, 32, 128)
+_PIECE_LENGTH = 12
+_GAPS_AHEAD = 3
+_SPARE_END, _SPARE_GAP = 8, 24
+_PART_BYTES = 200
 
 
 def needs_more_edits(left: Column, right: Column, allowed: Column) -> Column:
     """True only if the edit distance exceeds ``allowed``, and true for most unrelated texts.
 
-    One text is cut into short runs. A run that no edit touches occurs in the other text, no further away than the
-    allowed edits can move it. So each run that is missing there takes an edit of its own.
+    One text is cut into runs. A run that no edit touches occurs in the other text, no further away than the allowed
+    edits can move it. So each run that is missing there takes an edit of its own, and each is made just long enough
+    to be missing.
 
     Only bytes can be sliced in constant time, so all characters are given one width. Pairs with a character beyond
     16 bits are left undecided.
     """
 
-    def missing_runs(text: Column, other: Column, run: Column, window: Column) -> Column:
-        def is_missing(start: Column) -> Column:
-            return ~other.substr(start, window).cast("string").contains(text.substr(start, run).cast("string"))
+    def has_enough_missing_runs(text: Column, other: Column, width: Column, reach: Column) -> Column:
+        def behind_run(start: Column, _: Column) -> Column:
+            def if_missing(size: Column) -> Column:
+                window, run = other.substr(start, reach + size), text.substr(start, size)
+                return F.when(~window.cast("string").contains(run.cast("string")), size)
 
-        return F.size(F.filter(F.sequence(F.lit(1), F.octet_length(text) + 1, run), is_missing))
+            return start + F.coalesce(*[if_missing(width * length) for length in _RUN_LENGTHS])
+
+        end = F.aggregate(F.sequence(F.lit(0), reach, width), F.lit(1), behind_run)
+        return F.coalesce(end <= F.octet_length(text) + 1, F.lit(False))
 
     def verdict(length: Column, other_length: Column, edits: Column) -> Column:
         is_ascii = F.octet_length(left) + F.octet_length(right) == length + other_length
-        width, run = F.when(is_ascii, 1).otherwise(2), F.when(edits > _EDITS_FOR_TRIGRAMS, 4).otherwise(3)
+        width = F.when(is_ascii, 1).otherwise(2)
 
         def in_bytes(text: Column, other: Column) -> Column:
             has_one_width = F.octet_length(text) + F.octet_length(other) == width * (length + other_length)
             # As much padding as a run can move back lets its window start where the run does.
             padding = F.repeat(F.lit("\0"), width * F.shiftright(edits + length - other_length, 1)).cast("binary")
-            missing = _given(missing_runs, text, F.concat(padding, other), width * run, width * (edits + run))
-            return has_one_width & (missing > edits)
+            return has_one_width & given(has_enough_missing_runs, text, F.concat(padding, other), width, width * edits)
 
         sides = [F.when(is_ascii, side.cast("binary")).otherwise(F.encode(side, "UTF-16LE")) for side in (left, right)]
-        return _given(in_bytes, *sides)
+        return given(in_bytes, *sides)
+
+    return given(verdict, F.length(left), F.length(right), allowed)
+
+
+def ends_need_more_edits(left: Column, right: Column, allowed: Column) -> Column:
+    """True only if the edit distance exceeds ``allowed``, and true for most texts whose starts or ends are unrelated.
+
+    Taking equally many characters off the same end of both never raises their distance. Unrelated passages take about
+    two edits for three characters, so half as much again as the allowed edits is enough to compare. An end at which
+    the texts agree is not tried.
+    """
+
+    def verdict(length: Column, other_length: Column, edits: Column) -> Column:
+        cut, edge = F.greatest(length, other_length) - edits - F.shiftright(edits, 1) - _SPARE_END, F.lit(_PIECE_LENGTH)
 
-    return _given(verdict, F.length(left), F.length(right), allowed)
+        def is_too_far(end: Callable[[Column, Column], Column]) -> Column:
+            distance = F.levenshtein(end(left, length - cut), end(right, other_length - cut))
+            return (end(left, edge) != end(right, edge)) & (distance > edits)
 
+        return is_too_far(F.left) | is_too_far(F.right)
 
-def edits_by_pieces(left: Column, right: Column, drift: Column) -> Column:
+    return given(verdict, F.length(left), F.length(right), allowed)
+
+
+def edits_by_pieces(left: Column, right: Column, widest_gap: Column) -> Column:
     """A number of edits that turn one text into the other: never below their distance, and near it if they are alike.
 
-    Both are cut where they go on alike, at most ``drift`` characters from where that is expected, and edited piece by
-    piece. Pieces grow with the root of the length. A much longer one, which found no cut, is rewritten as a whole.
+    The longer text is cut into short pieces. Each is looked for in the other one, behind the last that was found, and
+    only the gaps between those found are edited. The wider a gap gets, the further ahead the search looks. Once it is
+    clearly wider than ``widest_gap`` bytes, the whole text is rewritten.
     """
 
-    def in_steps(step: Column, ratio: Column, most_drift: Column) -> Column:
-        def cut(place: Column) -> Column:
-            anchor, expected = F.substr(left, place, F.lit(_ANCHOR_LENGTH)), (place * ratio).cast("int")
+    def walk(following: Column, gap: Column, edits: Column) -> Column:
+        return F.struct(following.alias("next"), gap.alias("gap"), edits.alias("edits"))
+
+    def walked(text: Column, other: Column, widest: Column) -> Column:
+        def step(so_far: Column, piece: Column) -> Column:
+            following, gap, edits = so_far["next"], so_far["gap"], so_far["edits"]
+            width, size = F.octet_length(gap), F.octet_length(piece)
+            ahead = other.substr(following, _GAPS_AHEAD * width + size).cast("string")
+
+            def closed(skipped: Column) -> Column:
+                behind = following + F.octet_length(skipped) + size
+                return walk(behind, F.lit(""), edits + _edits_by_parts(gap, skipped))
+
+            return (
+                F.when(so_far.isNull(), None)
+                .when(~ahead.contains(piece), F.when(width <= widest, walk(following, F.concat(gap, piece), edits)))
+                .when(width == 0, walk(following + size, gap, edits))
+                .otherwise(given(closed, F.left(ahead, F.instr(ahead, piece) - 1)))
+            )
+
+        def finish(end: Column) -> Column:
+            rest = other.substr(end["next"], F.octet_length(other)).cast("string")
+            return end["edits"] + given(_edits_by_parts, end["gap"], rest)
+
+        pieces = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_PIECE_LENGTH}}}"), 0)
+        return F.coalesce(F.aggregate(pieces, walk(F.lit(1), F.lit(""), F.lit(0)), step, finish), F.octet_length(text))
+
+    is_longer = F.octet_length(left) > F.octet_length(right)
+    longer, shorter = F.when(is_longer, left).otherwise(right), F.when(is_longer, right).otherwise(left)
+    return given(walked, longer, shorter.cast("binary"), widest_gap + _SPARE_GAP)
 
-            def within(slack: Column) -> Column:
-                start = F.greatest(expected - slack, F.lit(1))
-                offset = F.instr(F.substr(right, start, 2 * slack + _ANCHOR_LENGTH), anchor)
-                return F.when(offset > 0, start + offset - 1)
 
-            found = F.coalesce(within(F.lit(_ANCHOR_LENGTH)), within(most_drift))
-            return F.struct(place.alias("left"), found.alias("right"))
+def _edits_by_parts(text: Column, other: Column) -> Column:
+    """The edit distance of short texts. Longer ones are cut into equally many parts, whose distances are added."""
 
-        def edits(piece: Column, other: Column) -> Column:
-            longer = F.greatest(F.length(piece), F.length(other))
-            is_uncut = longer > _LONGEST_PIECE_STEPS * step
-            return F.when(piece == other, 0).when(is_uncut, longer).otherwise(F.levenshtein(piece, other))
+    def summed(count: Column) -> Column:
+        each = F.zip_with(_parts(text, count), _parts(other, count), lambda own, others: F.levenshtein(own, others))
+        return F.aggregate(each, F.lit(0), lambda so_far, more: so_far + more)
 
-        def summed(cuts: Column) -> Column:
-            each = F.zip_with(_pieces(left, cuts["left"]), _pieces(right, cuts["right"]), edits)
-            return F.aggregate(each, F.lit(0), lambda so_far, more: so_far + more)
+    size = F.least(F.octet_length(text), F.octet_length(other))
+    return F.when(size <= _PART_BYTES, F.levenshtein(text, other)).otherwise(given(summed, F.ceil(size / _PART_BYTES)))
 
-        tried = F.transform(F.sequence(step, F.greatest(F.length(left), step), step), cut)
-        return _given(summed, F.filter(tried, lambda places: places["right"].isNotNull()))
 
-    root = F.sqrt(F.length(left))
-    return _given(in_steps, (1.5 * root).cast("int") + 1, (F.length(right) + 1) / (F.length(left) + 1), drift)
+def _parts(text: Column, count: Column) -> Column:
+    def cut(length: Column) -> Column:
+        def part(number: Column) -> Column:
+            start, end = ((border / count * length).cast("int") for border in (number - 1, number))
+            return F.substr(text, start + 1, end - start)
 
+        return F.transform(F.sequence(F.lit(1), count), part)
 
-def _pieces(text: Column, cuts: Column) -> Column:
-    places = F.sort_array(cuts)
-    starts, ends = F.concat(F.array(F.lit(1)), places), F.concat(places, F.array(F.length(text) + 1))
-    return F.zip_with(starts, ends, lambda start, end: F.substr(text, start, end - start))
+    return given(cut, F.length(text))
 
 
-def _given(use: Callable[..., Column], *values: Column) -> Column:
+def given(use: Callable[..., Column], *values: Column) -> Column:
     """Like ``use(*values)``, but Spark computes each value once, and not again for each element of a loop."""
     if not values:
         return use()
-    return F.transform(F.array(values[0]), lambda value: _given(partial(use, value), *values[1:]))[0]
+    return F.transform(F.array(values[0]), lambda value: given(partial(use, value), *values[1:]))[0]

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from contactweave.functions.text import lower_case
-from contactweave.llm.edit_bounds import edits_by_pieces, needs_more_edits
+from contactweave.llm.edit_bounds import edits_by_pieces, ends_need_more_edits, given, needs_more_edits
 from contactweave.llm.line_search import LineLikeness, LineSearch
 from contactweave.llm.steps import by_key, connected_groups, stored
 from contactweave.operators.columns import union_all, with_costly_column
@@ -27,7 +27,6 @@ CROWD = 2
 # A pass of verification shuffles as much text as the distinct lines have, or so many characters if that is more.
 _LEAST_PASS_LENGTH = 2**26
 _SHORT_LINE_BYTES, _LONG_LINE_BYTES = 200, 1200
-_PIECEWISE_BYTES = 500
 _EDGE_LENGTH = 10
 _WORDS_AHEAD = 6
 _IN_WORD = r"[\p{L}\p{M}\p{N}]"
@@ -37,6 +36,8 @@ _SUMS = 8
 _WORDS_AT_ONCE = 8
 # Lists are collected for so many keys that Spark would give up its hash table and sort the rows anyway.
 _COLLECT_BY_SORTING = {"spark.sql.execution.useObjectHashAggregateExec": "false"}
+# The stored columns are mostly hashes, for which Parquet would build a dictionary only to give it up.
+_STORE_PLAINLY = {"parquet.enable.dictionary": "false"}
 
 
 def drop_repeated_lines(documents: DataFrame, likeness: LineLikeness = LineLikeness()) -> DataFrame:
@@ -47,7 +48,7 @@ def drop_repeated_lines(documents: DataFrame, likeness: LineLikeness = LineLiken
     loses every line has an empty text. Rows that are equal in id and text are one document and get the same result.
     Texts and lines may have any length, other columns any name, and no documents give no rows.
     """
-    with keeping_last_folder(), settings(documents.sparkSession, _COLLECT_BY_SORTING):
+    with keeping_last_folder(), settings(documents.sparkSession, _COLLECT_BY_SORTING | _STORE_PLAINLY):
         lines = stored(distinct_lines(documents))
         redundant = _redundant_lines(documents, lines, likeness).selectExpr("key", "place as lost")
         # A document's lines lie in different partitions, so collecting them before the shuffle would gain nothing.
@@ -59,7 +60,8 @@ def drop_repeated_lines(documents: DataFrame, likeness: LineLikeness = LineLiken
     split = split.withColumn("lines", F.split("row.text", "\n"))
     wordless = F.array_compact(F.transform("lines", lambda line, place: F.when(~line.rlike(_IN_WORD), place)))
     places = F.sort_array(F.concat(F.coalesce("places", F.array()), wordless))
-    text = F.array_join(F.transform(places, lambda place: F.get("lines", place)), "\n")
+    shortened = F.array_join(F.transform(places, lambda place: F.get("lines", place)), "\n")
+    text = F.when(F.array_size("places") == F.array_size("lines"), F.col("row.text")).otherwise(shortened)
     return split.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
 
@@ -89,8 +91,9 @@ def distinct_lines(documents: DataFrame) -> DataFrame:
     counters = [F.sum("voters").alias("n"), *[F.expr(f"sum({ones[bit]}) as ones_{bit}") for bit in range(_SUMS)]]
     votes = batches.withColumns(hashes).groupBy("line", "length", "shift", *where).agg(*counters)
     parts = _with_counter_layout(votes, F.col("n")).withColumn("bits", _majority_bits())
-    first = parts.groupBy("line", "length").agg(
-        F.bit_or("bits").alias("fingerprint"), F.min(_occurrence()).alias("first")
+    # Spark sorts by a single number much faster than by two.
+    first = parts.groupBy("line").agg(
+        F.bit_or("bits").alias("fingerprint"), F.max("length").alias("length"), F.min(_occurrence()).alias("first")
     )
     return first.select("line", "fingerprint", "length", *[f"first.{name}" for name in where])
 
@@ -204,48 +207,45 @@ def _wordings(documents: DataFrame, lines: DataFrame) -> DataFrame:
 def _verified(pairs: DataFrame, wordings: DataFrame, likeness: LineLikeness) -> DataFrame:
     """The pairs within the allowed edit distance.
 
-    The exact distance has a quadratic cost, so bounds come first. Keeping the words that two lines have in the same
-    order, and rewriting what lies between, is one way to edit them. It is found in linear time, and tried on lines that
-    are long or look alike. A lower bound then rules out unrelated lines, and longer ones are edited piece by piece.
-    The rest need the exact distance, which skips the common start and end of lines that were split into words.
+    The exact distance has a quadratic cost, so bounds come first. Lower ones rule out unrelated lines, and editing
+    piece by piece accepts most variants. Keeping the words that two lines have in the same order, and rewriting what
+    lies between, is another way to edit them. The rest need the exact distance, which skips their common start and end.
     """
     # Variants of a line compress so well that their files look small enough to broadcast when they are not.
     wordings = wordings.hint("merge")
     texts = pairs.join(wordings.toDF("left", "a"), "a").join(wordings.toDF("right", "b"), "b")
-    left, right = F.col("left"), F.col("right")
-    longer, shorter, lengths = F.col("longer"), F.col("shorter"), (F.length(left), F.length(right))
-    sides = F.split(left, " "), F.split(right, " ")
-    longer_first = F.when(lengths[0] > lengths[1], F.struct(*sides)).otherwise(F.struct(*sides[::-1]))
-    if_worthwhile = F.when(_is_worth_a_shortcut(left, right), longer_first)
-    words = texts.select("*", F.inline(F.array(if_worthwhile)).alias("longer", "shorter"))
-    allowed = likeness.allowed_edits(F.greatest(*lengths))
-
-    def is_middle_within(common: Column) -> Column:
-        outside = F.least(common["start"] + common["end"], *lengths)
-        middles = [side.substr(common["start"] + 1, F.length(side) - outside) for side in (left, right)]
-        return _is_within(*middles, allowed)
-
-    start, end = _common_start(longer, shorter), _common_start(F.reverse(longer), F.reverse(shorter))
-    common = F.array(F.struct(start.alias("start"), end.alias("end")))
+    left, right, allowed = F.col("left"), F.col("right"), F.col("allowed")
+    size, lengths = F.octet_length(left), (F.length(left), F.length(right))
+
+    def is_middle_within(start: Column, end: Column) -> Column:
+        outside = F.least(start + end, *lengths)
+        return _is_within(*[side.substr(start + 1, F.length(side) - outside) for side in (left, right)], allowed)
+
+    def by_words(longer: Column, shorter: Column) -> Column:
+        start, end = _common_start(longer, shorter), _common_start(F.reverse(longer), F.reverse(shorter))
+        return (_edits_by_words(longer, shorter) <= allowed) | given(is_middle_within, start, end)
+
+    is_longer = lengths[0] > lengths[1]
+    sides = F.when(is_longer, left).otherwise(right), F.when(is_longer, right).otherwise(left)
+    look_alike = _look_alike(left, right)
+    widest_gap = F.when(size > _LONG_LINE_BYTES, size).otherwise(allowed)
     is_similar = (
-        F.when(longer.isNotNull() & (_edits_by_words(longer, shorter) <= allowed), True)
-        .when((F.octet_length(left) > _SHORT_LINE_BYTES) & needs_more_edits(left, right, allowed), False)
-        .when((F.octet_length(left) > _PIECEWISE_BYTES) & (edits_by_pieces(left, right, allowed) <= allowed), True)
-        .when(longer.isNotNull(), F.exists(common, is_middle_within))
-        .otherwise(_is_within(left, right, allowed))
+        F.when((size > _SHORT_LINE_BYTES) & ~look_alike & needs_more_edits(left, right, allowed), False)
+        .when(((size > _SHORT_LINE_BYTES) | look_alike) & (edits_by_pieces(left, right, widest_gap) <= allowed), True)
+        .when(ends_need_more_edits(left, right, allowed), False)
+        .otherwise(given(by_words, *[F.split(side, " ") for side in sides]))
     )
-    return with_costly_column(words, "is_similar", is_similar).where("is_similar").select(pairs.columns)
+    texts = texts.withColumn("allowed", likeness.allowed_edits(F.greatest(*lengths)))
+    return with_costly_column(texts, "is_similar", is_similar).where("is_similar").select(pairs.columns)
 
 
 def _is_within(left: Column, right: Column, edits: Column) -> Column:
     return F.call_function("levenshtein", left, right, edits) >= 0
 
 
-def _is_worth_a_shortcut(left: Column, right: Column) -> Column:
-    """Whether the exact distance may be slow: the lines are long, or they are not short and begin or end alike."""
-    size, edge = F.octet_length(left), F.lit(_EDGE_LENGTH)
-    look_alike = left.startswith(F.left(right, edge)) | left.endswith(F.right(right, edge))
-    return (size > _LONG_LINE_BYTES) | ((size > _SHORT_LINE_BYTES) & look_alike)
+def _look_alike(left: Column, right: Column) -> Column:
+    edge = F.lit(_EDGE_LENGTH)
+    return left.startswith(F.left(right, edge)) | left.endswith(F.right(right, edge))
 
 
 def _common_start(words: Column, others: Column) -> Column:

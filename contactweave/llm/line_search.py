@@ -8,7 +8,7 @@ in chunks of similar length. The search is exact. It looks at a small but fixed
 from dataclasses import dataclass
 from itertools import cycle
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from contactweave.llm.steps import stored
@@ -104,14 +104,26 @@ class LineSearch:
 
         They are a few per line at most, and yet they take in nearly every line that has many variants.
         """
-        # Spark sorts quickly as far as the first column tells rows apart, so one number names the tile.
+
+        def member(place: Column) -> Column:
+            turn = F.get("order", place)
+            found = F.array_position("turns", turn).cast("int") - 1
+            ids = [F.get(f"{name}s", found).alias(name) for name in ("line", "fingerprint")]
+            return F.struct(*ids, F.shiftright(turn, 32).cast("int").alias("length"))
+
+        # Spark sorts by a single number much faster than by two, so one names the tile and one orders its lines.
         tiled = self._in_tiles(lines, self._blocks).selectExpr(
             "xxhash64(block, value, tile) as tile",
-            "shiftleft(bigint(length), 32) + hash(line, block) as turn",
-            "struct(line, fingerprint, length) as own",
+            f"shiftleft(bigint(length), 32) + hash(line, block) + {2**31} as turn",
+            "line",
+            "fingerprint",
+        )
+        tiles = tiled.repartition("tile").groupBy("tile").agg(*_lists("turn", "line", "fingerprint"))
+        placed = tiles.selectExpr("*", "sort_array(turns) as order").selectExpr(
+            "*", "posexplode_outer(order) as (place, turn)"
         )
-        tile = Window.partitionBy("tile").orderBy("turn", "own")
-        paired = tiled.select("own", F.lag("own", places).over(tile).alias("other"))
+        place = F.col("place")
+        paired = placed.select(member(place).alias("own"), member(place - places).alias("other"))
         return _as_pairs(paired.where(self._likeness.is_close(F.col("own"), F.col("other"))))
 
     def pairs_across_groups(self, lines: DataFrame) -> list[DataFrame]:
@@ -138,25 +150,29 @@ class LineSearch:
     def _cells(self, lines: DataFrame, block: Block) -> DataFrame:
         """A row per tile, with the ``value`` of the lowered block and its lines in ``chunks``.
 
-        A chunk has a ``group`` if all its lines have that one. The order of the lines only saves comparisons.
+        A chunk has a ``group`` if all its lines have that one, and ``groups`` only if some line of its tile has one.
+        The order of the lines only saves comparisons.
         """
 
-        def described(chunk: Column) -> Column:
-            group = F.when(F.size(F.array_distinct(chunk["group"])) == 1, chunk[0]["group"])
+        def chunk_from(start: Column) -> Column:
+            chunk = {name: F.slice(f"{name}s", start, _CHUNK_LINES) for name in _MEMBER}
+            groups = chunk["group"]
+            group = F.when(F.size(F.array_distinct(groups)) == 1, groups[0])
             return F.struct(
                 F.array_min(chunk["length"]).alias("shortest"),
                 F.array_max(chunk["length"]).alias("longest"),
-                F.when(chunk[0]["group"] == F.element_at(chunk, -1)["group"], group).alias("group"),
-                *[chunk[name].alias(f"{name}s") for name in _MEMBER],
+                F.when(groups[0] == F.element_at(groups, -1), group).alias("group"),
+                *[values.alias(f"{name}s") for name, values in chunk.items()],
             )
 
         lowered = F.shiftrightunsigned("value", block.bits.start)
         tiled = self._in_tiles(lines, [block]).withColumn("value", lowered).repartition("value", "tile")
         ordered = tiled.sortWithinPartitions("value", "tile", "group", "length")
-        tiles = ordered.groupBy("value", "tile").agg(F.collect_list(F.struct(*_MEMBER)).alias("members"))
-        starts = F.sequence(F.lit(1), F.size("members"), F.lit(_CHUNK_LINES))
-        chunks = F.transform(starts, lambda start: F.slice("members", start, _CHUNK_LINES))
-        return tiles.select("value", "tile", F.transform(chunks, described).alias("chunks"))
+        # A plain list would skip the nulls.
+        listed_groups = F.when(F.count("group") > 0, F.collect_list(F.struct("group"))["group"]).alias("groups")
+        tiles = ordered.groupBy("value", "tile").agg(listed_groups, *_lists("length", "fingerprint", "line"))
+        starts = F.sequence(F.lit(1), F.size("lines"), F.lit(_CHUNK_LINES))
+        return tiles.select("value", "tile", F.transform(starts, chunk_from).alias("chunks"))
 
     def _close_lines(self, cells: DataFrame, block: Block) -> DataFrame:
         """The close pairs of lines in these pairs of cells, but for those that an earlier block finds.
@@ -207,6 +223,11 @@ def _close_cells(cells: DataFrame, block: Block) -> DataFrame:
     )
 
 
+def _lists(*names: str) -> list[Column]:
+    """A list per column, all in the same order. They are much cheaper than one list of structs."""
+    return [F.collect_list(name).alias(f"{name}s") for name in names]
+
+
 def _member(chunk: Column, place: str) -> Column:
     return F.struct(*[chunk[f"{name}s"][F.col(place)].alias(name) for name in _MEMBER])
 

@@ -4,7 +4,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from contactweave.llm.edit_bounds import edits_by_pieces, needs_more_edits
+from contactweave.llm.edit_bounds import edits_by_pieces, ends_need_more_edits, needs_more_edits
 from tests.llm.corpus import frame
 from tests.llm.test_line_dedup import edit_distance
 
@@ -33,3 +33,14 @@ def test_no_pair_is_ruled_out_at_its_own_distance(pairs):
 def test_editing_by_pieces_never_beats_the_distance(pairs):
     edits = edits_by_pieces(F.col("left"), F.col("right"), F.col("distance"))
     assert all(found >= distance for found, distance in pairs.select(edits, "distance").collect())
+
+
+def test_no_pair_is_ruled_out_by_its_ends_at_its_own_distance(pairs):
+    is_ruled_out = ends_need_more_edits(F.col("left"), F.col("right"), F.col("distance"))
+    assert set(pairs.select(is_ruled_out).collect()) == {(False,)}
+
+
+@pytest.mark.parametrize("widest_gap", [0, 10_000])
+def test_editing_by_pieces_never_beats_the_distance_whenever_it_gives_up(pairs, widest_gap):
+    edits = edits_by_pieces(F.col("left"), F.col("right"), F.lit(widest_gap))
+    assert all(found >= distance for found, distance in pairs.select(edits, "distance").collect())

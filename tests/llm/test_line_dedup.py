@@ -197,3 +197,18 @@ def test_clear_cases_are_settled_without_the_distance_of_whole_lines(spark, monk
     wordings = frame(spark, [(line, number) for number, line in enumerate(lines)], wording=pa.string(), line=pa.int64())
     pairs = frame(spark, combinations(range(3), 2), a=pa.int64(), b=pa.int64())
     assert line_dedup._verified(pairs, wordings, LineLikeness()).collect() == [(0, 1)]
+
+
+def test_partly_shared_lines_are_settled_without_the_exact_distance(spark, monkeypatch):
+    # Made up for the test: a short variant, a long one with a densely changed stretch, and lines with one half alike.
+    random = Random(1)
+    one, two, three = (" ".join("".join(random.choices("abcdefghé", k=5)) for _ in range(200)) for _ in range(3))
+    alike = [(one[:149], with_word_replaced(one[:149], 9, "changed")), (one + " ab" * 300, one + " abc" * 300)]
+    unlike = [(f"{one} {two}", f"{one} {three}"), (f"{two} {one}", f"{three} {one}")]
+    assert [5 * edit_distance(a, b) <= max(len(a), len(b)) for a, b in alike + unlike] == [True, True, False, False]
+
+    monkeypatch.setattr(line_dedup, "_is_within", lambda left, *_: F.raise_error(left).cast("boolean"))
+    lines = [line for pair in alike + unlike for line in pair]
+    wordings = frame(spark, [(line, number) for number, line in enumerate(lines)], wording=pa.string(), line=pa.int64())
+    pairs = frame(spark, [(0, 1), (2, 3), (4, 5), (6, 7)], a=pa.int64(), b=pa.int64())
+    assert sorted(line_dedup._verified(pairs, wordings, LineLikeness()).collect()) == [(0, 1), (2, 3)]

@@ -26,3 +26,11 @@ def test_each_close_pair_across_groups_is_found_once(spark, monkeypatch, max_bit
     lines = frame(spark, rows, line=pa.int64(), fingerprint=pa.int64(), length=pa.int32(), group=pa.int64())
     parts = LineSearch(lines, LineLikeness(max_bits=max_bits)).pairs_across_groups(lines)
     assert sorted(row for part in parts for row in part.collect()) == expected and len(expected) > 1000
+
+
+def test_nearby_pairs_lie_so_many_places_apart_by_length(spark):
+    lengths = Random(1).sample(range(1, 41), 40)
+    rows = [(100 + length, -1, length) for length in lengths]
+    lines = frame(spark, rows, line=pa.int64(), fingerprint=pa.int64(), length=pa.int32())
+    found = LineSearch(lines, LineLikeness()).nearby_pairs(lines, 2).collect()
+    assert set(found) == {(98 + length, 100 + length, length) for length in range(10, 41)}
