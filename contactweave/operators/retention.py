purge_unused_records: store staying and removed rows apart

Symptom: A purge went over the links, the profiles and the documents six times each, and shuffled every whole document twice.
Evidence: On 0.10 GB with 2.67 million rows it read 11,945,660 rows in 47 stages; the digest, the archive and the rewrite each scanned the whole flagged copy of a table.
Fix: Partition the flagged copy by its flag, without a sort, so that each later step reads only its side. Only documents that neither time nor name keeps are joined again by id, and the profiles' primary key is no longer sampled for hot values.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 731 -> 682 s, shuffle 3.74 -> 2.62 GB, spill 0.00 -> 0.00 GB, read 3.96 -> 2.50 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 193 -> 189 MB; at 6 GB of input CPU 2264 -> 2188 s, shuffle 22.59 -> 15.80 GB, spill 0.00 -> 0.00 GB, read 23.70 -> 15.07 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 681 -> 764 s, shuffle 3.73 -> 2.62 GB, spill 0.00 -> 0.00 GB, read 3.95 -> 2.48 GB, longest task 6 -> 10 s, peak JVM execution memory of a task 193 -> 189 MB.

@@ -19,19 +19,26 @@ def mark_staying(
 
     A row stays unless it is known to be older than the cut-off. So does whatever an address book, a target row or a
     staying row leads to. Removing the others therefore changes no flag, which makes a purge safe to resume.
+    The staying rows are stored apart from the others, so either kind can be read on its own.
     """
-
-    def marked(rows: DataFrame, time: str, *uses: tuple[Column, DataFrame]) -> DataFrame:
-        flagged = rows.withColumn(STAYS, F.coalesce(F.col(time) >= clock_time(cut_off), F.lit(True)))
-        for key, used in uses:
-            in_use = used.toDF("_key").distinct().withColumn("_used", F.lit(True))
-            keys = sample(rows).select(key.alias("_key"))
-            found = lookup(flagged.withColumn("_key", key), in_use, "_key", rows_sample=keys)
-            flagged = found.withColumn(STAYS, F.col(STAYS) | F.isnotnull("_used")).drop("_key", "_used")
-        return materialise(flagged)
-
-    links = marked(bridge, "linked_at", (F.col(CONTACT_ID), mapping.select(CONTACT_ID)))
-    people = marked(profiles, "updated_at", (F.col("id"), links.where(STAYS).select(PROFILE_ID)))
+    links = _marked(_dated(bridge, "linked_at", cut_off), F.col(CONTACT_ID), mapping.select(CONTACT_ID))
+    linked = links.where(STAYS).select(PROFILE_ID)
+    people = _marked(_dated(profiles, "updated_at", cut_off), F.col("id"), linked, is_primary_key=True)
     names = people.where(STAYS).select(name_key("username")).union(target.select(name_key(TARGET_NAME)))
-    pages = marked(documents, "updated_at", (F.col("id"), mapping.select("id")), (name_key("username"), names))
-    return links, people, pages
+    # Documents are mainly found by user name, so only those that are still left over are joined again by id.
+    by_name = _marked(_dated(documents, "updated_at", cut_off), name_key("username"), names)
+    by_id = _marked(by_name.where(~F.col(STAYS)), F.col("id"), mapping.select("id"))
+    return links, people, by_name.where(STAYS).unionByName(by_id)
+
+
+def _dated(rows: DataFrame, time: str, cut_off: str) -> DataFrame:
+    return rows.withColumn(STAYS, F.coalesce(F.col(time) >= clock_time(cut_off), F.lit(True)))
+
+
+def _marked(rows: DataFrame, key: Column, used: DataFrame, is_primary_key: bool = False) -> DataFrame:
+    """Let the rows whose key is among the ``used`` stay as well. A primary key is never hot, so it is not sampled."""
+    in_use = used.toDF("_key").distinct().withColumn("_used", F.lit(True))
+    keys = (rows.limit(0) if is_primary_key else sample(rows)).select(key.alias("_key"))
+    found = lookup(rows.withColumn("_key", key), in_use, "_key", rows_sample=keys)
+    flagged = found.withColumn(STAYS, F.col(STAYS) | F.isnotnull("_used")).drop("_key", "_used")
+    return materialise(flagged, split_by=STAYS)

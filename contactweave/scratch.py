@@ -9,8 +9,14 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from contactweave.folders import Folder
-from contactweave.session import runs_in_one_process
-
+from contactweave.session import runs_in_one_process, settings
+
+_WHILE_SPLITTING = {
+    # Spark sorts a task's rows by folder once it has this many files open, and a flag needs only two.
+    "spark.sql.maxConcurrentOutputFileWriters": "3",
+    # Half the usual row group, so that the two open files buffer no more than one would.
+    "parquet.block.size": str(64 * 2**20),
+}
 _made_in_scope: ContextVar[list[Folder]] = ContextVar("made_in_scope")
 
 
@@ -44,11 +50,15 @@ def keeping_last_folder() -> Iterator[None]:
     _made_in_scope.get([]).append(result)
 
 
-def materialise(rows: DataFrame) -> DataFrame:
-    """Compute the rows now, store them as Parquet and continue from there with a fresh lineage."""
+def materialise(rows: DataFrame, split_by: str | None = None) -> DataFrame:
+    """Compute the rows now, store them as Parquet and continue from there with a fresh lineage.
+
+    ``split_by`` names a flag, which becomes the last column. A filter on it then reads only the rows that it keeps.
+    """
     spark = rows.sparkSession
     path = f"{new_scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
+    with settings(spark, _WHILE_SPLITTING if split_by else {}):
+        rows.write.parquet(path, partitionBy=split_by)
     return spark.read.schema(rows.schema).parquet(path)
 
 
