near_name_matches: shuffle fewer and narrower shortened names

Symptom: Looking for names that are one edit apart shuffled twice the size of the two tables.
Evidence: On 0.07 GB it wrote and read 146 MB of shuffle. The largest join took 46 MB in 1,986,864 rows, because each sifted name travelled whole once for each of its characters.
Fix: Shorten a name only in the third that can hold the edit, send its hash in place of the text, and verify the pairs on the texts afterwards. Neighbouring lengths share their sieve keys, and the joins no longer hold an aggregation that reduced next to nothing.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 533 -> 480 s, shuffle 2.19 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.78 GB, longest task 6 -> 11 s, peak JVM execution memory of a task 271 -> 235 MB; at 6 GB of input CPU 1986 -> 1439 s, shuffle 18.36 -> 9.60 GB, spill 0.00 -> 0.00 GB, read 4.42 -> 4.72 GB, longest task 27 -> 12 s, peak JVM execution memory of a task 575 -> 537 MB; with hot keys, at 1 GB of input CPU 525 -> 432 s, shuffle 2.19 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.76 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 271 -> 235 MB.

@@ -29,10 +29,14 @@ def shared_trigrams(text: Column | str, other: Column | str) -> Column:
     return F.array_size(F.filter(trigrams(text), lambda gram: F.contains(other, gram)))
 
 
-def shortened_hashes(text: Column | str) -> Column:
-    """The distinct hashes of the text itself and of each form of it that lacks one character."""
+def shortened_hashes(text: Column | str, positions: Column | None = None) -> Column:
+    """The distinct hashes of the text itself and of each form of it that lacks one character.
+
+    ``positions`` is an array of the characters that may be left out, counted from 1. By default that is all of them.
+    """
 
     def without(position: Column) -> Column:
         return F.xxhash64(F.concat(F.left(text, position - 1), F.substr(text, position + 1)))
 
-    return F.array_distinct(F.transform(F.sequence(F.lit(0), F.length(text)), without))
+    positions = F.sequence(F.lit(1), F.length(text)) if positions is None else positions
+    return F.array_distinct(F.transform(F.array_prepend(positions, 0), without))

@@ -38,13 +38,28 @@ def one_edit_apart(left: DataFrame, left_text: str, right: DataFrame, right_text
     """All pairs of distinct rows whose texts differ by one inserted, deleted or replaced character.
 
     Two such texts become equal when a character is taken from the longer, or from both. So texts are joined
-    on those shortened forms, and hardly a pair is built that is not a result. That copies a text once for
-    each of its characters, so the texts that cannot have a partner are sifted out first.
+    on those shortened forms, and hardly a pair is built that is not a result. Each form is a row to shuffle, so
+    the texts that cannot have a partner are sifted out first, the others are shortened only where the edit can
+    lie, and a hash travels in place of the text. Pairs are verified on the texts, so equal hashes do no harm.
     """
     right = _sharing_two_thirds(right, right_text, left.select(left_text))
     left = _sharing_two_thirds(left, left_text, right.select(right_text))
-    pairs = pair_up_by_any(left, shortened_hashes(left_text), right, shortened_hashes(right_text))
-    return pairs.where(F.levenshtein(left_text, right_text, 1) == 1).distinct()
+    left_hash, right_hash, editable = F.xxhash64(left_text), F.xxhash64(right_text), F.sequence("_first", "_last")
+    candidates = pair_up_by_any(
+        left.withColumn("_left", left_hash),
+        shortened_hashes(left_text, editable),
+        right.withColumn("_right", right_hash),
+        shortened_hashes(right_text, editable),
+    )
+    # Its length and the alphabet bound how many texts are one edit from a text, so these joins need no salt.
+    pairs = (
+        candidates.select("_left", "_right")
+        .repartition("_left")
+        .distinct()
+        .join(left, F.col("_left") == left_hash)
+        .join(right, F.col("_right") == right_hash)
+    )
+    return pairs.where(F.levenshtein(left_text, right_text, 1) == 1).drop("_left", "_right", "_first", "_last")
 
 
 def most_similar(texts: DataFrame, candidates: DataFrame, min_similarity: float) -> DataFrame:
@@ -76,24 +91,35 @@ def most_similar(texts: DataFrame, candidates: DataFrame, min_similarity: float)
 
 
 def _sharing_two_thirds(rows: DataFrame, text: str, other_texts: DataFrame) -> DataFrame:
-    """The rows for which some other text is the same outside one third of theirs, as it is after one edit."""
+    """The rows for which some other text is the same outside one third of theirs, as it is after one edit.
+
+    ``_first`` and ``_last`` are the positions of the first and the last character in any such third.
+    """
 
     def outside_each_third(column: str, length: str) -> Column:
         heads = [f"left({column}, {length} * {third} div 3)" for third in range(3)]
         tails = [f"right({column}, {length} - {length} * {third + 1} div 3)" for third in range(3)]
-        hashes = [F.expr(f"xxhash64({length}, {head}, {tail})") for head, tail in zip(heads, tails)]
-        return F.explode(F.array(*hashes)).alias("_outside")
+        return F.array(*[F.expr(f"xxhash64({head}, {tail})") for head, tail in zip(heads, tails)])
 
     offered = (
         other_texts.toDF("other")
         .selectExpr("other", "explode(sequence(length(other) - 1, length(other) + 1)) as size")
-        .select(outside_each_third("other", "size"))
+        .select(F.explode(outside_each_third("other", "size")).alias("_outside"))
         .distinct()
         .hint("merge")
     )
-    own = outside_each_third(text, f"length({text})")
+    thirds = outside_each_third(text, f"length({text})")
+    own = F.explode(thirds).alias("_outside")
     found = lookup(rows.select("*", own), offered, "_outside", "left_semi", rows_sample=sample(rows).select(own))
-    return materialise(found.drop("_outside").distinct())
+    spans = found.withColumn("_thirds", thirds).withColumns(
+        {
+            "_first": F.expr(f"length({text}) * (array_position(_thirds, _outside) - 1) div 3 + 1"),
+            "_last": F.expr(f"length({text}) * (4 - array_position(reverse(_thirds), _outside)) div 3"),
+        }
+    )
+    # A text's thirds are found by different tasks, so grouping them before the shuffle would only take memory.
+    per_row = spans.repartition(text).groupBy(rows.columns)
+    return materialise(per_row.agg(F.min("_first").alias("_first"), F.max("_last").alias("_last")))
 
 
 def _signed(texts: DataFrame, bands: int) -> DataFrame:

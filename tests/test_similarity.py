@@ -1,10 +1,13 @@
 import math
 import random
+import re
 from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
 from contactweave.operators.similarity import most_similar, near_names, one_edit_apart
+from contactweave.operators.skew import pair_up_by_any
 from contactweave.plans.locations import fuzzy_resolve_text_locations
 from contactweave.plans.shared_sql import ENTRIES, IS_PLAIN_TEXT, wording
 from tests.helpers import assert_rows, run_sql
@@ -46,6 +49,44 @@ def test_a_very_long_name_is_not_copied_for_each_of_its_characters(spark):
     assert_rows(near_names(profiles, documents), [(2, "ann.le", "ann.lee", 1)])
 
 
+def test_a_lone_edit_is_found_at_every_position_of_every_length(spark, as_if_large):
+    # Each made-up word has letters of its own, so no other word can get it through the sieve.
+    letters, pairs = map(chr, range(0x4E00, 0x9FFF)), []
+    for length in range(1, 14):
+        for position, edit in product(range(length), ("replaced", "deleted", "inserted")):
+            word = "".join(next(letters) for _ in range(length))
+            edited = word[:position] + (next(letters) if edit == "replaced" else "") + word[position + 1 :]
+            pairs.append((edited, word) if edit == "inserted" else (word, edited))
+    rows = spark.createDataFrame(pairs, "a string, b string")
+    expected = {(a, b) for a, _ in pairs for _, b in pairs if differ_by_one_edit(a, b)}
+    assert_rows(one_edit_apart(rows.select("a"), "a", rows.select("b"), "b"), list(expected))
+
+
+def test_texts_are_shortened_only_near_the_edit_and_travel_as_hashes(spark, as_if_large, monkeypatch, capsys):
+    forms = []
+
+    def counting(left, left_keys, right, right_keys):
+        forms.extend([left.select(F.explode(left_keys)).count(), right.select(F.explode(right_keys)).count()])
+        return pair_up_by_any(left, left_keys, right, right_keys)
+
+    monkeypatch.setattr("contactweave.operators.similarity.pair_up_by_any", counting)
+    rows = spark.createDataFrame([("abcdefghijkl", "abcde-ghijkl")], "a string, b string")
+    one_edit_apart(rows.select("a"), "a", rows.select("b"), "b").explain("formatted")
+    assert forms == [5, 5]
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*_key#.*)\]", capsys.readouterr().out)
+    assert [re.findall(r"(\w+)#", columns) for columns in shuffled] == [["_left", "_key"], ["_right", "_key"]]
+
+
+def test_near_names_with_null_empty_and_repeated_rows(spark, as_if_large):
+    # These names are made up for the test.
+    names = [(1, "Ann.Lee"), (1, "ann.lee"), (None, "ann.lea"), (2, None), (3, ""), (4, "anne"), (5, "bo.ray")]
+    profiles = spark.createDataFrame(names, "id long, username string")
+    pages = ["ann.le", "ANN.LE", None, "", "a", "anna", "bo.ray", "bo.rays"]
+    documents = spark.createDataFrame([(name,) for name in pages], "username string")
+    expected = [(1, "ann.le", "ann.lee", 2)] * 2 + [(None, "ann.le", "ann.lea", 2)]
+    assert_rows(near_names(profiles, documents), expected)
+
+
 def test_pairs_exactly_at_the_threshold_are_found(spark, as_if_large):
     chance = random.Random(4)
     stems = ["".join(chance.sample("abcdefghijklmnopqrstuvwxyz\n🙂", 14)) for _ in range(500)]
