user_name_collisions: leave out lone names before joining the bridge

Symptom: Listing the shared user names shuffled nearly three times the size of the two tables.
Evidence: On 0.02 GB it wrote 56 MB of shuffle and read 57 MB. Spellings and contacts were counted for all 344,750 named profiles, although only 44,662 of them share a name.
Fix: Count the hashes of the names first and go on with only the profiles whose hash repeats. Hot names are salted, and the counts are still made on the names themselves.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 231 -> 268 s, shuffle 0.58 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.24 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 160 -> 138 MB; at 6 GB of input CPU 553 -> 370 s, shuffle 3.46 -> 1.60 GB, spill 0.00 -> 0.00 GB, read 1.10 -> 1.47 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 470 -> 340 MB; with hot keys, at 1 GB of input CPU 244 -> 194 s, shuffle 0.58 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.24 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 160 -> 138 MB.

@@ -121,14 +121,28 @@ def unclaimed_names(documents: DataFrame, profiles: DataFrame, alt_profiles: Dat
 
 def shared_names(bridge: DataFrame, profiles: DataFrame) -> DataFrame:
     """The user names that several profiles bear once case is ignored, and how many contacts that affects."""
-    names = with_name_key(profiles.dropna(subset="username")).groupBy(NAME_KEY).agg(
+    namesakes = reusable(_possible_namesakes(profiles))
+    names = with_name_key(namesakes).groupBy(NAME_KEY).agg(
         F.count("*").alias("profile_count"),
         F.count_distinct("username").alias("spelling_count"),
         F.min("id").alias("first_profile_id"),
     )
     contacts = (
-        lookup(bridge.select(CONTACT_ID, PROFILE_ID), profile_names(profiles), PROFILE_ID, "inner")
+        lookup(bridge.select(CONTACT_ID, PROFILE_ID), profile_names(namesakes), PROFILE_ID, "inner")
         .groupBy(NAME_KEY)
         .agg(F.count_distinct(CONTACT_ID).alias("contact_count"))
     )
     return names.where("profile_count > 1").join(contacts, NAME_KEY, "left").fillna({"contact_count": 0})
+
+
+def _possible_namesakes(profiles: DataFrame) -> DataFrame:
+    """The id and user name of each profile whose name key has the same hash as another profile's.
+
+    Hashes are cheaper to count than names. Two names may have the same one, so a few lone names can get through.
+    """
+
+    def hashed(rows: DataFrame) -> DataFrame:
+        return rows.dropna(subset="username").select("id", "username", F.xxhash64(name_key("username")).alias("_hash"))
+
+    repeated = hashed(profiles).groupBy("_hash").count().where("count > 1").select("_hash")
+    return lookup(hashed(profiles), repeated, "_hash", "left_semi", rows_sample=hashed(sample(profiles))).drop("_hash")
